@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,8 +21,13 @@ def named(**columns: ColumnOrName) -> list[Column]:
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of `conditions`; true if there are none."""
-    return reduce(and_, conditions, F.lit(True))
+    """The conjunction of one or more conditions."""
+    return reduce(and_, conditions)
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of one or more conditions."""
+    return reduce(or_, conditions)
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

@@ -1,16 +1,40 @@
-"""Typed access to parsed JSON without the silent conversions of a cast.
+"""Strict JSON parsing, and typed access without the silent conversions of a cast.
 
 A cast reads 7 as '7' and 5.5 as 5, and can't tell an absent key from a null. Validation needs
 those differences, so each accessor here gives null unless the value really is of its kind.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from postloom.functions.columns import ColumnOrName
 from postloom.functions.text import full_match
 
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def seal(text: ColumnOrName) -> Column:
+    """The hash of `text`, which stands behind it in `sealed`."""
+    return F.xxhash64(text)
+
+
+def sealed(text: ColumnOrName) -> Column:
+    """The JSON array of `text` and its own hash.
+
+    Spark's parsers ignore whatever follows the first value. Only if `text` is exactly one value
+    does this array parse with the hash as its second item.
+    """
+    return F.concat(F.lit("["), text, F.lit(","), seal(text).cast("string"), F.lit("]"))
+
+
+def is_json(text: ColumnOrName) -> Column:
+    """Whether `text` is exactly one standard JSON value of any kind; null for null."""
+    items = F.from_json(sealed(text), "array<string>", STANDARD_JSON)
+    return F.when(F.isnotnull(text), F.get(items, 1).eqNullSafe(seal(text).cast("string")))
+
 
 @dataclass(frozen=True)
 class JsonValue:
@@ -23,19 +47,26 @@ class JsonValue:
         """The member `key`; dots lead into nested objects."""
         return JsonValue(self.document, f"{self.path}.{key}")
 
-    def _as(self, data_type: str) -> Column:
-        return F.try_variant_get(self.document, self.path, data_type)
+    def member(self, key: Column) -> "JsonValue":
+        """The member whose name each row gives."""
+        path = F.concat(F.lit(f"{self.path}."), key)
+        return JsonValue(F.try_variant_get(self.document, path, "variant"))
 
-    def _kind(self) -> Column:
-        return F.schema_of_variant(self._as("variant"))
+    def first_of(self, keys: Sequence[str]) -> "JsonValue":
+        """The first of these members that is present, even with the value null."""
+        return JsonValue(F.coalesce(*(self[key].variant() for key in keys)))
+
+    def variant(self) -> Column:
+        """The value as a VARIANT of its own; null only if the path is absent."""
+        return self._as("variant")
 
     def is_present(self) -> Column:
         """Whether the path exists, even with the value null."""
-        return self._as("variant").isNotNull()
+        return F.isnotnull(self.variant())
 
     def is_object(self) -> Column:
         """Whether the value is an object."""
-        return self._as("struct<>").isNotNull()
+        return F.isnotnull(self._as("struct<>"))
 
     def is_number(self) -> Column:
         """Whether the value is a number of any form; null if the path is absent."""
@@ -57,6 +88,10 @@ class JsonValue:
         """A map from key to variant if the value is an object."""
         return self._as("map<string,variant>")
 
+    def keys(self) -> Column:
+        """The keys if the value is an object."""
+        return F.map_keys(self.members())
+
     def rendering(self) -> Column:
         """A string as it is and any other value as JSON text; null if the path is absent."""
         return F.coalesce(self._as("string"), F.when(self.is_present(), "null"))
@@ -81,3 +116,9 @@ class JsonValue:
             .when(self._kind() == "BOOLEAN", self._as("bigint"))
             .otherwise(self.whole_number())
         )
+
+    def _as(self, data_type: str) -> Column:
+        return F.try_variant_get(self.document, self.path, data_type)
+
+    def _kind(self) -> Column:
+        return F.schema_of_variant(self.variant())

@@ -64,11 +64,27 @@ def instant(text: ColumnOrName = "created_at") -> Column:
     return F.when(full_match(text, LOCAL_TIME + ZONE), parsed)
 
 
+def local_instant(text: ColumnOrName) -> Column:
+    """The instant of a real time YYYY-MM-DDTHH:MM:SS[.mmm] without zone, read as UTC, else null."""
+    return F.when(full_match(text, LOCAL_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+
+
 def batch_instant(text: ColumnOrName = "batch_datetime") -> Column:
     """The instant of a real UTC time 'YYYY-MM-DD HH:MM:SS', leading zeros optional, else null."""
     return F.when(full_match(text, BATCH_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
+def is_unix_seconds(value: ColumnOrName) -> Column:
+    """Whether a Unix time is small enough to be in seconds, and not in milliseconds."""
+    return as_column(value).between(-GREATEST_UNIX_SECONDS, GREATEST_UNIX_SECONDS)
+
+
+def unix_time_millis(value: ColumnOrName) -> Column:
+    """A Unix time of either unit in milliseconds."""
+    value = as_column(value)
+    return F.when(is_unix_seconds(value), value * 1000).otherwise(value)
+
+
 def utc_clock(moment: ColumnOrName) -> Column:
     """What a clock in UTC shows at `moment`, as a timestamp without zone."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
@@ -93,6 +109,11 @@ def utc_millis_text(millis: ColumnOrName) -> Column:
     return F.concat(utc_text(F.timestamp_millis(F.when(in_range, millis))), F.lit("."), fraction)
 
 
+def padded_batch_time(text: ColumnOrName = "batch_datetime") -> Column:
+    """A real batch time with all of its leading zeros, so that it sorts and slices as text."""
+    return F.regexp_replace(text, r"(?<=[- :])\d(?!\d)", "0$0")
+
+
 def day_parts(text: ColumnOrName = "batch_datetime") -> dict[str, Column]:
     """The year, month and day of a zero-padded time, as the text that names its partition."""
     return {
@@ -100,3 +121,8 @@ def day_parts(text: ColumnOrName = "batch_datetime") -> dict[str, Column]:
         "month": F.substring(text, 6, 2),
         "day": F.substring(text, 9, 2),
     }
+
+
+def batch_day_parts(text: ColumnOrName = "batch_datetime") -> dict[str, Column]:
+    """The `day_parts` of a batch time that hasn't been checked; empty if it is no real time."""
+    return day_parts(F.when(F.isnotnull(batch_instant(text)), padded_batch_time(text)).otherwise(""))

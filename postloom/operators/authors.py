@@ -7,9 +7,10 @@ from postloom.functions.columns import named
 from postloom.functions.engagement import engagement, rounded_mean
 from postloom.functions.text import ascii_lower, mentions
 from postloom.functions.times import written_date
+from postloom.operators.graphs import page_rank
 from postloom.operators.ordering import top_rows, top_rows_per_group
-from postloom.operators.pagerank import page_rank
 from postloom.session import checkpointed
+from postloom.sources.outputs import scratch_copy
 
 
 def _volume_and_engagement() -> list[Column]:
@@ -62,24 +63,18 @@ def headline(posts: DataFrame) -> DataFrame:
     return totals.withColumn("tweets_per_user", F.try_divide("total_tweets", "unique_users"))
 
 
-def without_account(posts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The authors that `accounts` doesn't know, with their rows, posts and first batch time.
-
-    Posts are reduced to one row per author before the join, so a prolific author can't skew it.
-    """
+def footprints(posts: DataFrame) -> DataFrame:
+    """Rows, distinct posts and the first batch time of each author."""
     per_post = posts.groupBy("user_id", "tweet_id").agg(
         *named(rows=F.count("*"), first_seen=F.min("batch_datetime"))
     )
-    per_author = per_post.groupBy("user_id").agg(
+    return per_post.groupBy("user_id").agg(
         *named(
             row_count=F.sum("rows"),
             tweet_count=F.count("*"),
             first_batch_datetime=F.min("first_seen"),
         )
     )
-    # An outer join, because Spark would push an anti join below the aggregation.
-    known = accounts.select("user_id", F.lit(True).alias("known"))
-    return per_author.join(known, "user_id", "left").where(F.isnull("known")).drop("known")
 
 
 def influence(posts: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -88,12 +83,11 @@ def influence(posts: DataFrame, damping: float = 0.85) -> DataFrame:
     A mention counts once per pair of handles. Self-mentions and unknown handles are ignored.
     """
     written = posts.select("username", F.explode_outer(mentions()).alias("mention"))
-    pairs = checkpointed(
-        written.select(*named(source=ascii_lower("username"), target=ascii_lower("mention")))
-        .distinct()
-    )
-    nodes = pairs.select(F.col("source").alias("node")).distinct()
-    nodes = checkpointed(nodes)
-    edges = pairs.where("source <> target").join(nodes, F.expr("target = node"), "left_semi")
-    ranks = page_rank(nodes, edges, damping)
-    return ranks.select(*named(username="node", mentioned_by="in_degree"), "score")
+    lowered = written.select(*named(source=ascii_lower("username"), target=ascii_lower("mention")))
+    pairs = checkpointed(lowered.distinct())
+    nodes = scratch_copy(pairs.select(F.col("source").alias("node")).distinct())
+    known = pairs.where("source <> target").join(nodes, F.expr("target = node"), "left_semi")
+    edges = checkpointed(known)
+    incoming = edges.groupBy(F.col("target").alias("node")).agg(F.count("*").alias("mentioned_by"))
+    ranked = page_rank(nodes, edges, damping).join(incoming, "node", "left").fillna(0)
+    return ranked.select(F.col("node").alias("username"), "mentioned_by", "score")

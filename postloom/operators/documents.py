@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postloom.functions.json_values import JsonValue
+from postloom.functions.json_values import JsonValue, seal, sealed
 
 DOCUMENT = "document"
 
@@ -26,18 +26,13 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def parse_documents(rows: DataFrame, source: str) -> DataFrame:
     """Add `document`: the column `source` as a VARIANT, null unless it is exactly one JSON value.
 
-    Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
-    first item of an array whose second item must turn out to be the text's own hash.
-
     The last value of a repeated key counts. That takes a session setting, which is turned on here
     and left on, because Spark reads it only when the query runs.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64(source)
-    sealed = F.concat(F.lit("["), source, F.lit(","), seal.cast("string"), F.lit("]"))
-    intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
+    intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal(source)
     value = F.when(intact, F.try_variant_get("_sealed", "$[0]", "variant"))
-    parsed = rows.withColumn("_sealed", F.try_parse_json(sealed))
+    parsed = rows.withColumn("_sealed", F.try_parse_json(sealed(source)))
     return with_costly_column(parsed, DOCUMENT, value).drop("_sealed")
 
 

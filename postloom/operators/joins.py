@@ -1,21 +1,12 @@
-"""Joins that treat null as a key value, and joins that stay balanced under a hot key."""
+"""Joins that treat null as a key value."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.columns import all_of
 
-# A hot key is spread over this many tasks.
-SALTS = 1024
-
-
-def _match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    other_keys = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
-    same = all_of(F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys)
-    return rows.join(other_keys, same, how)
-
 
 def rows_with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in `others`, where null equals null."""
@@ -27,20 +18,7 @@ def rows_without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -
     return _match_keys(rows, others, keys, "left_anti")
 
 
-def with_group_value(
-    rows: DataFrame,
-    key: str,
-    spread_by: str,
-    combine: Callable[[Column], Column],
-    value: Column,
-    name: str,
-) -> DataFrame:
-    """Give each row the sum, minimum or maximum of `value` over the rows of its non-null `key`.
-
-    A window or a plain join would bring all rows of a hot key to one task. Here they are salted
-    by `spread_by`, and only one partial result per salt meets in a task.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), SALTS))
-    partial = salted.groupBy(key, "_salt").agg(combine(value).alias(name))
-    whole = partial.withColumn(name, combine(F.col(name)).over(Window.partitionBy(key)))
-    return salted.join(whole, [key, "_salt"]).drop("_salt")
+def _match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    other_keys = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
+    same = all_of(F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys)
+    return rows.join(other_keys, same, how)

@@ -15,14 +15,20 @@ TEXT = StringType()
 INTEGER = LongType()
 INSTANT = TimestampType()
 
+COUNTS = ("like_count", "retweet_count", "reply_count", "quote_count")
+DAY_PARTS = ("year", "month", "day")
+DEFAULT_LANG = "en"
+
 
 def struct_of(base: StructType | None = None, **fields: DataType) -> StructType:
     """A schema with the fields of `base` followed by the given nullable fields."""
     return StructType([*(base or []), *(StructField(name, kind) for name, kind in fields.items())])
 
 
-COUNTS = ("like_count", "retweet_count", "reply_count", "quote_count")
-DAY_PARTS = ("year", "month", "day")
+def dated(schema: StructType) -> StructType:
+    """`schema` with the parts of a day, which are text so that a month keeps its leading zero."""
+    return struct_of(schema, **dict.fromkeys(DAY_PARTS, TEXT))
+
 
 # A post as the source describes it. Ids and times stay text, exactly as delivered.
 NESTED_POST = struct_of(
@@ -50,9 +56,6 @@ FLAT_POST = struct_of(
     batch_datetime=TEXT,
 )
 
-# Partition values are text, so that a month keeps its leading zero.
-DATED_POST = struct_of(FLAT_POST, **dict.fromkeys(DAY_PARTS, TEXT))
-
 INPUT_TABLES = {
     "processed_posts": FLAT_POST,
     "staged_posts": FLAT_POST,

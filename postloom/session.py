@@ -11,9 +11,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # These settings affect speed and tidiness only. Results are the same in any session.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -30,6 +30,11 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this process, so that a local folder is a shared one."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -39,7 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="postloom-"))
     return context.getCheckpointDir()
@@ -63,6 +68,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def on_all_cores(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Spread a freshly read table that has fewer splits than there are cores.
+
+    It pays before costly per-row work. A table that fills the cluster anyway isn't shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, unique_key) if rows.rdd.getNumPartitions() < cores else rows
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, inside the block, those of `settings` that the session's owner has not chosen."""

@@ -93,16 +93,15 @@ class RunFolder(FileSystem):
         if self.exists(self.path) or not self._fs.mkdirs(self._path(self.path)):
             raise OSError(f"Could not create {self.path}")
 
-    def holds(self, path: str) -> bool:
-        """Whether `path` is this folder or lies inside it."""
-        return f"{self.qualified(path)}/".startswith(f"{self.path}/")
-
-    def remove(self, path: str) -> None:
-        """Delete `path` with all that is in it, unless it lies outside this folder."""
-        if not self.holds(path):
-            raise PermissionError(f"{path} was not made by this run, so it is not removed")
-        if self.exists(path) and not self._fs.delete(self._path(path), True):
-            raise OSError(f"Could not remove {path}")
+    def remove(self, *paths: str, within: str | None = None) -> None:
+        """Delete `paths` with their content, unless one lies outside this folder or `within`."""
+        for path in paths:
+            for limit in filter(None, (self.path, within)):
+                if not f"{self.qualified(path)}/".startswith(f"{self.qualified(limit)}/"):
+                    raise PermissionError(f"Nothing is removed, as {path} lies outside {limit}")
+        for path in paths:
+            if self.exists(path) and not self._fs.delete(self._path(path), True):
+                raise OSError(f"Could not remove {path}")
 
 
 @contextmanager

@@ -1,15 +1,38 @@
-"""The input tables: one Parquet file or folder per table, read with its declared schema."""
+"""Readers for what the jobs take in. Every schema is declared, so none has to be inferred."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postloom.functions.columns import named
 from postloom.schemas import INPUT_TABLES
+from postloom.session import on_all_cores
+from postloom.sources.files import FileSystem
+
+# The groups are the batch's year, month, day, hour, minute, second and id.
+RAW_FILE_PATH = r"\A.*/year=(\d+)/month=(\d+)/day=(\d+)/tweets_(\d\d)(\d\d)(\d\d)_([^/]*)\.json\z"
+
+# Bounds a micro-batch, so that a backlog is worked off in steps that each make progress.
+BYTES_PER_INCREMENT = 64 * 1024**3
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies. It is one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<data_dir>/<name>.parquet`. Declaring the schema saves a pass over footers."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One of `INPUT_TABLES`."""
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The same table as a stream, which picks up the files that are added to it."""
+    reader = spark.readStream.schema(INPUT_TABLES[name])
+    # A stream refuses the path of a single file, but takes a pattern that matches only that file.
+    return reader.option("maxBytesPerTrigger", BYTES_PER_INCREMENT).parquet(
+        f"{data_dir}/{{{name}.parquet}}"
+    )
 
 
 def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,15 +40,45 @@ def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "processed_posts")
 
 
-def read_landing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The arriving records and the batches that wait to be loaded."""
-    return (
-        read_table(spark, data_dir, "landing_records"),
-        read_table(spark, data_dir, "landing_batches"),
+def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The arriving records: `record_id`, `batch_id` and the JSON text `payload`."""
+    return on_all_cores(read_table(spark, data_dir, "landing_records"), "record_id")
+
+
+def read_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batches that wait to be loaded: `batch_id` and `started_at`."""
+    return read_table(spark, data_dir, "landing_batches")
+
+
+def read_raw_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON array files under `folder`, each as one row with the batch that its path names."""
+    path = F.col("_metadata.file_path")
+    files = spark.read.text(
+        folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="tweets_*.json"
+    )
+    return files.select(
+        *named(
+            raw_key=path,
+            batch_id=F.regexp_extract(path, RAW_FILE_PATH, 7),
+            batch_datetime=F.regexp_replace(path, RAW_FILE_PATH, "$1-$2-$3 $4:$5:$6"),
+            body="value",
+        )
+    )
+
+
+def list_objects(spark: SparkSession, bucket: str) -> DataFrame:
+    """The non-empty data files under `bucket`: `object_key`, `size_bytes` and `last_modified`.
+
+    No file is opened. For millions of objects, read the store's inventory report instead.
+    """
+    prefix = FileSystem(spark, bucket).qualified(bucket).rstrip("/") + "/"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(bucket)
+    key = F.substr("path", F.lit(len(prefix) + 1))
+    return files.select(
+        *named(object_key=key, size_bytes="length", last_modified="modificationTime")
     )
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*columns).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

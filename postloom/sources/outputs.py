@@ -1,4 +1,4 @@
-"""One-off outputs and run logs. Each function returns what it wrote, read back from the files."""
+"""One-off outputs and small side tables. Each writer returns what it wrote, read back."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postloom.sources.files import FileSystem, unique_name
+from postloom.sources.files import FileSystem, output_folder, unique_name
 from postloom.sources.inputs import no_rows
 
 # Standard CSV: inner quotes are doubled, and neither backslashes nor white space are special.
@@ -28,6 +28,15 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def scratch_copy(rows: DataFrame) -> DataFrame:
+    """`rows` written to the cluster's shared folder, for use as one side of a join.
+
+    Unlike a checkpoint, files tell Spark their true size. It then broadcasts them if they are
+    small, without shuffling the other side, and can split a skewed join if they are not.
+    """
+    return write_parquet(rows, output_folder(rows.sparkSession))
+
+
 def write_split(checked: DataFrame, path: str) -> DataFrame:
     """Write checked rows in one pass to `is_valid=true` and to the quarantine `is_valid=false`."""
     return write_parquet(checked, path, ["is_valid"])
@@ -39,10 +48,23 @@ def append_to_log(rows: DataFrame, path: str) -> DataFrame:
     return write_parquet(stamped, f"{path}/run={unique_name()}").drop("recorded_at")
 
 
+def append_new(rows: DataFrame, path: str, key: str) -> None:
+    """Add to a Parquet table with one row per `key` those of `rows` that it doesn't hold yet."""
+    spark = rows.sparkSession
+    if FileSystem(spark, path).exists(path):
+        rows = rows.join(spark.read.schema(rows.schema).parquet(path), key, "left_anti")
+    rows.write.parquet(path, mode="append", compression="snappy")
+
+
 def write_json(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as UTF-8 JSON lines, nulls included, to a folder that doesn't exist yet."""
     rows.write.json(path, ignoreNullFields=False)
-    return rows.sparkSession.read.json(path, rows.schema, mode="FAILFAST")
+    return read_json(rows.sparkSession, path, rows.schema)
+
+
+def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a JSON export with its declared types. A damaged line is an error."""
+    return spark.read.json(path, schema, mode="FAILFAST")
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:

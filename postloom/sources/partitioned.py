@@ -1,20 +1,19 @@
-"""Tables of files in `column=value` folders."""
+"""Append-only tables of plain files in `column=value` folders, which any SQL engine can read."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from postloom.schemas import DAY_PARTS, INSTANT, INTEGER, TEXT, struct_of
 from postloom.sources.files import FileSystem
 from postloom.sources.inputs import no_rows
 
-Day = tuple[str, str, str]
-
 WRITE_OPTIONS = {"parquet": {"compression": "snappy"}, "json": {"ignoreNullFields": "false"}}
 
+BINARY_FILE = struct_of(path=TEXT, modificationTime=INSTANT, length=INTEGER, content=BinaryType())
+
 
 def partitioned_writer(
     rows: DataFrame, partition_by: Sequence[str], file_format: str = "parquet"
@@ -25,14 +24,9 @@ def partitioned_writer(
     return writer.partitionBy(*partition_by)
 
 
-def days_of(rows: DataFrame) -> list[Day]:
-    """The distinct (year, month, day) of `rows`: a list as long as the calendar they span."""
-    return sorted(tuple(day) for day in rows.select(*DAY_PARTS).distinct().collect())
-
-
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table with a declared schema, partitioned by text columns that are never null."""
+    """A table with a declared schema and one writer, partitioned by non-null text columns."""
 
     spark: SparkSession
     root: str
@@ -40,42 +34,53 @@ class PartitionedTable:
     partition_by: tuple[str, ...] = DAY_PARTS
     file_format: str = "parquet"
 
-    def day_folder(self, day: Day) -> str:
-        """The folder of one real date, in a table whose first partitions are year, month, day."""
-        return "{}/year={}/month={}/day={}".format(self.root, *day)
+    def exists(self) -> bool:
+        """Whether the table has ever been written to."""
+        return FileSystem(self.spark, self.root).exists(self.root)
 
     def read(self) -> DataFrame:
         """All rows; none if nothing has been written yet."""
         return self._read_folders([self.root])
 
-    def read_days(self, days: Iterable[Day]) -> DataFrame:
-        """The rows of some days, found without listing the rest of the table."""
-        return self._read_folders([self.day_folder(day) for day in days])
+    def rows_from(self, sources: DataFrame) -> DataFrame:
+        """The rows that agree with a row of `sources`, such as a batch, in all of its columns.
+
+        Where `sources` has a year, month and day, no folder of another day is even listed.
+        """
+        if not self.exists():
+            return no_rows(self.spark, self.schema)
+        candidates = self._read_folders(self._folders_of(sources))
+        return candidates.join(sources, sources.columns, "left_semi").select(*self.schema.names)
 
     def files(self) -> DataFrame:
-        """One row per data file: path, length, modificationTime and its partition values."""
-        partitions = dict.fromkeys(self.partition_by, TEXT)
-        listing = struct_of(path=TEXT, length=INTEGER, modificationTime=INSTANT, **partitions)
-        return PartitionedTable(
-            self.spark, self.root, listing, self.partition_by, "binaryFile"
-        ).read()
-
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows` to the table."""
-        self._writer(rows).mode("append").save(self.root)
-
-    def append_missing(self, rows: DataFrame, keys: Sequence[str], days: Iterable[Day]) -> None:
-        """Add the rows whose keys the given days don't hold yet, so that a retry is harmless."""
-        self.append(rows.join(self.read_days(days), list(keys), "left_anti"))
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make `rows` the content of the partitions they fall in, and touch no other."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.root)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        columns = rows.select(*self.schema.names)
-        return partitioned_writer(columns, self.partition_by, self.file_format)
+        """One row per data file: `path`, `length`, `modificationTime` and its partition values."""
+        listing = struct_of(BINARY_FILE, **dict.fromkeys(self.partition_by, TEXT))
+        return replace(self, schema=listing, file_format="binaryFile").read().drop("content")
+
+    def append(self, rows: DataFrame, already_stored: DataFrame | None = None) -> None:
+        """Add `rows`, less the part of them that an earlier attempt has `already_stored`.
+
+        Repeated rows are counted, not merged. So a retry adds nothing after a complete write,
+        and exactly what is missing after one that stopped halfway through its commit.
+        """
+        missing = rows.select(*self.schema.names)
+        if already_stored is not None and not already_stored.isEmpty():
+            missing = missing.exceptAll(already_stored)
+        writer = partitioned_writer(missing, self.partition_by, self.file_format)
+        writer.mode("append").save(self.root)
+
+    def append_once(self, rows: DataFrame, sources: DataFrame) -> None:
+        """Add `rows`, which are all the rows of `sources`, so that none is ever stored twice."""
+        self.append(rows, self.rows_from(sources) if self.exists() else None)
+
+    def _folders_of(self, sources: DataFrame) -> list[str]:
+        if self.partition_by[:3] != DAY_PARTS or not set(DAY_PARTS) <= set(sources.columns):
+            return [self.root]
+        # One row per calendar day that the sources span.
+        days = sources.select(*DAY_PARTS).dropna().distinct().collect()
+        if not all(part.isalnum() for day in days for part in day):
+            return [self.root]
+        return [f"{self.root}/year={year}/month={month}/day={day}" for year, month, day in days]
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
         present = list(filter(FileSystem(self.spark, self.root).exists, folders))
@@ -84,5 +89,4 @@ class PartitionedTable:
         reader = self.spark.read.format(self.file_format).schema(self.schema)
         rows = reader.option("basePath", self.root).load(present)
         # Spark files an empty partition value under the name that it keeps for null.
-        restored = {name: F.coalesce(name, F.lit("")) for name in self.partition_by}
-        return rows.withColumns(restored).select(*self.schema.names)
+        return rows.fillna("", list(self.partition_by)).select(*self.schema.names)

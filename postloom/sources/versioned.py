@@ -1,45 +1,46 @@
 """Parquet tables that change all at once or not at all.
 
-Every change is written to a new folder and then named in a small commit file. A job that stops
-before the commit leaves the previous state, and readers of that state are never disturbed.
+Every change is written to a new `revision=` folder and then named in a small commit file. A job
+that stops before the commit leaves the previous state, and its readers are never disturbed.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postloom.functions.columns import named
 from postloom.operators.joins import rows_without_keys
+from postloom.schemas import INTEGER, TEXT, struct_of
 from postloom.sources.files import FileSystem, unique_name
+from postloom.sources.inputs import no_rows
 
 VERSION = "table_version"
 
+# The folder name under which Spark files an empty partition value.
+EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Commit:
-    """A state of a table: a full snapshot, then the folders of rows changed since."""
+    """A state of a table: the folders that hold its rows, and the labels of applied changes."""
 
     version: int = 0
-    schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     labels: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table with a single writer. `keys` identify a row for `upsert`; null is a key value.
-
-    An upsert writes only the changed rows, so its cost follows the change and not the table.
-    After `max_changes` upserts they are folded into a new snapshot, which keeps reads cheap.
-    """
+    """What both kinds of table share. Of two writers that race, the later commit fails."""
 
     spark: SparkSession
     root: str
-    keys: tuple[str, ...] = ()
-    max_changes: int = 32
+    schema: StructType
 
     def current(self) -> Commit:
         """The newest commit; version 0 if the table has never been written."""
@@ -47,63 +48,137 @@ class VersionedTable:
         newest = files.last_match(f"{self.root}/_commits/*.json")
         return Commit(**json.loads(files.read_text(newest))) if newest else Commit()
 
+    def _commit(self, after: Commit, folders: Sequence[str], labels: Sequence[str] = ()) -> Commit:
+        commit = Commit(after.version + 1, list(folders), [*after.labels, *labels])
+        FileSystem(self.spark, self.root).create_text(
+            f"{self.root}/_commits/{commit.version:012d}.json", json.dumps(asdict(commit))
+        )
+        return commit
+
+    def _write_revision(self, rows: DataFrame, *partition_by: str) -> str:
+        folder = f"revision={unique_name()}"
+        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}", compression="snappy")
+        return folder
+
+    def _folders(self, pattern: str) -> list[str]:
+        files = FileSystem(self.spark, self.root)
+        root = files.qualified(self.root)
+        return [path.removeprefix(f"{root}/") for path in files.glob(f"{root}/{pattern}")]
+
+
+@dataclass(frozen=True)
+class SwappableTable(VersionedTable):
+    """A table whose partitions, by one non-null text column, are replaced as a whole."""
+
+    partition: str
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows of the given partitions, or of all."""
+        folders = self.current().folders
+        if partitions is not None:
+            folders = [folder for folder in folders if self.value_of(folder) in partitions]
+        return self._scan(folders).select(*self.schema.names)
+
+    def files(self, folders: Sequence[str]) -> DataFrame:
+        """The partition, `path`, `bytes` and `rows` of each file in committed or staged folders."""
+        file = named(path="_metadata.file_path", bytes="_metadata.file_size")
+        return self._scan(folders).groupBy(self.partition, *file).agg(F.count("*").alias("rows"))
+
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Make `rows` the content of the given partitions, or of the whole table."""
+        before = self.current()
+        self.swap_in(self.stage(rows.hint("rebalance", self.partition)), before, partitions)
+
+    def stage(self, rows: DataFrame) -> list[str]:
+        """Write `rows`, laid out as they are, to partition folders that no reader sees yet."""
+        revision = self._write_revision(rows.select(*self.schema.names), self.partition)
+        return self._folders(f"{revision}/{self.partition}=*")
+
+    def swap_in(
+        self, staged: Sequence[str], before: Commit, partitions: Collection[str] | None = None
+    ) -> None:
+        """Put `staged` folders in place of the given partitions, or all, of the state `before`."""
+        kept = []
+        if partitions is not None:
+            replaced = set(partitions)
+            if strays := set(map(self.value_of, staged)) - replaced:
+                raise ValueError(f"Rows lie outside the replaced partitions, in {sorted(strays)}")
+            kept = [folder for folder in before.folders if self.value_of(folder) not in replaced]
+        self._commit(before, [*kept, *staged])
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that the current state doesn't use, for the store's clean-up to expire."""
+        stored = self._folders(f"revision=*/{self.partition}=*")
+        return sorted(set(stored) - set(self.current().folders))
+
+    @staticmethod
+    def value_of(folder: str) -> str:
+        """The partition value that a folder holds."""
+        value = folder.rpartition("=")[2]
+        return "" if value == EMPTY_PARTITION else unquote(value)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            file = struct_of(file_path=TEXT, file_size=INTEGER)
+            return no_rows(self.spark, struct_of(self.schema, _metadata=file))
+        reader = self.spark.read.schema(self.schema).option("basePath", self.root)
+        rows = reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
+        return rows.fillna("", self.partition)
+
+
+@dataclass(frozen=True)
+class KeyedTable(VersionedTable):
+    """A table with one row per value of `keys`, where null is a value like any other.
+
+    An upsert writes only the changed rows, so its cost follows the change and not the table.
+    After `max_changes` upserts they are folded into a new snapshot, which keeps reads cheap.
+    """
+
+    keys: tuple[str, ...]
+    max_changes: int = 32
+
     def read(self, with_version: bool = False) -> DataFrame:
         """The current rows, optionally with the `table_version` that last wrote each."""
-        commit = self.current()
-        if not commit.version:
-            raise FileNotFoundError(f"Nothing has been committed to {self.root}")
-        schema = StructType.fromJson(commit.schema)
-        snapshot, *changes = (f"{self.root}/{folder}" for folder in commit.folders)
-        rows = self.spark.read.schema(schema).parquet(snapshot).select(*schema.names)
-        if changes:
-            changed = self.spark.read.schema(schema).parquet(*changes)
+        folders = self.current().folders
+        rows = self._read_folders(folders[:1])
+        if changes := folders[1:]:
+            changed = self._read_folders(changes)
             untouched = rows_without_keys(rows, changed, self.keys)
             rows = untouched.unionByName(self._newest(changed) if changes[1:] else changed)
         return rows if with_version else rows.drop(VERSION)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Make `rows` the whole table, and return the new version."""
-        last = self.current()
-        return self._commit(rows, last.version + 1, [], last.labels, partition_by)
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows`, one per key, the whole table."""
+        before = self.current()
+        self._commit(before, [self._write_after(before, rows)])
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> int:
         """Insert or replace rows, one per key, and return the version that wrote them.
 
         `label` is recorded in the same commit, so `current().labels` tells what has been applied.
         """
-        if not self.keys:
-            raise ValueError("A table needs keys for an upsert")
-        last = self.current()
-        labels = last.labels if label is None else [*last.labels, label]
-        version = self._commit(rows, last.version + 1, last.folders, labels)
-        if len(last.folders) >= self.max_changes:
-            self.replace(self.read(with_version=True))
-        return version
+        before = self.current()
+        folders = [*before.folders, self._write_after(before, rows)]
+        commit = self._commit(before, folders, [] if label is None else [label])
+        if len(commit.folders) > self.max_changes:
+            self._commit(commit, [self._write_revision(self.read(with_version=True))])
+        return commit.version
 
     def superseded_folders(self) -> list[str]:
         """The folders that the current state doesn't use, for the store's clean-up to expire."""
-        stored = FileSystem(self.spark, self.root).glob(f"{self.root}/rows-*")
-        used = self.current().folders
-        return [folder for folder in stored if folder.rpartition("/")[2] not in used]
+        return sorted(set(self._folders("revision=*")) - set(self.current().folders))
+
+    def _write_after(self, before: Commit, rows: DataFrame) -> str:
+        version = F.lit(before.version + 1).cast(INTEGER).alias(VERSION)
+        return self._write_revision(rows.select(*self.schema.names, version))
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        schema = struct_of(self.schema, **{VERSION: INTEGER})
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{name}" for name in folders))
 
     def _newest(self, changed: DataFrame) -> DataFrame:
+        # A key has at most one row per change, so no window is longer than `max_changes`.
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(VERSION)))
         return changed.withColumn("_age", age).where("_age = 1").drop("_age")
-
-    def _commit(
-        self,
-        rows: DataFrame,
-        version: int,
-        kept_folders: list[str],
-        labels: list[str],
-        partition_by: Sequence[str] = (),
-    ) -> int:
-        if VERSION not in rows.columns:
-            rows = rows.withColumn(VERSION, F.lit(version).cast("long"))
-        folder = f"rows-{unique_name()}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
-        commit = Commit(version, rows.schema.jsonValue(), [*kept_folders, folder], labels)
-        FileSystem(self.spark, self.root).create_text(
-            f"{self.root}/_commits/{version:012d}.json", json.dumps(asdict(commit))
-        )
-        return version
