@@ -1,13 +1,30 @@
 """Small helpers for building column expressions."""
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Hashable, Iterable, Mapping
+from functools import lru_cache, reduce, wraps
 from operator import and_, or_
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+Built = TypeVar("Built")
+
+
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Reuse the expressions that a function builds, for as long as their Spark context lives.
+
+    Each node of an expression is a call into the JVM, which adds up for a whole rule set that a
+    stream applies to every increment.
+    """
+
+    @lru_cache(maxsize=32)
+    def in_context(_: SparkContext, *arguments: Hashable) -> Built:
+        return build(*arguments)
+
+    return wraps(build)(lambda *arguments: in_context(SparkContext.getOrCreate(), *arguments))
 
 
 def as_column(value: ColumnOrName) -> Column:

@@ -15,25 +15,29 @@ from postloom.functions.text import full_match
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-
-def seal(text: ColumnOrName) -> Column:
-    """The hash of `text`, which stands behind it in `sealed`."""
-    return F.xxhash64(text)
+SEAL = "_seal"
 
 
 def sealed(text: ColumnOrName) -> Column:
-    """The JSON array of `text` and its own hash.
+    """A JSON array of `text` and an object whose member `_seal` is the hash of `text`.
 
     Spark's parsers ignore whatever follows the first value. Only if `text` is exactly one value
-    does this array parse with the hash as its second item.
+    does this array parse with that object as its second item.
     """
-    return F.concat(F.lit("["), text, F.lit(","), seal(text).cast("string"), F.lit("]"))
+    seal = F.xxhash64(text).cast("string")
+    return F.concat(F.lit("["), text, F.lit(f',{{"{SEAL}":'), seal, F.lit("}]"))
+
+
+def is_intact(seal: Column, text: ColumnOrName) -> Column:
+    """Whether the `seal` that was parsed out of `sealed(text)` is the one that was put in."""
+    return seal.eqNullSafe(F.xxhash64(text))
 
 
 def is_json(text: ColumnOrName) -> Column:
     """Whether `text` is exactly one standard JSON value of any kind; null for null."""
     items = F.from_json(sealed(text), "array<string>", STANDARD_JSON)
-    return F.when(F.isnotnull(text), F.get(items, 1).eqNullSafe(seal(text).cast("string")))
+    seal = F.get_json_object(F.get(items, 1), f"$.{SEAL}").try_cast("bigint")
+    return F.when(F.isnotnull(text), is_intact(seal, text))
 
 
 @dataclass(frozen=True)
@@ -47,26 +51,21 @@ class JsonValue:
         """The member `key`; dots lead into nested objects."""
         return JsonValue(self.document, f"{self.path}.{key}")
 
-    def member(self, key: Column) -> "JsonValue":
-        """The member whose name each row gives."""
-        path = F.concat(F.lit(f"{self.path}."), key)
-        return JsonValue(F.try_variant_get(self.document, path, "variant"))
-
     def first_of(self, keys: Sequence[str]) -> "JsonValue":
         """The first of these members that is present, even with the value null."""
         return JsonValue(F.coalesce(*(self[key].variant() for key in keys)))
 
     def variant(self) -> Column:
         """The value as a VARIANT of its own; null only if the path is absent."""
-        return self._as("variant")
+        return self.document if self.path == "$" else self._as("variant")
 
     def is_present(self) -> Column:
         """Whether the path exists, even with the value null."""
-        return F.isnotnull(self.variant())
+        return self.variant().isNotNull()
 
     def is_object(self) -> Column:
         """Whether the value is an object."""
-        return F.isnotnull(self._as("struct<>"))
+        return self._as("struct<>").isNotNull()
 
     def is_number(self) -> Column:
         """Whether the value is a number of any form; null if the path is absent."""
@@ -92,6 +91,10 @@ class JsonValue:
         """The keys if the value is an object."""
         return F.map_keys(self.members())
 
+    def record(self, fields: Sequence[str]) -> Column:
+        """A struct of these members as variants, null where absent, if the value is an object."""
+        return self._as(f"struct<{variant_fields(fields)}>")
+
     def rendering(self) -> Column:
         """A string as it is and any other value as JSON text; null if the path is absent."""
         return F.coalesce(self._as("string"), F.when(self.is_present(), "null"))
@@ -102,23 +105,28 @@ class JsonValue:
 
     def whole_number(self) -> Column:
         """The value if it is a whole 64-bit number, however it is written (5, 5.0, 5e0)."""
-        kind, double = self._kind(), self._as("double")
-        whole_double = (double % 1 == 0) & (double < 2.0**63)
-        return F.when(kind == "DOUBLE", F.when(whole_double, double.try_cast("bigint"))).when(
-            kind != "STRING", self._as("string").try_cast("bigint")
-        )
+        return self._integer_unless_cut()
 
     def lax_integer(self) -> Column:
         """The value if it is a whole number, a string of ASCII digits or a boolean (1 or 0)."""
         text = self._as("string")
-        return (
-            F.when(full_match(text, r"\d+"), text.try_cast("bigint"))
-            .when(self._kind() == "BOOLEAN", self._as("bigint"))
-            .otherwise(self.whole_number())
-        )
+        digits = F.when(full_match(text, r"\d+"), text.try_cast("bigint"))
+        return digits.otherwise(self._integer_unless_cut("true", "false"))
+
+    def _integer_unless_cut(self, *literals: str) -> Column:
+        """A non-string as an integer, if that reads the same or it is one of the `literals`."""
+        integer = self._as("bigint")
+        as_double = F.when(integer < 2**63 - 1, integer.cast("double").cast("string"))
+        same = self._as("string").isin(integer.cast("string"), as_double, *literals)
+        return F.when(self.string().isNull() & same, integer)
 
     def _as(self, data_type: str) -> Column:
         return F.try_variant_get(self.document, self.path, data_type)
 
     def _kind(self) -> Column:
         return F.schema_of_variant(self.variant())
+
+
+def variant_fields(names: Sequence[str]) -> str:
+    """The field list of a struct that holds each of these as a VARIANT."""
+    return ", ".join(f"`{name}`: variant" for name in names)

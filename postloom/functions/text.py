@@ -31,12 +31,6 @@ def ascii_lower(text: ColumnOrName) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def lower(text: ColumnOrName) -> Column:
-    """`text` in lower case. ASCII text is spared the cost of the full Unicode mapping."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, ascii_lower(text)).otherwise(F.lower(text))
-
-
 def title_case(text: ColumnOrName) -> Column:
     """`text` with each run of cased letters capitalised, also after a hyphen or apostrophe."""
     runs = F.regexp_extract_all(text, F.lit(f"[{CASED}]+|[^{CASED}]+"), 0)
@@ -48,6 +42,11 @@ def tags(hashtags: ColumnOrName = "hashtags") -> Column:
     return F.regexp_extract_all(hashtags, F.lit(rf"[^,{SPACE}](?:[^,]*[^,{SPACE}])?"), 0)
 
 
+def has_tag(hashtags: ColumnOrName = "hashtags") -> Column:
+    """Whether `hashtags` holds anything but commas and white space."""
+    return as_column(hashtags).rlike(f"[^,{SPACE}]")
+
+
 def mentions(text: ColumnOrName = "text") -> Column:
     """The handles that follow an '@' in `text`, as written."""
     return F.regexp_extract_all(text, F.lit("@([A-Za-z0-9_]+)"), 1)

@@ -11,13 +11,13 @@ from postloom.functions.columns import named
 from postloom.functions.times import batch_day_parts, day_parts
 from postloom.jobs.admission import BATCH_LOCATION, CLEAN_FAILED, SUCCESS
 from postloom.jobs.running import alongside
-from postloom.operators.documents import DOCUMENT, explode_arrays
+from postloom.operators.documents import DOCUMENT, RECORD, explode_arrays
 from postloom.operators.reshape import STORED_NAMES, to_stored_rows
 from postloom.quality import checks
 from postloom.quality.flat_posts import DEFAULTS, STORAGE_RULES
 from postloom.quality.raw_posts import typed_fields
 from postloom.quality.rules import OUTCOMES, Rule, RuleSet, rejected_rows, valid_rows
-from postloom.schemas import DAY_PARTS, TEXT
+from postloom.schemas import DAY_PARTS, NESTED_POST, TEXT
 from postloom.session import cached
 from postloom.sources.bucket import Bucket
 
@@ -35,7 +35,7 @@ def process_files(files: DataFrame, bucket: Bucket) -> DataFrame:
     A file comes with its `batch_id` and `batch_datetime`. A bad element costs only itself.
     """
     located = files.withColumns(batch_day_parts())
-    elements = explode_arrays(located, "body").withColumns(typed_fields(absent_lang=None))
+    elements = explode_arrays(located, "body", NESTED_POST.names).select("*", *typed_fields(None))
     rows = elements.withColumnsRenamed(STORED_NAMES).withColumns(
         {
             "hashtags": F.when(F.forall("hashtags", F.isnotnull), F.array_join("hashtags", ",")),
@@ -44,7 +44,7 @@ def process_files(files: DataFrame, bucket: Bucket) -> DataFrame:
             "readable": F.col("is_array"),
         }
     )
-    return _store(rows.drop(DOCUMENT), located, bucket)
+    return _store(rows.drop(DOCUMENT, RECORD), located, bucket)
 
 
 def process_batches(handover: DataFrame, bucket: Bucket) -> DataFrame:

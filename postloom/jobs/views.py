@@ -85,6 +85,18 @@ def publish_views(spark: SparkSession, database: str, posts_table: str) -> None:
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query.format(posts=posts_table)}")
 
 
+def prepare_session(posts: DataFrame) -> None:
+    """Let this session's SQL use `posts`, the views, and `from_iso8601_timestamp(text)`."""
+    spark = posts.sparkSession
+    posts.createOrReplaceTempView("posts")
+    for name, query in VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query.format(posts='posts')}")
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION from_iso8601_timestamp(text STRING) "
+        "RETURNS TIMESTAMP RETURN try_cast(text AS TIMESTAMP)"
+    )
+
+
 def check_views(spark: SparkSession, database: str) -> DataFrame:
     """Read each view: its rows, the table rows that it counts, and the engagement that it sums."""
 

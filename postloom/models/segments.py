@@ -34,9 +34,8 @@ def segment_authors(posts: DataFrame, segments: int = 5, seed: int = 42) -> Data
     values alone, so the seeded start, and with it the result, is the same on any cluster.
     """
     authors = checkpointed(author_features(posts))
-    moments = [F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES]
-    size, *spreads = authors.agg(F.count("*"), *moments).first()
-    if not size:
+    size, *spreads = authors.agg(F.count("*"), *map(_mean_and_deviation, FEATURES)).first()
+    if not any(deviation for _, deviation in spreads):
         return authors.withColumn("segment", F.lit(0))
 
     scaled = [_standardised(name, *spread) for name, spread in zip(FEATURES, spreads)]
@@ -55,6 +54,9 @@ def describe(segmented: DataFrame) -> DataFrame:
     return segmented.groupBy("segment").agg(F.count("*").alias("authors"), *centre)
 
 
+def _mean_and_deviation(name: str) -> Column:
+    return F.struct(F.round(F.avg(name), DECIMALS), F.round(F.stddev_pop(name), DECIMALS))
+
+
 def _standardised(name: str, mean: float, deviation: float) -> Column:
-    mean, deviation = round(mean, DECIMALS), round(deviation, DECIMALS)
     return (F.col(name) - mean) / deviation if deviation else F.lit(0.0)

@@ -31,6 +31,11 @@ def performance(posts: DataFrame) -> DataFrame:
     )
 
 
+def leaderboard(posts: DataFrame, size: int = 100) -> DataFrame:
+    """The rows of `performance` with the most engagement."""
+    return top_rows(performance(posts), [F.desc("total_engagement"), "username", "user_id"], size)
+
+
 def handle_stats(posts: DataFrame) -> DataFrame:
     """Rows, mean likes, most reposts, and likes plus reposts per handle."""
     return posts.groupBy("username").agg(
@@ -82,12 +87,15 @@ def influence(posts: DataFrame, damping: float = 0.85) -> DataFrame:
 
     A mention counts once per pair of handles. Self-mentions and unknown handles are ignored.
     """
-    written = posts.select("username", F.explode_outer(mentions()).alias("mention"))
-    lowered = written.select(*named(source=ascii_lower("username"), target=ascii_lower("mention")))
-    pairs = checkpointed(lowered.distinct())
-    nodes = scratch_copy(pairs.select(F.col("source").alias("node")).distinct())
-    known = pairs.where("source <> target").join(nodes, F.expr("target = node"), "left_semi")
-    edges = checkpointed(known)
+    written = posts.select("username", F.explode_outer(mentions()).alias("mention")).distinct()
+    pairs = checkpointed(written.withColumns({name: ascii_lower(name) for name in written.columns}))
+    # The numbers are written down before they are used, so a retried task can't change them.
+    handles = pairs.select("username").distinct()
+    nodes = scratch_copy(handles.withColumn("node", F.monotonically_increasing_id()))
+    numbered = pairs.join(nodes.toDF("username", "source"), "username").join(
+        nodes.toDF("mention", "target"), "mention"
+    )
+    edges = checkpointed(numbered.where("source <> target").select("source", "target").distinct())
     incoming = edges.groupBy(F.col("target").alias("node")).agg(F.count("*").alias("mentioned_by"))
     ranked = page_rank(nodes, edges, damping).join(incoming, "node", "left").fillna(0)
-    return ranked.select(F.col("node").alias("username"), "mentioned_by", "score")
+    return ranked.join(nodes, "node").select("username", "mentioned_by", "score")

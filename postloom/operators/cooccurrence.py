@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.columns import named
-from postloom.functions.text import tags
+from postloom.functions.text import has_tag, tags
 from postloom.operators.graphs import both_directions, connected_components
-from postloom.operators.hashtags import tag_uses
+from postloom.operators.hashtags import tag_counts, tag_uses
 from postloom.session import checkpointed
 from postloom.sources.outputs import scratch_copy
 
@@ -59,14 +59,14 @@ def frequent_tag_sets(
 ) -> DataFrame:
     """The sets of two or more tags that `min_posts` and `min_support` of tagged posts hold.
 
-    A post's basket is its tags over all of its sightings. Rare tags are dropped before baskets
-    are formed, which bounds a basket by the number of frequent tags.
+    A post's basket is its tags over all of its sightings. Tags with too few occurrences are
+    dropped before baskets are formed, so even a post that floods the table has a small one.
     """
-    uses = checkpointed(tag_uses(posts, "tweet_id").distinct())
-    tagged_posts = uses.select("tweet_id").distinct().count()
+    tagged_posts = posts.where(has_tag()).select("tweet_id").distinct().count()
     needed = max(min_posts, ceil(tagged_posts * Fraction(str(min_support))))
-    frequent = scratch_copy(uses.groupBy("tag").count().where(F.col("count") >= needed))
-    baskets = uses.join(frequent, "tag").groupBy("tweet_id").agg(F.array_agg("tag").alias("items"))
+    common = scratch_copy(tag_counts(posts).where(F.col("occurrences") >= needed))
+    uses = tag_uses(posts, "tweet_id").join(common, "tag", "left_semi")
+    baskets = uses.groupBy("tweet_id").agg(F.collect_set("tag").alias("items"))
     baskets = checkpointed(baskets.where(F.array_size("items") > 1).select("items"))
 
     # FP-growth takes a fraction and rounds it up. Half a basket less keeps that exact.

@@ -1,11 +1,26 @@
-"""Parse columns of JSON text strictly, and once."""
+"""Parse columns of JSON text strictly, and once.
+
+The last value of a repeated key counts. That takes a session setting, which the parsers here turn
+on and leave on, because Spark reads it only when a query runs.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postloom.functions.json_values import JsonValue, seal, sealed
+from postloom.functions.json_values import (
+    SEAL,
+    STANDARD_JSON,
+    JsonValue,
+    is_intact,
+    sealed,
+    variant_fields,
+)
+from postloom.operators.costly import computed_once
 
 DOCUMENT = "document"
+RECORD = "record"
 
 
 def document() -> JsonValue:
@@ -13,27 +28,17 @@ def document() -> JsonValue:
     return JsonValue(F.col(DOCUMENT))
 
 
-def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that is computed once per row, whatever is filtered on it later.
-
-    Spark pushes a filter below a projection by copying the projected expression into it, once per
-    use. It can't do so through a generator, so the value passes through a one-row explode.
-    """
-    computed = rows.withColumn("_costly", value)
-    return computed.withColumn(name, F.explode(F.array("_costly"))).drop("_costly")
+def field(name: str) -> JsonValue:
+    """A member of the object that `parse_records` adds to each row."""
+    return JsonValue(F.col(f"{RECORD}.{name}"))
 
 
 def parse_documents(rows: DataFrame, source: str) -> DataFrame:
-    """Add `document`: the column `source` as a VARIANT, null unless it is exactly one JSON value.
-
-    The last value of a repeated key counts. That takes a session setting, which is turned on here
-    and left on, because Spark reads it only when the query runs.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal(source)
-    value = F.when(intact, F.try_variant_get("_sealed", "$[0]", "variant"))
-    parsed = rows.withColumn("_sealed", F.try_parse_json(sealed(source)))
-    return with_costly_column(parsed, DOCUMENT, value).drop("_sealed")
+    """Add `document`: the column `source` as a VARIANT, null unless it is exactly one JSON value."""
+    seal = F.try_variant_get("_sealed", f"$[1].{SEAL}", "bigint")
+    value = F.when(is_intact(seal, source), F.try_variant_get("_sealed", "$[0]", "variant"))
+    parsed = _with_sealed(rows, F.try_parse_json(sealed(source)))
+    return computed_once(parsed.select(*rows.columns, value.alias(DOCUMENT)), DOCUMENT)
 
 
 def parse_objects(rows: DataFrame, source: str) -> DataFrame:
@@ -41,13 +46,34 @@ def parse_objects(rows: DataFrame, source: str) -> DataFrame:
     return parse_documents(rows, source).where(document().is_object())
 
 
-def explode_arrays(files: DataFrame, source: str) -> DataFrame:
-    """One row per element of the JSON array in `source`, as `element_index` and `document`.
+def parse_records(rows: DataFrame, source: str, fields: Sequence[str]) -> DataFrame:
+    """Add `record`: a struct of `fields` as variants, null unless `source` is one JSON object.
+
+    Where the fields are known, this is faster than looking each of them up in a `document`.
+    """
+    # This parser skips a broken member and reads on. It tells of that only in the corrupt-record
+    # column, which takes an object at the top.
+    schema = f"items array<struct<{variant_fields(fields)}, {SEAL}: bigint>>, broken string"
+    wrapped = F.concat(F.lit('{"items":'), sealed(source), F.lit("}"))
+    options = STANDARD_JSON | {"columnNameOfCorruptRecord": "broken"}
+    parsed = _with_sealed(rows, F.from_json(wrapped, schema, options))
+    sound = F.isnull("_sealed.broken") & is_intact(F.get("_sealed.items", 1)[SEAL], source)
+    return parsed.select(*rows.columns, F.when(sound, F.get("_sealed.items", 0)).alias(RECORD))
+
+
+def explode_arrays(files: DataFrame, source: str, fields: Sequence[str]) -> DataFrame:
+    """One row per element of the JSON array in `source`: `element_index`, `document`, `record`.
 
     A file without elements keeps one row with a null index, so that it can still be reported;
     `is_array` tells an empty array from text that is no array at all.
     """
-    parsed = parse_documents(files, source).withColumn("_elements", document().elements())
-    arrays = parsed.drop(source, DOCUMENT).withColumn("is_array", F.isnotnull("_elements"))
+    kept = [name for name in files.columns if name != source]
+    arrays = parse_documents(files, source).select(*kept, document().elements().alias("_elements"))
     elements = F.posexplode_outer("_elements").alias("element_index", DOCUMENT)
-    return arrays.select("*", elements).drop("_elements")
+    flagged = arrays.withColumn("is_array", F.isnotnull("_elements"))
+    return flagged.select(*kept, "is_array", elements).withColumn(RECORD, document().record(fields))
+
+
+def _with_sealed(rows: DataFrame, parsed: Column) -> DataFrame:
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows.withColumn("_sealed", parsed)

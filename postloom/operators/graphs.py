@@ -1,4 +1,4 @@
-"""Graph algorithms over a table of `source` and `target` texts, as joins and aggregations."""
+"""Graph algorithms over a table of `source` and `target`, as joins and aggregations."""
 
 from functools import reduce
 
@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 from postloom.functions.columns import named
 from postloom.session import cached, checkpointed, shared_folder
 from postloom.sources.files import staging_folder
-from postloom.sources.outputs import write_parquet
+from postloom.sources.outputs import scratch_copy, write_parquet
 
-# A node with more than one in this many of all edges has its edges spread over as many tasks.
-LANES = 1024
-MIN_EDGES_TO_SPREAD = 100_000
+STEPS_PER_CHECKPOINT = 10
 
-STEPS_PER_CHECKPOINT = 8
+# A node with more than one in this many of all edges sends along them through as many relays.
+RELAYS = 1024
+MIN_EDGES_TO_RELAY = 100_000
 
-# Real nodes get a prefix, which leaves the empty name free for the hub.
-PREFIX = "n"
-HUB = ""
+# The hub and the relays have negative numbers, which no real node has.
+HUB = -1
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -34,8 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges = []
         while not merges or not edges.isEmpty():
             step = len(merges)
-            merges.append(write_parquet(_leaders(edges, step), f"{scratch.path}/merges-{step}"))
-            edges = write_parquet(_contracted(edges, merges[-1]), f"{scratch.path}/edges-{step}")
+            merges.append(write_parquet(_leaders(edges, step), f"{scratch.path}/step-{step}"))
+            edges = checkpointed(_contracted(edges, merges[-1]))
         return checkpointed(reduce(_followed_by, reversed(merges)))
 
 
@@ -47,47 +46,33 @@ def both_directions(edges: DataFrame) -> DataFrame:
 def page_rank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6
 ) -> DataFrame:
-    """Each `node` with its PageRank `score`, given distinct edges between those nodes.
+    """The PageRank `score` of each `node`, given distinct edges. Nodes are numbers from 0 up.
 
-    It stops when no score has moved by more than the fraction `tolerance` between checkpoints.
-    Random jumps, and all steps from a node without edges, pass through an extra hub node. That
-    gives the same scores, but no step needs a global sum, so several run as one query.
+    The edges are laid out once, and a step shuffles only partly summed scores. It stops when no
+    score has moved by more than the fraction `tolerance` between two checkpoints.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"The damping must be at least 0 and below 1, not {damping}")
-    nodes = nodes.select(_prefixed("node"))
-    edges = edges.select(_prefixed("source"), _prefixed("target"))
-    listed = nodes.select(F.col("node").alias("source")).unionByName(edges, True)
-    fan_out = checkpointed(listed.groupBy("source").agg(F.count("target").alias("degree")))
-    node_count, edge_count = fan_out.agg(F.count("*"), F.sum("degree")).first()
-    if not node_count:
-        return nodes.withColumn("score", F.lit(0.0))
-
-    # At most LANES nodes can have that large a share of the edges.
-    hot = fan_out.where(F.col("degree") > max(MIN_EDGES_TO_SPREAD, edge_count // LANES))
-    hot_nodes = [HUB, *(row.source for row in hot.collect())]
-    lanes = F.when(F.col("source").isin(hot_nodes), LANES).otherwise(1)
-    moves = _transitions(edges, fan_out, node_count, damping)
-    moves = moves.withColumn("lane", F.pmod(F.hash("target"), lanes))
-    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = moves.repartition(tasks, "source", "lane").sortWithinPartitions("source", "lane")
+    scores = nodes.select(*named(source="node", score=F.lit(1.0)))
+    if scores.isEmpty():
+        return scores.toDF("node", "score")
 
-    each_lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane")
-    received = F.sum(F.col("score") * F.col("chance")).alias("score")
-    scores = fan_out.select("source", F.lit(1 / node_count).alias("score"))
-    with cached(laid_out) as transitions:
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = checkpointed(_transitions(nodes, edges, damping)).repartition(tasks, "source")
+    received = F.sum(F.col("score") * F.col("weight"))
+    with cached(laid_out.sortWithinPartitions("source")) as transitions:
+        # Once the cache is filled, the planner knows its layout and needn't shuffle it again.
         transitions.count()
         change = float("inf")
         while change > tolerance:
             earlier = scores
             for _ in range(STEPS_PER_CHECKPOINT):
-                sent = scores.select("*", each_lane).join(transitions, ["source", "lane"])
+                sent = transitions.hint("merge").join(scores, "source")
                 scores = sent.groupBy("target").agg(received).toDF("source", "score")
             scores = checkpointed(scores)
-            change, total = _change_and_total(earlier, scores)
-    return scores.where(F.col("source") != HUB).select(
-        *named(node=F.substr("source", F.lit(len(PREFIX) + 1)), score=F.col("score") / total)
-    )
+            real = scores.where("source >= 0").join(earlier.toDF("source", "earlier"), "source")
+            change, total = real.selectExpr("max(abs(earlier / score - 1))", "sum(score)").first()
+    return scores.where("source >= 0").select(*named(node="source", score=F.col("score") / total))
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -111,22 +96,34 @@ def _followed_by(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return joined.select("node", F.coalesce("later_root", "root").alias("root"))
 
 
-def _prefixed(name: str) -> Column:
-    return F.concat(F.lit(PREFIX), name).alias(name)
+def _transitions(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The `weight` with which each source passes its score to each target.
 
+    Random jumps, and all steps from a node without edges, pass through an extra hub. Real nodes
+    keep their proportions that way, and no step needs a global sum, so several run as one query.
+    The hub holds half of its score back, or scores could swing to and fro.
+    """
+    listed = nodes.select(F.col("node").alias("source")).unionByName(edges, True)
+    fan_out = scratch_copy(listed.groupBy("source").agg(F.count("target").alias("degree")))
+    node_count, edge_count = fan_out.agg(F.count("*"), F.sum("degree")).first()
+    links = edges.join(fan_out, "source").select("source", "target", damping / F.col("degree"))
 
-def _transitions(edges: DataFrame, fan_out: DataFrame, node_count: int, damping: float) -> DataFrame:
-    """The `chance` of each step. The hub keeps half of its score, or scores would oscillate."""
-    links = edges.join(fan_out, "source").select(
-        "source", "target", (damping / F.col("degree")).alias("chance")
-    )
-    node, hub, share = F.col("source"), F.lit(HUB), F.lit(0.5 / node_count)
+    node, hub, share = F.col("source"), F.lit(HUB).cast("long"), F.lit(0.5 / node_count)
     jump = F.when(F.col("degree") == 0, 1.0).otherwise(1 - damping)
-    via_hub = F.stack(F.lit(3), node, hub, jump, hub, node, share, hub, hub, share)
-    steps = fan_out.select(via_hub.alias("source", "target", "chance"))
-    return links.union(steps.groupBy("source", "target").sum("chance"))
-
-
-def _change_and_total(earlier: DataFrame, scores: DataFrame) -> tuple[float, float]:
-    real = scores.where(F.col("source") != HUB).join(earlier.toDF("source", "earlier"), "source")
-    return real.selectExpr("max(abs(earlier / score - 1))", "sum(score)").first()
+    via_hub = fan_out.select(F.stack(F.lit(2), node, hub, jump, hub, node, share))
+    held_back = nodes.sparkSession.range(1, numPartitions=1).select(hub, hub, F.lit(0.5))
+    moves = links.union(via_hub).union(held_back).toDF("source", "target", "weight")
+
+    # At most RELAYS nodes can have that large a share of the edges.
+    most = max(MIN_EDGES_TO_RELAY, edge_count // RELAYS)
+    hot = [row.source for row in fan_out.where(F.col("degree") > most).collect()]
+    return _relayed(moves, [HUB, *hot]) if node_count > most else moves
+
+
+def _relayed(moves: DataFrame, hot: list[int]) -> DataFrame:
+    """Let each hot source copy its score to relays, which different tasks then send on."""
+    is_hot = F.col("source").isin(hot)
+    number = F.array_position(F.lit(hot), F.col("source"))
+    relay = -(number * RELAYS + F.pmod(F.hash("target"), F.lit(RELAYS)))
+    feeds = moves.where(is_hot).select("source", relay, F.lit(1.0)).distinct()
+    return moves.withColumn("source", F.when(is_hot, relay).otherwise(F.col("source"))).union(feeds)

@@ -42,17 +42,20 @@ def is_managed(prefix: str = MANAGED_PREFIX) -> Column:
     return F.col("object_key").startswith(prefix)
 
 
-def is_expired(now: datetime, keep_days: int, prefix: str = MANAGED_PREFIX) -> Column:
+def is_expired(now: datetime | Column, keep_days: int, prefix: str = MANAGED_PREFIX) -> Column:
     """Whether an object is managed and was last modified more than `keep_days` before `now`."""
-    cutoff = F.timestamp_micros(F.lit(micros_of(now) - keep_days * DAY_MICROS))
+    cutoff = F.timestamp_micros(_micros(now) - keep_days * DAY_MICROS)
     return is_managed(prefix) & (F.col("last_modified") < cutoff)
 
 
 def expired_objects(
-    objects: DataFrame, now: datetime, keep_days: int = RETENTION_DAYS, prefix: str = MANAGED_PREFIX
+    objects: DataFrame,
+    now: datetime | Column,
+    keep_days: int = RETENTION_DAYS,
+    prefix: str = MANAGED_PREFIX,
 ) -> DataFrame:
     """The expired objects with their size and their age in complete days."""
-    age = whole_periods(micros_of(now) - F.unix_micros("last_modified"), DAY_MICROS)
+    age = whole_periods(_micros(now) - F.unix_micros("last_modified"), DAY_MICROS)
     expired = objects.where(is_expired(now, keep_days, prefix))
     return expired.select("object_key", "size_bytes", age.alias("age_days"))
 
@@ -100,3 +103,7 @@ def unsound_pairs(objects: DataFrame) -> DataFrame:
     )
     judged = pairs.select("layout", "stem", problem.alias("problem"), "parquet_bytes", "json_bytes")
     return judged.where(F.isnotnull("problem"))
+
+
+def _micros(moment: datetime | Column) -> Column:
+    return F.unix_micros(moment) if isinstance(moment, Column) else F.lit(micros_of(moment))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.functions.columns import ColumnOrName, named
+from postloom.session import checkpointed
 
 
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], size: int) -> DataFrame:
@@ -47,7 +48,7 @@ def running_totals(
     Only the block totals of a group meet in one place.
     """
     block = [*keys, "_block"]
-    blocks = rows.withColumn("_block", F.shiftright(order, block_bits)).repartition(*block)
+    blocks = checkpointed(rows).withColumn("_block", F.shiftright(order, block_bits))
     so_far = Window.partitionBy(*keys).orderBy("_block")
     whole_group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     block_totals = blocks.groupBy(*block).agg(*named(_weight=F.sum(weight), _start=F.min(order)))

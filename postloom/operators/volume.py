@@ -1,11 +1,15 @@
 """How many posts there are over time, and how late they arrive."""
 
+from datetime import date, datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.functions import times
 from postloom.functions.columns import named
 from postloom.functions.engagement import engagement
+from postloom.operators.selection import in_last_days
+from postloom.session import checkpointed
 
 HOURS_PER_BLOCK = 4096
 
@@ -33,6 +37,34 @@ def by_day_and_language(posts: DataFrame) -> DataFrame:
     return groups.agg(_tweet_count(), F.sum(engagement()).alias("total_engagement"))
 
 
+def period_counts(posts: DataFrame, today: date) -> DataFrame:
+    """One row: the rows written from 1, 7 and 30 days before `today` up to it, and all rows."""
+    periods = {"last_day": 1, "last_7_days": 7, "last_30_days": 30}
+    counts = {name: F.count_if(in_last_days(today, days)) for name, days in periods.items()}
+    return posts.agg(*named(**counts, all_time=F.count("*")))
+
+
+def missed_runs(posts: DataFrame, now: datetime, every_hours: int = 6) -> DataFrame:
+    """Per UTC day from the first batch to `now`: the runs that were due, and those that stored none.
+
+    A run is due in each period of `every_hours` that has ended. Batch times must be real times.
+    """
+    period = every_hours * times.HOUR_MICROS
+    batches = posts.groupBy("batch_datetime").count()
+    slot = times.whole_periods(F.unix_micros(times.batch_instant()), period).alias("slot")
+    filled = checkpointed(batches.groupBy(slot).agg(F.sum("count").alias("rows")))
+    last = F.lit(times.micros_of(now) // period - 1)
+    span = filled.agg(F.min("slot").alias("first")).where(F.col("first") <= last)
+    due = span.select(F.explode(F.sequence("first", last)).alias("slot"))
+    day = times.utc_date(F.timestamp_micros(F.col("slot") * period)).alias("run_date")
+    figures = named(
+        runs_due=F.count("*"),
+        runs_missed=F.count_if(F.isnull("rows")),
+        stored_rows=F.coalesce(F.sum("rows"), F.lit(0)),
+    )
+    return due.join(filled, "slot", "left").groupBy(day).agg(*figures)
+
+
 def newest_posts(posts: DataFrame, hours: int) -> DataFrame:
     """The rows made at most `hours` before the newest one. Unreadable times are left out."""
     made = F.unix_micros(times.instant())

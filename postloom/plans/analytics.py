@@ -1,9 +1,20 @@
 """Volume, engagement and author figures over the stored posts. Every stored row counts."""
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postloom.jobs import serving
-from postloom.operators import authors, engagement, selection, sightings, sketches, summaries, volume
+from postloom.operators import (
+    authors,
+    engagement,
+    selection,
+    sightings,
+    sketches,
+    summaries,
+    volume,
+)
+from postloom.plans import AS_OF
 from postloom.schemas import COUNTS
 from postloom.sources.bucket import Bucket
 from postloom.sources.inputs import read_posts
@@ -24,6 +35,11 @@ def language_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.by_day_and_language(read_posts(spark, data_dir))
 
 
+def post_counts(spark: SparkSession, data_dir: str, *, today: date = AS_OF.date()) -> DataFrame:
+    """How many posts there are of the last day, week and thirty days, and in all."""
+    return volume.period_counts(read_posts(spark, data_dir), today)
+
+
 def volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts and likes per day, newest first."""
     return volume.by_day(read_posts(spark, data_dir))
@@ -44,6 +60,13 @@ def low_volume_alert(spark: SparkSession, data_dir: str, *, minimum: int = 10) -
     return volume.quiet_hours(read_posts(spark, data_dir), minimum)
 
 
+def missed_runs(
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, every_hours: int = 6
+) -> DataFrame:
+    """The health of the load: for each day, the runs that were due and those that stored nothing."""
+    return volume.missed_runs(read_posts(spark, data_dir), now, every_hours)
+
+
 def arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days posts take to be stored, and so how many partitions a date query needs."""
     return volume.arrival_delays(read_posts(spark, data_dir))
@@ -89,6 +112,11 @@ def user_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return authors.performance(read_posts(spark, data_dir))
 
 
+def top_authors(spark: SparkSession, data_dir: str, *, size: int = 100) -> DataFrame:
+    """The leaderboard: the rows of `user_performance` with the most engagement."""
+    return authors.leaderboard(read_posts(spark, data_dir), size)
+
+
 def user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts, mean likes, most reposts, and likes plus reposts of every handle."""
     return authors.handle_stats(read_posts(spark, data_dir))

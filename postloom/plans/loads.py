@@ -2,15 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postloom.jobs import bulk_load, chained_load, processed_zone, raw_zone, resumable_load
-from postloom.jobs import scheduled_load
+from postloom.jobs import (
+    bulk_load,
+    chained_load,
+    processed_zone,
+    raw_zone,
+    resumable_load,
+    scheduled_load,
+)
 from postloom.operators import summaries
 from postloom.operators.listings import RETENTION_DAYS
 from postloom.quality.gate import MIN_VALID_RATE
 from postloom.session import on_all_cores
 from postloom.sources.bucket import Bucket
 from postloom.sources.catalog import table_name_for
-from postloom.sources.inputs import read_batches, read_posts, read_records, read_table
+from postloom.sources.inputs import (
+    read_batches,
+    read_posts,
+    read_raw_files,
+    read_records,
+    read_table,
+)
 
 
 def scheduled_etl_run(
@@ -47,11 +59,18 @@ def ingest_raw_zone(
 def process_raw_zone(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Second stage: turn raw JSON array files into partitioned Parquet, and return that table."""
     bucket = Bucket.at(spark, output)
-    files = on_all_cores(read_table(spark, data_dir, "raw_files"), "raw_key")
-    processed_zone.process_files(files, bucket)
+    raw_file_report(spark, data_dir, output=bucket.root)
     return bucket.processed().read()
 
 
+def raw_file_report(
+    spark: SparkSession, data_dir: str, *, from_files: bool = False, output: str | None = None
+) -> DataFrame:
+    """Run the second stage and report on each file. `from_files` reads JSON files, not a table."""
+    files = read_raw_files(spark, data_dir) if from_files else read_table(spark, data_dir, "raw_files")
+    return processed_zone.process_files(on_all_cores(files, "raw_key"), Bucket.at(spark, output))
+
+
 def ingest_process_catalog(
     spark: SparkSession,
     data_dir: str,

@@ -26,6 +26,12 @@ def publish_analytics_views(
     return views.check_views(spark, database)
 
 
+def query(spark: SparkSession, data_dir: str, *, sql: str) -> DataFrame:
+    """Run SQL of your own on the table `posts` and the five standard views."""
+    views.prepare_session(read_posts(spark, data_dir))
+    return spark.sql(sql)
+
+
 def refresh_dashboards(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:

@@ -4,12 +4,5 @@ SELECT
     coalesce(array_to_string(post.hashtags, ','), '') AS hashtags,
     post.lang, post.created_at, batch_id, batch_datetime,
     strftime(ran_at, '%Y') AS year, strftime(ran_at, '%m') AS month, strftime(ran_at, '%d') AS day
-FROM (SELECT *, {{batch_timestamp}} AS ran_at FROM {{checked_elements}})
-WHERE list_count([
-        post.id, post.text, post.created_at, post.author_id, post.username, post.lang
-    ]) = 6
-    AND post.like_count >= 0 AND post.retweet_count >= 0
-    AND post.reply_count >= 0 AND post.quote_count >= 0
-    AND coalesce(json_type(doc, '$.hashtags'), 'ARRAY') = 'ARRAY'
-    AND list_has_all(['VARCHAR'], post.tag_types)
-    AND regexp_full_match(batch_id, '[0-9a-f]{32}') AND ran_at IS NOT NULL
+FROM {{storable_elements}}
+WHERE can_store

@@ -20,11 +20,11 @@ def valid_rate() -> Column:
 
 
 def passes(min_valid_rate: float = MIN_VALID_RATE) -> Column:
-    """Whether the valid rate reaches the minimum. It is compared exactly, in decimals."""
+    """Whether there are records and their valid rate, taken exactly, reaches the minimum."""
     if not 0 <= min_valid_rate <= 1:
         raise ValueError(f"The minimum valid rate must lie from 0 to 1, not {min_valid_rate}")
-    needed = F.greatest("total_tweets", F.lit(1)) * F.lit(Decimal(str(min_valid_rate)))
-    return F.col("valid_tweets") >= needed
+    total = F.col("total_tweets")
+    return (total > 0) & (F.col("valid_tweets") >= total * Decimal(str(min_valid_rate)))
 
 
 def decided(counts: DataFrame, min_valid_rate: float = MIN_VALID_RATE) -> DataFrame:

@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postloom.functions.columns import named
+from postloom.functions.columns import built_once, named
 from postloom.functions.json_values import JsonValue
-from postloom.functions.text import lower
-from postloom.operators.documents import DOCUMENT, document, parse_documents, with_costly_column
+from postloom.operators.costly import computed_once
+from postloom.operators.documents import RECORD, field, parse_records
 from postloom.quality import checks
 from postloom.quality.checks import Check
 from postloom.quality.rules import QUOTED_LENGTH
@@ -30,6 +30,8 @@ STRING_CHECKS: dict[str, Sequence[Check]] = {
 }
 COUNT_CHECKS = (checks.at_least(0), checks.at_most(GREATEST_COUNT))
 
+METRICS = "public_metrics"
+
 # Stands for the field, and for the post id, where a record doesn't tell.
 UNKNOWN = "unknown"
 
@@ -43,41 +45,32 @@ EMPTY_TAG = "value_error:Must hold no empty hashtag"
 
 
 def check_records(records: DataFrame) -> DataFrame:
-    """Parse the JSON text in `payload`, and check it as `check_documents` does."""
-    return check_documents(parse_documents(records, "payload"))
+    """Parse the JSON text in `payload`, and check it as `check_parsed` does."""
+    return check_parsed(parse_records(records, "payload", NESTED_POST.names))
 
 
-def check_documents(rows: DataFrame) -> DataFrame:
-    """Replace each row's parsed `document` by the fields of a post, `faults` and `is_valid`.
+def check_parsed(rows: DataFrame) -> DataFrame:
+    """Replace each row's parsed `record` by the fields of a post, `faults` and `is_valid`.
 
     Counts become integers, `lang` is lower-cased, defaults are filled and unknown fields dropped.
     A value of the wrong type is null. `faults` lists what is wrong, in the order of the fields.
     """
-    own_columns = [name for name in rows.columns if name != DOCUMENT]
-    faults = _faults_by_path()
-    judged = rows.withColumns(typed_fields(DEFAULT_LANG)).withColumn(
-        "_faults", F.array(*faults.values())
-    )
-    checked = with_costly_column(judged, "is_valid", F.isnull(F.array_max("_faults")))
-    normalised = {
-        "lang": lower("lang"),
-        "public_metrics": F.struct(*COUNTS),
-        "faults": F.when(F.col("is_valid"), F.array()).otherwise(_described(list(faults))),
-    }
-    return checked.withColumns(normalised).select(
-        *own_columns, *NESTED_POST.names, "faults", "is_valid"
-    )
+    own_columns = [name for name in rows.columns if name != RECORD]
+    typed = rows.select("*", *typed_fields(DEFAULT_LANG))
+    judged = typed.withColumn("_faults", F.array(*_faults_by_path().values()))
+    checked = computed_once(judged, *STRING_CHECKS, *COUNTS, "hashtags", "_faults")
+    return checked.select(*own_columns, *_outcome())
 
 
-def typed_fields(absent_lang: str | None) -> dict[str, Column]:
+@built_once
+def typed_fields(absent_lang: str | None) -> list[Column]:
     """The strings, counts and hashtags of a parsed post, each null unless it has its type."""
-    post = document()
-    fields = {name: post[name].string() for name in STRING_CHECKS}
-    fields["lang"] = F.coalesce(fields["lang"], F.when(~post["lang"].is_present(), absent_lang))
-    fields |= {name: post["public_metrics"][name].lax_integer() for name in COUNTS}
-    tags = post["hashtags"]
-    fields["hashtags"] = F.coalesce(tags.strings(), F.when(~tags.is_present(), F.array()))
-    return fields
+    fields = {name: field(name).string() for name in STRING_CHECKS}
+    fields |= {name: field(METRICS)[name].lax_integer() for name in COUNTS}
+    lang, tags = field("lang"), field("hashtags")
+    fields["lang"] = F.when(lang.is_present(), lang.string()).otherwise(absent_lang)
+    fields["hashtags"] = F.when(tags.is_present(), tags.strings()).otherwise(F.array())
+    return named(**fields)
 
 
 def valid_posts(checked: DataFrame, *keep: str) -> DataFrame:
@@ -96,19 +89,18 @@ def violations(checked: DataFrame, *keep: str) -> DataFrame:
     return checked.where("NOT is_valid").select(*keep, tweet_id, F.inline_outer("faults"))
 
 
+@built_once
 def _faults_by_path() -> dict[str, Column]:
     """The fault, or null, of each place in a post. Inside a missing object nothing else fails."""
-    post = document()
-    metrics = post["public_metrics"]
-    faults = {UNKNOWN: F.when(F.isnull("id") & ~post.is_object(), NO_OBJECT)}
+    in_post, metrics = F.isnotnull(RECORD), field(METRICS)
+    faults = {UNKNOWN: F.when(~in_post, NO_OBJECT)}
     for name, field_checks in STRING_CHECKS.items():
-        faults[name] = _first_fault(name, _type_fault(post, name, NO_STRING), field_checks)
-    faults["public_metrics"] = F.when(
-        F.isnull(COUNTS[0]) & ~metrics.is_object(), _type_fault(post, "public_metrics", NO_OBJECT)
-    )
+        faults[name] = _first_fault(name, _type_fault(in_post, field(name), NO_STRING), field_checks)
+    no_metrics = F.isnull(COUNTS[0]) & in_post & ~metrics.is_object()
+    faults[METRICS] = _type_fault(no_metrics, metrics, NO_OBJECT)
     for name in COUNTS:
-        type_fault = _type_fault(metrics, name, NO_INTEGER)
-        faults[f"public_metrics.{name}"] = _first_fault(name, type_fault, COUNT_CHECKS)
+        type_fault = _type_fault(metrics.is_object(), metrics[name], NO_INTEGER)
+        faults[f"{METRICS}.{name}"] = _first_fault(name, type_fault, COUNT_CHECKS)
     faults["hashtags"] = (
         F.when(F.isnull("hashtags"), NO_ARRAY)
         .when(F.exists("hashtags", F.isnull), NO_STRING)
@@ -117,9 +109,8 @@ def _faults_by_path() -> dict[str, Column]:
     return faults
 
 
-def _type_fault(parent: JsonValue, key: str, wrong_type: str) -> Column:
-    fault = F.when(parent[key].is_present(), wrong_type).otherwise(ABSENT)
-    return F.when(parent.is_object(), fault)
+def _type_fault(applies: Column, value: JsonValue, wrong_type: str) -> Column:
+    return F.when(applies, F.when(value.is_present(), wrong_type).otherwise(ABSENT))
 
 
 def _first_fault(name: str, type_fault: Column, field_checks: Sequence[Check]) -> Column:
@@ -129,29 +120,39 @@ def _first_fault(name: str, type_fault: Column, field_checks: Sequence[Check]) -
     return fault
 
 
-def _described(paths: list[str]) -> Column:
-    """`_faults` as a list to report. It is built for bad records only."""
+@built_once
+def _outcome() -> list[Column]:
+    fields = {name: name for name in NESTED_POST.names}
+    fields |= {"lang": F.lower("lang"), METRICS: F.struct(*COUNTS)}
+    is_valid = F.isnull(F.array_max("_faults"))
+    faults = F.when(is_valid, F.array()).otherwise(_reported_faults())
+    return named(**fields, faults=faults, is_valid=is_valid)
 
-    def entry(path: Column, fault: Column) -> Column:
-        field = F.substring_index(path, ".", 1)
-        value = F.coalesce(document().member(field).rendering(), F.lit("N/A"))
-        details = named(
-            field=field,
-            path=path,
-            error_code=F.substring_index(fault, ":", 1),
-            error_message=F.regexp_replace(fault, "^[^:]*:", ""),
-            raw_value=F.when(field != UNKNOWN, F.substring(value, 1, QUOTED_LENGTH)),
-        )
-        return F.struct(*details)
+
+def _reported_faults() -> Column:
+    """`_faults` as a list to report, with one entry per hashtag that is no string."""
 
     def of_place(path: Column, fault: Column) -> Column:
         told_per_item = (path == "hashtags") & (fault == NO_STRING)
-        return F.when(F.isnotnull(fault) & ~told_per_item, entry(path, fault))
+        return F.struct(*named(path=path, fault=F.when(~told_per_item, fault)))
 
     def of_tag(tag: Column, index: Column) -> Column:
         path = F.concat(F.lit("hashtags."), index.cast("string"))
-        return F.when(F.isnull(tag), entry(path, F.lit(NO_STRING)))
+        return F.struct(*named(path=path, fault=F.when(tag.isNull(), NO_STRING)))
+
+    def report(found: Column) -> Column:
+        name = F.substring_index(found.path, ".", 1)
+        value = F.coalesce(*(F.when(name == it, field(it).variant()) for it in NESTED_POST.names))
+        shown = F.coalesce(JsonValue(value).rendering(), F.when(name != UNKNOWN, "N/A"))
+        details = named(
+            field=name,
+            path=found.path,
+            error_code=F.substring_index(found.fault, ":", 1),
+            error_message=F.regexp_replace(found.fault, "^[^:]*:", ""),
+            raw_value=F.substring(shown, 1, QUOTED_LENGTH),
+        )
+        return F.struct(*details)
 
-    places = F.zip_with(F.lit(paths), "_faults", of_place)
+    places = F.zip_with(F.lit(list(_faults_by_path())), "_faults", of_place)
     tags = F.transform(F.coalesce("hashtags", F.array()), of_tag)
-    return F.array_compact(F.concat(places, tags))
+    return F.transform(F.filter(F.concat(places, tags), lambda it: it.fault.isNotNull()), report)

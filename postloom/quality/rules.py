@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postloom.functions.columns import ColumnOrName, any_of, as_column, named, names_where
+from postloom.functions.columns import ColumnOrName, any_of, built_once, named, names_where
 from postloom.functions.formats import masked_secret
-from postloom.operators.documents import with_costly_column
+from postloom.operators.costly import computed_once
 from postloom.quality.checks import Check, one_of
 
 OUTCOMES = "outcomes"
@@ -67,13 +67,9 @@ class RuleSet:
 
     def check(self, rows: DataFrame) -> DataFrame:
         """Add each rule's result in `outcomes`, the sorted `failed_fields` and `is_valid`."""
-        outcomes = F.struct(*(rule.check(rule.field).alias(rule.name) for rule in self.rules))
-        broken = defaultdict(list)
-        for rule in self.rules:
-            broken[rule.field].append(~rule.outcome())
-        failed = names_where({field: any_of(breaks) for field, breaks in broken.items()})
-        judged = rows.withColumn(OUTCOMES, outcomes).withColumn("failed_fields", failed)
-        return with_costly_column(judged, "is_valid", F.col("failed_fields") == "")
+        judged = computed_once(rows.withColumn(OUTCOMES, self._outcomes()), OUTCOMES)
+        failed = self._failed_fields()
+        return judged.withColumns({"failed_fields": failed, "is_valid": failed == ""})
 
     def violations(self, checked: DataFrame, *keep: str) -> DataFrame:
         """One row per checked row and broken rule, identified by the columns in `keep`."""
@@ -104,6 +100,17 @@ class RuleSet:
             F.inline("all").alias("rule", "error_code", "checked_rows", "failed_rows")
         )
 
+    @built_once
+    def _outcomes(self) -> Column:
+        return F.struct(*(rule.check(rule.field).alias(rule.name) for rule in self.rules))
+
+    @built_once
+    def _failed_fields(self) -> Column:
+        broken = defaultdict(list)
+        for rule in self.rules:
+            broken[rule.field].append(~rule.outcome())
+        return names_where({field: any_of(breaks) for field, breaks in broken.items()})
+
 
 def valid_rows(checked: DataFrame) -> DataFrame:
     """The rows that broke no rule, without the columns that checking added."""
@@ -117,7 +124,7 @@ def rejected_rows(checked: DataFrame) -> DataFrame:
 
 def passing_items(items: ColumnOrName, check: Check) -> Column:
     """A list without the items that fail `check`, for lists that are cleaned and not refused."""
-    return F.filter(as_column(items), lambda item: F.coalesce(check(item), F.lit(True)))
+    return F.filter(items, lambda item: F.coalesce(check(item), F.lit(True)))
 
 
 def unknown_values(groups: DataFrame, allowed: DataFrame, key: str) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+SMALLEST_TASK_BYTES = 384 * 1024
+FULL_SPLIT_BYTES = 128 * 1024**2
+
 # These settings affect speed and tidiness only. Results are the same in any session.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -69,12 +72,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def on_all_cores(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Spread a freshly read table that has fewer splits than there are cores.
+    """Spread a freshly read table of middling size, ahead of costly work on each row.
 
-    It pays before costly per-row work. A table that fills the cluster anyway isn't shuffled.
+    Such a table has too few row groups to keep the cores busy. One that is tiny, or large enough
+    to fill the cluster anyway, isn't shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, unique_key) if rows.rdd.getNumPartitions() < cores else rows
+    size = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    if not 2 * SMALLEST_TASK_BYTES <= size <= cores * FULL_SPLIT_BYTES:
+        return rows
+    return rows.repartition(min(cores, size // SMALLEST_TASK_BYTES), unique_key)
 
 
 @contextmanager

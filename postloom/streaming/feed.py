@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType, IntegerType
 from postloom.functions import times
 from postloom.functions.columns import named
 from postloom.functions.text import strip
-from postloom.operators.documents import with_costly_column
+from postloom.operators.costly import computed_once
 from postloom.operators.joins import rows_with_keys
 from postloom.operators.ordering import top_rows_per_group
 from postloom.schemas import COUNTS, INSTANT, INTEGER, TEXT, struct_of
@@ -133,7 +133,7 @@ def daily_top_tags(
     """
     table = bucket.keyed_table("daily_top_tags", TOP_TAG, "day", "position")
     items = feed.select(*named(day=times.utc_date("received_at"), item=F.explode("hashtags")))
-    uses = with_costly_column(items, "tag", strip("item")).where("tag <> ''")
+    uses = computed_once(items.withColumn("tag", strip("item")), "tag").where("tag <> ''")
     occurrences = F.count("*").alias("occurrences")
 
     def store(increment: Increment) -> None:
@@ -150,7 +150,7 @@ def daily_top_tags(
 
 def _with_hour(feed: DataFrame) -> DataFrame:
     """The deliveries with a readable time: `made`, in microseconds, and its `hour_start`."""
-    timed = with_costly_column(feed, "made", F.unix_micros(times.instant()))
+    timed = computed_once(feed.withColumn("made", F.unix_micros(times.instant())), "made")
     hour_start = F.timestamp_micros(F.col("made") - F.pmod("made", F.lit(times.HOUR_MICROS)))
     return timed.where("made IS NOT NULL").withColumn("hour_start", hour_start)
 

@@ -8,11 +8,11 @@ from postloom.functions.columns import named
 from postloom.functions.times import batch_day_parts
 from postloom.jobs.admission import BATCH_STAMP, stamped
 from postloom.jobs.running import alongside
-from postloom.operators.documents import explode_arrays
+from postloom.operators.documents import DOCUMENT, explode_arrays
 from postloom.operators.reshape import to_stored_rows
 from postloom.quality import flat_posts, gate, raw_posts
 from postloom.quality.rules import OUTCOMES
-from postloom.schemas import DAY_PARTS, INTEGER, TEXT, struct_of
+from postloom.schemas import DAY_PARTS, INTEGER, NESTED_POST, TEXT, struct_of
 from postloom.session import cached, on_all_cores
 from postloom.sources.bucket import Bucket
 from postloom.sources.partitioned import PartitionedTable
@@ -72,7 +72,8 @@ def gate_files(
 
     def store(increment: Increment) -> None:
         arrived = on_all_cores(increment.rows, "raw_key").withColumns(batch_day_parts())
-        elements = raw_posts.check_documents(explode_arrays(arrived, "body")).drop("faults")
+        parsed = explode_arrays(arrived, "body", NESTED_POST.names)
+        elements = raw_posts.check_parsed(parsed).drop(DOCUMENT, "faults")
         with cached(elements) as checked, cached(_decide(checked, min_valid_rate)) as decisions:
             increment.append_to(log, decisions)
             valid = raw_posts.valid_posts(checked, "raw_key", *BATCH_STAMP)
