@@ -105,11 +105,11 @@ def byte_size(text: ColumnOrName) -> Column:
     units = ",".join(f"{name}:{bits}" for name, bits in _bits_per_unit().items())
     unit_bits = F.try_element_at(F.str_to_map(F.lit(units)), ascii_lower(unit)).cast(wide)
 
-    def carry_over(carry: Column, digit: Column) -> Column:
-        return F.floor((digit.cast("int") * unit_bits + carry) / 10).cast(wide)
-
-    digits = F.regexp_extract_all(F.reverse(fraction), F.lit(r"\d"), 0)
-    fraction_bits = F.aggregate(digits, F.lit(0).cast(wide), carry_over)
+    digits = F.regexp_extract_all(F.reverse(fraction), F.lit(r"\d"), 0).cast("array<int>")
+    products = F.zip_with(digits, F.array_repeat(unit_bits, F.length(fraction)), lambda a, b: a * b)
+    fraction_bits = F.aggregate(
+        products, F.lit(0).cast(wide), lambda carry, bits: F.floor((bits + carry) / 10).cast(wide)
+    )
     whole_bits = F.try_multiply(F.concat(F.lit("0"), whole).try_cast("decimal(20,0)"), unit_bits)
     size = F.floor((whole_bits.try_cast("decimal(21,0)") + fraction_bits) / 8)
     return F.when(full_match(text, BYTE_SIZE), size.try_cast("bigint"))

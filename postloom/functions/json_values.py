@@ -15,29 +15,26 @@ from postloom.functions.text import full_match
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-SEAL = "_seal"
 
-
-def sealed(text: ColumnOrName) -> Column:
-    """A JSON array of `text` and an object whose member `_seal` is the hash of `text`.
+def sealed(text: ColumnOrName, opening: str = "", closing: str = "") -> Column:
+    """A JSON array of `text` and its own hash, the latter between `opening` and `closing`.
 
     Spark's parsers ignore whatever follows the first value. Only if `text` is exactly one value
-    does this array parse with that object as its second item.
+    does this array parse with the hash in its second item.
     """
     seal = F.xxhash64(text).cast("string")
-    return F.concat(F.lit("["), text, F.lit(f',{{"{SEAL}":'), seal, F.lit("}]"))
+    return F.concat(F.lit("["), text, F.lit(f",{opening}"), seal, F.lit(f"{closing}]"))
 
 
 def is_intact(seal: Column, text: ColumnOrName) -> Column:
     """Whether the `seal` that was parsed out of `sealed(text)` is the one that was put in."""
-    return seal.eqNullSafe(F.xxhash64(text))
+    return seal.try_cast("bigint").eqNullSafe(F.xxhash64(text))
 
 
 def is_json(text: ColumnOrName) -> Column:
     """Whether `text` is exactly one standard JSON value of any kind; null for null."""
     items = F.from_json(sealed(text), "array<string>", STANDARD_JSON)
-    seal = F.get_json_object(F.get(items, 1), f"$.{SEAL}").try_cast("bigint")
-    return F.when(F.isnotnull(text), is_intact(seal, text))
+    return F.when(F.isnotnull(text), is_intact(F.get(items, 1), text))
 
 
 @dataclass(frozen=True)

@@ -39,6 +39,11 @@ def written_date(text: ColumnOrName = "created_at") -> Column:
     return F.substring(text, 1, 10)
 
 
+def batch_date() -> Column:
+    """The written date of a row's batch."""
+    return written_date("batch_datetime")
+
+
 def written_hour(text: ColumnOrName = "created_at") -> Column:
     """The date and hour of a time as they are written: its first thirteen characters."""
     return F.substring(text, 1, 13)
@@ -125,4 +130,5 @@ def day_parts(text: ColumnOrName = "batch_datetime") -> dict[str, Column]:
 
 def batch_day_parts(text: ColumnOrName = "batch_datetime") -> dict[str, Column]:
     """The `day_parts` of a batch time that hasn't been checked; empty if it is no real time."""
-    return day_parts(F.when(F.isnotnull(batch_instant(text)), padded_batch_time(text)).otherwise(""))
+    is_real = F.isnotnull(batch_instant(text))
+    return day_parts(F.when(is_real, padded_batch_time(text)).otherwise(""))

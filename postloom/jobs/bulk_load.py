@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.columns import named
-from postloom.functions.times import day_parts, written_date
+from postloom.functions.times import batch_date, day_parts
 from postloom.jobs.admission import BATCH_LOCATION, SUCCESS
 from postloom.schemas import DAY_PARTS
 from postloom.session import checkpointed
@@ -65,4 +65,4 @@ def load_verified(posts: DataFrame, table: PartitionedTable) -> LoadReport:
 def start_history(posts: DataFrame, history: SwappableTable) -> None:
     """Fill a history table that has never been written. One that has been is left as it is."""
     if not history.current().version:
-        history.replace(posts.withColumn("batch_date", written_date("batch_datetime")))
+        history.replace(posts.withColumn("batch_date", batch_date()))

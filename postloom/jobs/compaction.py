@@ -10,7 +10,7 @@ from postloom.jobs.bulk_load import VerificationError
 from postloom.session import checkpointed
 from postloom.sources.versioned import SwappableTable
 
-TARGET_FILE_BYTES = 256 * 1024**2
+TARGET_FILE_BYTES = 64 * 1024**2
 
 
 def compact(
@@ -59,7 +59,7 @@ def _in_one_file_each(table: SwappableTable, days: list[Row]) -> DataFrame:
 def _in_ranges(
     table: SwappableTable, days: list[Row], cluster_by: str, target_bytes: int
 ) -> DataFrame:
-    """Ranges of equal size. Ending the key with the input split lets a prolific author span several."""
+    """Equal ranges. The input split ends their key, so a prolific author can span several."""
     rows = table.read({day.value for day in days}).withColumn("_split", F.spark_partition_id())
     files = ceil(sum(day.bytes for day in days) / target_bytes)
     return rows.repartitionByRange(files, table.partition, cluster_by, "_split").drop("_split")

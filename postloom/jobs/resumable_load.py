@@ -48,8 +48,11 @@ def run(
     waiting = checkpointed(batches.join(finished.read(), "batch_id", "left_anti"))
     in_order = waiting.orderBy("started_at", "batch_id")
     for done in range(0, waiting.count(), batches_per_step):
-        step = in_order.offset(done).limit(batches_per_step)
-        outcomes = _load(records, step, bucket, min_valid_rate)
+        # As a filter, the step's few ids let the scan skip the row groups of other batches.
+        ids = [row.batch_id for row in in_order.offset(done).limit(batches_per_step).collect()]
+        in_step = F.col("batch_id").isin(ids)
+        step = batches.where(in_step)
+        outcomes = _load(records.where(in_step), step, bucket, min_valid_rate)
         if on_stored:
             on_stored(step)
         finished.upsert(outcomes.withColumn("attempt", F.lit(attempt)))

@@ -59,9 +59,9 @@ def clean_listing(
     )
 
 
-def batch_date() -> Column:
-    """The day of a dated partition as 'YYYY-MM-DD'."""
-    return F.concat_ws("-", *DAY_PARTS)
+def day_of(table: PartitionedTable) -> Column:
+    """A partition's day as 'YYYY-MM-DD', in a table partitioned by that or by its three parts."""
+    return F.concat_ws("-", *table.partition_by[: len(DAY_PARTS)])
 
 
 def is_expired_day(day: Column, today: date, keep_days: int = RETENTION_DAYS) -> Column:
@@ -73,7 +73,7 @@ def expired_files(
     table: PartitionedTable, today: date, keep_days: int = RETENTION_DAYS
 ) -> DataFrame:
     """The `path`, `length` and day of each file in an expired day. No file is opened."""
-    return table.files().where(is_expired_day(batch_date(), today, keep_days))
+    return table.files().where(is_expired_day(day_of(table), today, keep_days))
 
 
 def expire_days(
@@ -90,12 +90,12 @@ def expire_days(
     folder = F.regexp_replace("path", r"/[^/]*\z", "").alias("folder")
     files = expired_files(table, today, keep_days)
     totals = named(files=F.count("*"), bytes=F.sum("length"))
-    # One row per calendar day.
-    days = files.groupBy(batch_date().alias("date"), folder).agg(*totals).collect()
+    # One row per expired partition.
+    days = files.groupBy(day_of(table).alias("date"), folder).agg(*totals).collect()
     if remove_from:
         remove_from.remove(*(day.folder for day in days), within=table.root)
     report = ExpiryReport(
-        days=sorted(day.date for day in days),
+        days=sorted({day.date for day in days}),
         files=sum(day.files for day in days),
         bytes=sum(day.bytes for day in days),
         removed=remove_from is not None,

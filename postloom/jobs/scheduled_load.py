@@ -8,7 +8,7 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.columns import named
@@ -19,8 +19,8 @@ from postloom.operators import listings
 from postloom.operators.summaries import batch_summaries
 from postloom.quality.gate import MIN_VALID_RATE
 from postloom.schemas import DAY_PARTS, INTEGER
+from postloom.session import checkpointed
 from postloom.sources.bucket import Bucket
-from postloom.sources.dated_folders import DatedFolders
 from postloom.sources.outputs import append_new
 
 logger = logging.getLogger(__name__)
@@ -42,24 +42,29 @@ def run(
     """
     spark = bucket.spark
     find_expired = partial(_find_expired, read_listing, batches, bucket, keep_days)
-    with alongside(spark, find_expired) as (expired,):
-        with (
-            admit(records, batches, bucket, min_valid_rate) as admission,
-            storable_rows(admission, bucket) as rows,
-            alongside(spark, partial(_store, rows, bucket.backups(), retry)),
-        ):
-            _store(rows, bucket.tweets(), retry)
+    with (
+        alongside(spark, find_expired) as (expired,),
+        admit(records, batches, bucket, min_valid_rate) as admission,
+        storable_rows(admission, bucket) as rows,
+    ):
+        retry.run("store", lambda: bucket.tweets().store(rows, _dataset_name()))
 
     stored = _stored_rows(admission, bucket)
-    summaries = f"{bucket.root}/tables/batch_summaries"
-    with alongside(spark, lambda: append_new(batch_summaries(stored), summaries, "batch_id")):
-        return bucket.log("run_metrics", _metrics(admission.reports, stored, expired.result()))
 
+    def back_up() -> None:
+        retry.run("back up", lambda: bucket.backups().store(stored, _dataset_name(), laid_out=True))
 
-def _store(rows: DataFrame, zone: DatedFolders, retry: Retry) -> None:
+    def summarise() -> None:
+        append_new(batch_summaries(stored), f"{bucket.root}/tables/batch_summaries", "batch_id")
+
+    with alongside(spark, back_up, summarise):
+        metrics = checkpointed(_metrics(admission.reports, stored, expired.result()))
+    return bucket.log("run_metrics", metrics)
+
+
+def _dataset_name() -> Column:
     clock = F.translate(F.substring("batch_datetime", 12, 8), ":", "")
-    name = F.concat_ws("_", F.lit("tweets"), clock, "batch_id")
-    retry.run(f"store {zone.zone}", lambda: zone.store(rows, name))
+    return F.concat_ws("_", F.lit("tweets"), clock, "batch_id")
 
 
 def _stored_rows(admission: Admission, bucket: Bucket) -> DataFrame:

@@ -49,7 +49,7 @@ def handle_sketches(bucket: Bucket) -> KeyedTable:
 
 
 def refresh_handle_sketches(posts: DataFrame, bucket: Bucket) -> DataFrame:
-    """Store a sketch for each day in `posts`, which must hold those days whole. Returns all days."""
+    """Store a sketch of each day in `posts`, which must hold those days whole, and return all."""
     table = handle_sketches(bucket)
     table.upsert(sketches.daily_handle_sketches(posts))
     return table.read()

@@ -104,8 +104,14 @@ def errors(model: EngagementModel, predictions: DataFrame) -> DataFrame:
 def _description() -> Column:
     """Aggregate: one sighting's view of a post, chosen without a look at its counts."""
     text = F.col("text")
-    marks = [text.startswith("RT @"), text.startswith("@"), text.contains("://"), text.contains("?")]
-    form = F.hash(F.floor(F.log2(F.length(text))), *marks)
+    # The form of a text: its rough length, and whether it reposts, replies, links or asks.
+    form = F.hash(
+        F.floor(F.log2(F.length(text))),
+        text.startswith("RT @"),
+        text.startswith("@"),
+        text.contains("://"),
+        text.contains("?"),
+    )
     return F.max(F.struct(*DESCRIPTION, form.alias("form"))).alias("post")
 
 

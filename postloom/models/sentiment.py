@@ -1,9 +1,11 @@
 """Sentiment from text: naive Bayes on the words and emoji that tell the labels apart."""
 
+from collections.abc import Iterable
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel, IndexToString, SQLTransformer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.columns import named
@@ -62,7 +64,7 @@ def train(examples: DataFrame) -> PipelineModel:
 
 
 def accuracy(scored: DataFrame) -> DataFrame:
-    """One row: the accuracy on the test posts, and that of guessing the commonest training label."""
+    """One row: the accuracy on test posts, and that of guessing the commonest training label."""
     in_test = F.col("split") == TEST
     groups = scored.where("label IS NOT NULL").groupBy("label")
     per_label = groups.agg(
@@ -83,7 +85,7 @@ def accuracy(scored: DataFrame) -> DataFrame:
     )
 
 
-def _position_in(labels):
+def _position_in(labels: Iterable[str]) -> Column:
     """The index of a row's label among `labels`: from 0, and -1 for any other."""
     return (F.array_position(F.lit(list(labels)), F.col("label")) - 1).cast("int")
 

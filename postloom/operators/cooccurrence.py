@@ -14,18 +14,22 @@ from postloom.operators.hashtags import tag_counts, tag_uses
 from postloom.session import checkpointed
 from postloom.sources.outputs import scratch_copy
 
+LIST_BYTES_PER_SHARE = 2048
+
 
 def tag_pairs(posts: DataFrame) -> DataFrame:
     """For each pair of tags that share a row, the number of distinct posts with such a row.
 
-    Pairs come from within one row's own list, never from a join on a tag or a post, and a list
-    is expanded once per post, however often it was seen.
+    Pairs come from within one row's own list, never from a join on a tag or a post. A list is
+    expanded once per post, however often it was seen, and a very long one by several tasks.
     """
-    ordered = F.sort_array(F.array_distinct(tags())).alias("tags")
-    lists = posts.where(F.col("hashtags").contains(",")).select("tweet_id", "hashtags").distinct()
-    firsts = lists.select("tweet_id", ordered).select(
-        "*", F.posexplode_outer("tags").alias("index", "tag_a")
-    )
+    shares = F.ceil(F.octet_length("hashtags") / LIST_BYTES_PER_SHARE)
+    share = F.explode(F.sequence(F.lit(0), shares - 1)).alias("share")
+    several = posts.where(F.col("hashtags").contains(","))
+    lists = several.select("tweet_id", "hashtags", share).distinct()
+    ordered = lists.withColumns({"shares": shares, "tags": F.sort_array(F.array_distinct(tags()))})
+    firsts = ordered.select("*", F.posexplode_outer("tags").alias("index", "tag_a"))
+    firsts = firsts.where(F.col("index") % F.col("shares") == F.col("share"))
     later = F.explode(F.slice("tags", F.col("index") + 2, F.array_size("tags")))
     pairs = firsts.select("tweet_id", "tag_a", later.alias("tag_b"))
     return pairs.groupBy("tag_a", "tag_b").agg(F.count_distinct("tweet_id").alias("tweet_count"))

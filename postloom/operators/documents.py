@@ -4,13 +4,12 @@ The last value of a repeated key counts. That takes a session setting, which the
 on and leave on, because Spark reads it only when a query runs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.functions.json_values import (
-    SEAL,
     STANDARD_JSON,
     JsonValue,
     is_intact,
@@ -24,26 +23,23 @@ RECORD = "record"
 
 
 def document() -> JsonValue:
-    """The parsed value that `parse_documents` adds to each row."""
+    """The parsed value that `parse_objects` or `explode_arrays` adds to each row."""
     return JsonValue(F.col(DOCUMENT))
 
 
 def field(name: str) -> JsonValue:
-    """A member of the object that `parse_records` adds to each row."""
+    """A member of the object that `parse_records` or `explode_arrays` adds to each row."""
     return JsonValue(F.col(f"{RECORD}.{name}"))
 
 
-def parse_documents(rows: DataFrame, source: str) -> DataFrame:
-    """Add `document`: the column `source` as a VARIANT, null unless it is exactly one JSON value."""
-    seal = F.try_variant_get("_sealed", f"$[1].{SEAL}", "bigint")
-    value = F.when(is_intact(seal, source), F.try_variant_get("_sealed", "$[0]", "variant"))
-    parsed = _with_sealed(rows, F.try_parse_json(sealed(source)))
-    return computed_once(parsed.select(*rows.columns, value.alias(DOCUMENT)), DOCUMENT)
-
-
 def parse_objects(rows: DataFrame, source: str) -> DataFrame:
-    """The rows whose `source` is a JSON object, with it parsed as `document`."""
-    return parse_documents(rows, source).where(document().is_object())
+    """The rows whose `source` is exactly one JSON object, with it as the VARIANT `document`."""
+    _allow_repeated_keys(rows.sparkSession)
+    value, seal = (JsonValue(F.col("_sealed"), path).variant() for path in ("$[0]", "$[1]"))
+    parsed = rows.withColumn("_sealed", F.try_parse_json(sealed(source))).select(
+        *rows.columns, F.when(is_intact(seal, source), value).alias(DOCUMENT)
+    )
+    return computed_once(parsed, DOCUMENT).where(document().is_object())
 
 
 def parse_records(rows: DataFrame, source: str, fields: Sequence[str]) -> DataFrame:
@@ -51,14 +47,10 @@ def parse_records(rows: DataFrame, source: str, fields: Sequence[str]) -> DataFr
 
     Where the fields are known, this is faster than looking each of them up in a `document`.
     """
-    # This parser skips a broken member and reads on. It tells of that only in the corrupt-record
-    # column, which takes an object at the top.
-    schema = f"items array<struct<{variant_fields(fields)}, {SEAL}: bigint>>, broken string"
-    wrapped = F.concat(F.lit('{"items":'), sealed(source), F.lit("}"))
-    options = STANDARD_JSON | {"columnNameOfCorruptRecord": "broken"}
-    parsed = _with_sealed(rows, F.from_json(wrapped, schema, options))
-    sound = F.isnull("_sealed.broken") & is_intact(F.get("_sealed.items", 1)[SEAL], source)
-    return parsed.select(*rows.columns, F.when(sound, F.get("_sealed.items", 0)).alias(RECORD))
+    record_type = f"struct<{variant_fields(fields)}>"
+    parsed = _parse_as(rows, sealed(source, f'{{"{fields[0]}":', "}"), record_type)
+    value = _unsealed(source, lambda second: second[fields[0]])
+    return parsed.select(*rows.columns, value.alias(RECORD))
 
 
 def explode_arrays(files: DataFrame, source: str, fields: Sequence[str]) -> DataFrame:
@@ -68,12 +60,27 @@ def explode_arrays(files: DataFrame, source: str, fields: Sequence[str]) -> Data
     `is_array` tells an empty array from text that is no array at all.
     """
     kept = [name for name in files.columns if name != source]
-    arrays = parse_documents(files, source).select(*kept, document().elements().alias("_elements"))
-    elements = F.posexplode_outer("_elements").alias("element_index", DOCUMENT)
-    flagged = arrays.withColumn("is_array", F.isnotnull("_elements"))
+    parsed = _parse_as(files, sealed(source, "[", "]"), "array<variant>")
+    arrays = parsed.select(*kept, _unsealed(source, lambda second: F.get(second, 0)).alias("_all"))
+    elements = F.posexplode_outer("_all").alias("element_index", DOCUMENT)
+    flagged = arrays.withColumn("is_array", F.isnotnull("_all"))
     return flagged.select(*kept, "is_array", elements).withColumn(RECORD, document().record(fields))
 
 
-def _with_sealed(rows: DataFrame, parsed: Column) -> DataFrame:
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return rows.withColumn("_sealed", parsed)
+def _allow_repeated_keys(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def _parse_as(rows: DataFrame, sealed_text: Column, item_type: str) -> DataFrame:
+    # This parser skips a broken member and reads on. It tells of that only in the corrupt-record
+    # column, which takes an object at the top.
+    _allow_repeated_keys(rows.sparkSession)
+    wrapped = F.concat(F.lit('{"items":'), sealed_text, F.lit("}"))
+    schema = f"items array<{item_type}>, broken string"
+    options = STANDARD_JSON | {"columnNameOfCorruptRecord": "broken"}
+    return rows.withColumn("_sealed", F.from_json(wrapped, schema, options))
+
+
+def _unsealed(source: str, seal_in: Callable[[Column], Column]) -> Column:
+    first, second = F.get("_sealed.items", 0), F.get("_sealed.items", 1)
+    return F.when(F.isnull("_sealed.broken") & is_intact(seal_in(second), source), first)

@@ -85,5 +85,5 @@ def trending_tags(posts: DataFrame, min_posts: int = 5, factor: int = 3) -> Data
     # The window sees one row per day of a tag, however many posts use it.
     week = Window.partitionBy("tag").orderBy(F.unix_date("tweet_date")).rangeBetween(-WEEK, -1)
     today, before = F.col("tweet_count"), F.col("previous_week_count")
-    compared = daily.withColumn("previous_week_count", F.coalesce(F.sum(today).over(week), F.lit(0)))
+    compared = daily.withColumn("previous_week_count", F.sum(today).over(week)).fillna(0)
     return compared.where((today >= min_posts) & (today * WEEK >= before * factor))

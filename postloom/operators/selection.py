@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postloom.functions.columns import named, row_hash
+from postloom.functions.columns import row_hash
 from postloom.functions.times import written_date
 
 # The keys of a sample up to this size are small enough to send to every task.
@@ -48,15 +48,19 @@ def random_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     rows need draws of their own, so they are counted, and the smallest draws of each set of
     copies are generated directly, as sums of exponential spacings.
     """
-    key = ["_high", "_low"]
-    hashes = named(_high=row_hash(rows.columns, seed), _low=row_hash(rows.columns, ~seed))
-    hashed = rows.select("*", *hashes)
-    ranks = F.explode(F.sequence(F.lit(0), F.least("count", F.lit(size)) - 1))
-    copies = hashed.groupBy(*key).count().withColumn("_rank", ranks)
-    uniform = (F.shiftrightunsigned(F.xxhash64(*key, "_rank"), 11) + 1) / 2**53
+    hashed = rows.withColumn("_key", row_hash(rows.columns, seed))
+    uniform = (F.shiftrightunsigned(F.xxhash64("_key", "_rank"), 11) + 1) / 2**53
     spacing = -F.log(uniform) / (F.col("count") - F.col("_rank"))
-    draw = F.sum(spacing).over(Window.partitionBy(*key).orderBy("_rank"))
-    winners = copies.select(*key, "_rank", draw.alias("_draw")).orderBy("_draw", *key).limit(size)
+    # Only the sets whose first draw is among the smallest can hold a winner.
+    first_draws = hashed.groupBy("_key").count().withColumn("_rank", F.lit(0).cast("long"))
+    contenders = first_draws.orderBy(spacing, "_key").limit(size)
+
+    ranks = F.explode(F.sequence("_rank", F.least("count", F.lit(size)) - 1))
+    draw = F.sum(spacing).over(Window.partitionBy("_key").orderBy("_rank"))
+    draws = contenders.withColumn("_rank", ranks).withColumn("_draw", draw)
+    winners = draws.orderBy("_draw", "_key").limit(size)
+    wins = winners.groupBy("_key").agg(F.collect_list("_rank").alias("_ranks"))
     if size <= BROADCAST_SAMPLE_ROWS:
-        winners = F.broadcast(winners)
-    return hashed.join(winners, key).distinct().select(*rows.columns)
+        wins = F.broadcast(wins)
+    drawn = hashed.join(wins, "_key").dropDuplicates(["_key"])
+    return drawn.withColumn("_rank", F.explode("_ranks")).select(*rows.columns)

@@ -18,6 +18,7 @@ HLL_REGISTER_BITS = 14
 # could reach the threshold, that is under a tenth of the threshold.
 COUNTERS_PER_HEAVY_TAG = 50
 REPORTING_MARGIN = 0.9
+MERGE_GROUPS = 1024
 
 
 def daily_handle_sketches(posts: DataFrame) -> DataFrame:
@@ -62,7 +63,13 @@ def heavy_tags(posts: DataFrame, min_share: float = 0.005) -> DataFrame:
     """Every tag with `min_share` of all occurrences, and none with under 0.8 times that."""
     share = min_share * REPORTING_MARGIN
     candidates = ceil(1 / share)
-    top = F.expr(f"approx_top_k(tag, {candidates}, {candidates * COUNTERS_PER_HEAVY_TAG})")
-    sketch = tag_uses(posts).agg(*named(top=top, total_occurrences=F.count("*")))
+    counters = candidates * COUNTERS_PER_HEAVY_TAG
+    # Sketches are merged in two levels, so that no task receives one from every input split.
+    uses = tag_uses(posts).withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
+    merged = uses.groupBy("group").agg(
+        *named(sketch=F.expr(f"approx_top_k_accumulate(tag, {counters})"), uses=F.count("*"))
+    )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates})")
+    sketch = merged.groupBy(F.lit("all")).agg(*named(top=top, total_occurrences=F.sum("uses")))
     estimates = sketch.select(F.inline("top").alias("tag", "estimated_count"), "total_occurrences")
     return estimates.where(F.col("estimated_count") >= F.col("total_occurrences") * share)

@@ -6,9 +6,9 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postloom.functions.columns import named
+from postloom.functions.columns import built_once
 from postloom.functions.engagement import engagement, rounded_ratio
-from postloom.functions.times import utc_date, written_date
+from postloom.functions.times import batch_date, utc_date, written_date
 from postloom.operators.hashtags import tag_counts
 from postloom.operators.ordering import top_rows_per_group
 from postloom.schemas import COUNTS
@@ -25,17 +25,19 @@ MAXIMA = tuple(f"max_{measure}" for measure in WITH_MAXIMUM)
 MEANS = tuple(f"avg_{measure}" for measure in MEASURES)
 
 
-def _partial_figures(row_engagement: Column) -> list[Column]:
+@built_once
+def _partial_figures() -> list[Column]:
     """Aggregates that can be merged later: a mean is kept as a sum and a number of values."""
     return [
         F.count("*").alias("total_tweets"),
         *(F.sum(count).alias(f"total_{measure}") for measure, count in MEASURES.items()),
-        F.sum(row_engagement).alias("total_engagement"),
+        F.sum("engagement").alias("total_engagement"),
         *(F.count(count).alias(f"known_{measure}") for measure, count in MEASURES.items()),
         *(F.max(MEASURES[measure]).alias(f"max_{measure}") for measure in WITH_MAXIMUM),
     ]
 
 
+@built_once
 def _merged_figures() -> list[Column]:
     return [
         *(F.sum(name).alias(name) for name in (*TOTALS, *KNOWN_VALUES)),
@@ -43,6 +45,7 @@ def _merged_figures() -> list[Column]:
     ]
 
 
+@built_once
 def _means(data_type: str = "double") -> list[Column]:
     return [
         rounded_ratio(f"total_{measure}", f"known_{measure}", 2).cast(data_type).alias(name)
@@ -52,8 +55,8 @@ def _means(data_type: str = "double") -> list[Column]:
 
 def daily_figures(posts: DataFrame, *finer_keys: str) -> DataFrame:
     """Mergeable sums, value counts and maxima per written date, language and `finer_keys`."""
-    groups = posts.groupBy(written_date().alias("tweet_date"), "lang", *finer_keys)
-    return groups.agg(*_partial_figures(engagement()))
+    rows = posts.withColumns({"tweet_date": written_date(), "engagement": engagement()})
+    return rows.groupBy(*DAILY_KEYS, *finer_keys).agg(*_partial_figures())
 
 
 def merge_daily_figures(figures: DataFrame, *further: Column) -> DataFrame:
@@ -81,7 +84,7 @@ def daily_summary_in_decimals(posts: DataFrame) -> DataFrame:
         *(F.col(count).try_cast(amount).alias(count) for count in COUNTS),
         exact_engagement.try_cast(amount).alias("engagement"),
     )
-    figures = amounts.groupBy(*DAILY_KEYS).agg(*_partial_figures(F.col("engagement")))
+    figures = amounts.groupBy(*DAILY_KEYS).agg(*_partial_figures())
     summary = figures.select(*DAILY_KEYS, *TOTALS, *_means("decimal(16,2)"), *MAXIMA)
     return summary.orderBy(F.desc("tweet_date"), "lang")
 
@@ -94,9 +97,10 @@ def batch_summaries(posts: DataFrame, top_tags: int = 10) -> DataFrame:
     filled = posts.fillna({**dict.fromkeys(COUNTS, 0), "lang": "unknown"})
     first_date = F.min("batch_date").alias("batch_date")
     # Grouping by the date, not taking its minimum, keeps the pass over all rows a hash aggregate.
-    groups = filled.groupBy("batch_id", "lang", written_date("batch_datetime").alias("batch_date"))
     by_language = (
-        groups.agg(*_partial_figures(engagement()))
+        filled.withColumns({"batch_date": batch_date(), "engagement": engagement()})
+        .groupBy("batch_id", "lang", "batch_date")
+        .agg(*_partial_figures())
         .repartition("batch_id")
         .groupBy("batch_id", "lang")
         .agg(first_date, *_merged_figures())

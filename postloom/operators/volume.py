@@ -45,9 +45,9 @@ def period_counts(posts: DataFrame, today: date) -> DataFrame:
 
 
 def missed_runs(posts: DataFrame, now: datetime, every_hours: int = 6) -> DataFrame:
-    """Per UTC day from the first batch to `now`: the runs that were due, and those that stored none.
+    """Per UTC day from the first batch to `now`: the runs that were due, and the missed ones.
 
-    A run is due in each period of `every_hours` that has ended. Batch times must be real times.
+    A run is due in each period of `every_hours` that has ended, and missed if it stored no row.
     """
     period = every_hours * times.HOUR_MICROS
     batches = posts.groupBy("batch_datetime").count()

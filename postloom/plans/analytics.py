@@ -63,7 +63,7 @@ def low_volume_alert(spark: SparkSession, data_dir: str, *, minimum: int = 10) -
 def missed_runs(
     spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, every_hours: int = 6
 ) -> DataFrame:
-    """The health of the load: for each day, the runs that were due and those that stored nothing."""
+    """The health of the load: per day, the runs that were due and those that stored nothing."""
     return volume.missed_runs(read_posts(spark, data_dir), now, every_hours)
 
 

@@ -13,7 +13,6 @@ from postloom.jobs import (
 from postloom.operators import summaries
 from postloom.operators.listings import RETENTION_DAYS
 from postloom.quality.gate import MIN_VALID_RATE
-from postloom.session import on_all_cores
 from postloom.sources.bucket import Bucket
 from postloom.sources.catalog import table_name_for
 from postloom.sources.inputs import (
@@ -59,16 +58,13 @@ def ingest_raw_zone(
 def process_raw_zone(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Second stage: turn raw JSON array files into partitioned Parquet, and return that table."""
     bucket = Bucket.at(spark, output)
-    raw_file_report(spark, data_dir, output=bucket.root)
+    processed_zone.process_files(read_raw_files(spark, data_dir), bucket)
     return bucket.processed().read()
 
 
-def raw_file_report(
-    spark: SparkSession, data_dir: str, *, from_files: bool = False, output: str | None = None
-) -> DataFrame:
-    """Run the second stage and report on each file. `from_files` reads JSON files, not a table."""
-    files = read_raw_files(spark, data_dir) if from_files else read_table(spark, data_dir, "raw_files")
-    return processed_zone.process_files(on_all_cores(files, "raw_key"), Bucket.at(spark, output))
+def raw_file_report(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Run the second stage, and report each file's status and its stored and rejected rows."""
+    return processed_zone.process_files(read_raw_files(spark, data_dir), Bucket.at(spark, output))
 
 
 def ingest_process_catalog(

@@ -5,15 +5,18 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postloom.functions.times import day_parts
-from postloom.jobs import bulk_load, deliveries, retention
-from postloom.operators import listings
+from postloom.functions.times import batch_date
+from postloom.jobs import bulk_load, compaction, deliveries, retention, stored_summary
+from postloom.operators import listings, partitions
 from postloom.operators.listings import RETENTION_DAYS
 from postloom.plans import AS_OF
+from postloom.schemas import HISTORY_POST
 from postloom.session import checkpointed
 from postloom.sources.bucket import Bucket
+from postloom.sources.catalog import refresh_table
 from postloom.sources.files import RunFolder, output_folder
 from postloom.sources.inputs import read_posts, read_table
+from postloom.sources.partitioned import PartitionedTable
 
 
 def replace_batches(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -36,6 +39,28 @@ def upsert_latest_posts(
     return deliveries.merge_sightings(table, delivery)
 
 
+def update_daily_summary(
+    spark: SparkSession, data_dir: str, *, increment: str, output: str | None = None
+) -> DataFrame:
+    """Add these posts to the stored daily summary, once for each name of an increment."""
+    table = stored_summary.summary_table(Bucket.at(spark, output))
+    stored_summary.apply_increment(table, read_posts(spark, data_dir), increment)
+    return stored_summary.read_summary(table)
+
+
+def compact_history(
+    spark: SparkSession, data_dir: str, *, target_bytes: int = compaction.TARGET_FILE_BYTES
+) -> DataFrame:
+    """Merge the small files of the history table in the bucket given as the data folder."""
+    return compaction.compact(Bucket.at(spark, data_dir).history(), target_bytes=target_bytes)
+
+
+def refresh_catalog(spark: SparkSession, data_dir: str, *, table: str) -> DataFrame:
+    """Pick up new partitions and columns in the bucket given as the data folder."""
+    zone = Bucket.at(spark, data_dir).processed()
+    return partitions.monthly_coverage(refresh_table(spark, table, zone.root, zone.partition_by))
+
+
 def retention_cleanup(
     spark: SparkSession,
     data_dir: str,
@@ -67,12 +92,11 @@ def expire_table_days(
 ) -> DataFrame:
     """Try a retention period on a fresh copy of the history: rows per day at each step."""
     own_folder = RunFolder(spark, output_folder(spark, output))
-    table = Bucket(spark, own_folder.path).processed()
-    table.append(read_posts(spark, data_dir).withColumns(day_parts()))
+    table = PartitionedTable(spark, f"{own_folder.path}/posts", HISTORY_POST, ("batch_date",))
+    table.append(read_posts(spark, data_dir).withColumn("batch_date", batch_date()))
 
     def rows_per_day(name: str) -> DataFrame:
-        days = table.read().groupBy(retention.batch_date().alias("batch_date"))
-        return checkpointed(days.agg(F.count("*").alias(name)))
+        return checkpointed(table.read().groupBy("batch_date").agg(F.count("*").alias(name)))
 
     before = rows_per_day("rows_before")
     retention.expire_days(table, today, keep_days)

@@ -1,7 +1,8 @@
 """What the plans return, stated a second time as plain SQL for DuckDB over the input tables.
 
 Tests compare each plan with the file of its name. The SQL is written to be read, not to scale.
-`{{name}}` or `{{name(a, b)}}` stands for the file `name.sql`, with a and b in place of $1 and $2.
+`{{name}}` stands for the file `name.sql`, here or in `parts/`, and `{{name(a, b)}}` for that file
+with a and b in place of $1 and $2.
 """
 
 import re
@@ -12,7 +13,8 @@ PLACEHOLDER = re.compile(r"\{\{(\w+)(?:\((.*?)\))?\}\}")
 
 def statement(name: str) -> str:
     """The SQL in the file of that name, ready to run."""
-    return expand((files(__name__) / f"{name}.sql").read_text(encoding="utf-8"))
+    whole, part = (files(__name__) / folder / f"{name}.sql" for folder in (".", "parts"))
+    return expand((whole if whole.is_file() else part).read_text(encoding="utf-8"))
 
 
 def expand(sql: str) -> str:

@@ -1,5 +1,7 @@
 WITH counts AS (
-    SELECT date_trunc('hour', make_timestamp({{instant_micros(created_at)}})) AS start, count(*) AS n
+    SELECT
+        date_trunc('hour', make_timestamp({{instant_micros(created_at)}})) AS start,
+        count(*) AS n
     FROM processed_posts
     GROUP BY ALL
 ),

@@ -95,7 +95,8 @@ def _faults_by_path() -> dict[str, Column]:
     in_post, metrics = F.isnotnull(RECORD), field(METRICS)
     faults = {UNKNOWN: F.when(~in_post, NO_OBJECT)}
     for name, field_checks in STRING_CHECKS.items():
-        faults[name] = _first_fault(name, _type_fault(in_post, field(name), NO_STRING), field_checks)
+        type_fault = _type_fault(in_post, field(name), NO_STRING)
+        faults[name] = _first_fault(name, type_fault, field_checks)
     no_metrics = F.isnull(COUNTS[0]) & in_post & ~metrics.is_object()
     faults[METRICS] = _type_fault(no_metrics, metrics, NO_OBJECT)
     for name in COUNTS:

@@ -1,6 +1,6 @@
 """What checked records say about their batches: reports, repeated posts and a short digest."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.columns import named
@@ -20,7 +20,7 @@ def batch_reports(checked: DataFrame, batches: DataFrame | None = None) -> DataF
     """
     valid = F.col("is_valid")
 
-    def faults_on(field: str):
+    def faults_on(field: str) -> Column:
         return F.array_size("faults") - F.array_size(F.array_remove("faults.field", field))
 
     likes_and_reposts = F.expr("public_metrics.like_count + public_metrics.retweet_count")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postloom.functions.columns import ColumnOrName, any_of, built_once, named, names_where
+from postloom.functions.columns import ColumnOrName, any_of, built_once, names_where
 from postloom.functions.formats import masked_secret
 from postloom.operators.costly import computed_once
 from postloom.quality.checks import Check, one_of

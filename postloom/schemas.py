@@ -56,6 +56,8 @@ FLAT_POST = struct_of(
     batch_datetime=TEXT,
 )
 
+HISTORY_POST = struct_of(FLAT_POST, batch_date=TEXT)
+
 INPUT_TABLES = {
     "processed_posts": FLAT_POST,
     "staged_posts": FLAT_POST,

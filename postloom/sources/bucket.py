@@ -13,7 +13,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
-from postloom.schemas import DAY_PARTS, FLAT_POST, INTEGER, NESTED_POST, TEXT, dated, struct_of
+from postloom.schemas import (
+    DAY_PARTS,
+    FLAT_POST,
+    HISTORY_POST,
+    INTEGER,
+    NESTED_POST,
+    TEXT,
+    dated,
+    struct_of,
+)
 from postloom.sources.dated_folders import DatedFolders
 from postloom.sources.files import output_folder
 from postloom.sources.outputs import append_to_log
@@ -73,7 +82,7 @@ class Bucket:
 
     def history(self) -> SwappableTable:
         """The stored posts as a table whose days can be corrected and compacted."""
-        return self.swappable_table("history", struct_of(FLAT_POST, batch_date=TEXT), "batch_date")
+        return self.swappable_table("history", HISTORY_POST, "batch_date")
 
     def dated_table(self, folder: str, schema: StructType) -> PartitionedTable:
         """An append-only Parquet table with `schema` and the partitions year, month and day."""

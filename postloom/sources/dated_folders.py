@@ -24,16 +24,17 @@ class DatedFolders:
     file_format: str = "parquet"
     schema: StructType = FLAT_POST
 
-    def store(self, rows: DataFrame, name: Column) -> None:
+    def store(self, rows: DataFrame, name: Column, laid_out: bool = False) -> None:
         """Write one dataset per day and `name`. A dataset that exists already is left as it is.
 
         Spark can only write `column=value` folders, so one job writes all datasets to a staging
         folder, from where each is renamed into place whole.
         """
         located = rows.select(*self.schema.names).withColumns({**day_parts(), "name": name})
+        writer = partitioned_writer(located, [*DAY_PARTS, "name"], self.file_format, laid_out)
         with staging_folder(self.spark, f"{self.bucket}/_staging") as staging:
             written = f"{staging.path}/rows"
-            partitioned_writer(located, [*DAY_PARTS, "name"], self.file_format).save(written)
+            writer.save(written)
             for dataset in staging.glob(f"{written}/year=*/month=*/day=*/name=*"):
                 plain = re.sub(r"/\w+=", "/", dataset.removeprefix(written))
                 target = f"{self.bucket}/{self.zone}{plain}.{self.file_format}"

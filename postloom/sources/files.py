@@ -41,6 +41,10 @@ class FileSystem:
         """Whether there is a file or folder at `path`."""
         return self._fs.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in the file or folder at `path`."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match `pattern`, sorted."""
         return [match.getPath().toString() for match in self._matches(pattern)]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postloom.functions.columns import named
-from postloom.schemas import INPUT_TABLES
+from postloom.schemas import FLAT_POST, INPUT_TABLES
 from postloom.session import on_all_cores
 from postloom.sources.files import FileSystem
 
@@ -36,7 +36,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored history: one row per sighting of a post in a batch."""
+    """The stored history: one row per sighting of a post in a batch.
+
+    A pattern such as 'bucket/tweets/2026/06/*' or 'bucket/processed/*' names the posts themselves.
+    No other folder is then listed or read.
+    """
+    if "*" in data_dir:
+        return spark.read.schema(FLAT_POST).parquet(data_dir, recursiveFileLookup=True)
     return read_table(spark, data_dir, "processed_posts")
 
 
@@ -50,11 +56,16 @@ def read_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_batches")
 
 
-def read_raw_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The JSON array files under `folder`, each as one row with the batch that its path names."""
+def read_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files of the raw zone: `raw_key`, `batch_id`, `batch_datetime` and the text `body`.
+
+    A pattern such as 'bucket/raw/*' names the JSON files themselves, whose paths tell the batch.
+    """
+    if "*" not in data_dir:
+        return on_all_cores(read_table(spark, data_dir, "raw_files"), "raw_key")
     path = F.col("_metadata.file_path")
     files = spark.read.text(
-        folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="tweets_*.json"
+        data_dir, wholetext=True, recursiveFileLookup=True, pathGlobFilter="tweets_*.json"
     )
     return files.select(
         *named(

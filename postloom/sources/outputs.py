@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postloom.sources.files import FileSystem, output_folder, unique_name
+from postloom.session import shared_folder
+from postloom.sources.files import FileSystem, unique_name
 from postloom.sources.inputs import no_rows
 
 # Standard CSV: inner quotes are doubled, and neither backslashes nor white space are special.
@@ -34,7 +35,7 @@ def scratch_copy(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, files tell Spark their true size. It then broadcasts them if they are
     small, without shuffling the other side, and can split a skewed join if they are not.
     """
-    return write_parquet(rows, output_folder(rows.sparkSession))
+    return write_parquet(rows, f"{shared_folder(rows.sparkSession)}/scratch-{unique_name()}")
 
 
 def write_split(checked: DataFrame, path: str) -> DataFrame:

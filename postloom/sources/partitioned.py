@@ -16,10 +16,16 @@ BINARY_FILE = struct_of(path=TEXT, modificationTime=INSTANT, length=INTEGER, con
 
 
 def partitioned_writer(
-    rows: DataFrame, partition_by: Sequence[str], file_format: str = "parquet"
+    rows: DataFrame,
+    partition_by: Sequence[str],
+    file_format: str = "parquet",
+    laid_out: bool = False,
 ) -> DataFrameWriter:
-    """A writer that gives a small partition one file and spreads a large one over many tasks."""
-    balanced = rows.hint("rebalance", *partition_by)
+    """A writer that gives a small partition one file and spreads a large one over many tasks.
+
+    Rows that are `laid_out` that way already, having been read from such files, aren't shuffled.
+    """
+    balanced = rows if laid_out else rows.hint("rebalance", *partition_by)
     writer = balanced.write.format(file_format).options(**WRITE_OPTIONS[file_format])
     return writer.partitionBy(*partition_by)
 
@@ -55,6 +61,9 @@ class PartitionedTable:
     def files(self) -> DataFrame:
         """One row per data file: `path`, `length`, `modificationTime` and its partition values."""
         listing = struct_of(BINARY_FILE, **dict.fromkeys(self.partition_by, TEXT))
+        partitions = "/".join(f"{name}=*" for name in self.partition_by)
+        if not FileSystem(self.spark, self.root).last_match(f"{self.root}/{partitions}"):
+            return no_rows(self.spark, listing).drop("content")
         return replace(self, schema=listing, file_format="binaryFile").read().drop("content")
 
     def append(self, rows: DataFrame, already_stored: DataFrame | None = None) -> None:

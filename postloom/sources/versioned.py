@@ -20,6 +20,7 @@ from postloom.sources.files import FileSystem, unique_name
 from postloom.sources.inputs import no_rows
 
 VERSION = "table_version"
+MAX_CHANGED_SHARE = 0.1
 
 # The folder name under which Spark files an empty partition value.
 EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -131,7 +132,8 @@ class KeyedTable(VersionedTable):
     """A table with one row per value of `keys`, where null is a value like any other.
 
     An upsert writes only the changed rows, so its cost follows the change and not the table.
-    After `max_changes` upserts they are folded into a new snapshot, which keeps reads cheap.
+    Every `max_changes` upserts are folded into one, which keeps reads cheap. The snapshot under
+    them is rewritten only once they have grown to a good part of its size.
     """
 
     keys: tuple[str, ...]
@@ -161,13 +163,20 @@ class KeyedTable(VersionedTable):
         folders = [*before.folders, self._write_after(before, rows)]
         commit = self._commit(before, folders, [] if label is None else [label])
         if len(commit.folders) > self.max_changes:
-            self._commit(commit, [self._write_revision(self.read(with_version=True))])
+            self._commit(commit, self._folded(*commit.folders))
         return commit.version
 
     def superseded_folders(self) -> list[str]:
         """The folders that the current state doesn't use, for the store's clean-up to expire."""
         return sorted(set(self._folders("revision=*")) - set(self.current().folders))
 
+    def _folded(self, snapshot: str, *changes: str) -> list[str]:
+        files = FileSystem(self.spark, self.root)
+        changed_bytes = sum(files.size(f"{self.root}/{folder}") for folder in changes)
+        if changed_bytes < MAX_CHANGED_SHARE * files.size(f"{self.root}/{snapshot}"):
+            return [snapshot, self._write_revision(self._newest(self._read_folders(changes)))]
+        return [self._write_revision(self.read(with_version=True))]
+
     def _write_after(self, before: Commit, rows: DataFrame) -> str:
         version = F.lit(before.version + 1).cast(INTEGER).alias(VERSION)
         return self._write_revision(rows.select(*self.schema.names, version))

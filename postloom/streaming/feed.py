@@ -5,6 +5,8 @@ Each is an aggregation: tasks reduce their own rows first, and a post or tag tha
 reaches its state as one row per task. An increment writes only the rows that it changed.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType
@@ -18,6 +20,7 @@ from postloom.operators.ordering import top_rows_per_group
 from postloom.schemas import COUNTS, INSTANT, INTEGER, TEXT, struct_of
 from postloom.session import cached
 from postloom.sources.bucket import Bucket
+from postloom.sources.versioned import KeyedTable
 from postloom.streaming.runner import Increment, LiveTable, start
 
 DELIVERY = struct_of(
@@ -72,7 +75,7 @@ def hourly_volume(
             total_likes=F.sum(F.when(late, 0).otherwise(_count_or_zero("like_count"))),
         )
     )
-    query = start("hourly_volume", volume, lambda new: table.upsert(new.rows), bucket, interval)
+    query = start("hourly_volume", volume, _upsert_into(table), bucket, interval)
     return LiveTable(query, table.read)
 
 
@@ -118,9 +121,7 @@ def latest_counts(feed: DataFrame, bucket: Bucket, interval: str | None = None)
         *named(deliveries=F.count("*"), first_received_at=F.min("received_at"), newest=newest)
     )
     rows = posts.select("*", "newest.*").withColumnRenamed("received_at", "last_received_at")
-    query = start(
-        "latest_counts", rows, lambda new: table.upsert(new.rows), bucket, interval, large_state=True
-    )
+    query = start("latest_counts", rows, _upsert_into(table), bucket, interval, large_state=True)
     return LiveTable(query, table.read)
 
 
@@ -148,6 +149,11 @@ def daily_top_tags(
     return LiveTable(query, table.read)
 
 
+def _upsert_into(table: KeyedTable) -> Callable[[Increment], object]:
+    """Changed rows carry their full new values, so upserting a replay again is harmless."""
+    return lambda increment: table.upsert(increment.rows)
+
+
 def _with_hour(feed: DataFrame) -> DataFrame:
     """The deliveries with a readable time: `made`, in microseconds, and its `hour_start`."""
     timed = computed_once(feed.withColumn("made", F.unix_micros(times.instant())), "made")

@@ -29,7 +29,7 @@ def rows_of(table: DataFrame | pa.Table) -> list[dict]:
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable) -> None:
-    """The same rows as often, in any order. Plain rows are tuples or dictionaries in column order."""
+    """The same rows as often, in any order. Plain rows give their values in column order."""
     if isinstance(expected, pa.Table):
         assert actual.columns == expected.column_names
     if isinstance(expected, DataFrame | pa.Table):

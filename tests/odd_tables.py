@@ -20,7 +20,7 @@ from tests.rows import (
     utc,
 )
 
-TEXTS = ['say "hi", \\ ok', "two\nlines\r\n", " padded ", "", "é😀 ", "\\", '"', "#x", "\r"]
+TEXTS = ['say "hi", \\ ok', "two\nlines\r\n", " padded ", "", "é😀\u2028", "\\", '"', "#x", "\r"]
 TIMES = [
     "2026-06-20T10:00:00Z",
     "2026-06-21T23:59:59.999+23:59",
@@ -41,7 +41,7 @@ TIMES = [
     "06/08/2026 10:00",
     "",
 ]
-TAG_LISTS = ["", None, " ", ",", "a", "a,a", "b,a", "A,b", " a ,　b,,c d", "😀,Ａ,a"]
+TAG_LISTS = ["", None, " ", ",", "a", "a,a", "b,a", "A,b", " a\u00a0,\u3000b,,c d", "😀,Ａ,a"]
 ENGAGEMENTS = [0, 1, 100, 101, 1000, 1001, 10_000, 10_001, 100_000, 100_001, -1, None]
 
 POSTS = [
@@ -155,7 +155,7 @@ FEED = [
     *(delivery(id=f"2{n}", text=text, username=text) for n, text in enumerate(TEXTS)),
     *(delivery(id=f"3{n}", created_at=time) for n, time in enumerate(TIMES)),
     delivery(id="", text="RT @ann http://x", lang="EN", hashtags=[]),
-    delivery(id="x", text="y" * 501, hashtags=[None, "", " a ", "a", "a", "t" * 51, "c,d"]),
+    delivery(id="x", text="y" * 501, hashtags=[None, "", " a\u00a0", "a", "a", "t" * 51, "c,d"]),
     delivery(id="4", hashtags=[f"t{n}" for n in range(11)], received_at=utc("2026-06-21 10:00")),
     delivery(id="4", hashtags=[None, None], received_at=utc("2026-06-21 10:00:00.000001")),
     delivery(id="5", public_metrics=metrics(None, None, None, None), hashtags=["x\r"]),
@@ -182,7 +182,7 @@ OBJECTS = [
 ACCOUNT_VALUES = {
     "user_id": ["1", "1", None, "3"],
     "account_type": ["person", "business", "bot", "person", "business", "bot", "Person", "", None],
-    "display_name": ["Ann", "", " ", " o'neil-straße\t", "n" * 51],
+    "display_name": ["Ann", "", " ", "\u00a0o'neil-straße\t", "n" * 51],
     "email": ["ann@Mail.Example", "Desk <a.b@c.example>", "", "a..b@c.example", "a@b"],
     "website": [
         "HTTPS://Site.Example",
@@ -190,7 +190,7 @@ ACCOUNT_VALUES = {
         "ftp://site.example",
         "http://site.example:65536",
         "http://site.example:",
-        "http://site.example/ ",
+        "http://site.example/\u00a0",
         "http://site.example\n",
         "https://",
         "https://site.example/" + "p" * 2063,

@@ -79,7 +79,7 @@ def records(*batches: Iterable[str | None]) -> list[dict]:
 
 def batches(*starts: str) -> list[dict]:
     """The batches 1, 2 and so on, started at these UTC times."""
-    return [{"batch_id": batch_id(n), "started_at": utc(at)} for n, at in enumerate(starts, start=1)]
+    return [{"batch_id": batch_id(n), "started_at": utc(at)} for n, at in enumerate(starts, 1)]
 
 
 def raw_file(number: int, body: str | list, **changes) -> dict:

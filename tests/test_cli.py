@@ -5,8 +5,12 @@ from types import SimpleNamespace
 import pytest
 
 from postloom import cli
+from postloom.jobs import bulk_load, stored_summary
+from postloom.plans import analytics
 from postloom.session import CHECKPOINT_DIR, default_settings, shared_folder
 from postloom.sources.files import output_folder
+from tests.compare import assert_same_rows
+from tests.odd_tables import POSTS
 
 
 @pytest.fixture
@@ -23,8 +27,8 @@ def test_help_describes_every_plan(run, capsys):
 
 
 def test_options_are_typed_and_the_result_is_saved(spark, run, odd_dir, tmp_path):
-    options = ["--now", "2026-06-07T02:00+02:00", "--keep-days", "1"]
-    run("expired_objects_dry_run", odd_dir, *options, "--save", f"{tmp_path}/out", "--format", "csv")
+    options = ["--now", "2026-06-07T02:00+02:00", "--keep-days", "1", "--format", "csv"]
+    run("expired_objects_dry_run", odd_dir, *options, "--save", f"{tmp_path}/out")
     assert spark.read.csv(f"{tmp_path}/out", header=True).count() == 3
 
 
@@ -40,6 +44,24 @@ def test_own_sql_sees_the_posts_and_the_views(run, data_dir, capsys):
     assert "|true|" in capsys.readouterr().out
 
 
+def test_reports_and_upkeep_work_on_what_a_load_has_written(spark, run, odd_dir, bucket):
+    run("load_partitioned_table", odd_dir, "--output", bucket.root)
+    stored = f"{bucket.root}/processed/*"
+    for _ in range(2):
+        run("update_daily_summary", stored, "--increment", "all", "--output", bucket.root)
+    summary = stored_summary.read_summary(stored_summary.summary_table(bucket))
+    expected = analytics.daily_tweet_summary(spark, odd_dir)
+    assert_same_rows(summary.drop("last_batch_datetime"), expected)
+    assert analytics.unique_users(spark, f"{stored}/month=07").first().total_tweets == 3
+
+    run("refresh_catalog", bucket.root, "--table", "loaded_posts")
+    assert spark.table("loaded_posts").count() == len(POSTS)
+
+    bulk_load.start_history(spark.table("loaded_posts"), bucket.history())
+    run("compact_history", bucket.root)
+    assert (bucket.history().current().version, bucket.history().read().count()) == (2, len(POSTS))
+
+
 def test_jobs_write_to_the_shared_folder(spark):
     assert output_folder(spark).startswith(spark.conf.get(CHECKPOINT_DIR))
 

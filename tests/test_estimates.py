@@ -39,8 +39,8 @@ def test_distinct_handles_beyond_the_exact_range_of_the_sketch(spark):
     posts = spark.range(400_000).selectExpr(
         "concat('2026-06-0', id % 2 + 1) AS created_at", "string(id % 300001) AS username"
     )
-    last = sketches.distinct_handles(sketches.daily_handle_sketches(posts)).sort("tweet_date").tail(1)
-    assert last[0][2:] == pytest.approx((200_000, 300_001), rel=0.03)
+    last_day = max(sketches.distinct_handles(sketches.daily_handle_sketches(posts)).collect())
+    assert last_day[2:] == pytest.approx((200_000, 300_001), rel=0.03)
 
 
 def test_daily_percentiles(spark, stored):

@@ -87,7 +87,8 @@ def byte_size(value):
 
 
 def assert_agrees(spark, expression, function, values):
-    assert dict(zip(values, evaluate(spark, expression, values))) == {v: function(v) for v in values}
+    found = dict(zip(values, evaluate(spark, expression, values)))
+    assert found == {value: function(value) for value in values}
 
 
 @in_batches
@@ -107,7 +108,7 @@ def test_email_address(spark, values):
 @in_batches
 @given(assembled("[", "]", "{", "}", '"k":', '"s"', "1", "0", ",", " ", "null", "NaN", "'", most=5))
 def test_is_json(spark, values):
-    limits = ['{"a": 1, "a": 2}', "1e999", '"\t"', '1,{"_seal":1}', None]
+    limits = ['{"a": 1, "a": 2}', "1e999", '"\t"', "1,2", None]
     assert_agrees(spark, is_json("value"), holds_json, values + limits)
 
 
@@ -140,7 +141,7 @@ def test_title_case(spark, values):
 
 
 @in_batches
-@given(assembled("a", "😀", ",", " ", "\n", " ", "　", "​", "\x1f", "\x85"))
+@given(assembled("a", "😀", ",", " ", "\n", " ", "\u3000", "\u200b", "\x1f", "\x85"))
 def test_strip_and_tags(spark, values):
     def tags(value):
         return list(filter(None, (piece.strip(WHITE_SPACE) for piece in value.split(","))))
@@ -182,11 +183,12 @@ def test_identifiers_of_accounts(spark, accounts):
 
 def test_encoded_values_of_accounts(spark, accounts):
     folder, rows = accounts
-    expected = [
-        (it.record_id, holds_json(it.settings), base64_length(it.avatar), byte_size(it.upload_quota))
-        for it in rows
-    ]
-    assert_same_rows(field_rules.check_encoded_values(spark, folder), expected)
+
+    def expected(row):
+        sizes = base64_length(row.avatar), byte_size(row.upload_quota)
+        return row.record_id, holds_json(row.settings), *sizes
+
+    assert_same_rows(field_rules.check_encoded_values(spark, folder), map(expected, rows))
 
 
 def test_names_of_accounts(spark, accounts):

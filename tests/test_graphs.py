@@ -59,7 +59,9 @@ def stored(spark, request):
 
 def test_communities(spark, stored):
     folder, rows = stored
-    used = {(pair, row["tweet_id"]) for row in rows for pair in combinations(sorted(tags_of(row)), 2)}
+    used = {
+        (pair, row["tweet_id"]) for row in rows for pair in combinations(sorted(tags_of(row)), 2)
+    }
     links = [pair for pair, posts in Counter(pair for pair, _ in used).items() if posts >= 2]
     degree = Counter(tag for pair in links for tag in pair)
     found = components(set().union(*map(tags_of, rows)), links)
@@ -67,6 +69,13 @@ def test_communities(spark, stored):
     assert_same_rows(hashtags.hashtag_communities(spark, folder), expected)
 
 
+def test_a_very_long_list_gives_each_pair_once(spark):
+    tags = [f"tag{n}" for n in range(800)]
+    rows = [post(hashtags=",".join(tags)), post(hashtags=",".join(reversed(tags)))]
+    pairs = cooccurrence.tag_pairs(posts_frame(spark, rows)).where("tag_a < tag_b")
+    assert_same_rows(pairs.groupBy("tweet_count").count(), [(1, 800 * 799 // 2)])
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [f"c{n}" for n in range(1500)]
     random.Random(1).shuffle(chain)

@@ -97,8 +97,8 @@ def test_the_raw_zone_holds_nested_posts_by_batch(landing, bucket):
 
 
 def test_the_chain_retries_stages_that_fail_after_writing(spark, landing, bucket, monkeypatch):
-    monkeypatch.setattr(raw_zone, "ingest", failing(1, raw_zone.ingest))
-    monkeypatch.setattr(processed_zone, "process_batches", failing(1, processed_zone.process_batches))
+    for module, stage in ((raw_zone, "ingest"), (processed_zone, "process_batches")):
+        monkeypatch.setattr(module, stage, failing(1, getattr(module, stage)))
     table = table_name_for(bucket.root)
     assert_same_rows(
         chained_load.run(*landing, bucket, table, retry=NO_WAIT),
@@ -130,7 +130,7 @@ def test_raw_files_are_read_from_their_folders(spark, bucket, tmp_path):
     folder.mkdir(parents=True)
     (folder / f"tweets_060507_{batch_id(1)}.json").write_text(json.dumps([nested_post()], indent=2))
     (folder / f"tweets_120000_{batch_id(2)}.json").write_text("[{")
-    report = loads.raw_file_report(spark, f"{tmp_path}/raw", from_files=True, output=bucket.root)
+    report = loads.raw_file_report(spark, f"{tmp_path}/raw/*", output=bucket.root)
     assert [row.status for row in report.sort("batch_id").collect()] == ["success", "unreadable"]
     assert_same_rows(
         bucket.processed().read().select(*FLAT_POST.names),
@@ -140,7 +140,7 @@ def test_raw_files_are_read_from_their_folders(spark, bucket, tmp_path):
 
 def test_a_restart_redoes_only_what_was_not_recorded(landing, bucket):
     def stop_at_third_batch(step):
-        if step.first().batch_id == batch_id(3):
+        if batch_id(3) in (batch.batch_id for batch in step.collect()):
             raise OSError("made-up outage")
 
     with pytest.raises(OSError):
@@ -162,7 +162,8 @@ def test_a_restart_redoes_only_what_was_not_recorded(landing, bucket):
 
 
 def test_a_bulk_load_can_be_repeated(spark, bucket):
-    posts = posts_frame(spark, [post(), post(), post(batch_datetime=""), post(batch_datetime="a/b:")])
+    undated = [post(batch_datetime=""), post(batch_datetime="a/b:")]
+    posts = posts_frame(spark, [post(), post(), *undated])
     for _ in range(2):
         report = bulk_load.load_verified(posts, bucket.processed())
     assert (report.status, report.row_count) == ("success", 4)

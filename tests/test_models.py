@@ -120,7 +120,8 @@ def test_segments_explain_most_of_the_variance_on_any_layout(spark, data_dir, tm
     sizes = dict(spark.read.parquet(f"{tmp_path}/segments").select("segment", "authors").collect())
     assert sizes == table.segment.value_counts().to_dict()
     assert set(sizes) == set(range(5))
-    assert_same_rows(segments.segment_authors(read_posts(spark, data_dir).repartition(7)), segmented)
+    shuffled = read_posts(spark, data_dir).repartition(7)
+    assert_same_rows(segments.segment_authors(shuffled), segmented)
 
 
 def test_author_features(spark, odd_dir):

@@ -110,12 +110,25 @@ def test_a_payload_is_parsed_once_in_code_that_the_jvm_compiles(plan_of, set_con
     assert max(map(int, sizes)) < HUGE_METHOD_BYTES
 
 
-@pytest.mark.parametrize("name", ["duplicate_warnings", "low_volume_alert", "engagement_percentiles"])
-def test_branches_of_a_plan_share_one_scan(spark, data_dir, explain, name):
+@pytest.mark.parametrize(
+    "name",
+    ["duplicate_warnings", "batch_quality_digest", "low_volume_alert", "engagement_percentiles"],
+)
+def test_branches_of_a_plan_share_one_scan(spark, data_dir, explain, monkeypatch, name):
+    steps = []
+    frame_class = type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+
+    def recorded(rows):
+        steps.append(rows)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_class, "checkpoint", recorded)
     result = plans()[name](spark, data_dir)
     result.collect()
-    final_plan = explain(result, "simple").partition("== Initial Plan ==")[0]
-    assert final_plan.count("FileScan") == 1
+    work = "".join(explain(it, "simple").partition("Initial Plan")[0] for it in [*steps, result])
+    assert work.count("FileScan") == 1
+    assert work.count("from_json(") <= 1
 
 
 def test_a_month_is_read_without_the_files_of_others(spark, odd_dir):

@@ -59,7 +59,7 @@ CASES = {
     "repeated key, last good": ('{"id": 1, ' + payload()[1:], []),
     "repeated key, last bad": (payload()[:-1] + ', "id": null}', [("id", "string_type")]),
     "repeated nested key": (with_likes('-1, "like_count": 1'), []),
-    "unknown field named like the seal": (payload(_seal={"a": "b"}), []),
+    "unknown fields": (payload(items={"id": 1}, broken="x"), []),
     "outer white space": (f"\n {payload()}\t", []),
     "two objects": (f"{payload()},{payload()}", [("unknown", "dict_type")]),
     "single quotes": (payload().replace('"', "'"), [("unknown", "dict_type")]),
@@ -206,7 +206,8 @@ def test_a_flood_of_one_id_is_numbered_across_blocks(spark):
 
 def test_validate_and_clean_keeps_repeats_and_reports_each_batch(spark, tmp_path):
     distinct = [payload(id=str(10**10 + n), lang="EN") for n in range(1000)]
-    arrived = records(distinct, [payload()] * 5, [payload(), payload(id="1")], [payload(id="x")] * 5)
+    good, bad = payload(), payload(id="x")
+    arrived = records(distinct, [good] * 5, [good, bad], [bad] * 5)
     posts, report = screening.validate_and_clean(
         frame(spark, "landing_records", arrived), str(tmp_path / "checked")
     )

@@ -58,7 +58,9 @@ CATALOGUE = [
 ]
 
 
-@pytest.mark.parametrize(("check", "good", "bad"), CATALOGUE, ids=[it.demand for it, *_ in CATALOGUE])
+@pytest.mark.parametrize(
+    ("check", "good", "bad"), CATALOGUE, ids=[check.demand for check, *_ in CATALOGUE]
+)
 def test_a_check_passes_fails_and_skips_null(spark, check, good, bad):
     outcomes = evaluate(spark, check("value"), [*good, *bad, None])
     assert outcomes == [True] * len(good) + [False] * len(bad) + [None]

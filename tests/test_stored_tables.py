@@ -9,7 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from postloom.functions.times import day_parts
-from postloom.jobs import bulk_load, compaction, deliveries, retention, serving, stored_summary, views
+from postloom.jobs import (
+    bulk_load,
+    compaction,
+    deliveries,
+    retention,
+    serving,
+    stored_summary,
+    views,
+)
 from postloom.operators import authors, engagement, hashtags, summaries, volume
 from postloom.schemas import DAY_PARTS, INTEGER, TEXT, struct_of
 from postloom.sources.bucket import Bucket
@@ -82,6 +90,16 @@ def test_changes_are_folded_into_a_snapshot(spark, tmp_path):
     assert len(table.superseded_folders()) == 3
 
 
+def test_small_changes_leave_a_large_snapshot_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), struct_of(id=INTEGER, n=INTEGER), ("id",), 2)
+    table.replace(spark.range(50_000).withColumn("n", F.xxhash64("id")))
+    (snapshot,) = table.current().folders
+    for n in (1, 2):
+        table.upsert(spark.sql(f"SELECT 0L AS id, {n}L AS n"))
+    assert table.current().folders[:-1] == [snapshot]
+    assert (table.read().count(), table.read().where("id = 0").first().n) == (50_000, 2)
+
+
 def test_the_slower_of_two_writers_fails(spark, bucket):
     table = bucket.swappable_table("t", struct_of(n=INTEGER, part=TEXT), "part")
     rows = spark.sql("SELECT 1L AS n, explode(array('', 'a=b/c%')) AS part")
@@ -128,7 +146,7 @@ def fragmented(spark, bucket):
 def test_compaction_clusters_authors_in_fewer_files(fragmented):
     before = fragmented.read()
     size = sum(path.stat().st_size for path in data_files(fragmented.root))
-    large, small = compaction.compact(fragmented, target_bytes=size // 4).sort("batch_date").collect()
+    large, small = sorted(compaction.compact(fragmented, target_bytes=size // 4).collect())
     assert (large[1:], small[1:]) == ((12, 4), (2, 1))
     assert_same_rows(fragmented.read(), before)
     for file in fragmented.read().inputFiles():
@@ -139,7 +157,8 @@ def test_compaction_clusters_authors_in_fewer_files(fragmented):
 
 def test_compaction_leaves_days_of_large_files_alone(fragmented):
     files = sorted(fragmented.read().inputFiles())
-    assert all(day[1] == day[2] for day in compaction.compact(fragmented, target_bytes=100).collect())
+    days = compaction.compact(fragmented, target_bytes=100)
+    assert_same_rows(days, [("2026-06-01", 12, 12), ("2026-06-02", 2, 2)])
     assert sorted(fragmented.read().inputFiles()) == files
 
 
@@ -163,9 +182,11 @@ def test_expiry_removes_only_expired_days_of_a_table_of_this_run(spark, bucket,
 
     assert retention.expire_days(table, TODAY) == retention.ExpiryReport(*due, removed=False)
     assert data_files(tmp_path) == files
-    assert retention.expire_days(table, TODAY, remove_from=own) == retention.ExpiryReport(*due, True)
+    real_run = retention.expire_days(table, TODAY, remove_from=own)
+    assert real_run == retention.ExpiryReport(*due, removed=True)
     assert data_files(tmp_path) == {recent: files[recent]}
-    assert retention.expire_days(table, TODAY, remove_from=own).files == 0
+    removed = [retention.expire_days(table, TODAY, days, own).files for days in (30, 0, 0)]
+    assert removed == [0, 1, 0]
 
     bucket.processed().append(rows)
     with pytest.raises(PermissionError):
@@ -210,7 +231,8 @@ def test_a_refresh_picks_up_partitions_and_columns(spark, tmp_path):
 
     assert "lang" not in deliver(in_batch(1, "2026-05-09"), "lang", "quote_count").columns
     old_files = data_files(location)
-    for table in (deliver(in_batch(2, "2026-06-01")), refresh_table(spark, name, location, DAY_PARTS)):
+    refreshed = deliver(in_batch(2, "2026-06-01"))
+    for table in (refreshed, refresh_table(spark, name, location, DAY_PARTS)):
         assert_same_rows(
             table.select("month", "day", "lang", "quote_count"),
             [("05", "09", None, None), ("06", "01", "en", 1)],

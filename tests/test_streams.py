@@ -39,10 +39,11 @@ def run_roughly(spark, bucket, tmp_path, monkeypatch):
         inbox = write_tables(tmp_path / "inbox", landing_batches=BATCHES, **{table: rows[::2]})
         plan(spark, inbox, output=bucket.root)
         write_tables(Path(inbox), **{table: rows[1::2]})
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        with monkeypatch.context() as patch:
             patch.setattr(feed, "start", start_and_crash)
             patch.setattr(landing, "start", start_and_crash)
-            plan(spark, inbox, output=bucket.root)
+            with pytest.raises(StreamingQueryException, match="made-up outage"):
+                plan(spark, inbox, output=bucket.root)
         return plan(spark, inbox, output=bucket.root)
 
     return run
@@ -50,7 +51,8 @@ def run_roughly(spark, bucket, tmp_path, monkeypatch):
 
 @pytest.mark.parametrize("name", SOURCES)
 def test_a_rough_run_equals_the_sql(run_roughly, odd_dir, name):
-    assert_same_rows(run_roughly(plans()[name], SOURCES[name]), run_sql(odd_dir, sql.statement(name)))
+    final_table = run_roughly(plans()[name], SOURCES[name])
+    assert_same_rows(final_table, run_sql(odd_dir, sql.statement(name)))
 
 
 def test_each_record_is_stored_or_quarantined_once(run_roughly, odd_dir, bucket):
