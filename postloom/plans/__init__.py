@@ -1,7 +1,8 @@
 """Ready-made reports and jobs: functions of a session, a folder of input tables and options.
 
 Each returns a DataFrame. Those that write take an `output` folder, and without one use a new
-folder under `spark.checkpoint.dir`. `python -m postloom` runs any of them by name.
+folder under `spark.checkpoint.dir`. Loads, streams and stored tables can be given the same folder
+again; a one-off output needs a new one. `python -m postloom` runs any plan by name.
 """
 
 from datetime import UTC, datetime

@@ -17,10 +17,10 @@ from postloom.sources.bucket import Bucket
 from postloom.sources.catalog import table_name_for
 from postloom.sources.inputs import (
     read_batches,
+    read_objects,
     read_posts,
     read_raw_files,
     read_records,
-    read_table,
 )
 
 
@@ -36,7 +36,7 @@ def scheduled_etl_run(
     return scheduled_load.run(
         read_records(spark, data_dir),
         read_batches(spark, data_dir),
-        lambda: read_table(spark, data_dir, "stored_objects"),
+        lambda: read_objects(spark, data_dir),
         Bucket.at(spark, output),
         min_valid_rate,
         keep_days,

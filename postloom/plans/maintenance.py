@@ -15,7 +15,7 @@ from postloom.session import checkpointed
 from postloom.sources.bucket import Bucket
 from postloom.sources.catalog import refresh_table
 from postloom.sources.files import RunFolder, output_folder
-from postloom.sources.inputs import read_posts, read_table
+from postloom.sources.inputs import read_objects, read_posts, read_table
 from postloom.sources.partitioned import PartitionedTable
 
 
@@ -72,14 +72,14 @@ def retention_cleanup(
 ) -> DataFrame:
     """Write the list of expired objects and the remaining listing, and report what is freed."""
     folder = output_folder(spark, output)
-    return retention.clean_listing(_objects(spark, data_dir), folder, now, keep_days, dry_run)
+    return retention.clean_listing(read_objects(spark, data_dir), folder, now, keep_days, dry_run)
 
 
 def expired_objects_dry_run(
     spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, keep_days: int = RETENTION_DAYS
 ) -> DataFrame:
     """The objects that retention would delete, with their size and age."""
-    return listings.expired_objects(_objects(spark, data_dir), now, keep_days)
+    return listings.expired_objects(read_objects(spark, data_dir), now, keep_days)
 
 
 def expire_table_days(
@@ -111,13 +111,9 @@ def expire_table_days(
 
 def storage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects and bytes in each zone of the bucket."""
-    return listings.zone_sizes(_objects(spark, data_dir))
+    return listings.zone_sizes(read_objects(spark, data_dir))
 
 
 def missing_backups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches whose Parquet file or JSON twin is missing or empty."""
-    return listings.unsound_pairs(_objects(spark, data_dir))
-
-
-def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stored_objects")
+    return listings.unsound_pairs(read_objects(spark, data_dir))

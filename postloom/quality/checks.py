@@ -270,6 +270,15 @@ def json_text() -> Check:
     return Check("json_invalid", "be one JSON value", is_json)
 
 
+def only_keys(*known: str) -> Check:
+    """The text of a JSON object has no key but these."""
+
+    def test(text: Column) -> Column:
+        return F.array_size(F.array_except(F.json_object_keys(text), F.lit(list(known)))) == 0
+
+    return Check("extra_forbidden", "have no unknown field", test)
+
+
 def base64_text() -> Check:
     """The text is standard, padded base64."""
     return _readable("base64_decode", "base64", formats.base64_length)

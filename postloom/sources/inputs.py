@@ -1,4 +1,8 @@
-"""Readers for what the jobs take in. Every schema is declared, so none has to be inferred."""
+"""Readers for what the jobs take in. Every schema is declared, so none has to be inferred.
+
+`data_dir` is a folder of input tables. Some readers also take a pattern in its place, that is a
+path with a '*', which names the files themselves.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +13,13 @@ from postloom.schemas import FLAT_POST, INPUT_TABLES
 from postloom.session import on_all_cores
 from postloom.sources.files import FileSystem
 
+FILE_PATH = "_metadata.file_path"
+
 # The groups are the batch's year, month, day, hour, minute, second and id.
 RAW_FILE_PATH = r"\A.*/year=(\d+)/month=(\d+)/day=(\d+)/tweets_(\d\d)(\d\d)(\d\d)_([^/]*)\.json\z"
 
 # Bounds a micro-batch, so that a backlog is worked off in steps that each make progress.
-BYTES_PER_INCREMENT = 64 * 1024**3
+INCREMENT_BYTES_PER_CORE = 256 * 1024**2
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,68 +34,87 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same table as a stream, which picks up the files that are added to it."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
+    limit = INCREMENT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", limit)
     # A stream refuses the path of a single file, but takes a pattern that matches only that file.
-    return reader.option("maxBytesPerTrigger", BYTES_PER_INCREMENT).parquet(
-        f"{data_dir}/{{{name}.parquet}}"
-    )
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history: one row per sighting of a post in a batch.
 
-    A pattern such as 'bucket/tweets/2026/06/*' or 'bucket/processed/*' names the posts themselves.
-    No other folder is then listed or read.
+    With a pattern such as 'bucket/tweets/2026/06/*', no other folder is listed or read.
     """
-    if "*" in data_dir:
+    if _is_pattern(data_dir):
         return spark.read.schema(FLAT_POST).parquet(data_dir, recursiveFileLookup=True)
     return read_table(spark, data_dir, "processed_posts")
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The arriving records: `record_id`, `batch_id` and the JSON text `payload`."""
-    return on_all_cores(read_table(spark, data_dir, "landing_records"), "record_id")
+    """The arriving records: `record_id`, `batch_id` and the JSON text `payload`.
+
+    A pattern names files of JSON lines, each of which is one batch.
+    """
+    if not _is_pattern(data_dir):
+        return on_all_cores(read_table(spark, data_dir, "landing_records"), "record_id")
+    number = F.monotonically_increasing_id()
+    columns = named(record_id=number, batch_id=F.md5(FILE_PATH), payload="value")
+    return spark.read.text(data_dir).select(*columns)
 
 
 def read_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batches that wait to be loaded: `batch_id` and `started_at`."""
-    return read_table(spark, data_dir, "landing_batches")
+    """The batches that wait to be loaded: `batch_id` and `started_at`.
+
+    For a pattern they are the hash of each file's path and the time the file was written.
+    """
+    if not _is_pattern(data_dir):
+        return read_table(spark, data_dir, "landing_batches")
+    files = spark.read.format("binaryFile").load(data_dir)
+    return files.select(*named(batch_id=F.md5(FILE_PATH), started_at="modificationTime"))
 
 
 def read_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of the raw zone: `raw_key`, `batch_id`, `batch_datetime` and the text `body`.
 
-    A pattern such as 'bucket/raw/*' names the JSON files themselves, whose paths tell the batch.
+    A pattern such as 'bucket/raw/*' names JSON array files, whose paths tell the batch.
     """
-    if "*" not in data_dir:
+    if not _is_pattern(data_dir):
         return on_all_cores(read_table(spark, data_dir, "raw_files"), "raw_key")
-    path = F.col("_metadata.file_path")
     files = spark.read.text(
         data_dir, wholetext=True, recursiveFileLookup=True, pathGlobFilter="tweets_*.json"
     )
     return files.select(
         *named(
-            raw_key=path,
-            batch_id=F.regexp_extract(path, RAW_FILE_PATH, 7),
-            batch_datetime=F.regexp_replace(path, RAW_FILE_PATH, "$1-$2-$3 $4:$5:$6"),
+            raw_key=FILE_PATH,
+            batch_id=F.regexp_extract(FILE_PATH, RAW_FILE_PATH, 7),
+            batch_datetime=F.regexp_replace(FILE_PATH, RAW_FILE_PATH, "$1-$2-$3 $4:$5:$6"),
             body="value",
         )
     )
 
 
-def list_objects(spark: SparkSession, bucket: str) -> DataFrame:
-    """The non-empty data files under `bucket`: `object_key`, `size_bytes` and `last_modified`.
+def read_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing of a bucket: `object_key`, `size_bytes` and `last_modified`.
 
-    No file is opened. For millions of objects, read the store's inventory report instead.
+    The pattern 'bucket/*' lists that bucket's non-empty files without opening them. The parts of
+    a dataset count as one object. For millions of objects, use the store's inventory as the table.
     """
+    if not _is_pattern(data_dir):
+        return read_table(spark, data_dir, "stored_objects")
+    bucket = data_dir.partition("*")[0].rpartition("/")[0]
     prefix = FileSystem(spark, bucket).qualified(bucket).rstrip("/") + "/"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(bucket)
-    key = F.substr("path", F.lit(len(prefix) + 1))
-    return files.select(
-        *named(object_key=key, size_bytes="length", last_modified="modificationTime")
+    file_key = F.substr("path", F.lit(len(prefix) + 1))
+    key = F.regexp_replace(file_key, r"(\.parquet|\.json)/[^/]*\z", "$1").alias("object_key")
+    return files.groupBy(key).agg(
+        *named(size_bytes=F.sum("length"), last_modified=F.max("modificationTime"))
     )
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
+def _is_pattern(data_dir: str) -> bool:
+    return "*" in data_dir

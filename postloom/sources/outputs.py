@@ -10,10 +10,11 @@ from postloom.session import shared_folder
 from postloom.sources.files import FileSystem, unique_name
 from postloom.sources.inputs import no_rows
 
-# Standard CSV: inner quotes are doubled, and neither backslashes nor white space are special.
+# Standard CSV: inner quotes are doubled, and backslashes, NUL and white space are not special.
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -63,9 +64,11 @@ def write_json(rows: DataFrame, path: str) -> DataFrame:
     return read_json(rows.sparkSession, path, rows.schema)
 
 
-def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a JSON export with its declared types. A damaged line is an error."""
-    return spark.read.json(path, schema, mode="FAILFAST")
+def read_json(
+    spark: SparkSession, path: str, schema: StructType, arrays: bool = False
+) -> DataFrame:
+    """Read JSON lines, or files that are `arrays`, with declared types. Damage is an error."""
+    return spark.read.json(path, schema, multiLine=arrays, mode="FAILFAST")
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:

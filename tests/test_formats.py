@@ -135,7 +135,7 @@ def test_byte_size(spark, values):
 
 
 @in_batches
-@given(assembled("a", "B", "ß", "ǆ", "Ж", "ﬁ", "あ", "1", "'", "-", " ", " ", "😀"))
+@given(assembled("a", "B", "ß", "İ", "ǆ", "Ж", "ﬁ", "あ", "1", "'", "-", " ", " ", "😀"))
 def test_title_case(spark, values):
     assert_agrees(spark, text.title_case("value"), str.title, values)
 

@@ -16,7 +16,7 @@ from postloom.jobs import (
     scheduled_load,
 )
 from postloom.jobs.running import Retry, alongside
-from postloom.plans import loads
+from postloom.plans import analytics, loads, maintenance
 from postloom.schemas import FLAT_POST, NESTED_POST, TEXT
 from postloom.sources.catalog import table_name_for
 from postloom.sources.partitioned import PartitionedTable
@@ -88,6 +88,21 @@ def test_the_scheduled_run_stores_everything_once(spark, landing, bucket):
     assert bucket.read_log("run_metrics").count() == bucket.read_log("quality_reports").count() == 8
 
 
+def test_files_of_json_lines_are_loaded_as_batches(spark, bucket, tmp_path):
+    inbox = tmp_path / "in box"
+    inbox.mkdir()
+    (inbox / "good.jsonl").write_text(f"{payload()}\n" * 3)
+    (inbox / "bad.jsonl").write_text(f"{payload()}\noops\n")
+    runs = loads.scheduled_etl_run(spark, f"{inbox}/*.jsonl", output=bucket.root)
+    assert_same_rows(runs.select("status", "tweets_uploaded"), [("success", 3), ("gate_failed", 0)])
+    assert analytics.unique_users(spark, f"{bucket.root}/tweets/*").first() == (1, 3, 3.0)
+
+    listing = f"{bucket.root}/*"
+    zones = maintenance.storage_stats(spark, listing).where("zone LIKE 'tweets%'")
+    assert_same_rows(zones.select("zone", "object_count"), [("tweets", 1), ("tweets-raw", 1)])
+    assert maintenance.missing_backups(spark, listing).collect() == []
+
+
 def test_the_raw_zone_holds_nested_posts_by_batch(landing, bucket):
     handover = raw_zone.ingest(*landing, bucket, min_valid_rate=0.9).sort("batch_id").collect()
     assert [batch.tweets_count for batch in handover] == [0, 0, 2, 1]

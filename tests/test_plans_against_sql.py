@@ -7,6 +7,7 @@ import pytest
 from postloom.cli import plans
 from postloom.plans import sql
 from tests.compare import assert_same_rows, run_sql
+from tests.rows import delivery, post, write_tables
 
 STATED_IN_SQL = [name for name in plans() if (files(sql) / f"{name}.sql").is_file()]
 
@@ -21,3 +22,23 @@ def test_on_generated_tables(spark, data_dir, name):
     expected = run_sql(data_dir, sql.statement(name))
     assert expected.num_rows
     assert_same_rows(plans()[name](spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "last_24h_activity",
+        "arrival_delay",
+        "trending_hashtags",
+        "stream_hourly_volume",
+        "stream_sliding_24h",
+    ],
+)
+def test_on_times_far_from_today(spark, tmp_path, name):
+    times = ["0001-01-03T00:30:00+19:00", "1582-10-10T00:00:00Z", "1969-12-31T23:59:59.999Z"] * 5
+    folder = write_tables(
+        tmp_path,
+        processed_posts=[post(tweet_id=str(n), created_at=time) for n, time in enumerate(times)],
+        feed_posts=[delivery(created_at=time) for time in [*times, "9999-12-29T00:00:00Z"]],
+    )
+    assert_same_rows(plans()[name](spark, folder), run_sql(folder, sql.statement(name)))

@@ -53,6 +53,7 @@ CATALOGUE = [
     (checks.url(), ["ftp://a.example"], ["a.example"]),
     (checks.url_scheme("https"), ["HTTPS://a.example"], ["http://a.example"]),
     (checks.json_text(), ["null"], ["nul"]),
+    (checks.only_keys("a", "b"), ['{"a": {"c": 1}}'], ['{"A": null}']),
     (checks.base64_text(), ["YQ=="], ["YQ="]),
     (checks.byte_size(), ["1 KiB"], ["1 block"]),
 ]

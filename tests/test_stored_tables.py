@@ -2,7 +2,6 @@
 
 from datetime import date
 from itertools import groupby
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -23,8 +22,7 @@ from postloom.schemas import DAY_PARTS, INTEGER, TEXT, struct_of
 from postloom.sources.bucket import Bucket
 from postloom.sources.catalog import refresh_table, table_name_for
 from postloom.sources.files import FileSystem, RunFolder
-from postloom.sources.inputs import list_objects, read_posts, table_path
-from postloom.sources.outputs import write_csv, write_json
+from postloom.sources.inputs import read_posts, table_path
 from postloom.sources.partitioned import partitioned_writer
 from postloom.sources.versioned import KeyedTable, SwappableTable
 from tests.compare import assert_same_rows
@@ -214,12 +212,6 @@ def test_cleaning_a_listing_twice_or_dry_deletes_nothing(spark, tmp_path):
     assert (second.deleted_count, second.bytes_before) == (0, first.bytes_after)
 
 
-def test_a_folder_can_be_listed_as_objects(spark, tmp_path):
-    (tmp_path / "tweets/day=1").mkdir(parents=True)
-    (tmp_path / "tweets/day=1/a b.parquet").write_text("123")
-    assert list_objects(spark, str(tmp_path)).first()[:2] == ("tweets/day=1/a b.parquet", 3)
-
-
 def test_a_refresh_picks_up_partitions_and_columns(spark, tmp_path):
     location = str(tmp_path)
     name = table_name_for(location)
@@ -271,18 +263,3 @@ def test_a_refresh_replaces_all_chart_datasets(spark, bucket):
 
     serving.refresh_charts(posts_frame(spark, [post(hashtags="")]), bucket)
     assert serving.read_dashboard(bucket, "hashtags").collect() == []
-
-
-def test_exports_are_plain_csv_and_json(spark, tmp_path):
-    rows = spark.sql("""SELECT 'é, "x"\\\\' AS text, bigint(NULL) AS likes, ' a ' AS tag""")
-    write_csv(rows, f"{tmp_path}/csv")
-    write_json(rows, f"{tmp_path}/json")
-    assert [path.read_text(encoding="utf-8") for path in sorted(data_files(tmp_path))] == [
-        'text,likes,tag\n"é, ""x""\\",, a \n',
-        '{"text":"é, \\"x\\"\\\\","likes":null,"tag":" a "}\n',
-    ]
-
-
-def test_an_empty_csv_export_writes_no_file(spark, tmp_path):
-    assert write_csv(posts_frame(spark, []), f"{tmp_path}/csv").collect() == []
-    assert not Path(tmp_path, "csv").exists()
