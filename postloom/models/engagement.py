@@ -1,10 +1,12 @@
-"""Predict the logarithm of a post's engagement from its author, tags, language, hour and text.
+"""Predict the logarithm of a post's engagement from its author, tags, text and time of day.
 
-For each such trait, a table holds how the training posts with it fared. A linear regression then
-weighs the kinds of trait. The table grows with authors and tags, so it is joined, not collected.
+A table holds how the training posts of each trait, that is each author and tag, have fared. A
+linear regression weighs that against the form of the text and the hour. The table grows with the
+data, so it is joined and never collected.
 """
 
 from dataclasses import dataclass
+from math import tau
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -14,15 +16,14 @@ from pyspark.sql import functions as F
 from postloom.functions.columns import all_of, named
 from postloom.functions.text import tags
 from postloom.models.split import TEST, TRAIN, split_by_id
+from postloom.operators.joins import join_with_hot_keys
 from postloom.schemas import COUNTS
 from postloom.session import checkpointed
-from postloom.sources.outputs import write_parquet
-
-DESCRIPTION = ("user_id", "hashtags", "lang", "created_at")
-KINDS = ("author", "tag", "lang", "hour", "form")
+from postloom.sources.outputs import scratch_copy, write_parquet
 
 # A trait's mean is pulled towards the overall mean as if it had this many average posts more.
-PRIOR_POSTS = {"author": 0.5, "tag": 20, "lang": 100, "hour": 100, "form": 100}
+PRIOR_POSTS = {"author": 0.5, "tag": 20}
+FEATURES = (*PRIOR_POSTS, "length", "is_repost", "is_reply", "has_link", "hour_sin", "hour_cos")
 
 # Targets are added up as whole millionths and weights are rounded, so that the order in which
 # tasks finish can't change a prediction.
@@ -46,9 +47,9 @@ class EngagementModel:
     def predict(self, posts: DataFrame) -> DataFrame:
         """The `predicted` value for each `tweet_id` of flat rows. Their counts aren't read."""
         described = posts.groupBy("tweet_id").agg(_description()).select("tweet_id", "post.*")
-        unseen = described.withColumn("target", F.lit(None).cast("long"))
-        effects = _effects(unseen, self.traits, self.weights["mean"], "tweet_id")
-        return effects.select("tweet_id", _prediction(self.weights))
+        unseen = scratch_copy(described.withColumn("target", F.lit(None).cast("long")))
+        features = _with_features(unseen, self.traits, self.weights["mean"])
+        return features.select("tweet_id", _prediction(self.weights))
 
 
 def examples(posts: DataFrame) -> DataFrame:
@@ -66,23 +67,23 @@ def train(all_examples: DataFrame, folder: str) -> tuple[EngagementModel, DataFr
     are for a new post. The counts of test posts reach nothing but their own `actual`.
     """
     target = F.when(F.col("split") == TRAIN, (F.col("actual") * UNIT).cast("long"))
-    posts = checkpointed(all_examples.withColumn("target", target))
+    posts = scratch_copy(all_examples.withColumn("target", target))
     training = posts.where("target IS NOT NULL")
     figures = named(posts=F.count("*"), total=F.sum("target"))
     size, total = training.agg(*figures).first()
     mean = total / size if size else 0.0
-    per_trait = _traits(training, "target").groupBy("kind", "value").agg(*figures)
+    per_trait = _traits(training).groupBy("kind", "value").agg(*figures)
     traits = write_parquet(per_trait, f"{folder}/traits")
 
-    effects = checkpointed(_effects(posts, traits, mean, "tweet_id", "split", "actual"))
-    weights = {"mean": mean, "intercept": mean / UNIT, **dict.fromkeys(KINDS, 0.0)}
+    features = checkpointed(_with_features(posts, traits, mean))
+    weights = {"mean": mean, "intercept": mean / UNIT, **dict.fromkeys(FEATURES, 0.0)}
     if size > 1:
-        weights |= _regression(effects.where(F.col("split") == TRAIN))
+        weights |= _regression(features.where(F.col("split") == TRAIN))
     saved = posts.sparkSession.range(1, numPartitions=1).select(
         *(F.lit(weight).alias(name) for name, weight in weights.items())
     )
     write_parquet(saved, f"{folder}/weights")
-    predictions = effects.select("tweet_id", "split", "actual", _prediction(weights))
+    predictions = features.select("tweet_id", "split", "actual", _prediction(weights))
     return EngagementModel(traits, weights), predictions
 
 
@@ -104,54 +105,48 @@ def errors(model: EngagementModel, predictions: DataFrame) -> DataFrame:
 def _description() -> Column:
     """Aggregate: one sighting's view of a post, chosen without a look at its counts."""
     text = F.col("text")
-    # The form of a text: its rough length, and whether it reposts, replies, links or asks.
-    form = F.hash(
-        F.floor(F.log2(F.length(text))),
-        text.startswith("RT @"),
-        text.startswith("@"),
-        text.contains("://"),
-        text.contains("?"),
+    details = named(
+        length=F.log1p(F.octet_length(text)),
+        is_repost=text.startswith("RT @"),
+        is_reply=text.startswith("@"),
+        has_link=text.contains("://"),
+        hour=F.substring("created_at", 12, 2),
     )
-    return F.max(F.struct(*DESCRIPTION, form.alias("form"))).alias("post")
+    return F.max(F.struct("user_id", "hashtags", *details)).alias("post")
 
 
-def _traits(posts: DataFrame, *keep: str) -> DataFrame:
+def _traits(posts: DataFrame) -> DataFrame:
     """One row per post and trait, as a `kind` and a `value`."""
-
-    def trait(kind: str, value: Column) -> Column:
-        return F.struct(*named(kind=F.lit(kind), value=F.coalesce(value, F.lit(""))))
-
-    single = F.array(
-        trait("author", F.col("user_id")),
-        trait("lang", F.col("lang")),
-        trait("hour", F.substring("created_at", 12, 2)),
-        trait("form", F.col("form").cast("string")),
-    )
     own_tags = F.array_distinct(tags(F.coalesce("hashtags", F.lit(""))))
-    per_tag = F.transform(own_tags, lambda tag: trait("tag", tag))
-    return posts.select(*keep, F.inline(F.concat(single, per_tag)))
+    values = F.posexplode(F.array_prepend(own_tags, F.col("user_id"))).alias("index", "value")
+    kind = F.when(F.col("index") == 0, "author").otherwise("tag")
+    return posts.select("tweet_id", "target", values).withColumn("kind", kind)
 
 
-def _effects(posts: DataFrame, traits: DataFrame, mean: float, *keys: str) -> DataFrame:
-    """Per post and kind of trait, how far other training posts with its traits lie above `mean`."""
-    known = _traits(posts, *keys, "target").join(traits, ["kind", "value"], "left")
+def _with_features(posts: DataFrame, traits: DataFrame, mean: float) -> DataFrame:
+    """Add the hour as a point on a circle, and how far each kind of trait lies above `mean`."""
+    known = join_with_hot_keys(_traits(posts), traits, ["kind", "value"], frequency="posts")
     others = F.col("posts") - F.isnotnull("target").cast("int")
     surplus = F.col("total") - F.coalesce("target", F.lit(0)) - others * mean
 
     def effect(kind: str) -> Column:
         shrunk = (surplus / (others + PRIOR_POSTS[kind])).cast("long")
-        return F.coalesce(F.sum(F.when(F.col("kind") == kind, shrunk)) / UNIT, F.lit(0.0))
+        return (F.sum(F.when(F.col("kind") == kind, shrunk)) / UNIT).alias(kind)
 
-    return known.groupBy(*keys).agg(*(effect(kind).alias(kind) for kind in KINDS))
+    effects = known.groupBy("tweet_id").agg(*map(effect, PRIOR_POSTS))
+    angle = F.col("hour").try_cast("int") * (tau / 24)
+    timed = posts.withColumns({"hour_sin": F.sin(angle), "hour_cos": F.cos(angle)})
+    joined = timed.drop("user_id", "hashtags", "hour", "target").join(effects, "tweet_id", "left")
+    return joined.fillna(0.0)
 
 
-def _regression(effects: DataFrame) -> dict[str, float]:
-    vectors = VectorAssembler(inputCols=list(KINDS), outputCol="features").transform(effects)
+def _regression(features: DataFrame) -> dict[str, float]:
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(features)
     fitted = LinearRegression(labelCol="actual", solver="normal", regParam=1e-3).fit(vectors)
-    weights = {"intercept": fitted.intercept, **dict(zip(KINDS, fitted.coefficients))}
+    weights = {"intercept": fitted.intercept, **dict(zip(FEATURES, fitted.coefficients))}
     return {name: round(float(weight), DECIMALS) for name, weight in weights.items()}
 
 
 def _prediction(weights: dict[str, float]) -> Column:
-    estimate = sum(F.col(kind) * weights[kind] for kind in KINDS) + weights["intercept"]
-    return F.greatest(estimate, F.lit(0.0)).alias("predicted")
+    terms = (F.col(name).cast("double") * weights[name] for name in FEATURES)
+    return F.greatest(sum(terms) + weights["intercept"], F.lit(0.0)).alias("predicted")

@@ -1,4 +1,4 @@
-"""Joins that treat null as a key value."""
+"""Joins that treat null as a key value, and a join that stays balanced under hot keys."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,21 @@ from pyspark.sql import functions as F
 
 from postloom.functions.columns import all_of
 
+# This many short rows are small enough to send to every task.
+HOT_KEYS = 10_000
+
+
+def join_with_hot_keys(
+    rows: DataFrame, table: DataFrame, keys: list[str], frequency: str
+) -> DataFrame:
+    """The inner join of `rows` with `table`, which has one row per key and tells its `frequency`.
+
+    The most frequent keys are broadcast, so their rows stay where they are. Only the others are
+    shuffled, and none of those can hold more than one in `HOT_KEYS` of all rows.
+    """
+    hot = F.broadcast(table.orderBy(F.desc(frequency), *keys).limit(HOT_KEYS))
+    return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(table, keys))
+
 
 def rows_with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in `others`, where null equals null."""
