@@ -23,8 +23,8 @@ HUB = -1
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of an undirected graph with a `root` that all nodes of its component share.
 
-    Every node joins the neighbour with the smallest hash, and the graph is contracted. A fresh
-    hash shrinks it by a constant factor each time, so even a long chain takes few steps
+    Every node joins the one with the smallest hash within two edges, and the graph is contracted.
+    A fresh hash shrinks it by a constant factor each time, so even a long chain takes few steps
     (randomised contraction: Bögeholz, Brand and Todor, ICDE 2020). Each step is written down,
     which cuts the lineage and lets adaptive execution split the joins on much-linked nodes.
     """
@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges = []
         while not merges or not edges.isEmpty():
             step = len(merges)
-            merges.append(write_parquet(_leaders(edges, step), f"{scratch.path}/step-{step}"))
+            merges.append(_leaders(edges, step, f"{scratch.path}/step-{step}"))
             edges = checkpointed(_contracted(edges, merges[-1]))
         return checkpointed(reduce(_followed_by, reversed(merges)))
 
@@ -75,12 +75,18 @@ def page_rank(
     return scores.where("source >= 0").select(*named(node="source", score=F.col("score") / total))
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, seed: int, folder: str) -> DataFrame:
     def ranked(name: str) -> Column:
         return F.struct(*named(rank=F.xxhash64(F.lit(seed), name), name=name))
 
-    best = F.least(F.min(ranked("neighbour")), ranked("node"))
-    return both_directions(edges).groupBy("node").agg(best["name"].alias("root"))
+    def chosen(offers: DataFrame, best: Column, name: str) -> DataFrame:
+        leaders = offers.groupBy("node").agg(best["name"].alias("root"))
+        return write_parquet(leaders, f"{folder}/{name}")
+
+    ends = both_directions(edges)
+    near = chosen(ends, F.least(F.min(ranked("neighbour")), ranked("node")), "one-edge")
+    passed_on = ends.join(near.toDF("neighbour", "root"), "neighbour")
+    return chosen(passed_on, F.min(ranked("root")), "two-edges")
 
 
 def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
