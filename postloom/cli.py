@@ -68,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="plan", metavar="PLAN", required=True)
     for name, plan in plans().items():
         command = commands.add_parser(name, help=plan.__doc__, description=plan.__doc__)
-        command.add_argument("data_dir", help="the folder of input tables")
+        command.add_argument("data_dir", help="the folder of input tables, or a pattern of files")
         command.add_argument("--master", help="the Spark master; leave it out under spark-submit")
         command.add_argument("--show", type=int, default=20, help="how many rows to print")
         command.add_argument("--save", help="a new folder for the whole result")

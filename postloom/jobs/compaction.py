@@ -11,18 +11,19 @@ from postloom.session import checkpointed
 from postloom.sources.versioned import SwappableTable
 
 TARGET_FILE_BYTES = 64 * 1024**2
+COMPACTED = "-compacted"
 
 
 def compact(
     table: SwappableTable, cluster_by: str = "user_id", target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Compact the table, and return `files_before` and `files_after` for each of its partitions.
+    """Compact the days that changed since the last time: `files_before`, `files_after` of each.
 
     A large day whose files already reach half of the target size on average is left alone. The
     new files take the place of the old ones only after each day's rows have been counted again.
     """
     state = table.current()
-    before = _measure(table, state.folders)
+    before = _measure(table, [name for name in state.folders if f"{COMPACTED}/" not in name])
     # One row per calendar day.
     days = before.collect()
     small = [day for day in days if day.bytes <= target_bytes]
@@ -32,7 +33,7 @@ def compact(
     rows = _in_one_file_each(table, small)
     if large:
         rows = rows.union(_in_ranges(table, large, cluster_by, target_bytes))
-    staged = table.stage(rows.sortWithinPartitions(table.partition, cluster_by))
+    staged = table.stage(rows.sortWithinPartitions(table.partition, cluster_by), COMPACTED)
     after = _measure(table, staged)
     if {day.value: day.rows for day in after.collect()} != chosen:
         raise VerificationError(f"Compaction would change the rows of {table.root}")

@@ -4,7 +4,7 @@ Many raw files go into few large Parquet files. Each row names the `raw_key` it
 is how processing a file again stores nothing twice.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.columns import named
@@ -36,15 +36,11 @@ def process_files(files: DataFrame, bucket: Bucket) -> DataFrame:
     """
     located = files.withColumns(batch_day_parts())
     elements = explode_arrays(located, "body", NESTED_POST.names).select("*", *typed_fields(None))
-    rows = elements.withColumnsRenamed(STORED_NAMES).withColumns(
-        {
-            "hashtags": F.when(F.forall("hashtags", F.isnotnull), F.array_join("hashtags", ",")),
-            "element": F.to_json(DOCUMENT),
-            "is_element": F.isnotnull("element_index"),
-            "readable": F.col("is_array"),
-        }
+    joined_tags = F.when(F.forall("hashtags", F.isnotnull), F.array_join("hashtags", ","))
+    rows = elements.withColumnsRenamed(STORED_NAMES | {"is_array": "readable"}).withColumns(
+        {"hashtags": joined_tags, "is_element": F.isnotnull("element_index")}
     )
-    return _store(rows.drop(DOCUMENT, RECORD), located, bucket)
+    return _store(rows, F.to_json(DOCUMENT), located, bucket)
 
 
 def process_batches(handover: DataFrame, bucket: Bucket) -> DataFrame:
@@ -53,17 +49,16 @@ def process_batches(handover: DataFrame, bucket: Bucket) -> DataFrame:
     written = handover.where(F.col("status") == SUCCESS)
     batches = written.select("batch_id", "batch_datetime", raw_key).withColumns(day_parts())
     lines = bucket.raw().rows_from(batches.select(*BATCH_LOCATION))
-    rows = to_stored_rows(lines.join(batches, list(BATCH_LOCATION))).withColumns(
-        {"element": F.lit(None).cast(TEXT), "is_element": F.lit(True), "readable": F.lit(True)}
-    )
-    return _store(rows, batches, bucket)
+    rows = to_stored_rows(lines.join(batches, list(BATCH_LOCATION)))
+    flagged = rows.withColumns(dict.fromkeys(("is_element", "readable"), F.lit(True)))
+    return _store(flagged, F.lit(None).cast(TEXT), batches, bucket)
 
 
-def _store(rows: DataFrame, sources: DataFrame, bucket: Bucket) -> DataFrame:
-    """Store the valid `rows`, quarantine the other elements, and log the report per source."""
+def _store(rows: DataFrame, element: Column, sources: DataFrame, bucket: Bucket) -> DataFrame:
+    """Store the valid `rows`, quarantine the others with their `element`, and log the report."""
     locations = sources.select("raw_key", *DAY_PARTS)
-    judged = RAW_ROW_RULES.check(rows).drop(OUTCOMES)
-    with cached(judged.withColumn("element", F.expr("IF(is_valid, NULL, element)"))) as checked:
+    judged = RAW_ROW_RULES.check(rows).withColumn("element", F.when(~F.col("is_valid"), element))
+    with cached(judged.drop(OUTCOMES, DOCUMENT, RECORD)) as checked:
 
         def keep_rejected() -> None:
             quarantine = bucket.rejected_rows(raw_key=TEXT, element=TEXT)

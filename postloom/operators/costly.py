@@ -11,5 +11,5 @@ def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     projected expression into it. It can't do so through a generator, so the columns pass through
     one that yields a single row. Filters on the other columns still reach the scan.
     """
-    others = [name for name in rows.columns if name not in names]
+    others = [f"`{name}`" for name in rows.columns if name not in names]
     return rows.select(*others, F.inline(F.array(F.struct(*names))))

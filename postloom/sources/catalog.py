@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from postloom.schemas import TEXT, struct_of
+from postloom.sources.files import FileSystem
 
 
 def table_name_for(location: str, prefix: str = "posts") -> str:
@@ -32,10 +33,11 @@ def refresh_table(
     Without a `schema` the columns are found in the files. No file is changed: a column that an
     older file lacks reads as null.
     """
-    exists = spark.catalog.tableExists(name)
+    # The catalog would take a relative path to lie in its warehouse folder.
+    location = FileSystem(spark, location).qualified(location)
     if schema is None:
         schema = file_schema(spark, location, partition_by)
-    if exists:
+    if spark.catalog.tableExists(name):
         known = set(spark.table(name).columns)
         added = [field for field in schema if field.name not in known]
         if added:

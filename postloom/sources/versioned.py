@@ -56,8 +56,8 @@ class VersionedTable:
         )
         return commit
 
-    def _write_revision(self, rows: DataFrame, *partition_by: str) -> str:
-        folder = f"revision={unique_name()}"
+    def _write_revision(self, rows: DataFrame, *partition_by: str, suffix: str = "") -> str:
+        folder = f"revision={unique_name()}{suffix}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}", compression="snappy")
         return folder
 
@@ -90,9 +90,13 @@ class SwappableTable(VersionedTable):
         before = self.current()
         self.swap_in(self.stage(rows.hint("rebalance", self.partition)), before, partitions)
 
-    def stage(self, rows: DataFrame) -> list[str]:
-        """Write `rows`, laid out as they are, to partition folders that no reader sees yet."""
-        revision = self._write_revision(rows.select(*self.schema.names), self.partition)
+    def stage(self, rows: DataFrame, suffix: str = "") -> list[str]:
+        """Write `rows`, laid out as they are, to partition folders that no reader sees yet.
+
+        `suffix` ends the name of their revision, by which a job can recognise its own work.
+        """
+        columns = rows.select(*self.schema.names)
+        revision = self._write_revision(columns, self.partition, suffix=suffix)
         return self._folders(f"{revision}/{self.partition}=*")
 
     def swap_in(

@@ -1,5 +1,6 @@
 """Corrections, merges, compaction, retention and publishing, and what they must leave alone."""
 
+import os
 from datetime import date
 from itertools import groupby
 
@@ -152,6 +153,10 @@ def test_compaction_clusters_authors_in_fewer_files(fragmented):
         assert len(list(groupby(users))) == len(set(users))
         assert len(users) < 4000
 
+    folders = fragmented.current().folders
+    assert compaction.compact(fragmented).collect() == []
+    assert fragmented.current().folders == folders
+
 
 def test_compaction_leaves_days_of_large_files_alone(fragmented):
     files = sorted(fragmented.read().inputFiles())
@@ -162,7 +167,7 @@ def test_compaction_leaves_days_of_large_files_alone(fragmented):
 
 def test_compaction_that_loses_rows_changes_nothing(fragmented, monkeypatch):
     stage, state = SwappableTable.stage, fragmented.current()
-    monkeypatch.setattr(SwappableTable, "stage", lambda table, rows: stage(table, rows.limit(5)))
+    monkeypatch.setattr(SwappableTable, "stage", lambda table, rows, _: stage(table, rows.limit(5)))
     with pytest.raises(bulk_load.VerificationError):
         compaction.compact(fragmented)
     assert fragmented.current() == state
@@ -213,7 +218,7 @@ def test_cleaning_a_listing_twice_or_dry_deletes_nothing(spark, tmp_path):
 
 
 def test_a_refresh_picks_up_partitions_and_columns(spark, tmp_path):
-    location = str(tmp_path)
+    location = os.path.relpath(tmp_path)
     name = table_name_for(location)
 
     def deliver(row: dict, *without: str):
