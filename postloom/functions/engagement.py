@@ -6,7 +6,7 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from postloom.functions.columns import ColumnOrName, as_column
+from postloom.functions.columns import ColumnOrName, as_column, built_once
 from postloom.schemas import COUNTS
 
 # Engagement ranges in their logical order, each with its greatest value; the last is open.
@@ -20,6 +20,7 @@ ENGAGEMENT_RANGES = (
 )
 
 
+@built_once
 def engagement() -> Column:
     """The sum of a row's four counts; null if any of them is null."""
     return reduce(add, map(F.col, COUNTS))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.columns import named
-from postloom.session import cached, checkpointed, shared_folder
+from postloom.session import cached, checkpointed, shared_folder, shuffle_tasks
 from postloom.sources.files import staging_folder
 from postloom.sources.outputs import scratch_copy, write_parquet
 
@@ -57,7 +57,7 @@ def page_rank(
     if scores.isEmpty():
         return scores.toDF("node", "score")
 
-    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(nodes.sparkSession)
     laid_out = checkpointed(_transitions(nodes, edges, damping)).repartition(tasks, "source")
     received = F.sum(F.col("score") * F.col("weight"))
     with cached(laid_out.sortWithinPartitions("source")) as transitions:

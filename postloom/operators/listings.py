@@ -19,9 +19,6 @@ RETENTION_DAYS = 30
 # The zone that holds the JSON twins of each zone of Parquet files.
 BACKUP_ZONES = {"tweets": "tweets-raw", "processed": "raw"}
 
-# 2**26 microseconds are about a minute.
-MINUTE_BLOCK_BITS = 26
-
 
 def zone_sizes(objects: DataFrame) -> DataFrame:
     """Objects and bytes per first folder of the key; '' for keys without a folder."""
@@ -72,7 +69,7 @@ def expired_at_batch_start(
     expiries = objects.where(is_managed()).groupBy(first_expired_moment.alias("moment")).count()
     starts = batches.select("batch_id", *named(moment=F.unix_micros("started_at"), count=F.lit(0)))
     timeline = starts.unionByName(expiries, allowMissingColumns=True)
-    totals = running_totals(timeline, [], "moment", "count", block_bits=MINUTE_BLOCK_BITS)
+    totals = running_totals(timeline, [], "moment", "count")
     at_starts = totals.where(F.isnotnull("batch_id"))
     return at_starts.select("batch_id", F.col("running_total").alias("expired_objects"))
 

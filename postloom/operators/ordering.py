@@ -1,12 +1,16 @@
 """Rankings and running totals that never sort a whole table or a hot group in one task."""
 
 from collections.abc import Sequence
+from math import inf
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.functions.columns import ColumnOrName, named
-from postloom.session import checkpointed
+from postloom.session import checkpointed, shuffle_tasks
+
+BLOCKS_PER_TASK = 4
 
 
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], size: int) -> DataFrame:
@@ -37,18 +41,17 @@ def running_totals(
     order: str,
     weight: ColumnOrName,
     having: Column | None = None,
-    block_bits: int = 16,
 ) -> DataFrame:
     """Add up `weight` along the integer column `order` within groups of non-null `keys`.
 
     Adds `running_total` (rows of equal order share one), `group_total` and `group_start`, the
     group's smallest order value. `having` drops groups by the last two before any row is sorted.
 
-    A group is cut into blocks of 2**block_bits order values that are summed by different tasks.
+    A group is cut at the quantiles of `order` into blocks that are summed by different tasks.
     Only the block totals of a group meet in one place.
     """
     block = [*keys, "_block"]
-    blocks = checkpointed(rows).withColumn("_block", F.shiftright(order, block_bits))
+    blocks = in_blocks(checkpointed(rows), order)
     so_far = Window.partitionBy(*keys).orderBy("_block")
     whole_group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     block_totals = blocks.groupBy(*block).agg(*named(_weight=F.sum(weight), _start=F.min(order)))
@@ -65,3 +68,12 @@ def running_totals(
     in_block = F.sum(weight).over(Window.partitionBy(*block).orderBy(order))
     totals = blocks.join(offsets, block).withColumn("running_total", F.col("_offset") + in_block)
     return totals.drop("_block", "_offset")
+
+
+def in_blocks(rows: DataFrame, order: str) -> DataFrame:
+    """Add `_block`, which rises with `order` and gives each of its values about as many rows."""
+    count = BLOCKS_PER_TASK * shuffle_tasks(rows.sparkSession)
+    cuts = rows.approxQuantile(order, [n / count for n in range(1, count)], 0.5 / count)
+    splits = [-inf, *sorted({0.0, *cuts}), inf]
+    numbered = Bucketizer(splits=splits, inputCol=order, outputCol="_block").transform(rows)
+    return numbered.withColumn("_block", F.col("_block").cast("int"))

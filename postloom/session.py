@@ -72,6 +72,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def on_all_cores(rows: DataFrame, unique_key: str) -> DataFrame:
     """Spread a freshly read table of middling size, ahead of costly work on each row.
 

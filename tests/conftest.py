@@ -8,6 +8,14 @@ from postloom.sources.bucket import Bucket
 from tests.odd_tables import ODD_TABLES
 from tests.rows import write_tables
 
+# Tests are many short jobs, for which quick compilation pays more than thorough compilation.
+SHORT_RUN_JAVA_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-Xms2g",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,10 +27,9 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Tests are short, so quick compilation pays more than thorough compilation.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
+            "spark.driver.extraJavaOptions": " ".join(SHORT_RUN_JAVA_OPTIONS),
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             # An awkward zone shows up any result that depends on the session's.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -6,7 +6,9 @@ import pytest
 
 from postloom.cli import plans
 from postloom.functions.times import day_parts
+from postloom.operators import authors, charts, summaries
 from postloom.plans import publishing
+from postloom.sources.inputs import read_posts
 from tests.odd_tables import POSTS
 from tests.rows import posts_frame
 
@@ -131,6 +133,14 @@ def test_branches_of_a_plan_share_one_scan(spark, data_dir, explain, monkeypatch
     assert work.count("from_json(") <= 1
 
 
+@pytest.mark.parametrize(
+    "ranking", [authors.top_handles_by_month, summaries.batch_summaries, charts.chart_points]
+)
+def test_a_ranking_per_group_is_cut_before_the_shuffle(spark, data_dir, explain, ranking):
+    plan = explain(ranking(read_posts(spark, data_dir)), "simple")
+    assert re.search("WindowGroupLimit .*Partial", plan)
+
+
 def test_a_month_is_read_without_the_files_of_others(spark, odd_dir):
     files = publishing.scan_month_folders(spark, odd_dir).inputFiles()
     assert files and all("/tweets/2026/06/" in file for file in files)

@@ -4,7 +4,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from postloom.operators import joins
-from postloom.operators.ordering import running_totals
+from postloom.operators.ordering import in_blocks, running_totals
 from postloom.sources.partitioned import partitioned_writer
 from tests.compare import assert_same_rows
 from tests.rows import data_files
@@ -31,10 +31,15 @@ def test_running_totals_in_blocks_equal_those_of_one_window(spark):
         "group_total": F.sum("id").over(group),
         "group_start": F.min("step").over(group),
     }
-    totals = running_totals(rows, ["key"], "step", "id", block_bits=4)
+    totals = running_totals(rows, ["key"], "step", "id")
     assert_same_rows(totals.select(*rows.columns, *figures), rows.withColumns(figures))
 
 
+def test_blocks_are_even_however_the_values_lie(spark):
+    rows = spark.range(32_000).selectExpr("if(id % 2 = 0, id, xxhash64(id)) AS value")
+    assert in_blocks(rows, "value").groupBy("_block").count().agg(F.max("count")).first()[0] < 2500
+
+
 def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path, set_conf):
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     rows = skewed(spark, 200_000).where("key = 0 OR id < 3")
