@@ -68,10 +68,12 @@ def _dataset_name() -> Column:
 
 
 def _stored_rows(admission: Admission, bucket: Bucket) -> DataFrame:
-    """What storage now holds of the admitted batches. Only their days' folders are listed."""
-    batches = admission.locations()
-    days = batches.select(*DAY_PARTS).distinct().collect()
-    return bucket.tweets().read(map("/".join, days)).join(batches, "batch_id", "left_semi")
+    """What storage now holds of the admitted batches. No other batch's files are listed."""
+    zone = bucket.tweets()
+    dataset = F.concat_ws("/", *DAY_PARTS, _dataset_name())
+    # One row per batch of this run.
+    datasets = admission.reports.where("admitted").select(dataset).collect()
+    return zone.read(f"{path}.{zone.file_format}" for (path,) in datasets)
 
 
 def _find_expired(

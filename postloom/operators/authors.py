@@ -98,4 +98,4 @@ def influence(posts: DataFrame, damping: float = 0.85) -> DataFrame:
     edges = checkpointed(numbered.where("source <> target").select("source", "target").distinct())
     incoming = edges.groupBy(F.col("target").alias("node")).agg(F.count("*").alias("mentioned_by"))
     ranked = page_rank(nodes, edges, damping).join(incoming, "node", "left").fillna(0)
-    return ranked.join(nodes, "node").select("username", "mentioned_by", "score")
+    return ranked.select("username", "mentioned_by", "score")

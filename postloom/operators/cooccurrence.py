@@ -46,7 +46,8 @@ def tag_communities(posts: DataFrame, min_posts: int = 2) -> DataFrame:
     communities = scratch_copy(
         roots.groupBy("root").agg(*named(community=F.min("node"), community_size=F.count("*")))
     )
-    ends = both_directions(links).unionByName(tag_uses(posts).toDF("node"), True)
+    uses = tag_uses(posts).toDF("node")
+    ends = both_directions(links).unionByName(uses, allowMissingColumns=True)
     all_tags = ends.groupBy("node").agg(F.count("neighbour").alias("links"))
     return all_tags.join(roots.join(communities, "root"), "node", "left").select(
         *named(

@@ -11,6 +11,7 @@ from postloom.sources.files import staging_folder
 from postloom.sources.outputs import scratch_copy, write_parquet
 
 STEPS_PER_CHECKPOINT = 10
+MIN_EDGES_PER_TASK = 50_000
 
 # A node with more than one in this many of all edges sends along them through as many relays.
 RELAYS = 1024
@@ -46,33 +47,20 @@ def both_directions(edges: DataFrame) -> DataFrame:
 def page_rank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6
 ) -> DataFrame:
-    """The PageRank `score` of each `node`, given distinct edges. Nodes are numbers from 0 up.
+    """Add the PageRank `score` of each `node`, given distinct edges. Nodes are numbers from 0 up.
 
     The edges are laid out once, and a step shuffles only partly summed scores. It stops when no
     score has moved by more than the fraction `tolerance` between two checkpoints.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"The damping must be at least 0 and below 1, not {damping}")
-    scores = nodes.select(*named(source="node", score=F.lit(1.0)))
-    if scores.isEmpty():
-        return scores.toDF("node", "score")
-
-    tasks = shuffle_tasks(nodes.sparkSession)
-    laid_out = checkpointed(_transitions(nodes, edges, damping)).repartition(tasks, "source")
-    received = F.sum(F.col("score") * F.col("weight"))
-    with cached(laid_out.sortWithinPartitions("source")) as transitions:
-        # Once the cache is filled, the planner knows its layout and needn't shuffle it again.
-        transitions.count()
-        change = float("inf")
-        while change > tolerance:
-            earlier = scores
-            for _ in range(STEPS_PER_CHECKPOINT):
-                sent = transitions.hint("merge").join(scores, "source")
-                scores = sent.groupBy("target").agg(received).toDF("source", "score")
-            scores = checkpointed(scores)
-            real = scores.where("source >= 0").join(earlier.toDF("source", "earlier"), "source")
-            change, total = real.selectExpr("max(abs(earlier / score - 1))", "sum(score)").first()
-    return scores.where("source >= 0").select(*named(node="source", score=F.col("score") / total))
+    if nodes.isEmpty():
+        return nodes.withColumn("score", F.lit(0.0))
+    spark = nodes.sparkSession
+    with staging_folder(spark, shared_folder(spark)) as scratch:
+        laid_out = _laid_out(_transitions(nodes, edges, damping), f"{scratch.path}/transitions")
+        with cached(laid_out) as transitions:
+            return nodes.join(_settled_scores(transitions, tolerance), "node")
 
 
 def _leaders(edges: DataFrame, seed: int, folder: str) -> DataFrame:
@@ -109,7 +97,7 @@ def _transitions(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFram
     keep their proportions that way, and no step needs a global sum, so several run as one query.
     The hub holds half of its score back, or scores could swing to and fro.
     """
-    listed = nodes.select(F.col("node").alias("source")).unionByName(edges, True)
+    listed = edges.unionByName(nodes.select(*named(source="node")), allowMissingColumns=True)
     fan_out = scratch_copy(listed.groupBy("source").agg(F.count("target").alias("degree")))
     node_count, edge_count = fan_out.agg(F.count("*"), F.sum("degree")).first()
     links = edges.join(fan_out, "source").select("source", "target", damping / F.col("degree"))
@@ -133,3 +121,34 @@ def _relayed(moves: DataFrame, hot: list[int]) -> DataFrame:
     relay = -(number * RELAYS + F.pmod(F.hash("target"), F.lit(RELAYS)))
     feeds = moves.where(is_hot).select("source", relay, F.lit(1.0)).distinct()
     return moves.withColumn("source", F.when(is_hot, relay).otherwise(F.col("source"))).union(feeds)
+
+
+def _laid_out(transitions: DataFrame, folder: str) -> DataFrame:
+    """`transitions` sorted by source, in a session of their own whose every shuffle matches them.
+
+    With that layout fixed, adaptive execution could only add planning time to each step.
+    """
+    spark = transitions.sparkSession
+    size = write_parquet(transitions, folder).count()
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    tasks = min(shuffle_tasks(spark), size // MIN_EDGES_PER_TASK + 1)
+    session.conf.set("spark.sql.shuffle.partitions", tasks)
+    written = session.read.schema(transitions.schema).parquet(folder)
+    return written.repartition("source").sortWithinPartitions("source")
+
+
+def _settled_scores(transitions: DataFrame, tolerance: float) -> DataFrame:
+    receiver, received = named(source="target", score=F.sum(F.col("score") * F.col("weight")))
+    scores = transitions.select("source").distinct().withColumn("score", F.lit(1.0))
+    change = float("inf")
+    while change > tolerance:
+        earlier = scores
+        for _ in range(STEPS_PER_CHECKPOINT):
+            scores = transitions.join(scores, "source").groupBy(receiver).agg(received)
+        scores = checkpointed(scores)
+        real = scores.where("source >= 0")
+        both = real.join(earlier.toDF("source", "earlier"), "source")
+        change, total = both.selectExpr("max(abs(earlier / score - 1))", "sum(score)").first()
+    return real.select(*named(node="source", score=F.col("score") / total))

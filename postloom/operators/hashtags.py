@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from postloom.functions.columns import ColumnOrName, named
 from postloom.functions.engagement import engagement, rounded_mean
 from postloom.functions.text import tags
-from postloom.functions.times import real_date
 from postloom.operators.ordering import top_rows
+from postloom.operators.selection import with_real_date
 
 WEEK = 7
 
@@ -79,8 +79,7 @@ def posts_with_tag(posts: DataFrame, tag: str | None = None) -> DataFrame:
 
 def trending_tags(posts: DataFrame, min_posts: int = 5, factor: int = 3) -> DataFrame:
     """Days on which a tag has `min_posts` posts and `factor` times its previous week's mean."""
-    dated = posts.withColumn("tweet_date", real_date())
-    uses = tag_uses(dated, "tweet_date", "tweet_id").where(F.isnotnull("tweet_date"))
+    uses = tag_uses(with_real_date(posts), "tweet_date", "tweet_id")
     daily = uses.groupBy("tweet_date", "tag").agg(F.count_distinct("tweet_id").alias("tweet_count"))
     # The window sees one row per day of a tag, however many posts use it.
     week = Window.partitionBy("tag").orderBy(F.unix_date("tweet_date")).rangeBetween(-WEEK, -1)

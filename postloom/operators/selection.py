@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.functions.columns import row_hash
-from postloom.functions.times import written_date
+from postloom.functions.times import real_date, written_date
+from postloom.operators.costly import computed_once
 
 # The keys of a sample up to this size are small enough to send to every task.
 BROADCAST_SAMPLE_ROWS = 100_000
@@ -41,6 +42,12 @@ def in_last_days(today: date, days: int) -> Column:
     return since & (written_date() <= today.isoformat())
 
 
+def with_real_date(posts: DataFrame) -> DataFrame:
+    """The rows whose written date is a real one, with it as `tweet_date`."""
+    dated = computed_once(posts.withColumn("tweet_date", real_date()), "tweet_date")
+    return dated.where(F.isnotnull("tweet_date"))
+
+
 def random_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """Draw `size` rows without replacement, the same ones however the table is partitioned.
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from postloom.functions.columns import named
 from postloom.functions.engagement import engagement
-from postloom.functions.times import real_date, written_date
+from postloom.functions.times import written_date
 from postloom.operators.hashtags import tag_uses
+from postloom.operators.selection import with_real_date
 
 # 2**14 registers: at most 16 KiB per sketch, with a standard error of about 0.8%.
 HLL_REGISTER_BITS = 14
@@ -25,8 +26,8 @@ def daily_handle_sketches(posts: DataFrame) -> DataFrame:
     """Per real date: the exact number of rows and a HyperLogLog sketch of the handles."""
     # Handles are hashed first because the sketch would ignore an empty one.
     handles = F.hll_sketch_agg(F.xxhash64("username"), HLL_REGISTER_BITS)
-    dated = posts.withColumn("tweet_date", real_date()).where(F.isnotnull("tweet_date"))
-    return dated.groupBy("tweet_date").agg(*named(tweet_count=F.count("*"), handles=handles))
+    days = with_real_date(posts).groupBy("tweet_date")
+    return days.agg(*named(tweet_count=F.count("*"), handles=handles))
 
 
 def distinct_handles(sketches: DataFrame, days: int = 7) -> DataFrame:

@@ -4,12 +4,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postloom.schemas import INTEGER
-from postloom.session import default_settings, is_single_machine
+from postloom.session import is_single_machine, shuffle_tasks, temporary_settings
 from postloom.sources.bucket import Bucket
 from postloom.sources.partitioned import PartitionedTable
 
@@ -73,9 +73,17 @@ def start(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(store_increment).trigger(**trigger)
-    settings = dict(LARGE_STATE_SETTINGS) if large_state else {}
-    if is_single_machine(spark):
-        # State partitions are never coalesced, and Spark's default number suits a cluster.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with default_settings(spark, settings):
+    # A stream copies the session's settings when it starts.
+    with temporary_settings(spark, stream_settings(spark, large_state)):
         return writer.start(checkpointLocation=f"{bucket.root}/_checkpoints/{name}")
+
+
+def stream_settings(spark: SparkSession, large_state: bool) -> dict[str, str]:
+    """What a stream runs with. A state store that the session's owner has chosen is kept."""
+    wanted = LARGE_STATE_SETTINGS if large_state else {}
+    settings = {key: spark.conf.get(key, value) for key, value in wanted.items()}
+    if is_single_machine(spark):
+        # State partitions are never coalesced, so more than one per core only adds files.
+        tasks = min(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = str(tasks)
+    return settings

@@ -1,9 +1,10 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from postloom.session import CHECKPOINT_DIR, build_session
+from postloom.session import CHECKPOINT_DIR, build_session, temporary_settings
 from postloom.sources.bucket import Bucket
 from tests.odd_tables import ODD_TABLES
 from tests.rows import write_tables
@@ -58,15 +59,5 @@ def bucket(spark, tmp_path):
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""
-    earlier = {}
-
-    def change(key: str, value: str) -> None:
-        earlier.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(temporary_settings(spark, {key: value}))

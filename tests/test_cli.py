@@ -7,8 +7,9 @@ import pytest
 from postloom import cli
 from postloom.jobs import bulk_load, stored_summary
 from postloom.plans import analytics
-from postloom.session import CHECKPOINT_DIR, default_settings, shared_folder
+from postloom.session import CHECKPOINT_DIR, shared_folder, temporary_settings
 from postloom.sources.files import output_folder
+from postloom.streaming import runner
 from tests.compare import assert_same_rows
 from tests.odd_tables import POSTS
 
@@ -73,8 +74,11 @@ def test_a_cluster_gets_no_local_folder(master):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_default_settings_yield_to_the_owner_and_do_not_last(spark):
-    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
-    with default_settings(spark, {chosen: "1", unset: "5"}):
-        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "5")
-    assert spark.conf.get(unset, None) is None
+def test_stream_settings_yield_to_the_owner_and_do_not_last(spark):
+    store, changelog = runner.LARGE_STATE_SETTINGS
+    partitions = "spark.sql.shuffle.partitions"
+    with temporary_settings(spark, {store: "own.Store", partitions: "5000"}):
+        settings = runner.stream_settings(spark, large_state=True)
+    cores = str(spark.sparkContext.defaultParallelism)
+    assert settings == {store: "own.Store", changelog: "true", partitions: cores}
+    assert (spark.conf.get(store, None), spark.conf.get(partitions)) == (None, "8")

@@ -77,7 +77,6 @@ def test_filters_reach_the_scan(plan_of, name, pushed):
         ("top_hashtags", 1),
         ("latest_per_tweet", 1),
         ("missing_backups", 1),
-        ("approx_top_hashtags", 1),
     ],
 )
 def test_one_scan_and_no_needless_shuffle(plan_of, name, shuffles):
@@ -86,6 +85,14 @@ def test_one_scan_and_no_needless_shuffle(plan_of, name, shuffles):
     assert not shuffles or "partial_" in plan
 
 
+def test_heavy_tags_shuffle_only_sketches_and_merge_them_in_two_levels(plan_of):
+    plan = plan_of("approx_top_hashtags")
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)", plan)
+    assert (operators(plan, "Scan"), len(shuffles)) == (1, 2)
+    assert shuffles[0][1].startswith("hashpartitioning(group")
+    assert all("buf#" in columns and "tag#" not in columns for columns, _ in shuffles)
+
+
 @pytest.mark.parametrize(
     "name",
     [
