@@ -4,8 +4,10 @@ tweets/YYYY/MM/DD/, tweets-raw/YYYY/MM/DD/   each batch as Parquet, and its JSON
 raw/year=/month=/day=/batch_id=/             validated posts as nested JSON lines
 processed/year=/month=/day=/                 flat posts as Parquet, for the catalog
 quarantine/                                  faults of records, and rejected flat rows
+deliveries/                                  staged flat rows as they came, valid and invalid apart
 tables/                                      tables that are corrected, merged or refreshed
 logs/                                        reports and metrics, one folder per run
+_checkpoints/                                how far each stream has got, and its state
 """
 
 from dataclasses import dataclass
