@@ -73,10 +73,14 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file that readers see whole or not at all."""
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
+        """Create a small file that readers see whole or not at all."""
         draft = f"{path.rpartition('/')[0]}/.draft-{unique_name()}"
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)
