@@ -12,11 +12,21 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def id_field(docs: DataFrame) -> str:
+    """The declaration of `doc_id` with the type that it has in `docs`."""
+    return f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
+
+
 def whole_text() -> Column:
     """The text, or '' where it is null."""
     return F.coalesce("text", F.lit(""))
 
 
+def valid_text() -> Column:
+    """The whole text, with the replacement character for bytes that aren't UTF-8."""
+    return F.make_valid_utf8(whole_text())
+
+
 def text_digest() -> Column:
     """The SHA-256 of the text, in hex."""
     return F.sha2(whole_text(), 256)

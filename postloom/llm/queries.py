@@ -4,10 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.functions.columns import named
-from postloom.llm import licenses, mixing, personal_data
-from postloom.llm.corpus import read_corpus_table
+from postloom.llm import block_search, byte_bpe, language_id, licenses, mixing, personal_data
+from postloom.llm.corpus import in_fold, read_corpus_table, whole_text
 from postloom.llm.exact_duplicates import exact_duplicates
+from postloom.llm.near_duplicates import near_duplicates
+from postloom.llm.quality_classifier import QualityClassifier, train_quality_classifier
+from postloom.llm.repeated_spans import remove_repeats
+from postloom.session import shared_folder
+from postloom.sources.files import staging_folder
 
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
 MIX_OPTIONS = {"budget": 1.5, "max_epochs": 2.0}
 
@@ -19,6 +25,70 @@ BASE_NOTICES = (
 )
 
 
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200 bytes that occur elsewhere too, and what is left."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+    return remove_repeats(_documents(spark, data_dir), min_length=200).select(
+        "doc_id",
+        "n_bytes",
+        *named(
+            n_removed=removed, n_spans=F.size("spans").cast("long"), kept_sha256=F.sha2("kept", 256)
+        ),
+    )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of the ids and of what they decode to."""
+    ranks = byte_bpe.load_ranks(spark, RANK_FILE)
+    encoded = byte_bpe.encode(_documents(spark, data_dir), ranks)
+    return byte_bpe.decode(encoded, ranks).select("doc_id", *token_digests())
+
+
+def token_digests() -> list[Column]:
+    """`n_tokens`, `ids_sha256` and `decoded_sha256` of rows with `ids` and `decoded` bytes."""
+    return named(
+        n_tokens=F.size("ids").cast("long"),
+        ids_sha256=F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256),
+        decoded_sha256=F.sha2("decoded", 256),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the highest inner product for every fiftieth one."""
+    vectors = block_search.quantised(read_corpus_table(spark, data_dir, "embeddings"))
+    return block_search.top_k_search(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that never saw the held-out fifth of them."""
+    docs, held_out = _documents(spark, data_dir), in_fold(0, 5)
+    with staging_folder(spark, shared_folder(spark)) as folder:
+        model = language_id.train_language_model(docs.where(~held_out), folder.path)
+        predicted = language_id.identify_languages(docs, model)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and the member that stays."""
+    return near_duplicates(_documents(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that never saw the labels of the held-out third."""
+    docs = _documents(spark, data_dir)
+    scored = quality_classifier(docs, data_dir).scores(docs)
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", *named(held_out=in_fold(1, 3), score="score", predicted=predicted))
+
+
+def quality_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
+    """The classifier for `docs`. Its metadata are a text's class of size and whether it is ASCII."""
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels").where(~in_fold(1, 3))
+    size = F.octet_length(whole_text())
+    metadata = (F.floor(F.log2(size + 1)), size == F.length(whole_text()))
+    return train_quality_classifier(docs, labels, metadata)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of one and a half times the corpus."""
     weight = mixing.cycling_weights(*SOURCE_WEIGHTS)

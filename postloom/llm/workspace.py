@@ -27,11 +27,11 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
     """
     with staging_folder(spark, shared_folder(spark)) as folder:
         steps = count()
+        yield lambda rows: write_step(rows, f"{folder.path}/step-{next(steps)}")
 
-        def store(rows: DataFrame) -> DataFrame:
-            path = f"{folder.path}/step-{next(steps)}"
-            with temporary_settings(spark, STEP_SETTINGS):
-                rows.write.parquet(path, compression="zstd")
-            return spark.read.schema(rows.schema).parquet(path)
 
-        yield store
+def write_step(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` to a folder that doesn't exist yet, and read them back."""
+    with temporary_settings(rows.sparkSession, STEP_SETTINGS):
+        rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
