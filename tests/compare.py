@@ -9,17 +9,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from postloom.schemas import INPUT_TABLES
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """The result of DuckDB `sql` over the input tables in `data_dir`."""
+    """The result of DuckDB `sql` over the tables in `data_dir`."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 
