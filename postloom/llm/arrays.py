@@ -60,7 +60,8 @@ def octets(data: np.ndarray) -> np.ndarray:
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each lower-cased word between white space, and how many words each text has."""
-    split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+    # Untrimmed, Arrow splits off a final space or not depending on the byte after the text.
+    split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(texts)))
     data, offsets = raw_bytes(split.flatten())
     real = np.diff(offsets) > 0
     starts, lengths = offsets[:-1][real], np.diff(offsets)[real]
