@@ -52,6 +52,11 @@ def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def equal_lists(matrix: np.ndarray) -> pa.ListArray:
+    """Each row of `matrix` as a list."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def octets(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on as one number, with zeros beyond the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

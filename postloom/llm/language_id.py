@@ -97,7 +97,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         texts = store(scanned.withColumn("row", F.monotonically_increasing_id()))
         rare = texts.select("row", F.explode("rare_words").alias("word"))
         rare_gains = store(_word_gains(store(rare.select("word").distinct()), model, store))
-        added = rare.join(rare_gains, "word").groupBy("row").agg(F.struct(*_sums(columns)).alias("rare"))
+        sums = F.struct(*_sums(columns)).alias("rare")
+        added = rare.join(rare_gains, "word").groupBy("row").agg(sums)
         totals = F.array(*(F.col(name) + F.zeroifnull(f"rare.{name}") for name in columns))
         summed = texts.join(added, "row", "left").withColumn("totals", totals)
         return checkpointed(summed.select("doc_id", *_verdict(model.languages)))
@@ -128,7 +129,7 @@ def _count_words(batches: Batches) -> Iterator[dict]:
 
 
 def _ngrams(words: DataFrame, longest: int) -> DataFrame:
-    """Each row once per `ngram` of its word between two spaces, of every `order` up to `longest`."""
+    """Each row once per `ngram` of its word between spaces, of every `order` up to `longest`."""
     spelled = words.withColumn("letters", F.split(F.format_string(" %s ", "word"), ""))
     return (
         computed_once(spelled, "letters")

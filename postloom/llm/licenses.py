@@ -10,6 +10,7 @@ import json
 import math
 import re
 import string
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -118,8 +119,9 @@ def inverse_frequencies(docs: DataFrame, vocabulary: set[str]) -> dict[str, floa
     """The IDF of each word of `vocabulary` over all documents. It is always positive."""
     present = F.array_distinct(F.filter(_words(), lambda word: word.isin(*vocabulary)))
     # The empty word stands for the document itself, so that one pass also counts the documents.
-    counts = dict(docs.select(F.explode(F.array_append(present, ""))).groupBy("col").count().collect())
-    return {word: math.log1p((counts.get("", 0) + 1) / (counts.get(word, 0) + 1)) for word in vocabulary}
+    counted = docs.select(F.explode(F.array_append(present, ""))).groupBy("col").count()
+    counts = Counter(dict(counted.collect()))
+    return {word: math.log1p((counts[""] + 1) / (counts[word] + 1)) for word in vocabulary}
 
 
 def _split(text: str) -> list[str]:
@@ -183,7 +185,7 @@ def _agreed_places() -> Column:
 
 
 def _verified(entries: Sequence[dict], slack: int) -> Column:
-    """The match at each place that all anchors agree on. Without its key phrases it has no score."""
+    """The match at each place that all anchors agree on. Without key phrases it has no score."""
     table, words = F.from_json(F.lit(json.dumps(entries)), TEMPLATES_TYPE), F.col("words")
 
     def candidate(place: Column) -> Column:

@@ -140,7 +140,8 @@ def _quotas(drawn: DataFrame, weight: Column, budget: float, max_epochs: float)
 def _where_spent(parts: DataFrame, order: str) -> DataFrame:
     """The part of each source whose prefix sum reaches `wanted`, with what is wanted of it."""
     before = F.sum("size").over(Window.partitionBy("group").orderBy(order)) - F.col("size")
-    return parts.withColumn("wanted", F.col("wanted") - before).where("0 < wanted AND wanted <= size")
+    remaining = parts.withColumn("wanted", F.col("wanted") - before)
+    return remaining.where("0 < wanted AND wanted <= size")
 
 
 def _sampling_key(quality: Column, seed: int) -> Column:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.functions.columns import named
+from postloom.llm.arrays import equal_lists
 from postloom.llm.corpus import id_field, keep_rows, row_key, short_digest, text_digest, valid_text
 from postloom.llm.probminhash import WeightedSet, probability_jaccard, signatures, weighted_sets
 from postloom.llm.tasks import Batches, map_groups, map_partitions, portions
@@ -55,7 +56,7 @@ class Similarity:
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or self.shared_bands < 1:
-            raise ValueError(f"The bands can't keep the miss rate at a threshold of {self.threshold}")
+            raise ValueError(f"The bands can't keep the miss rate at {self.threshold}")
 
     @property
     def shared_bands(self) -> int:
@@ -72,7 +73,8 @@ class Similarity:
         return probability_jaccard(one, other) >= self.threshold - ROUNDING
 
     def _assured(self, trials: int, chance: float) -> int:
-        exactly = (comb(trials, n) * chance**n * (1 - chance) ** (trials - n) for n in range(trials))
+        outcomes = range(trials)
+        exactly = (comb(trials, n) * chance**n * (1 - chance) ** (trials - n) for n in outcomes)
         return sum(at_most <= self.miss_rate for at_most in accumulate(exactly))
 
 
@@ -112,8 +114,7 @@ def _sketched(rows: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch_texts(batches: Batches) -> Iterator[dict]:
         for batch in portions(batches, "text", PORTION_BYTES):
             marks = signatures(batch["text"], similarity.shingle_size, REGISTERS)
-            offsets = np.arange(len(batch) + 1) * BANDS
-            bands = pa.ListArray.from_arrays(offsets, marks.view(np.int64).reshape(-1))
+            bands = equal_lists(marks.view(np.int64))
             yield {**{name: batch[name] for name in ("doc_id", "key", "node")}, "bands": bands}
 
     schema = f"{id_field(rows)}, key binary, node binary, bands array<long>"
@@ -154,7 +155,7 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity, store: Store) -> D
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     def verify_pairs(batches: Batches) -> Iterator[dict]:
         for batch in portions(batches, "text", PORTION_BYTES):
-            sides = (weighted_sets(batch[side], similarity.shingle_size) for side in ("text", "model"))
+            sides = (weighted_sets(batch[it], similarity.shingle_size) for it in ("text", "model"))
             linked = batch.filter(pa.array(map(similarity.links, *sides), pa.bool_()))
             yield {"source": linked["node"], "target": linked["leader"]}
 

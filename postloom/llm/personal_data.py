@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from postloom.functions.columns import named
 from postloom.llm.corpus import row_key, text_digest, whole_text
 from postloom.llm.workspace import Store, workspace
-from postloom.operators.costly import computed_once
 from postloom.session import checkpointed
 
 TERM = r"[a-z\p{L}\p{M}\p{N}]++"
@@ -131,7 +130,8 @@ def _entities(texts: DataFrame, context: int) -> DataFrame:
     ]
     matches = texts.select("key", F.inline(F.array(*found))).select("*", F.posexplode("matches"))
     kind, value, before, after = map(F.col, ("kind", "col.value", "col.before", "col.after"))
-    accepted = F.coalesce(*(F.when(kind == k, each.accepts(value)) for k, each in DETECTORS.items()))
+    tests = (F.when(kind == name, each.accepts(value)) for name, each in DETECTORS.items())
+    accepted = F.coalesce(*tests)
     identity = F.when(kind.isin("card", "phone"), _digits(value)).otherwise(F.lower(value))
 
     def whole_terms(side: Column, nearest: Callable, cut_term: str) -> Column:
@@ -213,12 +213,13 @@ def _spans_per_text(spans: DataFrame) -> DataFrame:
     order = Window.partitionBy("key").orderBy("start", F.desc("end"), "kind")
     covered = F.zeroifnull(F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)))
     needed = (F.col("kind") != TERM_KIND) | (F.col("end") > F.col("covered"))
-    listed = F.sort_array(F.collect_list(F.struct("start", "covered", "end", "kind", "replacement")))
-    return spans.withColumn("covered", covered).where(needed).groupBy("key").agg(listed.alias("spans"))
+    span = F.struct("start", "covered", "end", "kind", "replacement")
+    per_text = spans.withColumn("covered", covered).where(needed).groupBy("key")
+    return per_text.agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
 
 def _rewritten() -> Column:
-    """The text with its spans replaced. A list of characters can be cut without a scan each time."""
+    """The text with its spans replaced. A list of characters is cut without a scan each time."""
 
     def joined(characters: Column) -> Column:
         def kept(start: Column, end: Column) -> Column:

@@ -62,7 +62,8 @@ def signatures(texts: pa.Array, shingle_size: int, registers: int) -> np.ndarray
         period += passed[shingle]
         draw = mix(mix(shingles)[shingle] + period.view(np.uint64) * GOLDEN)
         delay = np.log1p((draw >> 40) / -(2.0**24 * registers)) / math.log1p(-1 / registers)
-        register = rows[shingle] * registers + ((draw >> 16 & 0xFFFFFF) * registers >> 24).view(np.int64)
+        chosen = (draw >> 16 & 0xFFFFFF) * registers >> 24
+        register = rows[shingle] * registers + chosen.view(np.int64)
         arrival = _sortable((period + delay) / shares[shingle]) | draw & 0xFFFF
         np.minimum.at(firsts.reshape(-1), register, arrival)
         goes_on = (firsts.max(axis=1) >= _sortable(np.array([end])))[rows]

@@ -16,7 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.columns import ColumnOrName, named
-from postloom.llm.arrays import bags, expand, hashed_shingles, hashed_words, offsets_of, raw_bytes
+from postloom.llm.arrays import (
+    bags,
+    equal_lists,
+    expand,
+    hashed_shingles,
+    hashed_words,
+    offsets_of,
+    raw_bytes,
+)
 from postloom.llm.corpus import valid_text
 from postloom.llm.tasks import Batches, map_column, map_partitions, portions
 
@@ -182,7 +190,7 @@ def _features(batch: pa.RecordBatch) -> dict:
     return {
         "slots": pa.ListArray.from_arrays(offsets, slots[order]),
         "values": pa.ListArray.from_arrays(offsets, values[order].astype(np.float32)),
-        "statistics": pa.ListArray.from_arrays(np.arange(size + 1) * STATISTICS, statistics.ravel()),
+        "statistics": equal_lists(statistics),
     }
 
 
@@ -190,7 +198,9 @@ def _statistics_of(features: pa.RecordBatch) -> np.ndarray:
     return features["statistics"].flatten().to_numpy().reshape(-1, STATISTICS)
 
 
-def _fit(sample: pa.Table, rank: int, steps: int, random: np.random.Generator) -> FactorisationMachine:
+def _fit(
+    sample: pa.Table, rank: int, steps: int, random: np.random.Generator
+) -> FactorisationMachine:
     """Minimise the logistic loss by AdaGrad, touching only the slots that a batch uses."""
     bias, parameters = np.zeros(1), np.zeros((1 + rank, SLOTS))
     if not len(sample):

@@ -78,11 +78,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     scored = quality_classifier(docs, data_dir).scores(docs)
     predicted = (F.col("score") >= 0.5).cast("int")
-    return scored.select("doc_id", *named(held_out=in_fold(1, 3), score="score", predicted=predicted))
+    held_out = in_fold(1, 3).alias("held_out")
+    return scored.select("doc_id", held_out, "score", predicted.alias("predicted"))
 
 
 def quality_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
-    """The classifier for `docs`. Its metadata are a text's class of size and whether it is ASCII."""
+    """The classifier for `docs`. Its metadata are a text's size class and whether it is ASCII."""
     labels = read_corpus_table(docs.sparkSession, data_dir, "labels").where(~in_fold(1, 3))
     size = F.octet_length(whole_text())
     metadata = (F.floor(F.log2(size + 1)), size == F.length(whole_text()))
@@ -108,7 +109,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def listed(*kinds: str) -> Column:
         spans = F.concat(*map(of_kind, kinds))
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
 
     kinds = list(personal_data.DETECTORS)
     return personal_data.sanitise(_documents(spark, data_dir)).select(

@@ -80,7 +80,8 @@ def _repeats(texts: DataFrame, length: int, anchor: int, crowd: int, store: Stor
     )
     found = _indexed_matches(distinct.where("NOT crowded"), length)
     if not is_last_level and not places.where("crowded").isEmpty():
-        found = found.union(_repeats(store(distinct.where("crowded")), length, length, crowd, store))
+        set_aside = store(distinct.where("crowded"))
+        found = found.union(_repeats(set_aside, length, length, crowd, store))
     within = store(found.toDF("stretch", "skipped", "reached"))
     return places.join(within, "stretch").selectExpr(
         "key", "start + skipped AS start", "start + reached AS end"
@@ -184,7 +185,7 @@ def _indexed_matches(stretches: DataFrame, length: int) -> DataFrame:
 
     def spans(shards: list[pa.RecordBatch]) -> dict:
         batch = pa.concat_batches(shards)
-        rows = np.concatenate([np.arange(len(batch)), np.flatnonzero(batch["copies"].to_numpy() > 1)])
+        rows = np.append(np.arange(len(batch)), np.flatnonzero(batch["copies"].to_numpy() > 1))
         string, start, end = long_matches(batch["data"].take(rows).to_pylist(), length)
         once = string < len(batch)
         return {"key": batch["key"].take(string[once]), "start": start[once], "end": end[once]}

@@ -39,7 +39,8 @@ def joined(strings: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The strings as one text, each closed by a symbol of its own, and their offsets in it."""
     lengths = np.array([len(string) for string in strings])
     data = np.frombuffer(b"".join(strings), np.uint8).astype(np.min_scalar_type(256 + len(strings)))
-    return np.insert(data, np.cumsum(lengths), 256 + np.arange(len(strings))), offsets_of(lengths + 1)
+    closers = 256 + np.arange(len(strings))
+    return np.insert(data, np.cumsum(lengths), closers), offsets_of(lengths + 1)
 
 
 def build_index(text: np.ndarray) -> RunIndex:

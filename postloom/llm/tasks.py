@@ -64,7 +64,7 @@ def map_column(
     result_type: str,
     inputs: Sequence[Column],
 ) -> Column:
-    """The column that `function` computes from batches of `inputs`. No other column leaves the JVM."""
+    """The column that `function` computes from batches of `inputs`. No other leaves the JVM."""
     _ship_library(spark)
 
     def typed(rows: pa.Array) -> pa.Array:

@@ -48,7 +48,8 @@ def assert_meets_targets(found: list, rows: list[dict]) -> None:
 def test_on_odd_rows_and_a_hot_source_in_any_layout(spark, set_conf):
     draw = random.Random(0)
     sources = ["web"] * 4 + ["", "Z", "é", "￿", "\U0001f600", None]
-    rows = [doc(n, "w " * draw.randrange(500), source=draw.choice(sources)) for n in range(100, 700)]
+    ids = range(100, 700)
+    rows = [doc(n, "w " * draw.randrange(500), source=draw.choice(sources)) for n in ids]
     rows += [*ODD_DOCS, doc(99, None, source="without words")]
     docs, weight = documents(spark, rows), mixing.cycling_weights(3, 1, 2)
     found = mixing.mix_shares(docs, weight, budget=1.5).collect()

@@ -42,7 +42,8 @@ def test_every_stage_takes_effect(spark, write_corpus, tmp_path, losing_executor
     folder = write_corpus(rows, [(row["doc_id"], int(row not in junk)) for row in rows[::2]])
     tokens = corpus_pipeline.run(spark, folder, f"{tmp_path}/out").collect()
 
-    *stages, _ = (spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES)
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name in names[:-1]]
     assert all(stage.dtypes == documents(spark, []).dtypes for stage in stages)
     accepted, distinct, dissimilar, mixed = (
         Counter(row.doc_id for row in stage.collect()) for stage in stages

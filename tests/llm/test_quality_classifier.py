@@ -61,6 +61,7 @@ def test_on_empty_tables(spark):
 
 def test_on_held_out_generated_documents(spark, data_dir):
     known = read_corpus_table(spark, data_dir, "labels")
-    tested = queries.quality_scores(spark, data_dir).where("held_out").join(known, "doc_id").collect()
+    held_out = queries.quality_scores(spark, data_dir).where("held_out")
+    tested = held_out.join(known, "doc_id").collect()
     for quality in (0, 1):
         assert np.mean([row.predicted == quality for row in tested if row.quality == quality]) > 0.9

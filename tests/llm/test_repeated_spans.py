@@ -89,7 +89,8 @@ def test_crowded_anchors_lose_nothing(spark, length, crowd):
         return "".join(draw.choices("ab", k=draw.randrange(40)))
 
     common = [prose(1, 8), prose(2, 30)]
-    rows = numbered(flank() + draw.choice([*common, "a" * draw.randrange(400)]) + flank() for _ in range(150))
+    middles = (draw.choice([*common, "a" * draw.randrange(400)]) for _ in range(150))
+    rows = numbered(flank() + middle + flank() for middle in middles)
     found = remove_repeats(documents(spark, rows), length, crowd)
     assert_same_rows(found, brute_force(rows, length))
 
