@@ -1,7 +1,10 @@
-"""Engagement and the exact means reported on it."""
+"""Engagement, and the sums and exact means reported on it.
+
+A stored count may be as large as 2^63 - 1. A sum that doesn't fit 64 bits stops no report: it is
+given as that largest value, with its sign, and a mean is then taken of that value.
+"""
 
 from functools import reduce
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,10 +23,33 @@ ENGAGEMENT_RANGES = (
 )
 
 
+def _saturated(exact: str, sign: str) -> str:
+    return f"coalesce({exact}, bigint(signum({sign})) * {2**63 - 1})"
+
+
+def sum_of(*columns: str) -> str:
+    """The sum of these columns of a row, as SQL; null if any of them is null."""
+    return _saturated(reduce("try_add({}, {})".format, columns), " + ".join(("0D", *columns)))
+
+
+ENGAGEMENT = sum_of(*COUNTS)
+
+
 @built_once
 def engagement() -> Column:
     """The sum of a row's four counts; null if any of them is null."""
-    return reduce(add, map(F.col, COUNTS))
+    return F.expr(ENGAGEMENT)
+
+
+def total_sql(value: str) -> str:
+    """Aggregate, as SQL: the sum of the non-null integers of the SQL expression `value`."""
+    return _saturated(f"try_sum({value})", f"max({value})")
+
+
+@built_once
+def total(value: str) -> Column:
+    """Aggregate: the sum of the non-null integers of the SQL expression `value`."""
+    return F.expr(total_sql(value))
 
 
 def range_order(value: ColumnOrName) -> Column:
@@ -50,6 +76,7 @@ def rounded_ratio(total: ColumnOrName, count: ColumnOrName, places: int) -> Colu
     return F.round(F.try_divide(whole, as_column(count).cast("decimal(19,0)")), places)
 
 
-def rounded_mean(value: ColumnOrName, places: int) -> Column:
-    """Aggregate: the exact mean of the non-null integers in `value`, rounded, as a double."""
-    return rounded_ratio(F.sum(value), F.count(value), places).cast("double")
+@built_once
+def rounded_mean(value: str, places: int) -> Column:
+    """Aggregate: the exact mean of what `total` adds up, rounded, as a double."""
+    return rounded_ratio(total(value), F.count(F.expr(value)), places).cast("double")

@@ -2,6 +2,9 @@
 
 A cast reads 7 as '7' and 5.5 as 5, and can't tell an absent key from a null. Validation needs
 those differences, so each accessor here gives null unless the value really is of its kind.
+
+Spark parses a number with an exponent, or with over 38 digits, as a double. A fraction that a
+double can't show, as in 1e-400, is gone before any check sees it.
 """
 
 from collections.abc import Sequence
@@ -113,8 +116,10 @@ class JsonValue:
     def _integer_unless_cut(self, *literals: str) -> Column:
         """A non-string as an integer, if that reads the same or it is one of the `literals`."""
         integer = self._as("bigint")
-        as_double = F.when(integer < 2**63 - 1, integer.cast("double").cast("string"))
-        same = self._as("string").isin(integer.cast("string"), as_double, *literals)
+        # From 2^53 on, a number that was parsed as a double may have become another integer.
+        as_double = F.when(integer.between(1 - 2**53, 2**53 - 1), integer.cast("double"))
+        forms = (integer.cast("string"), as_double.cast("string"), "-0.0", *literals)
+        same = self._as("string").isin(*forms)
         return F.when(self.string().isNull() & same, integer)
 
     def _as(self, data_type: str) -> Column:

@@ -69,6 +69,20 @@ def instant(text: ColumnOrName = "created_at") -> Column:
     return F.when(full_match(text, LOCAL_TIME + ZONE), parsed)
 
 
+# `instant` of `text`, for the body of an SQL function. A test holds the two equal.
+INSTANT_SQL = rf"""
+    CASE WHEN text RLIKE r'\A{LOCAL_TIME}{ZONE}\z' THEN if(
+        endswith(text, 'Z'),
+        try_cast(text AS TIMESTAMP),
+        timestamp_micros(
+            unix_micros(try_cast(left(text, length(text) - 6) || 'Z' AS TIMESTAMP))
+            - if(substring(text, -6, 1) = '-', -1, 1) * {MINUTE_MICROS}
+            * (bigint(substring(text, -5, 2)) * 60 + bigint(substring(text, -2, 2)))
+        )
+    ) END
+"""
+
+
 def local_instant(text: ColumnOrName) -> Column:
     """The instant of a real time YYYY-MM-DDTHH:MM:SS[.mmm] without zone, read as UTC, else null."""
     return F.when(full_match(text, LOCAL_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))

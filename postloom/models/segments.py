@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.columns import named
+from postloom.functions.engagement import total
 from postloom.session import cached, checkpointed
 
 FEATURES = ("activity", "appeal", "tag_share")
@@ -21,7 +22,7 @@ def author_features(posts: DataFrame) -> DataFrame:
     return posts.groupBy("user_id").agg(
         *named(
             activity=F.log1p(F.count("*")),
-            appeal=F.log1p(F.sum(F.greatest("like_count", F.lit(0))) / F.count("*")),
+            appeal=F.log1p(total("greatest(like_count, 0)") / F.count("*")),
             tag_share=F.count_if(F.col("hashtags") != "") / F.count("*"),
         )
     )

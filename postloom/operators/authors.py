@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.columns import named
-from postloom.functions.engagement import engagement, rounded_mean
+from postloom.functions.engagement import ENGAGEMENT, rounded_mean, rounded_ratio, sum_of, total
 from postloom.functions.text import ascii_lower, mentions
 from postloom.functions.times import written_date
 from postloom.operators.graphs import page_rank
@@ -14,20 +14,28 @@ from postloom.sources.outputs import scratch_copy
 
 
 def _volume_and_engagement() -> list[Column]:
-    return named(tweet_count=F.count("*"), total_engagement=F.sum(engagement()))
+    return named(tweet_count=F.count("*"), total_engagement=total(ENGAGEMENT))
 
 
 def performance(posts: DataFrame) -> DataFrame:
     """Rows, likes, reposts, engagement and last written date per pair of handle and author id."""
-    return posts.groupBy("username", "user_id").agg(
+    sums = {
+        "total_likes": "like_count",
+        "total_retweets": "retweet_count",
+        "total_engagement": ENGAGEMENT,
+    }
+    # Grouping by the date, not taking its maximum, keeps the pass over all rows a hash aggregate.
+    days = posts.groupBy("username", "user_id", written_date().alias("tweet_date")).agg(
+        *named(rows=F.count("*"), known_likes=F.count("like_count")),
+        *(total(value).alias(name) for name, value in sums.items()),
+    )
+    return days.groupBy("username", "user_id").agg(
+        F.zeroifnull(F.sum("rows")).alias("tweet_count"),
+        *(total(name).alias(name) for name in sums),
         *named(
-            tweet_count=F.count("*"),
-            total_likes=F.sum("like_count"),
-            total_retweets=F.sum("retweet_count"),
-            total_engagement=F.sum(engagement()),
-            avg_likes=rounded_mean("like_count", 2),
-            last_tweet_date=F.max(written_date()),
-        )
+            avg_likes=rounded_ratio(total("total_likes"), F.sum("known_likes"), 2).cast("double"),
+            last_tweet_date=F.max("tweet_date"),
+        ),
     )
 
 
@@ -43,14 +51,14 @@ def handle_stats(posts: DataFrame) -> DataFrame:
             total_tweets=F.count("*"),
             avg_likes=rounded_mean("like_count", 0),
             max_retweets=F.max("retweet_count"),
-            likes_plus_retweets=F.sum(F.col("like_count") + F.col("retweet_count")),
+            likes_plus_retweets=total(sum_of("like_count", "retweet_count")),
         )
     )
 
 
 def top_handles(posts: DataFrame, size: int = 50) -> DataFrame:
     """The handles with the most engagement."""
-    mean = rounded_mean(engagement(), 0).alias("avg_engagement")
+    mean = rounded_mean(ENGAGEMENT, 0).alias("avg_engagement")
     handles = posts.groupBy("username").agg(*_volume_and_engagement(), mean)
     return top_rows(handles, [F.desc("total_engagement"), "username"], size)
 

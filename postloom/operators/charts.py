@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.columns import named
-from postloom.functions.engagement import engagement, rounded_ratio
+from postloom.functions.engagement import ENGAGEMENT, engagement, rounded_ratio, total
 from postloom.functions.times import written_date, written_hour
-from postloom.operators import authors, hashtags
+from postloom.operators import hashtags
 from postloom.operators.ordering import top_rows_per_group
 from postloom.schemas import INTEGER, TEXT, struct_of
 
@@ -31,13 +31,11 @@ SIZES = {"top_tweets": 20, "top_hashtags": 50, "hashtag_engagement": 30, "top_us
 
 def chart_points(posts: DataFrame) -> DataFrame:
     """All points of all charts. As one query, they show one state of the table."""
-    top_users = authors.top_handles(posts, SIZES["top_users"])
     parts = [
         _time_and_language_charts(posts),
         _hashtag_charts(posts),
         _chart("top_tweets", _top_rows(posts)),
-        _chart("top_users", top_users.select(*named(label="username", value="total_engagement"))),
-        _chart("unique_users", authors.headline(posts).select(*named(value="unique_users"))),
+        *_user_charts(posts),
     ]
     return reduce(lambda done, part: done.unionByName(part, allowMissingColumns=True), parts)
 
@@ -48,7 +46,7 @@ def _chart(name: str, points: DataFrame) -> DataFrame:
 
 def _time_and_language_charts(posts: DataFrame) -> DataFrame:
     hours = posts.groupBy(written_hour().alias("hour"), "lang").agg(
-        *named(rows=F.count("*"), likes=F.sum("like_count"), known_likes=F.count("like_count"))
+        *named(rows=F.count("*"), likes=total("like_count"), known_likes=F.count("like_count"))
     )
     shares = hours.withColumn("date", written_date("hour")).selectExpr(
         "*",
@@ -60,7 +58,7 @@ def _time_and_language_charts(posts: DataFrame) -> DataFrame:
             'language_likes', lang, NULL
         ) AS (chart, label, series)""",
     )
-    mean_likes = rounded_ratio(F.sum("likes"), F.sum("known_likes"), 0).cast(INTEGER)
+    mean_likes = rounded_ratio(total("likes"), F.sum("known_likes"), 0).cast(INTEGER)
     value = F.when(F.col("chart") == "language_likes", mean_likes).otherwise(F.sum("rows"))
     return shares.groupBy("chart", "label", "series").agg(value.alias("value"))
 
@@ -79,6 +77,14 @@ def _hashtag_charts(posts: DataFrame) -> DataFrame:
     return top.where(F.col("position") <= size).drop("position")
 
 
+def _user_charts(posts: DataFrame) -> list[DataFrame]:
+    handles = posts.groupBy(F.col("username").alias("label")).agg(total(ENGAGEMENT).alias("value"))
+    top = handles.orderBy(F.desc("value"), "label").limit(SIZES["top_users"])
+    # Looking at the value here lets both charts share one scan and its shuffle.
+    counted = F.count(F.when(F.isnotnull("label"), F.zeroifnull("value"))).alias("value")
+    return [_chart("top_users", top), _chart("unique_users", handles.agg(counted))]
+
+
 def _top_rows(posts: DataFrame) -> DataFrame:
     rows = posts.select(*named(label="tweet_id", value=engagement()))
     return rows.orderBy(F.desc("value"), "label").limit(SIZES["top_tweets"])

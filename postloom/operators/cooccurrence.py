@@ -17,11 +17,12 @@ from postloom.sources.outputs import scratch_copy
 LIST_BYTES_PER_SHARE = 2048
 
 
-def tag_pairs(posts: DataFrame) -> DataFrame:
+def tag_pairs(posts: DataFrame, first_tags: DataFrame | None = None) -> DataFrame:
     """For each pair of tags that share a row, the number of distinct posts with such a row.
 
     Pairs come from within one row's own list, never from a join on a tag or a post. A list is
-    expanded once per post, however often it was seen, and a very long one by several tasks.
+    expanded once per post, however often it was seen, and a very long one by several tasks. Given
+    `first_tags`, pairs are made only where the smaller `tag` is among them.
     """
     shares = F.ceil(F.octet_length("hashtags") / LIST_BYTES_PER_SHARE)
     share = F.explode(F.sequence(F.lit(0), shares - 1)).alias("share")
@@ -30,6 +31,8 @@ def tag_pairs(posts: DataFrame) -> DataFrame:
     ordered = lists.withColumns({"shares": shares, "tags": F.sort_array(F.array_distinct(tags()))})
     firsts = ordered.select("*", F.posexplode_outer("tags").alias("index", "tag_a"))
     firsts = firsts.where(F.col("index") % F.col("shares") == F.col("share"))
+    if first_tags is not None:
+        firsts = firsts.join(first_tags, F.col("tag_a") == F.col("tag"), "left_semi")
     later = F.explode(F.slice("tags", F.col("index") + 2, F.array_size("tags")))
     pairs = firsts.select("tweet_id", "tag_a", later.alias("tag_b"))
     return pairs.groupBy("tag_a", "tag_b").agg(F.count_distinct("tweet_id").alias("tweet_count"))
@@ -40,7 +43,8 @@ def tag_communities(posts: DataFrame, min_posts: int = 2) -> DataFrame:
 
     A community is named after its smallest tag. A tag without links is a community of its own.
     """
-    linked = tag_pairs(posts).where(F.col("tweet_count") >= min_posts)
+    common = scratch_copy(tag_counts(posts).where(F.col("occurrences") >= min_posts).select("tag"))
+    linked = tag_pairs(posts, common).where(F.col("tweet_count") >= min_posts)
     links = checkpointed(linked.select(*named(source="tag_a", target="tag_b")))
     roots = connected_components(links)
     communities = scratch_copy(

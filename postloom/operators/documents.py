@@ -2,6 +2,9 @@
 
 The last value of a repeated key counts. That takes a session setting, which the parsers here turn
 on and leave on, because Spark reads it only when a query runs.
+
+All of them have the limits of Spark's parser: 998 levels of nesting, 50,000 characters in a key and
+1,000 digits in a number. Text beyond these is reported as unparsable, never dropped in silence.
 """
 
 from collections.abc import Callable, Sequence
@@ -35,8 +38,8 @@ def field(name: str) -> JsonValue:
 def parse_objects(rows: DataFrame, source: str) -> DataFrame:
     """The rows whose `source` is exactly one JSON object, with it as the VARIANT `document`."""
     _allow_repeated_keys(rows.sparkSession)
-    value, seal = (JsonValue(F.col("_sealed"), path).variant() for path in ("$[0]", "$[1]"))
-    parsed = rows.withColumn("_sealed", F.try_parse_json(sealed(source))).select(
+    value, seal = (JsonValue(F.col("_sealed"), f"$.items[{n}]").variant() for n in (0, 1))
+    parsed = rows.withColumn("_sealed", F.try_parse_json(_wrapped(sealed(source)))).select(
         *rows.columns, F.when(is_intact(seal, source), value).alias(DOCUMENT)
     )
     return computed_once(parsed, DOCUMENT).where(document().is_object())
@@ -75,10 +78,13 @@ def _parse_as(rows: DataFrame, sealed_text: Column, item_type: str) -> DataFrame
     # This parser skips a broken member and reads on. It tells of that only in the corrupt-record
     # column, which takes an object at the top.
     _allow_repeated_keys(rows.sparkSession)
-    wrapped = F.concat(F.lit('{"items":'), sealed_text, F.lit("}"))
     schema = f"items array<{item_type}>, broken string"
     options = STANDARD_JSON | {"columnNameOfCorruptRecord": "broken"}
-    return rows.withColumn("_sealed", F.from_json(wrapped, schema, options))
+    return rows.withColumn("_sealed", F.from_json(_wrapped(sealed_text), schema, options))
+
+
+def _wrapped(sealed_text: Column) -> Column:
+    return F.concat(F.lit('{"items":'), sealed_text, F.lit("}"))
 
 
 def _unsealed(source: str, seal_in: Callable[[Column], Column]) -> Column:

@@ -1,5 +1,6 @@
 """Graph algorithms over a table of `source` and `target`, as joins and aggregations."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,8 @@ from postloom.session import cached, checkpointed, shared_folder, shuffle_tasks
 from postloom.sources.files import staging_folder
 from postloom.sources.outputs import scratch_copy, write_parquet
 
+logger = logging.getLogger(__name__)
+
 STEPS_PER_CHECKPOINT = 10
 MIN_EDGES_PER_TASK = 50_000
 
@@ -35,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         while not merges or not edges.isEmpty():
             step = len(merges)
             merges.append(_leaders(edges, step, f"{scratch.path}/step-{step}"))
-            edges = checkpointed(_contracted(edges, merges[-1]))
+            edges = checkpointed(contracted(edges, merges[-1]))
         return checkpointed(reduce(_followed_by, reversed(merges)))
 
 
@@ -77,7 +80,8 @@ def _leaders(edges: DataFrame, seed: int, folder: str) -> DataFrame:
     return chosen(passed_on, F.min(ranked("root")), "two-edges")
 
 
-def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
+def contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    """The distinct edges between the roots that `merges` gives each node."""
     moved = edges.join(merges.toDF("source", "one"), "source").join(
         merges.toDF("target", "other"), "target"
     )
@@ -151,4 +155,5 @@ def _settled_scores(transitions: DataFrame, tolerance: float) -> DataFrame:
         real = scores.where("source >= 0")
         both = real.join(earlier.toDF("source", "earlier"), "source")
         change, total = both.selectExpr("max(abs(earlier / score - 1))", "sum(score)").first()
+        logger.info("PageRank moved by %.1e in %d steps", change, STEPS_PER_CHECKPOINT)
     return real.select(*named(node="source", score=F.col("score") / total))

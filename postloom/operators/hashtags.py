@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from postloom.functions.columns import ColumnOrName, named
-from postloom.functions.engagement import engagement, rounded_mean
+from postloom.functions.engagement import ENGAGEMENT, engagement, rounded_mean, total
 from postloom.functions.text import tags
 from postloom.operators.ordering import top_rows
 from postloom.operators.selection import with_real_date
@@ -22,8 +22,8 @@ def combination_performance(posts: DataFrame) -> DataFrame:
     return _combinations(posts).agg(
         *named(
             tweet_count=F.count("*"),
-            total_likes=F.sum("like_count"),
-            total_engagement=F.sum(engagement()),
+            total_likes=total("like_count"),
+            total_engagement=total(ENGAGEMENT),
             avg_likes=rounded_mean("like_count", 2),
         )
     )
@@ -40,9 +40,9 @@ def most_engaging_combinations(posts: DataFrame, size: int = 30) -> DataFrame:
     combinations = _combinations(posts).agg(
         *named(
             tweet_count=F.count("*"),
-            total_likes=F.sum("like_count"),
-            total_engagement=F.sum(engagement()),
-            avg_engagement=rounded_mean(engagement(), 0),
+            total_likes=total("like_count"),
+            total_engagement=total(ENGAGEMENT),
+            avg_engagement=rounded_mean(ENGAGEMENT, 0),
         )
     )
     return top_rows(combinations, [F.desc("total_engagement"), "hashtags"], size)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.columns import named
+from postloom.functions.engagement import total
 
 
 def daily_contents(history: DataFrame) -> DataFrame:
@@ -12,7 +13,7 @@ def daily_contents(history: DataFrame) -> DataFrame:
         *named(
             row_count=F.count("*"),
             distinct_tweets=F.count_distinct("tweet_id"),
-            total_likes=F.sum("like_count"),
+            total_likes=total("like_count"),
         )
     )
 
@@ -24,7 +25,7 @@ def monthly_coverage(table: DataFrame) -> DataFrame:
             partition_count=F.count_distinct("day"),
             row_count=F.count("*"),
             rows_with_lang=F.count("lang"),
-            total_likes=F.sum("like_count"),
-            total_quotes=F.sum("quote_count"),
+            total_likes=total("like_count"),
+            total_quotes=total("quote_count"),
         )
     )

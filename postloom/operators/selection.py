@@ -48,6 +48,18 @@ def with_real_date(posts: DataFrame) -> DataFrame:
     return dated.where(F.isnotnull("tweet_date"))
 
 
+def sample_of_files(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    """Draw `size` of the rows of a Parquet scan without replacement, in one pass and no shuffle.
+
+    Each row's draw is a hash of its place in its file, so the same files give the same sample.
+    """
+    if not rows.inputFiles():
+        return random_sample(rows, size, seed)
+    file = rows.metadataColumn("_metadata")
+    draw = F.xxhash64(F.lit(seed), file.file_name, file.file_size, file.row_index)
+    return rows.orderBy(draw, file.file_path).limit(size)
+
+
 def random_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """Draw `size` rows without replacement, the same ones however the table is partitioned.
 

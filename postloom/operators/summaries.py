@@ -1,5 +1,6 @@
 """Totals, means and maxima per day and per batch. Every stored row counts, repeats included."""
 
+from collections.abc import Callable
 from functools import reduce
 from operator import add
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.columns import built_once
-from postloom.functions.engagement import engagement, rounded_ratio
+from postloom.functions.engagement import engagement, rounded_ratio, total
 from postloom.functions.times import batch_date, utc_date, written_date
 from postloom.operators.hashtags import tag_counts
 from postloom.operators.ordering import top_rows_per_group
@@ -26,27 +27,29 @@ MEANS = tuple(f"avg_{measure}" for measure in MEASURES)
 
 
 @built_once
-def _partial_figures() -> list[Column]:
+def partial_figures(add_up: Callable[[str], Column] = total) -> list[Column]:
     """Aggregates that can be merged later: a mean is kept as a sum and a number of values."""
     return [
         F.count("*").alias("total_tweets"),
-        *(F.sum(count).alias(f"total_{measure}") for measure, count in MEASURES.items()),
-        F.sum("engagement").alias("total_engagement"),
+        *(add_up(count).alias(f"total_{measure}") for measure, count in MEASURES.items()),
+        add_up("engagement").alias("total_engagement"),
         *(F.count(count).alias(f"known_{measure}") for measure, count in MEASURES.items()),
         *(F.max(MEASURES[measure]).alias(f"max_{measure}") for measure in WITH_MAXIMUM),
     ]
 
 
 @built_once
-def _merged_figures() -> list[Column]:
+def merged_figures() -> list[Column]:
+    """Aggregates that combine rows of `partial_figures`."""
     return [
-        *(F.sum(name).alias(name) for name in (*TOTALS, *KNOWN_VALUES)),
+        *(total(name).alias(name) for name in (*TOTALS, *KNOWN_VALUES)),
         *(F.max(name).alias(name) for name in MAXIMA),
     ]
 
 
 @built_once
-def _means(data_type: str = "double") -> list[Column]:
+def means(data_type: str = "double") -> list[Column]:
+    """The means of a row of figures, to two decimals."""
     return [
         rounded_ratio(f"total_{measure}", f"known_{measure}", 2).cast(data_type).alias(name)
         for measure, name in zip(MEASURES, MEANS)
@@ -56,17 +59,17 @@ def _means(data_type: str = "double") -> list[Column]:
 def daily_figures(posts: DataFrame, *finer_keys: str) -> DataFrame:
     """Mergeable sums, value counts and maxima per written date, language and `finer_keys`."""
     rows = posts.withColumns({"tweet_date": written_date(), "engagement": engagement()})
-    return rows.groupBy(*DAILY_KEYS, *finer_keys).agg(*_partial_figures())
+    return rows.groupBy(*DAILY_KEYS, *finer_keys).agg(*partial_figures())
 
 
 def merge_daily_figures(figures: DataFrame, *further: Column) -> DataFrame:
     """Combine all `daily_figures` rows of a date and language, with any further aggregates."""
-    return figures.groupBy(*DAILY_KEYS).agg(*_merged_figures(), *further)
+    return figures.groupBy(*DAILY_KEYS).agg(*merged_figures(), *further)
 
 
 def finish_daily_figures(figures: DataFrame, *further: str) -> DataFrame:
     """Turn `daily_figures` into the summary that people read, with means to two decimals."""
-    return figures.select(*DAILY_KEYS, *TOTALS, *_means(), *MAXIMA, *further)
+    return figures.select(*DAILY_KEYS, *TOTALS, *means(), *MAXIMA, *further)
 
 
 def daily_summary(posts: DataFrame) -> DataFrame:
@@ -84,8 +87,8 @@ def daily_summary_in_decimals(posts: DataFrame) -> DataFrame:
         *(F.col(count).try_cast(amount).alias(count) for count in COUNTS),
         exact_engagement.try_cast(amount).alias("engagement"),
     )
-    figures = amounts.groupBy(*DAILY_KEYS).agg(*_partial_figures())
-    summary = figures.select(*DAILY_KEYS, *TOTALS, *_means("decimal(16,2)"), *MAXIMA)
+    figures = amounts.groupBy(*DAILY_KEYS).agg(*partial_figures(F.sum))
+    summary = figures.select(*DAILY_KEYS, *TOTALS, *means("decimal(16,2)"), *MAXIMA)
     return summary.orderBy(F.desc("tweet_date"), "lang")
 
 
@@ -100,21 +103,21 @@ def batch_summaries(posts: DataFrame, top_tags: int = 10) -> DataFrame:
     by_language = (
         filled.withColumns({"batch_date": batch_date(), "engagement": engagement()})
         .groupBy("batch_id", "lang", "batch_date")
-        .agg(*_partial_figures())
+        .agg(*partial_figures())
         .repartition("batch_id")
         .groupBy("batch_id", "lang")
-        .agg(first_date, *_merged_figures())
+        .agg(first_date, *merged_figures())
     )
     languages = F.map_from_entries(F.sort_array(F.collect_list(F.struct("lang", "total_tweets"))))
     figures = by_language.groupBy("batch_id").agg(
-        first_date, *_merged_figures(), languages.alias("language_distribution")
+        first_date, *merged_figures(), languages.alias("language_distribution")
     )
     return figures.join(_top_tags_per_batch(posts, top_tags), "batch_id", "left").select(
         "batch_id",
         "batch_date",
         "total_tweets",
         "total_engagement",
-        *_means(),
+        *means(),
         *MAXIMA,
         "language_distribution",
         F.coalesce("top_hashtags", F.array()).alias("top_hashtags"),

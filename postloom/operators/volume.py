@@ -1,14 +1,13 @@
 """How many posts there are over time, and how late they arrive."""
 
-from datetime import date, datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.functions import times
 from postloom.functions.columns import named
-from postloom.functions.engagement import engagement
-from postloom.operators.selection import in_last_days
+from postloom.functions.engagement import ENGAGEMENT, total
 from postloom.session import checkpointed
 
 HOURS_PER_BLOCK = 4096
@@ -21,7 +20,7 @@ def _tweet_count() -> Column:
 def by_day(posts: DataFrame) -> DataFrame:
     """Rows and likes per written date, newest first."""
     days = posts.groupBy(times.written_date().alias("tweet_date"))
-    totals = days.agg(_tweet_count(), F.sum("like_count").alias("daily_likes"))
+    totals = days.agg(_tweet_count(), total("like_count").alias("daily_likes"))
     return totals.orderBy(F.desc("tweet_date"))
 
 
@@ -34,14 +33,23 @@ def by_hour(posts: DataFrame) -> DataFrame:
 def by_day_and_language(posts: DataFrame) -> DataFrame:
     """Rows and engagement per written date and language."""
     groups = posts.groupBy(times.written_date().alias("tweet_date"), "lang")
-    return groups.agg(_tweet_count(), F.sum(engagement()).alias("total_engagement"))
+    return groups.agg(_tweet_count(), total(ENGAGEMENT).alias("total_engagement"))
 
 
-def period_counts(posts: DataFrame, today: date) -> DataFrame:
-    """One row: the rows written from 1, 7 and 30 days before `today` up to it, and all rows."""
+def period_counts(posts: DataFrame, now: datetime) -> DataFrame:
+    """One row: the rows made in the 24 hours, 7 days and 30 days before `now`, and all rows.
+
+    A period includes its start but not `now`. A row with an unreadable time is in no period.
+    """
     periods = {"last_day": 1, "last_7_days": 7, "last_30_days": 30}
-    counts = {name: F.count_if(in_last_days(today, days)) for name, days in periods.items()}
-    return posts.agg(*named(**counts, all_time=F.count("*")))
+    # No offset reaches a day, so older dates are ruled out as text, without being parsed.
+    is_recent = F.col("created_at") >= (now - timedelta(max(periods.values()) + 2)).isoformat()[:10]
+    age = F.when(is_recent, times.micros_of(now) - F.unix_micros(times.instant())).alias("age")
+    counts = (
+        f"count_if(age BETWEEN 1 AND {days * times.DAY_MICROS}) AS {name}"
+        for name, days in periods.items()
+    )
+    return posts.select(age).selectExpr(*counts, "count(*) AS all_time")
 
 
 def missed_runs(posts: DataFrame, now: datetime, every_hours: int = 6) -> DataFrame:
@@ -78,7 +86,7 @@ def newest_posts(posts: DataFrame, hours: int) -> DataFrame:
 def recent_activity(posts: DataFrame, hours: int = 24) -> DataFrame:
     """Rows, likes and reposts per written minute and language in the newest `hours`."""
     minute = named(tweet_date=times.written_date(), time_hour=F.substring("created_at", 12, 5))
-    totals = named(total_likes=F.sum("like_count"), total_retweets=F.sum("retweet_count"))
+    totals = named(total_likes=total("like_count"), total_retweets=total("retweet_count"))
     activity = newest_posts(posts, hours).groupBy(*minute, "lang").agg(_tweet_count(), *totals)
     return activity.orderBy(F.desc("tweet_date"), F.desc("time_hour"), "lang")
 

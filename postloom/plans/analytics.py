@@ -1,6 +1,6 @@
 """Volume, engagement and author figures over the stored posts. Every stored row counts."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,9 +35,9 @@ def language_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.by_day_and_language(read_posts(spark, data_dir))
 
 
-def post_counts(spark: SparkSession, data_dir: str, *, today: date = AS_OF.date()) -> DataFrame:
-    """How many posts there are of the last day, week and thirty days, and in all."""
-    return volume.period_counts(read_posts(spark, data_dir), today)
+def post_counts(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+    """How many posts there are of the last 24 hours, week and thirty days, and in all."""
+    return volume.period_counts(read_posts(spark, data_dir), now)
 
 
 def volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +165,8 @@ def filter_posts(
 
 
 def sample_posts(
-    spark: SparkSession, data_dir: str, *, size: int = 20, seed: int = 42
+    spark: SparkSession, data_dir: str, *, size: int = 20, seed: int = 42, by_content: bool = False
 ) -> DataFrame:
-    """A repeatable random sample of stored rows, for a preview or a test batch."""
-    return selection.random_sample(read_posts(spark, data_dir), size, seed)
+    """A repeatable random sample of stored rows. One by content also outlasts a compaction."""
+    draw = selection.random_sample if by_content else selection.sample_of_files
+    return draw(read_posts(spark, data_dir), size, seed)

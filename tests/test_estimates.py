@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 from math import ceil, floor
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,12 +90,15 @@ def test_no_tags_are_not_heavy(spark):
     assert sketches.heavy_tags(posts_frame(spark, [post(hashtags=" , ")])).collect() == []
 
 
-def test_a_sample_depends_on_the_seed_and_not_on_the_layout(spark, data_dir):
+def test_a_sample_depends_on_the_seed_and_not_on_the_layout(spark, data_dir, set_conf):
     posts = read_posts(spark, data_dir)
     sample = analytics.sample_posts(spark, data_dir).collect()
     assert len(sample) == 20
     assert not Counter(sample) - Counter(posts.collect())
-    assert_same_rows(selection.random_sample(posts.repartition(5), 20, 42), sample)
+    set_conf("spark.sql.files.maxPartitionBytes", "64k")
+    assert_same_rows(analytics.sample_posts(spark, data_dir), sample)
+    by_content = analytics.sample_posts(spark, data_dir, by_content=True)
+    assert_same_rows(selection.random_sample(posts.repartition(5), 20, 42), by_content)
     assert not set(analytics.sample_posts(spark, data_dir, seed=43).collect()) >= set(sample)
 
 
@@ -102,8 +106,10 @@ def test_a_sample_of_a_small_table_is_the_table(spark, odd_dir):
     assert_same_rows(analytics.sample_posts(spark, odd_dir, size=500), read_posts(spark, odd_dir))
 
 
-def test_identical_rows_have_the_same_chance_as_others(spark):
+@pytest.mark.parametrize("sample", [selection.random_sample, selection.sample_of_files])
+def test_identical_rows_have_the_same_chance_as_others(spark, tmp_path, sample):
     rows = spark.range(30_000).select(F.greatest(F.col("id") - 10_000, F.lit(0)).alias("value"))
-    drawn = [row.value for row in selection.random_sample(rows, 900, 7).collect()]
+    pq.write_table(rows.toArrow(), tmp_path / "rows.parquet")
+    drawn = [row.value for row in sample(spark.read.parquet(str(tmp_path)), 900, 7).collect()]
     assert drawn.count(0) == pytest.approx(300, abs=45)
     assert sum(value > 10_000 for value in drawn) == pytest.approx(300, abs=45)

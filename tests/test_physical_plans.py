@@ -6,7 +6,7 @@ import pytest
 
 from postloom.cli import plans
 from postloom.functions.times import day_parts
-from postloom.operators import authors, charts, summaries
+from postloom.operators import authors, charts, graphs, summaries
 from postloom.plans import publishing
 from postloom.sources.inputs import read_posts
 from tests.odd_tables import POSTS
@@ -72,7 +72,8 @@ def test_filters_reach_the_scan(plan_of, name, pushed):
         ("engagement_warnings", 0),
         ("account_violations", 0),
         ("daily_tweet_summary", 1),
-        ("user_performance", 1),
+        ("sample_posts", 0),
+        ("user_performance", 2),
         ("top_users", 1),
         ("top_hashtags", 1),
         ("latest_per_tweet", 1),
@@ -85,6 +86,29 @@ def test_one_scan_and_no_needless_shuffle(plan_of, name, shuffles):
     assert not shuffles or "partial_" in plan
 
 
+@pytest.mark.parametrize("name", ["user_performance", "top_authors"])
+def test_rows_are_reduced_before_anything_is_sorted(plan_of, name):
+    over_the_scan = plan_of(name, "simple").rpartition("Exchange")[2]
+    assert "HashAggregate" in over_the_scan and "Sort" not in over_the_scan
+
+
+def test_both_user_charts_share_one_scan(spark, data_dir, explain):
+    points = charts.chart_points(read_posts(spark, data_dir))
+    points.collect()
+    assert explain(points, "simple").partition("Initial Plan")[0].count("FileScan") == 4
+
+
+def test_the_join_on_a_much_linked_node_is_split(spark, explain, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    targets = spark.range(30_000, numPartitions=8).toDF("target")
+    edges = targets.selectExpr("IF(target % 9 = 0, target, 0) AS source", "target")
+    contracted = graphs.contracted(edges, spark.range(30_000).selectExpr("id", "id div 2"))
+    contracted.collect()
+    assert "skew=true" in explain(contracted, "simple")
+
+
 def test_heavy_tags_shuffle_only_sketches_and_merge_them_in_two_levels(plan_of):
     plan = plan_of("approx_top_hashtags")
     shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)", plan)
