@@ -1,31 +1,56 @@
 """Sentiment from text: naive Bayes on the words and emoji that tell the labels apart."""
 
+import json
+import math
 from collections.abc import Iterable
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, SQLTransformer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.functions.columns import named
 from postloom.models.split import TEST, TRAIN, split_by_id
-from postloom.session import cached
+from postloom.session import checkpointed
+from postloom.sources.files import FileSystem, output_folder
+from postloom.sources.outputs import write_parquet
 
 SENTIMENTS = ("negative", "neutral", "positive")
 UNLABELLED = "unlabelled"
 
 # Links, mentions and hashtags name things, so they are skipped. Each emoji is a token.
-TOKENIZER = r"""
-    SELECT *, array_remove(array_distinct(regexp_extract_all(
-        lower(text), r'https?://\S+|[@#][\p{L}\p{N}_]+|([\p{L}\p{M}\p{N}]+|\p{So})', 1
-    )), '') AS tokens
-    FROM __THIS__
-"""
+TOKEN = r"https?://\S+|[@#][\p{L}\p{N}_]+|([\p{L}\p{M}\p{N}]+|\p{So})"
 
 # The chi-squared value that a token without bearing on three labels passes once in twenty times.
 MIN_CHI_SQUARED = 5.99
-MAX_VOCABULARY = 2**16
+
+# Log-probabilities are whole millionths, so their sums don't depend on the order of adding.
+UNIT = 10**6
+
+
+@dataclass(frozen=True)
+class SentimentModel:
+    """The log-prior of each label, and a table of each telling token's log-chance under it."""
+
+    priors: dict[str, int]
+    weights: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "SentimentModel":
+        """The model that `train` wrote to `folder`."""
+        priors = json.loads(FileSystem(spark, folder).read_text(f"{folder}/priors.json"))
+        return cls(priors, spark.read.parquet(f"{folder}/weights"))
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the `sentiment` of each row's `text`. The weights are joined, however many."""
+        digest = F.sha2("text", 256).alias("_digest")
+        uses = _token_uses(rows.select("text").distinct(), digest).join(self.weights, "token")
+        sums = F.struct(*(F.sum(label).alias(label) for label in self.priors)).alias("_sums")
+        scored = rows.select("*", digest).join(uses.groupBy("_digest").agg(sums), "_digest", "left")
+        scores = (
+            F.struct(*named(score=prior + F.zeroifnull(f"_sums.{label}"), label=F.lit(label)))
+            for label, prior in self.priors.items()
+        )
+        return scored.select(*rows.columns, F.array_max(F.array(*scores)).label.alias("sentiment"))
 
 
 def labelled_posts(posts: DataFrame, labels: DataFrame) -> DataFrame:
@@ -39,28 +64,25 @@ def labelled_posts(posts: DataFrame, labels: DataFrame) -> DataFrame:
     return texts.join(verdicts, "tweet_id", "left").withColumn("split", split)
 
 
-def train(examples: DataFrame) -> PipelineModel:
-    """Fit the training posts among `examples`. The model adds `sentiment` to rows with `text`.
+def train(examples: DataFrame, folder: str | None = None) -> SentimentModel:
+    """Fit the training posts among `examples`, and write the model to a new `folder`.
 
     It rests on counts alone, so the same posts always give the same model. Where they teach
     nothing, it answers with their commonest label, or 'neutral'.
     """
-    tokenizer = SQLTransformer(statement=TOKENIZER)
-    training = examples.where(F.col("split") == TRAIN)
-    with cached(tokenizer.transform(training).select("label", "tokens")) as tokenised:
-        sizes = dict(sorted(tokenised.groupBy("label").count().collect()))
-        vocabulary = _telling_tokens(tokenised, sizes) if len(sizes) > 1 else []
-        if not vocabulary:
-            guess = max(sizes, key=sizes.get, default="neutral")
-            constant = f"SELECT *, '{guess}' AS sentiment FROM __THIS__"
-            return PipelineModel([SQLTransformer(statement=constant)])
-        stages = [
-            CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features"),
-            NaiveBayes(labelCol="target"),
-            IndexToString(inputCol="prediction", outputCol="sentiment", labels=list(sizes)),
-        ]
-        fitted = Pipeline(stages=stages).fit(tokenised.withColumn("target", _position_in(sizes)))
-    return PipelineModel([tokenizer, *fitted.stages])
+    spark, training = examples.sparkSession, examples.where(F.col("split") == TRAIN)
+    sizes = dict(sorted(training.groupBy("label").count().collect())) or {"neutral": 1}
+    telling = checkpointed(_telling_tokens(training, sizes))
+    totals = telling.agg(*(F.sum(F.col(label) + 1) for label in sizes)).first()
+    weights = (
+        (UNIT * F.log((F.col(label) + 1) / (total or 1))).cast("long").alias(label)
+        for label, total in zip(sizes, totals)
+    )
+    folder = output_folder(spark, folder)
+    priors = {label: round(UNIT * math.log(size)) for label, size in sizes.items()}
+    table = write_parquet(telling.select("token", *weights), f"{folder}/weights")
+    FileSystem(spark, folder).create_text(f"{folder}/priors.json", json.dumps(priors))
+    return SentimentModel(priors, table)
 
 
 def accuracy(scored: DataFrame) -> DataFrame:
@@ -90,14 +112,20 @@ def _position_in(labels: Iterable[str]) -> Column:
     return (F.array_position(F.lit(list(labels)), F.col("label")) - 1).cast("int")
 
 
-def _telling_tokens(tokenised: DataFrame, sizes: dict[str, int]) -> list[str]:
-    """The tokens whose posts are spread over the labels least like all posts are."""
-    uses = tokenised.select("label", F.explode("tokens").alias("token"))
+def _token_uses(rows: DataFrame, owner: Column | str) -> DataFrame:
+    tokens = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), 1))
+    owned = rows.select(owner, "text")
+    return owned.withColumn("token", F.explode(F.array_remove(tokens, ""))).drop("text")
+
+
+def _telling_tokens(training: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """The posts per label of all tokens that are spread over the labels unlike posts at large."""
     posts = sum(sizes.values())
+    counts = {label: F.count_if(F.col("label") == label) for label in sizes}
     chi_squared = F.lit(0.0)
     for label, size in sizes.items():
         expected = F.count("*") * (size / posts)
-        chi_squared += (F.count_if(F.col("label") == label) - expected) ** 2 / expected
-    scores = uses.groupBy("token").agg(chi_squared.alias("score"))
-    best = scores.where(F.col("score") >= MIN_CHI_SQUARED).orderBy(F.desc("score"), "token")
-    return [row.token for row in best.limit(MAX_VOCABULARY).collect()]
+        chi_squared += (counts[label] - expected) ** 2 / expected
+    tokens = _token_uses(training, "label").groupBy("token")
+    scores = tokens.agg(*named(**counts, score=chi_squared))
+    return scores.where(F.col("score") >= MIN_CHI_SQUARED)

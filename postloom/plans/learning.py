@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postloom.jobs.running import alongside
 from postloom.models import engagement, segments, sentiment
 from postloom.operators import authors
 from postloom.session import checkpointed
@@ -21,11 +20,10 @@ def post_sentiment(spark: SparkSession, data_dir: str, *, output: str | None = N
     folder = output_folder(spark, output)
     labels = read_table(spark, data_dir, "sentiment_labels")
     examples = checkpointed(sentiment.labelled_posts(read_posts(spark, data_dir), labels))
-    model = sentiment.train(examples)
-    with alongside(spark, lambda: model.save(f"{folder}/model")):
-        scored = model.transform(examples).select("tweet_id", "split", "label", "sentiment")
-        written = write_parquet(scored, f"{folder}/sentiments")
-        write_parquet(sentiment.accuracy(written), f"{folder}/accuracy")
+    model = sentiment.train(examples, f"{folder}/model")
+    scored = model.transform(examples).select("tweet_id", "split", "label", "sentiment")
+    written = write_parquet(scored, f"{folder}/sentiments")
+    write_parquet(sentiment.accuracy(written), f"{folder}/accuracy")
     return written
 
 

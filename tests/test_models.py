@@ -5,7 +5,6 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from postloom.models import engagement, segments, sentiment
@@ -30,7 +29,7 @@ def test_sentiment_beats_the_baseline_and_the_saved_model_agrees(spark, data_dir
     assert report.accuracy > report.baseline_accuracy + 0.2
 
     texts = read_posts(spark, data_dir).groupBy("tweet_id").agg(F.max("text").alias("text"))
-    rescored = PipelineModel.load(f"{tmp_path}/model").transform(texts)
+    rescored = sentiment.SentimentModel.load(spark, f"{tmp_path}/model").transform(texts)
     assert_same_rows(rescored.select("tweet_id", "sentiment"), scored.drop("split", "label"))
 
 
@@ -66,6 +65,13 @@ def test_sentiment_learns_nothing_from_test_posts(spark):
     assert_same_rows(answers, [*taught.items(), ("GOOD!", "positive")])
 
 
+def test_sentiment_keeps_every_telling_token(spark):
+    texts = {it: " ".join(f"{it}{n}" for n in range(35_000)) for it in ("negative", "positive")}
+    rows = [(f"{label}{n}0", label) for label in texts for n in range(7)]
+    examples = labelled(spark, [post(tweet_id=n, text=texts[label]) for n, label in rows], rows)
+    assert sentiment.train(examples).weights.count() == 70_000
+
+
 @pytest.mark.parametrize(("labels", "answer"), [([], "neutral"), ([("1", "negative")], "negative")])
 def test_sentiment_with_nothing_to_learn(spark, labels, answer):
     examples = labelled(spark, [post(tweet_id="1"), post(tweet_id="2", text="")], labels)
