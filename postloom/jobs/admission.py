@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.times import day_parts, utc_text
+from postloom.jobs import audit
 from postloom.jobs.running import alongside
 from postloom.operators.reshape import to_stored_rows
 from postloom.quality import flat_posts, gate, raw_posts, reports
 from postloom.quality.rules import rejected_rows, valid_rows
-from postloom.schemas import DAY_PARTS
+from postloom.schemas import BATCH_LOCATION, BATCH_STAMP
 from postloom.session import cached
 from postloom.sources.bucket import Bucket
 
@@ -20,10 +21,6 @@ SUCCESS = "success"
 GATE_FAILED = "gate_failed"
 CLEAN_FAILED = "clean_failed"
 
-# Where the rows of a batch are found in a dated table, and what each row is stamped with.
-BATCH_LOCATION = ("batch_id", *DAY_PARTS)
-BATCH_STAMP = (*BATCH_LOCATION, "batch_datetime")
-
 
 @dataclass(frozen=True)
 class Admission:
@@ -45,11 +42,16 @@ def stamped(batches: DataFrame) -> DataFrame:
 
 @contextmanager
 def admit(
-    records: DataFrame, batches: DataFrame, bucket: Bucket, min_valid_rate: float
+    records: DataFrame,
+    batches: DataFrame,
+    bucket: Bucket,
+    min_valid_rate: float,
+    audited: bool = False,
 ) -> Iterator[Admission]:
     """Check the records of `batches` once, for all that the block does with them.
 
-    The reports go to the log `quality_reports`, and the violations to the quarantine.
+    The reports go to the log `quality_reports`, and the violations to the quarantine. An `audited`
+    load also adds them to the audit trail, with every repeated post.
     """
     stamps = stamped(batches)
     listed = records.join(stamps, "batch_id")
@@ -63,6 +65,8 @@ def admit(
         def keep_violations() -> None:
             faults = raw_posts.violations(checked, "record_id", *BATCH_LOCATION)
             bucket.violations().append_once(faults, stamps.select(*BATCH_LOCATION))
+            if audited:
+                audit.log_raw_stage(checked, logged, bucket)
 
         with alongside(bucket.spark, keep_violations):
             yield Admission(logged, admitted)
@@ -70,13 +74,16 @@ def admit(
 
 @contextmanager
 def storable_rows(admission: Admission, bucket: Bucket) -> Iterator[DataFrame]:
-    """The admitted posts, flattened and validated again. Those that fail are quarantined."""
+    """The admitted posts, flattened and validated again. Rejected rows and warnings are kept."""
     checked = flat_posts.check_rows(to_stored_rows(admission.posts))
 
     def keep_rejected() -> None:
         bucket.rejected_rows().append_once(rejected_rows(checked), admission.locations())
 
-    with alongside(bucket.spark, keep_rejected):
+    def keep_warnings() -> None:
+        audit.log_engagement_warnings(checked, admission.locations(), bucket)
+
+    with alongside(bucket.spark, keep_rejected, keep_warnings):
         yield valid_rows(checked)
 
 

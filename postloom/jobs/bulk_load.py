@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.columns import named
-from postloom.functions.times import batch_date, day_parts
-from postloom.jobs.admission import BATCH_LOCATION, SUCCESS
-from postloom.schemas import DAY_PARTS
+from postloom.functions.engagement import total
+from postloom.functions.times import day_parts
+from postloom.jobs import ownership
+from postloom.jobs.admission import SUCCESS
+from postloom.schemas import BATCH_LOCATION, DAY_PARTS
 from postloom.session import checkpointed
-from postloom.sources.partitioned import PartitionedTable
-from postloom.sources.versioned import SwappableTable
+from postloom.sources.bucket import Bucket
 
 logger = logging.getLogger(__name__)
 
@@ -31,17 +32,22 @@ class LoadReport:
     partitions: DataFrame
 
 
-def load_verified(posts: DataFrame, table: PartitionedTable) -> LoadReport:
-    """Store `posts` by batch date, and compare each batch's rows with those read back.
+def load(posts: DataFrame, bucket: Bucket) -> DataFrame:
+    """Store `posts` by batch date, but for batches from other inputs, and return those rows.
 
     Loading again gives the same table.
     """
-    rows = posts.withColumns(day_parts())
-    table.append_once(rows, rows.select(*DAY_PARTS).distinct())
+    rows = ownership.claim(posts.withColumns(day_parts()), bucket, ownership.HISTORY)
+    bucket.processed().append_once(rows, rows.select(*BATCH_LOCATION).distinct())
+    return rows
 
+
+def load_verified(posts: DataFrame, bucket: Bucket) -> LoadReport:
+    """`load` the posts, and compare each batch's rows with those read back."""
+    rows, table = load(posts, bucket), bucket.processed()
     sums = {
         "row_count": F.count("*"),
-        "total_likes": F.sum("like_count"),
+        "total_likes": total("like_count"),
         "null_hashtags": F.count_if(F.isnull("hashtags")),
         "empty_hashtags": F.count_if(F.col("hashtags") == ""),
     }
@@ -55,14 +61,8 @@ def load_verified(posts: DataFrame, table: PartitionedTable) -> LoadReport:
         raise VerificationError(f"{wrong} batches in {table.root} differ from what was written")
 
     logger.info("Verified %d rows in %s", row_count, table.root)
-    totals = [F.sum(name).alias(name) for name in sums]
+    totals = [total(name).alias(name) for name in sums]
     partitions = batches.groupBy(*DAY_PARTS).agg(
         totals[0], F.count("*").alias("batch_count"), *totals[1:]
     )
     return LoadReport(SUCCESS, table.root, row_count, partitions)
-
-
-def start_history(posts: DataFrame, history: SwappableTable) -> None:
-    """Fill a history table that has never been written. One that has been is left as it is."""
-    if not history.current().version:
-        history.replace(posts.withColumn("batch_date", batch_date()))

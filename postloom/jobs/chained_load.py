@@ -8,9 +8,8 @@ from postloom.jobs import processed_zone, raw_zone
 from postloom.jobs.admission import CLEAN_FAILED, SUCCESS
 from postloom.jobs.running import Retry
 from postloom.quality.gate import MIN_VALID_RATE
-from postloom.schemas import DAY_PARTS
 from postloom.sources.bucket import Bucket
-from postloom.sources.catalog import refresh_table
+from postloom.sources.catalog import register
 
 
 def run(
@@ -20,21 +19,20 @@ def run(
     table_name: str,
     min_valid_rate: float = MIN_VALID_RATE,
     retry: Retry = Retry(),
+    audited: bool = False,
 ) -> DataFrame:
     """Load `batches` until analysts see them in `table_name`, and return each batch's outcome.
 
     Only the written raw zone passes from the first stage to the second, and every stage can be
-    repeated without changing the result.
+    repeated without changing the result. An `audited` load keeps the full quality trail.
     """
     handover = retry.run(
-        "ingest", lambda: raw_zone.ingest(records, batches, bucket, min_valid_rate)
+        "ingest", lambda: raw_zone.ingest(records, batches, bucket, min_valid_rate, audited)
     )
-    processed = retry.run("process", lambda: processed_zone.process_batches(handover, bucket))
-    zone = bucket.processed()
-    retry.run(
-        "refresh the catalog",
-        lambda: refresh_table(bucket.spark, table_name, zone.root, DAY_PARTS, zone.schema),
+    processed = retry.run(
+        "process", lambda: processed_zone.process_batches(handover, bucket, bucket, audited)
     )
+    retry.run("refresh the catalog", lambda: register(bucket.processed(), table_name))
 
     ingested = handover.select("batch_id", *named(ingest_status="status", raw_rows="tweets_count"))
     first_failure = F.nullif("ingest_status", F.lit(SUCCESS))

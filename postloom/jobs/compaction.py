@@ -1,4 +1,4 @@
-"""Rewrite each day's many small files as few large ones in which an author's rows lie together."""
+"""Rewrite each day's files as few large ones in which an author's rows lie together."""
 
 from math import ceil
 
@@ -8,59 +8,56 @@ from pyspark.sql import functions as F
 from postloom.functions.columns import named
 from postloom.jobs.bulk_load import VerificationError
 from postloom.session import checkpointed
-from postloom.sources.versioned import SwappableTable
+from postloom.sources.partitioned import Partition, PartitionedTable
 
 TARGET_FILE_BYTES = 64 * 1024**2
 COMPACTED = "-compacted"
 
+# All files of one Spark write have the same id in their names.
+WRITE_ID = r"/part-\d+-([0-9a-f-]{36})[^/]*\z"
+
 
 def compact(
-    table: SwappableTable, cluster_by: str = "user_id", target_bytes: int = TARGET_FILE_BYTES
+    table: PartitionedTable, cluster_by: str = "user_id", target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Compact the days that changed since the last time: `files_before`, `files_after` of each.
+    """Compact every day that changed since the last time: `files_before`, `files_after` of each.
 
-    A large day whose files already reach half of the target size on average is left alone. The
-    new files take the place of the old ones only after each day's rows have been counted again.
+    A day's size decides only how many files it gets. The new files take the place of the old
+    ones only after each day's rows have been counted again.
     """
-    state = table.current()
-    before = _measure(table, [name for name in state.folders if f"{COMPACTED}/" not in name])
+    keys, state = table.partition_by, table.rewrites().current()
+    write = F.xxhash64(F.regexp_extract("path", WRITE_ID, 1))
+    is_clustered = F.bool_and(F.col("path").contains(f"{COMPACTED}/{keys[0]}=")) & (
+        F.min(write) == F.max(write)
+    )
+    figures = named(files_before=F.count("*"), bytes=F.sum("length"), is_clustered=is_clustered)
+    due = checkpointed(table.files().groupBy(*keys).agg(*figures).where("NOT is_clustered"))
     # One row per calendar day.
-    days = before.collect()
-    small = [day for day in days if day.bytes <= target_bytes]
-    large = [day for day in days if target_bytes < day.bytes < day.files * target_bytes / 2]
-    chosen = {day.value: day.rows for day in small + large}
-
-    rows = _in_one_file_each(table, small)
-    if large:
-        rows = rows.union(_in_ranges(table, large, cluster_by, target_bytes))
-    staged = table.stage(rows.sortWithinPartitions(table.partition, cluster_by), COMPACTED)
-    after = _measure(table, staged)
-    if {day.value: day.rows for day in after.collect()} != chosen:
+    days = {day[: len(keys)]: day for day in due.collect()}
+    large = {key: day for key, day in days.items() if _files_for(day, target_bytes) > 1}
+
+    rows = table.read(days.keys() - large.keys()).repartition(*keys)
+    for key, day in large.items():
+        rows = rows.union(_in_ranges(table.read([key]), cluster_by, _files_for(day, target_bytes)))
+    staged = table.stage(rows.sortWithinPartitions(*keys, cluster_by), COMPACTED)
+    if _row_counts(staged.read(), keys) != _row_counts(table.read(days), keys):
         raise VerificationError(f"Compaction would change the rows of {table.root}")
-    table.swap_in(staged, state, chosen)
+    table.swap_in(staged, state, days)
 
-    rewritten = after.select("value", F.col("files").alias("new_files"))
-    return before.join(rewritten, "value", "left").select(
-        F.col("value").alias(table.partition),
-        *named(files_before="files", files_after=F.coalesce("new_files", "files")),
-    )
+    after = staged.files().groupBy(*keys).agg(F.count("*").alias("files_after"))
+    return due.select(*keys, "files_before").join(after, list(keys), "left").fillna(0)
 
 
-def _measure(table: SwappableTable, folders: list[str]) -> DataFrame:
-    files = table.files(folders).groupBy(F.col(table.partition).alias("value"))
-    return checkpointed(
-        files.agg(*named(files=F.count("*"), bytes=F.sum("bytes"), rows=F.sum("rows")))
-    )
+def _files_for(day: Row, target_bytes: int) -> int:
+    """As many files as the target size asks for, but never more than there were."""
+    return min(day.files_before, ceil(day.bytes / target_bytes))
 
 
-def _in_one_file_each(table: SwappableTable, days: list[Row]) -> DataFrame:
-    return table.read({day.value for day in days}).repartition(table.partition)
+def _in_ranges(rows: DataFrame, cluster_by: str, files: int) -> DataFrame:
+    """Equal ranges. The input split ends their key, so a prolific author can span several."""
+    marked = rows.withColumn("_split", F.spark_partition_id())
+    return marked.repartitionByRange(files, cluster_by, "_split").drop("_split")
 
 
-def _in_ranges(
-    table: SwappableTable, days: list[Row], cluster_by: str, target_bytes: int
-) -> DataFrame:
-    """Equal ranges. The input split ends their key, so a prolific author can span several."""
-    rows = table.read({day.value for day in days}).withColumn("_split", F.spark_partition_id())
-    files = ceil(sum(day.bytes for day in days) / target_bytes)
-    return rows.repartitionByRange(files, table.partition, cluster_by, "_split").drop("_split")
+def _row_counts(rows: DataFrame, keys: tuple[str, ...]) -> dict[Partition, int]:
+    return {day[:-1]: day[-1] for day in rows.groupBy(*keys).count().collect()}

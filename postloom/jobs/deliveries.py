@@ -1,55 +1,65 @@
 """Apply a delivery of flat rows to stored tables: by whole batches, or post by post."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.columns import named
-from postloom.functions.times import padded_batch_time, written_date
+from postloom.functions.engagement import total
+from postloom.functions.times import batch_day_parts, padded_batch_time
+from postloom.jobs import ownership
 from postloom.operators import sightings
 from postloom.quality import flat_posts
 from postloom.quality.rules import OUTCOMES, valid_rows
-from postloom.schemas import FLAT_POST, TEXT, struct_of
+from postloom.schemas import BATCH_LOCATION, FLAT_POST, LINEAGE, TEXT, struct_of
 from postloom.session import checkpointed
 from postloom.sources.bucket import Bucket
 from postloom.sources.files import unique_name
-from postloom.sources.outputs import scratch_copy, write_split
-from postloom.sources.versioned import VERSION, KeyedTable, SwappableTable
+from postloom.sources.outputs import write_split
+from postloom.sources.partitioned import Partition, days_of
+from postloom.sources.versioned import VERSION, KeyedTable
 
 CURRENT_POST = struct_of(FLAT_POST, last_action=TEXT)
 
 
+@dataclass(frozen=True)
+class Replacement:
+    """Each delivered batch with the `action` 'added' or 'replaced', and all days that held one."""
+
+    actions: DataFrame
+    days: set[Partition]
+
+
 def accept(staged: DataFrame, bucket: Bucket) -> DataFrame:
     """The valid rows of a delivery. It is kept under `deliveries/`, with the invalid rows apart."""
     checked = flat_posts.check_rows(staged).drop(OUTCOMES)
     return valid_rows(write_split(checked, f"{bucket.root}/deliveries/run={unique_name()}"))
 
 
-def replace_batches(history: SwappableTable, delivery: DataFrame) -> DataFrame:
-    """Make the valid rows in `delivery` the only stored rows of their batches.
+def replace_batches(delivery: DataFrame, bucket: Bucket) -> Replacement:
+    """Make the valid rows in `delivery` the only rows of their batches in the processed zone.
 
-    Only the days that hold or receive such a batch are rewritten, and they change all at once.
-    Returns each delivered batch with the `action` 'added' or 'replaced'.
+    Only the days that hold or receive such a batch are read and rewritten, and they change all at
+    once. From then on, no load adds to these batches.
     """
-    arriving = delivery.withColumn("batch_date", written_date(padded_batch_time()))
-    delivered = scratch_copy(arriving.select("batch_id", "batch_date").distinct())
-    earlier_rows = history.read().join(delivered, "batch_id", "left_semi")
-    earlier = checkpointed(earlier_rows.select("batch_id", "batch_date").distinct())
-
-    # One row per calendar day.
-    touched = delivered.union(earlier).select("batch_date").distinct().collect()
-    days = {row.batch_date for row in touched}
-    others = history.read(days).join(delivered, "batch_id", "left_anti")
-    history.replace(others.unionByName(arriving), days)
-
-    both = delivered.withColumn("stored", F.lit(False)).union(earlier.select("*", F.lit(True)))
+    table = bucket.processed(**LINEAGE)
+    arriving = delivery.withColumns(batch_day_parts())
+    claims = ownership.take_over(arriving, bucket, ownership.DELIVERY)
+    earlier = checkpointed(table.rows_from(claims).select(*BATCH_LOCATION).distinct())
+    days = days_of(arriving.select(*BATCH_LOCATION).union(earlier))
+    others = table.read(days).join(claims, "batch_id", "left_anti")
+    table.replace(others.unionByName(arriving, allowMissingColumns=True), days)
+
+    both = claims.withColumn("stored", F.lit(False)).union(earlier.select("*", F.lit(True)))
     action = F.when(F.bool_or("stored"), "replaced").otherwise("added")
-    return both.groupBy("batch_id").agg(action.alias("action"))
+    return Replacement(both.groupBy("batch_id").agg(action.alias("action")), days_of(claims))
 
 
-def batch_totals(history: SwappableTable, actions: DataFrame) -> DataFrame:
+def batch_totals(bucket: Bucket, actions: DataFrame) -> DataFrame:
     """Rows and likes of every stored batch, with what `replace_batches` did to it, or 'kept'."""
-    figures = {"row_count": F.count("*"), "total_likes": F.sum("like_count")}
-    batches = history.read().groupBy("batch_id").agg(*named(**figures))
+    figures = {"row_count": F.count("*"), "total_likes": total("like_count")}
+    batches = bucket.processed().read().groupBy("batch_id").agg(*named(**figures))
     action = F.coalesce("action", F.lit("kept")).alias("action")
     return batches.join(actions, "batch_id", "left").select("batch_id", action, *figures)
 

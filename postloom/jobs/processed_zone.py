@@ -1,15 +1,19 @@
 """Second stage of the two-stage load: flatten raw posts, validate them again and write Parquet.
 
-Many raw files go into few large Parquet files. Each row names the `raw_key` it came from, which
-is how processing a file again stores nothing twice.
+Many raw files go into few large Parquet files. A batch can span several array files, so their
+rows name the `raw_key` they came from, which is how processing a file again stores nothing twice.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.columns import named
+from postloom.functions.engagement import total
 from postloom.functions.times import batch_day_parts, day_parts
-from postloom.jobs.admission import BATCH_LOCATION, CLEAN_FAILED, SUCCESS
+from postloom.jobs import audit, ownership, raw_zone
+from postloom.jobs.admission import CLEAN_FAILED, SUCCESS
 from postloom.jobs.running import alongside
 from postloom.operators.documents import DOCUMENT, RECORD, explode_arrays
 from postloom.operators.reshape import STORED_NAMES, to_stored_rows
@@ -17,11 +21,12 @@ from postloom.quality import checks
 from postloom.quality.flat_posts import DEFAULTS, STORAGE_RULES
 from postloom.quality.raw_posts import typed_fields
 from postloom.quality.rules import OUTCOMES, Rule, RuleSet, rejected_rows, valid_rows
-from postloom.schemas import DAY_PARTS, NESTED_POST, TEXT
-from postloom.session import cached
+from postloom.schemas import BATCH_LOCATION, DAY_PARTS, NESTED_POST, TEXT
+from postloom.session import cached, checkpointed
 from postloom.sources.bucket import Bucket
 
 UNREADABLE = "unreadable"
+ALREADY_STORED = "already_stored"
 
 # Here a null is a value that a file held in the wrong type, so no default stands in for it.
 RAW_ROW_RULES = STORAGE_RULES + RuleSet(
@@ -40,34 +45,81 @@ def process_files(files: DataFrame, bucket: Bucket) -> DataFrame:
     rows = elements.withColumnsRenamed(STORED_NAMES | {"is_array": "readable"}).withColumns(
         {"hashtags": joined_tags, "is_element": F.isnotnull("element_index")}
     )
-    return _store(rows, F.to_json(DOCUMENT), located, bucket)
+    judged = _judged(rows, F.to_json(DOCUMENT))
+    with cached(judged) as checked, _evidence_kept(checked, located, bucket, audited=False):
+        own = ownership.claim(valid_rows(checked), bucket, ownership.RAW_FILES)
+        sources = located.where("year <> ''").select("raw_key", *DAY_PARTS)
+        bucket.processed(raw_key=TEXT).append_once(own, sources)
+        return bucket.log("processed_files", _report(checked))
 
 
-def process_batches(handover: DataFrame, bucket: Bucket) -> DataFrame:
-    """Process the batches that the first stage has written to the raw zone, and report on each."""
+def process_batches(
+    handover: DataFrame, source: Bucket, bucket: Bucket, audited: bool = False
+) -> DataFrame:
+    """Process the batches that the first stage has written to `source`, and report on each."""
     raw_key = F.concat("raw_folder", F.lit("/batch_id="), "batch_id").alias("raw_key")
     written = handover.where(F.col("status") == SUCCESS)
     batches = written.select("batch_id", "batch_datetime", raw_key).withColumns(day_parts())
-    lines = bucket.raw().rows_from(batches.select(*BATCH_LOCATION))
-    rows = to_stored_rows(lines.join(batches, list(BATCH_LOCATION)))
+    locations = batches.select(*BATCH_LOCATION)
+    rows = to_stored_rows(source.raw().rows_from(locations).join(batches, list(BATCH_LOCATION)))
     flagged = rows.withColumns(dict.fromkeys(("is_element", "readable"), F.lit(True)))
-    return _store(flagged, F.lit(None).cast(TEXT), batches, bucket)
-
+    judged = _judged(flagged, F.lit(None).cast(TEXT))
+    with cached(judged) as checked, _evidence_kept(checked, batches, bucket, audited):
+        own = ownership.claim(valid_rows(checked), bucket, ownership.LANDING)
+        bucket.processed().append_once(own, locations)
+        return bucket.log("processed_files", _report(checked))
 
-def _store(rows: DataFrame, element: Column, sources: DataFrame, bucket: Bucket) -> DataFrame:
-    """Store the valid `rows`, quarantine the others with their `element`, and log the report."""
-    locations = sources.select("raw_key", *DAY_PARTS)
-    judged = RAW_ROW_RULES.check(rows).withColumn("element", F.when(~F.col("is_valid"), element))
-    with cached(judged.drop(OUTCOMES, DOCUMENT, RECORD)) as checked:
 
-        def keep_rejected() -> None:
-            quarantine = bucket.rejected_rows(raw_key=TEXT, element=TEXT)
-            quarantine.append_once(rejected_rows(checked).where("is_element"), locations)
+def process_pending(bucket: Bucket, since: str = "") -> DataFrame:
+    """Process the raw zone's batches that no load has stored yet, and report on all of them.
 
-        with alongside(bucket.spark, keep_rejected):
-            table = bucket.processed(raw_key=TEXT)
-            table.append_once(valid_rows(checked), locations.where("year <> ''"))
-        return bucket.log("processed_files", _report(checked))
+    Only batches from the time `since` on are looked at. Files that weren't handed over, or that
+    no longer hold the posts that were, can't be used and go to the log `unusable_raw_files`.
+    """
+    listed = raw_zone.handed_over(bucket).where(F.col("batch_datetime") >= since)
+    handover = checkpointed(listed.withColumns(day_parts()))
+    locations = handover.select(*BATCH_LOCATION)
+
+    def stored() -> DataFrame:
+        figures = named(stored_rows=F.count("*"), stored_likes=total("like_count"))
+        return bucket.processed().rows_from(locations).groupBy("batch_id").agg(*figures)
+
+    raw = bucket.raw().rows_from(locations).groupBy("batch_id").agg(F.count("id").alias("raw_rows"))
+    is_done = (F.col("origin") != ownership.LANDING) | F.expr("stored_rows >= tweets_count")
+    earlier = F.when(is_done, ALREADY_STORED).when(F.expr("raw_rows <> tweets_count"), UNREADABLE)
+    known = handover
+    for facts in (raw, stored(), ownership.origins(bucket)):
+        known = known.join(facts, "batch_id", "left")
+    batches = checkpointed(known.fillna(0).withColumn("earlier", earlier))
+    process_batches(batches.where("earlier IS NULL"), bucket, bucket)
+
+    usable = batches.where("raw_rows = tweets_count")
+    files = bucket.raw().files().where(F.concat_ws("-", *DAY_PARTS) >= since)
+    bucket.log("unusable_raw_files", files.join(usable, list(BATCH_LOCATION), "left_anti"))
+    outcome = F.when(F.col("stored_rows") > 0, SUCCESS).otherwise(CLEAN_FAILED)
+    final = batches.select("batch_id", "earlier", "raw_rows").join(stored(), "batch_id", "left")
+    status = F.coalesce("earlier", outcome).alias("status")
+    return final.fillna(0).select("batch_id", status, *final.columns[2:])
+
+
+def _judged(rows: DataFrame, element: Column) -> DataFrame:
+    """`rows` checked, the invalid ones with the `element` that they came from."""
+    checked = RAW_ROW_RULES.check(rows).withColumn("element", F.when(~F.col("is_valid"), element))
+    return checked.drop(OUTCOMES, DOCUMENT, RECORD)
+
+
+def _evidence_kept(
+    checked: DataFrame, sources: DataFrame, bucket: Bucket, audited: bool
+) -> AbstractContextManager:
+    """Quarantine the rejected rows and log the warnings while the block runs."""
+
+    def keep_rejected() -> None:
+        quarantine = bucket.rejected_rows(raw_key=TEXT, element=TEXT)
+        rejected = rejected_rows(checked).where("is_element")
+        quarantine.append_once(rejected, sources.select("raw_key", *DAY_PARTS))
+
+    log = audit.log_flat_stage if audited else audit.log_engagement_warnings
+    return alongside(bucket.spark, keep_rejected, lambda: log(checked, sources, bucket))
 
 
 def _report(checked: DataFrame) -> DataFrame:

@@ -6,19 +6,29 @@ from pyspark.sql import functions as F
 from postloom.functions.columns import named
 from postloom.jobs.admission import GATE_FAILED, SUCCESS, admit
 from postloom.quality.gate import MIN_VALID_RATE
-from postloom.schemas import DAY_PARTS
+from postloom.schemas import DAY_PARTS, INTEGER, TEXT, struct_of
 from postloom.sources.bucket import Bucket
+from postloom.sources.inputs import no_rows
+
+HANDOVER_LOG = "ingested_batches"
+HANDED_OVER = struct_of(
+    batch_id=TEXT, status=TEXT, batch_datetime=TEXT, raw_folder=TEXT, tweets_count=INTEGER
+)
 
 
 def ingest(
-    records: DataFrame, batches: DataFrame, bucket: Bucket, min_valid_rate: float = MIN_VALID_RATE
+    records: DataFrame,
+    batches: DataFrame,
+    bucket: Bucket,
+    min_valid_rate: float = MIN_VALID_RATE,
+    audited: bool = False,
 ) -> DataFrame:
     """Write the raw zone, and return the hand-over to the next stage, which is logged too.
 
     It has one row per batch: its status, time and folder, and the posts and likes that were read
     back from there. Running again stores nothing twice.
     """
-    with admit(records, batches, bucket, min_valid_rate) as admission:
+    with admit(records, batches, bucket, min_valid_rate, audited) as admission:
         bucket.raw().append_once(admission.posts, admission.locations())
 
     figures = {"tweets_count": F.count("*"), "total_likes": F.sum("public_metrics.like_count")}
@@ -33,4 +43,13 @@ def ingest(
         F.when(admitted, folder).alias("raw_folder"),
         *figures,
     )
-    return bucket.log("ingested_batches", handover.fillna(0))
+    return bucket.log(HANDOVER_LOG, handover.fillna(0))
+
+
+def handed_over(bucket: Bucket) -> DataFrame:
+    """The newest hand-over of every batch that the first stage has written to this bucket."""
+    if not bucket.has_log(HANDOVER_LOG):
+        return no_rows(bucket.spark, HANDED_OVER)
+    written = bucket.read_log(HANDOVER_LOG).where(F.col("status") == SUCCESS)
+    newest = F.max_by(F.struct(*HANDED_OVER.names), "recorded_at").alias("newest")
+    return written.groupBy("batch_id").agg(newest).select("newest.*")

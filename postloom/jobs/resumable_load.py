@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from postloom.functions.columns import named
-from postloom.jobs.admission import admit, load_status, storable_rows
+from postloom.functions.engagement import total
+from postloom.jobs import ownership
+from postloom.jobs.admission import admit, load_status, stamped, storable_rows
 from postloom.quality.gate import MIN_VALID_RATE
-from postloom.schemas import TEXT, struct_of
+from postloom.schemas import BATCH_LOCATION, TEXT, struct_of
 from postloom.session import checkpointed
 from postloom.sources.bucket import Bucket
 from postloom.sources.files import FileSystem, unique_name
@@ -38,7 +40,7 @@ def run(
     batches_per_step: int = BATCHES_PER_STEP,
     on_stored: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
-    """Load those of `batches` that aren't finished, and return the `progress` of the whole load.
+    """Load those of `batches` that aren't finished, and return the `progress` of them all.
 
     `on_stored` gets each step's batches once their rows are stored, for example to tell other
     systems. If it raises, the load stops and the next attempt redoes that step.
@@ -56,14 +58,15 @@ def run(
         if on_stored:
             on_stored(step)
         finished.upsert(outcomes.withColumn("attempt", F.lit(attempt)))
-    return progress(bucket)
+    return progress(batches, bucket)
 
 
-def progress(bucket: Bucket) -> DataFrame:
-    """Each finished batch with the rows and likes that the table holds of it."""
-    figures = named(stored_rows=F.count("*"), stored_likes=F.sum("like_count"))
-    stored = bucket.processed().read().groupBy("batch_id").agg(*figures)
-    return journal(bucket).read().join(stored, "batch_id", "left").fillna(0)
+def progress(batches: DataFrame, bucket: Bucket) -> DataFrame:
+    """The finished ones among `batches`, with their rows and likes. No other day is read."""
+    figures = named(stored_rows=F.count("*"), stored_likes=total("like_count"))
+    rows = bucket.processed().rows_from(stamped(batches).select(*BATCH_LOCATION))
+    finished = journal(bucket).read().join(batches, "batch_id", "left_semi")
+    return finished.join(rows.groupBy("batch_id").agg(*figures), "batch_id", "left").fillna(0)
 
 
 def _begin_attempt(finished: KeyedTable) -> int:
@@ -79,7 +82,7 @@ def _load(records: DataFrame, step: DataFrame, bucket: Bucket, min_valid_rate: f
         admit(records, step, bucket, min_valid_rate) as admission,
         storable_rows(admission, bucket) as rows,
     ):
-        table.append_once(rows, admission.locations())
+        table.append_once(ownership.claim(rows, bucket, ownership.LANDING), admission.locations())
     stored = table.rows_from(admission.locations()).groupBy("batch_id").count()
     found = admission.reports.join(stored, "batch_id", "left")
     return found.select("batch_id", load_status("count").alias("status"))

@@ -20,6 +20,9 @@ from postloom.sources.partitioned import PartitionedTable
 
 logger = logging.getLogger(__name__)
 
+EXPIRED = "expired"
+SUPERSEDED = "superseded"
+
 
 @dataclass(frozen=True)
 class ExpiryReport:
@@ -76,6 +79,20 @@ def expired_files(
     return table.files().where(is_expired_day(day_of(table), today, keep_days))
 
 
+def due_files(table: PartitionedTable, today: date, keep_days: int = RETENTION_DAYS) -> DataFrame:
+    """The files of a lasting table that can go: `path`, `batch_date`, `bytes` and the `reason`.
+
+    They are 'expired', or 'superseded' by a correction or compaction. No file is opened.
+    """
+
+    def listed(files: DataFrame, reason: str) -> DataFrame:
+        columns = named(batch_date=day_of(table), bytes="length", reason=F.lit(reason))
+        return files.select("path", *columns)
+
+    expired = listed(expired_files(table, today, keep_days), EXPIRED)
+    return expired.union(listed(table.superseded_files(), SUPERSEDED))
+
+
 def expire_days(
     table: PartitionedTable,
     today: date,

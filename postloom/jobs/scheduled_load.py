@@ -1,18 +1,18 @@
 """The six-hourly run: validate, gate, store with a backup, summarise, and record metrics.
 
 All waiting batches go through the same few Spark jobs together. A batch that fails stores
-nothing and stops no other, and running a batch again stores nothing twice.
+nothing and stops no other, and running a batch again stores only the records that it has gained.
 """
 
 import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.columns import named
-from postloom.functions.engagement import engagement
+from postloom.functions.engagement import ENGAGEMENT, total
 from postloom.jobs.admission import SUCCESS, Admission, admit, load_status, storable_rows
 from postloom.jobs.running import Retry, alongside
 from postloom.operators import listings
@@ -21,7 +21,7 @@ from postloom.quality.gate import MIN_VALID_RATE
 from postloom.schemas import DAY_PARTS, INTEGER
 from postloom.session import checkpointed
 from postloom.sources.bucket import Bucket
-from postloom.sources.outputs import append_new
+from postloom.sources.dated_folders import batch_dataset_name
 
 logger = logging.getLogger(__name__)
 
@@ -40,37 +40,33 @@ def run(
     `read_listing` gives the stored objects. If it or the search for expired ones fails, the run
     goes on and `expired_objects` is null.
     """
-    spark = bucket.spark
+    spark, name = bucket.spark, batch_dataset_name()
     find_expired = partial(_find_expired, read_listing, batches, bucket, keep_days)
     with (
         alongside(spark, find_expired) as (expired,),
         admit(records, batches, bucket, min_valid_rate) as admission,
         storable_rows(admission, bucket) as rows,
     ):
-        retry.run("store", lambda: bucket.tweets().store(rows, _dataset_name()))
+        retry.run("store", lambda: bucket.tweets().store(rows, name))
 
     stored = _stored_rows(admission, bucket)
 
     def back_up() -> None:
-        retry.run("back up", lambda: bucket.backups().store(stored, _dataset_name(), laid_out=True))
+        retry.run("back up", lambda: bucket.backups().store(stored, name, laid_out=True))
 
     def summarise() -> None:
-        append_new(batch_summaries(stored), f"{bucket.root}/tables/batch_summaries", "batch_id")
+        summaries = batch_summaries(stored)
+        bucket.keyed_table("batch_summaries", summaries.schema, "batch_id").upsert(summaries)
 
     with alongside(spark, back_up, summarise):
         metrics = checkpointed(_metrics(admission.reports, stored, expired.result()))
     return bucket.log("run_metrics", metrics)
 
 
-def _dataset_name() -> Column:
-    clock = F.translate(F.substring("batch_datetime", 12, 8), ":", "")
-    return F.concat_ws("_", F.lit("tweets"), clock, "batch_id")
-
-
 def _stored_rows(admission: Admission, bucket: Bucket) -> DataFrame:
     """What storage now holds of the admitted batches. No other batch's files are listed."""
     zone = bucket.tweets()
-    dataset = F.concat_ws("/", *DAY_PARTS, _dataset_name())
+    dataset = F.concat_ws("/", *DAY_PARTS, batch_dataset_name())
     # One row per batch of this run.
     datasets = admission.reports.where("admitted").select(dataset).collect()
     return zone.read(f"{path}.{zone.file_format}" for (path,) in datasets)
@@ -92,7 +88,7 @@ def _find_expired(
 
 
 def _metrics(reports: DataFrame, stored: DataFrame, expired: DataFrame) -> DataFrame:
-    uploads = {"tweets_uploaded": F.count("*"), "total_engagement": F.sum(engagement())}
+    uploads = {"tweets_uploaded": F.count("*"), "total_engagement": total(ENGAGEMENT)}
     found = reports.join(stored.groupBy("batch_id").agg(*named(**uploads)), "batch_id", "left")
     runs = found.fillna(0, list(uploads)).withColumn("status", load_status("tweets_uploaded"))
     folder = F.when(F.col("status") == SUCCESS, F.concat_ws("/", F.lit("tweets"), *DAY_PARTS))

@@ -6,7 +6,8 @@ from pyspark.sql.types import BinaryType, DateType, IntegerType
 from postloom.operators import authors, charts, sketches
 from postloom.schemas import INTEGER, TEXT, struct_of
 from postloom.sources.bucket import Bucket
-from postloom.sources.versioned import KeyedTable, SwappableTable
+from postloom.sources.partitioned import PartitionedTable
+from postloom.sources.versioned import KeyedTable
 
 MONTHLY_RANK = struct_of(
     month=TEXT, position=IntegerType(), username=TEXT, tweet_count=INTEGER, total_engagement=INTEGER
@@ -14,9 +15,10 @@ MONTHLY_RANK = struct_of(
 DAILY_SKETCH = struct_of(tweet_date=DateType(), tweet_count=INTEGER, handles=BinaryType())
 
 
-def chart_datasets(bucket: Bucket) -> SwappableTable:
+def chart_datasets(bucket: Bucket) -> PartitionedTable:
     """The points of the charts, each chart in a folder of its own."""
-    return bucket.swappable_table("charts", charts.CHART_POINT, "chart")
+    root = f"{bucket.root}/tables/charts"
+    return PartitionedTable(bucket.spark, root, charts.CHART_POINT, ("chart",))
 
 
 def refresh_charts(posts: DataFrame, bucket: Bucket) -> DataFrame:
@@ -28,7 +30,7 @@ def refresh_charts(posts: DataFrame, bucket: Bucket) -> DataFrame:
 
 def read_dashboard(bucket: Bucket, name: str) -> DataFrame:
     """The points of one of `charts.DASHBOARDS`. No other chart's files are read."""
-    return chart_datasets(bucket).read(charts.DASHBOARDS[name])
+    return chart_datasets(bucket).read((chart,) for chart in charts.DASHBOARDS[name])
 
 
 def monthly_ranking(bucket: Bucket) -> KeyedTable:

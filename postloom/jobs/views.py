@@ -6,22 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.functions.columns import named
-from postloom.functions.engagement import ENGAGEMENT_RANGES
-from postloom.schemas import COUNTS, FLAT_POST, INTEGER
-from postloom.sources.catalog import refresh_table
+from postloom.functions.engagement import ENGAGEMENT, ENGAGEMENT_RANGES, total, total_sql
+from postloom.functions.times import INSTANT_SQL
+from postloom.schemas import FLAT_POST
+from postloom.sources.bucket import Bucket
+from postloom.sources.catalog import create_database, refresh_table, register
 
-ENGAGEMENT = f"({' + '.join(COUNTS)})"
 TWEET_DATE = "substring(created_at, 1, 10)"
 
 
-def _ratio(total: str, count: str) -> str:
+def _ratio(whole: str, count: str) -> str:
     """An exact quotient to two decimals, as `functions.engagement.rounded_ratio` gives it."""
-    quotient = f"try_divide(CAST({total} AS DECIMAL(23, 0)), CAST({count} AS DECIMAL(19, 0)))"
+    quotient = f"try_divide(CAST({whole} AS DECIMAL(23, 0)), CAST({count} AS DECIMAL(19, 0)))"
     return f"CAST(round({quotient}, 2) AS DOUBLE)"
 
 
 def _mean(column: str) -> str:
-    return _ratio(f"sum({column})", f"count({column})")
+    return _ratio(total_sql(column), f"count({column})")
 
 
 def _engagement_range() -> str:
@@ -37,28 +38,30 @@ def _engagement_range() -> str:
 VIEWS = {
     "daily_tweet_summary": f"""
         SELECT {TWEET_DATE} AS tweet_date, lang, count(*) AS total_tweets,
-            sum(like_count) AS total_likes, sum(retweet_count) AS total_retweets,
-            sum(reply_count) AS total_replies, sum(quote_count) AS total_quotes,
-            sum({ENGAGEMENT}) AS total_engagement,
+            {total_sql("like_count")} AS total_likes,
+            {total_sql("retweet_count")} AS total_retweets,
+            {total_sql("reply_count")} AS total_replies, {total_sql("quote_count")} AS total_quotes,
+            {total_sql(ENGAGEMENT)} AS total_engagement,
             {_mean("like_count")} AS avg_likes, {_mean("retweet_count")} AS avg_retweets,
             {_mean("reply_count")} AS avg_replies, {_mean("quote_count")} AS avg_quotes,
             max(like_count) AS max_likes, max(retweet_count) AS max_retweets
         FROM {{posts}} GROUP BY ALL
     """,
     "hashtag_performance": f"""
-        SELECT hashtags, count(*) AS tweet_count, sum(like_count) AS total_likes,
-            sum({ENGAGEMENT}) AS total_engagement, {_mean("like_count")} AS avg_likes
+        SELECT hashtags, count(*) AS tweet_count, {total_sql("like_count")} AS total_likes,
+            {total_sql(ENGAGEMENT)} AS total_engagement, {_mean("like_count")} AS avg_likes
         FROM {{posts}} WHERE hashtags <> '' GROUP BY ALL
     """,
     "user_performance": f"""
-        SELECT username, user_id, count(*) AS tweet_count, sum(like_count) AS total_likes,
-            sum(retweet_count) AS total_retweets, sum({ENGAGEMENT}) AS total_engagement,
+        SELECT username, user_id, count(*) AS tweet_count, {total_sql("like_count")} AS total_likes,
+            {total_sql("retweet_count")} AS total_retweets,
+            {total_sql(ENGAGEMENT)} AS total_engagement,
             {_mean("like_count")} AS avg_likes, max({TWEET_DATE}) AS last_tweet_date
         FROM {{posts}} GROUP BY ALL
     """,
     "language_trends": f"""
         SELECT {TWEET_DATE} AS tweet_date, lang, count(*) AS tweet_count,
-            sum({ENGAGEMENT}) AS total_engagement
+            {total_sql(ENGAGEMENT)} AS total_engagement
         FROM {{posts}} GROUP BY ALL
     """,
     "engagement_distribution": f"""
@@ -74,11 +77,18 @@ def publish_posts(spark: SparkSession, database: str, home: str, location: str)
 
     No row is copied. `home` is the folder of the database, if that has to be created.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :home", args={"home": home})
+    create_database(spark, database, home)
     refresh_table(spark, f"{database}.posts", location, schema=FLAT_POST)
     return f"{database}.posts"
 
 
+def publish_loaded_posts(bucket: Bucket, database: str) -> str:
+    """The same for the table that the loads write. Call it again to pick up what they added."""
+    create_database(bucket.spark, database, f"{bucket.root}/tables/views")
+    register(bucket.processed(), f"{database}.posts")
+    return f"{database}.posts"
+
+
 def publish_views(spark: SparkSession, database: str, posts_table: str) -> None:
     """Create or replace the views. They hold no rows, so they show whatever the table holds."""
     for name, query in VIEWS.items():
@@ -93,7 +103,7 @@ def prepare_session(posts: DataFrame) -> None:
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query.format(posts='posts')}")
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION from_iso8601_timestamp(text STRING) "
-        "RETURNS TIMESTAMP RETURN try_cast(text AS TIMESTAMP)"
+        f"RETURNS TIMESTAMP RETURN {INSTANT_SQL}"
     )
 
 
@@ -102,13 +112,13 @@ def check_views(spark: SparkSession, database: str) -> DataFrame:
 
     def totals(name: str) -> DataFrame:
         view = spark.table(f"{database}.{name}").withColumnRenamed("total_tweets", "tweet_count")
-        summed = "total_engagement" if "total_engagement" in view.columns else F.lit(None)
+        summed = "total_engagement" if "total_engagement" in view.columns else "bigint(NULL)"
         return view.agg(
             *named(
                 view_name=F.lit(name),
                 row_count=F.count("*"),
                 tweet_count=F.coalesce(F.sum("tweet_count"), F.lit(0)),
-                total_engagement=F.sum(summed).cast(INTEGER),
+                total_engagement=total(summed),
             )
         )
 

@@ -1,8 +1,11 @@
 """The batch loads. Each can be run again on the same `output` and then stores nothing twice."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postloom.jobs import (
+    audit,
+    backups,
     bulk_load,
     chained_load,
     processed_zone,
@@ -16,6 +19,8 @@ from postloom.quality.gate import MIN_VALID_RATE
 from postloom.sources.bucket import Bucket
 from postloom.sources.catalog import table_name_for
 from postloom.sources.inputs import (
+    fixed_folder,
+    is_pattern,
     read_batches,
     read_objects,
     read_posts,
@@ -56,15 +61,32 @@ def ingest_raw_zone(
 
 
 def process_raw_zone(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Second stage: turn raw JSON array files into partitioned Parquet, and return that table."""
+    """Second stage: turn raw JSON files into partitioned Parquet, and return that table."""
     bucket = Bucket.at(spark, output)
-    processed_zone.process_files(read_raw_files(spark, data_dir), bucket)
+    raw_file_report(spark, data_dir, output=bucket.root)
     return bucket.processed().read()
 
 
 def raw_file_report(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Run the second stage, and report each file's status and its stored and rejected rows."""
-    return processed_zone.process_files(read_raw_files(spark, data_dir), Bucket.at(spark, output))
+    bucket = Bucket.at(spark, output)
+    report = processed_zone.process_files(read_raw_files(spark, data_dir), bucket)
+    root, zone, period = f"{fixed_folder(data_dir)}/".rpartition("/raw/")
+    source = Bucket(spark, root)
+    if not (is_pattern(data_dir) and zone and source.has_log(raw_zone.HANDOVER_LOG)):
+        return report
+    in_period = F.concat("raw_folder", F.lit("/")).startswith(f"raw/{period}")
+    handover = raw_zone.handed_over(source).where(in_period)
+    return report.union(processed_zone.process_batches(handover, source, bucket))
+
+
+def process_pending_batches(spark: SparkSession, data_dir: str, *, since: str = "") -> DataFrame:
+    """Second stage on its own: store the unprocessed batches of the bucket given as data folder."""
+    bucket = Bucket.at(spark, data_dir)
+    outcomes = bucket.log("pending_batches", processed_zone.process_pending(bucket, since))
+    if not since:
+        bucket.log("zone_gaps", backups.zone_gaps(bucket))
+    return outcomes
 
 
 def ingest_process_catalog(
@@ -83,6 +105,22 @@ def ingest_process_catalog(
     return spark.table(table)
 
 
+def audited_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_valid_rate: float = MIN_VALID_RATE,
+    table: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """The chained load with its full quality trail, and the report on each batch and validation."""
+    bucket = Bucket.at(spark, output)
+    table = table or table_name_for(bucket.root)
+    records, batches = read_records(spark, data_dir), read_batches(spark, data_dir)
+    chained_load.run(records, batches, bucket, table, min_valid_rate, audited=True)
+    return audit.reports(bucket).read()
+
+
 def load_backlog(
     spark: SparkSession,
     data_dir: str,
@@ -101,8 +139,7 @@ def load_partitioned_table(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Bulk-load the history by batch date, verify it, and report on each partition."""
-    table = Bucket.at(spark, output).processed()
-    return bulk_load.load_verified(read_posts(spark, data_dir), table).partitions
+    return bulk_load.load_verified(read_posts(spark, data_dir), Bucket.at(spark, output)).partitions
 
 
 def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,27 +5,71 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postloom.functions.columns import named
+from postloom.functions.engagement import total
 from postloom.functions.times import batch_date
-from postloom.jobs import bulk_load, compaction, deliveries, retention, stored_summary
+from postloom.jobs import (
+    backups,
+    bulk_load,
+    compaction,
+    deliveries,
+    ownership,
+    retention,
+    stored_summary,
+)
 from postloom.operators import listings, partitions
 from postloom.operators.listings import RETENTION_DAYS
-from postloom.plans import AS_OF
-from postloom.schemas import HISTORY_POST
+from postloom.plans import AS_OF, loads
+from postloom.schemas import HISTORY_POST, LINEAGE
 from postloom.session import checkpointed
 from postloom.sources.bucket import Bucket
-from postloom.sources.catalog import refresh_table
+from postloom.sources.catalog import register
 from postloom.sources.files import RunFolder, output_folder
-from postloom.sources.inputs import read_objects, read_posts, read_table
+from postloom.sources.inputs import fixed_folder, is_pattern, read_objects, read_posts, read_table
 from postloom.sources.partitioned import PartitionedTable
 
 
 def replace_batches(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Let the staged batches replace their earlier rows in the history, and report each batch."""
     bucket = Bucket.at(spark, output)
-    bulk_load.start_history(read_posts(spark, data_dir), bucket.history())
+    bulk_load.load(read_posts(spark, data_dir), bucket)
+    return correct_batches(spark, data_dir, output=bucket.root)
+
+
+def correct_batches(spark: SparkSession, data_dir: str, *, output: str) -> DataFrame:
+    """Let the staged batches replace their rows in a loaded bucket, and report each batch."""
+    bucket = Bucket.at(spark, output)
     delivery = deliveries.accept(read_table(spark, data_dir, "staged_posts"), bucket)
-    actions = deliveries.replace_batches(bucket.history(), delivery)
-    return deliveries.batch_totals(bucket.history(), actions)
+    return deliveries.batch_totals(bucket, deliveries.replace_batches(delivery, bucket).actions)
+
+
+def maintain_loaded_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    today: date = AS_OF.date(),
+    keep_days: int = RETENTION_DAYS,
+    output: str | None = None,
+) -> DataFrame:
+    """Load, correct, compact, catch up on loads and plan retention, and report on each batch."""
+    bucket = Bucket.at(spark, output)
+    bulk_load.load_verified(read_posts(spark, data_dir), bucket)
+    loads.ingest_process_catalog(spark, data_dir, output=bucket.root)
+    correct_batches(spark, data_dir, output=bucket.root)
+    compact_table(spark, bucket.root)
+    posts = loads.ingest_process_catalog(spark, data_dir, output=bucket.root)
+    due = plan_retention(spark, bucket.root, today=today, keep_days=keep_days)
+
+    figures = {"row_count": F.count("*"), "total_likes": total("like_count")}
+    day = retention.day_of(bucket.processed()).alias("batch_date")
+    batches = posts.groupBy(day, "batch_id").agg(*named(**figures))
+    expired = due.where(F.col("reason") == retention.EXPIRED).select("batch_date", "reason")
+    return (
+        batches.join(ownership.origins(bucket), "batch_id", "left")
+        .join(expired.distinct(), "batch_date", "left")
+        .withColumn("expired", F.isnotnull("reason"))
+        .select("batch_date", "batch_id", "origin", *figures, "expired")
+    )
 
 
 def upsert_latest_posts(
@@ -48,17 +92,34 @@ def update_daily_summary(
     return stored_summary.read_summary(table)
 
 
-def compact_history(
+def compact_table(
     spark: SparkSession, data_dir: str, *, target_bytes: int = compaction.TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Merge the small files of the history table in the bucket given as the data folder."""
-    return compaction.compact(Bucket.at(spark, data_dir).history(), target_bytes=target_bytes)
+    """Merge and cluster the files of loads and streams in the bucket given as the data folder."""
+    table = Bucket.at(spark, data_dir).processed(**LINEAGE)
+    return compaction.compact(table, target_bytes=target_bytes)
 
 
 def refresh_catalog(spark: SparkSession, data_dir: str, *, table: str) -> DataFrame:
-    """Pick up new partitions and columns in the bucket given as the data folder."""
-    zone = Bucket.at(spark, data_dir).processed()
-    return partitions.monthly_coverage(refresh_table(spark, table, zone.root, zone.partition_by))
+    """Pick up new, corrected and compacted days in the bucket given as the data folder."""
+    return partitions.monthly_coverage(register(Bucket.at(spark, data_dir).processed(), table))
+
+
+def plan_retention(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    today: date = AS_OF.date(),
+    keep_days: int = RETENTION_DAYS,
+) -> DataFrame:
+    """Log the expired and superseded files of the posts in the bucket given as the data folder."""
+    bucket = Bucket.at(spark, data_dir)
+    return bucket.log("due_files", retention.due_files(bucket.processed(), today, keep_days))
+
+
+def restore_from_backup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each batch of the bucket given as data folder with its backup, and repair it."""
+    return backups.restore(Bucket.at(spark, data_dir))
 
 
 def retention_cleanup(
@@ -116,4 +177,11 @@ def storage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_backups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches whose Parquet file or JSON twin is missing or empty."""
-    return listings.unsound_pairs(read_objects(spark, data_dir))
+    objects = read_objects(spark, data_dir)
+    if not is_pattern(data_dir):
+        return listings.unsound_pairs(objects)
+    # The two-stage load puts many batches in one file, so its zones are compared by batch.
+    twins = objects.where(~F.col("object_key").rlike(r"\A(processed|raw)/.*/part-[^/]*\z"))
+    gaps = backups.zone_gaps(Bucket.at(spark, fixed_folder(data_dir)))
+    by_batch = gaps.select(*named(layout=F.lit("processed"), stem="batch_id", problem="problem"))
+    return listings.unsound_pairs(twins).unionByName(by_batch, allowMissingColumns=True)

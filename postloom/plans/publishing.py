@@ -1,12 +1,15 @@
 """Hand the posts to their readers: as views, chart datasets, dated folders and exports."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.functions.engagement import engagement
-from postloom.jobs import serving, views
+from postloom.jobs import deliveries, serving, stored_views, views
 from postloom.operators import reshape
 from postloom.operators.engagement import by_language
+from postloom.plans import loads
 from postloom.schemas import NESTED_POST
 from postloom.sources.bucket import Bucket
 from postloom.sources.catalog import table_name_for
@@ -14,18 +17,64 @@ from postloom.sources.files import output_folder
 from postloom.sources.inputs import read_posts, read_table, table_path
 from postloom.sources.outputs import write_csv, write_json
 
+LOADED_POSTS = "/processed/*"
+
 
 def publish_analytics_views(
     spark: SparkSession, data_dir: str, *, database: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Publish the stored posts and the five standard views in a database, and read each view."""
-    location = table_path(data_dir, "processed_posts")
-    database = database or table_name_for(location, "analytics")
-    table = views.publish_posts(spark, database, output_folder(spark, output), location)
+    database = database or table_name_for(data_dir, "analytics")
+    if data_dir.endswith(LOADED_POSTS):
+        bucket = Bucket.at(spark, data_dir.removesuffix(LOADED_POSTS))
+        table = views.publish_loaded_posts(bucket, database)
+    else:
+        location = table_path(data_dir, "processed_posts")
+        table = views.publish_posts(spark, database, output_folder(spark, output), location)
     views.publish_views(spark, database, table)
     return views.check_views(spark, database)
 
 
+def views_over_loaded_table(
+    spark: SparkSession, data_dir: str, *, database: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Load history, raw files and landing records under the views, and read those after each."""
+    bucket = Bucket.at(spark, output)
+    database = database or table_name_for(bucket.root, "analytics")
+    steps = (loads.load_partitioned_table, loads.process_raw_zone, loads.ingest_process_catalog)
+    readings = []
+    for number, load in enumerate(steps, start=1):
+        load(spark, data_dir, output=bucket.root)
+        table = views.publish_loaded_posts(bucket, database)
+        if number == 1:
+            views.publish_views(spark, database, table)
+        reading = views.check_views(spark, database).select(F.lit(number).alias("load_number"), "*")
+        readings.append(bucket.log("view_checks", reading))
+    return reduce(DataFrame.union, readings)
+
+
+def store_views(
+    spark: SparkSession, data_dir: str, *, database: str | None = None, since: str = ""
+) -> DataFrame:
+    """Update the five views as tables from the days `since` of the bucket given as data folder."""
+    bucket = Bucket.at(spark, data_dir)
+    database = database or table_name_for(bucket.root, "stored_views")
+    days = [day for day in bucket.processed().folders() if "-".join(day) >= since]
+    stored_views.refresh(bucket, database, days if since else None)
+    return stored_views.overview(bucket, database)
+
+
+def correct_stored_views(
+    spark: SparkSession, data_dir: str, *, database: str | None = None, output: str
+) -> DataFrame:
+    """Apply the staged batches to a loaded bucket and to its stored views, once per delivery."""
+    bucket = Bucket.at(spark, output)
+    database = database or table_name_for(bucket.root, "stored_views")
+    delivery = deliveries.accept(read_table(spark, data_dir, "staged_posts"), bucket)
+    stored_views.apply_delivery(delivery, bucket, database)
+    return stored_views.overview(bucket, database)
+
+
 def query(spark: SparkSession, data_dir: str, *, sql: str) -> DataFrame:
     """Run SQL of your own on the table `posts` and the five standard views."""
     views.prepare_session(read_posts(spark, data_dir))

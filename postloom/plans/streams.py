@@ -1,12 +1,16 @@
 """The streams, run until they have caught up. Run again on the same `output`, they resume."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from postloom.models import sentiment
 from postloom.quality.gate import MIN_VALID_RATE
 from postloom.schemas import FLAT_POST
+from postloom.session import checkpointed
 from postloom.sources.bucket import Bucket
-from postloom.sources.inputs import read_batches, stream_table
-from postloom.streaming import feed, landing
+from postloom.sources.files import FileSystem
+from postloom.sources.inputs import read_batches, read_posts, read_table, stream_table
+from postloom.streaming import feed, landing, scoring
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -61,5 +65,29 @@ def stream_daily_top_hashtags(
     return feed.daily_top_tags(_feed(spark, data_dir), Bucket.at(spark, output)).when_caught_up()
 
 
+def score_arriving_posts(
+    spark: SparkSession, data_dir: str, *, model: str, output: str | None = None
+) -> DataFrame:
+    """Give each arriving valid post a sentiment by a saved model, and count its sightings."""
+    posts = stream_table(spark, data_dir, "staged_posts")
+    saved = sentiment.SentimentModel.load(spark, model)
+    scored = scoring.score_posts(posts, saved, Bucket.at(spark, output)).when_caught_up()
+    latest = F.max_by("sentiment", "increment").alias("sentiment")
+    return scored.groupBy("tweet_id", "text").agg(F.count("*").alias("sightings"), latest)
+
+
+def stream_sentiment_scoring(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Train the sentiment model unless the bucket has one, and score the arriving posts with it."""
+    bucket = Bucket.at(spark, output)
+    model = f"{bucket.root}/model"
+    if not FileSystem(spark, model).exists(model):
+        labels = read_table(spark, data_dir, "sentiment_labels")
+        examples = sentiment.labelled_posts(read_posts(spark, data_dir), labels)
+        sentiment.train(checkpointed(examples.where("label IS NOT NULL")), model)
+    return score_arriving_posts(spark, data_dir, model=model, output=bucket.root)
+
+
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "feed_posts")

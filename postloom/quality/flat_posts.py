@@ -32,7 +32,7 @@ def check_rows(rows: DataFrame) -> DataFrame:
 
 def engagement_warnings(checked: DataFrame) -> DataFrame:
     """The valid rows whose counts are implausible, each with its `warning` and a `message`."""
-    warned = checked.select("tweet_id", "batch_id", _warning().alias("warning")).dropna()
+    warned = checked.select("tweet_id", "batch_id", warning_kind().alias("warning")).dropna()
     messages = [
         F.when(F.col("warning") == warning, F.format_string(message, "tweet_id"))
         for warning, message in WARNING_MESSAGES.items()
@@ -51,14 +51,15 @@ def batch_reports(checked: DataFrame) -> DataFrame:
             invalid_tweets=F.count_if(~valid),
             error_count=F.sum(faults),
             null_text_count=F.count_if(F.isnull("text")),
-            warning_count=F.count(_warning()),
+            warning_count=F.count(warning_kind()),
             passed=F.bool_and(valid),
             can_store=F.bool_or(valid),
         )
     )
 
 
-def _warning() -> Column:
+def warning_kind() -> Column:
+    """What is implausible about a valid row's counts, or null."""
     # Valid counts have no upper limit, so adding them up could overflow.
     warning = F.when(F.greatest(*COUNTS) == 0, "zero_engagement").when(
         F.col("quote_count") > F.col("reply_count"), "quote_gt_reply"

@@ -19,6 +19,14 @@ COUNTS = ("like_count", "retweet_count", "reply_count", "quote_count")
 DAY_PARTS = ("year", "month", "day")
 DEFAULT_LANG = "en"
 
+# Where the rows of a batch are found in a dated table, and what each row is stamped with.
+BATCH_LOCATION = ("batch_id", *DAY_PARTS)
+BATCH_STAMP = (*BATCH_LOCATION, "batch_datetime")
+
+# Further columns by which some loads recognise the rows that they have stored.
+STREAM_LINEAGE = {"stream": TEXT, "increment": INTEGER}
+LINEAGE = {"raw_key": TEXT, "record_id": INTEGER, **STREAM_LINEAGE}
+
 
 def struct_of(base: StructType | None = None, **fields: DataType) -> StructType:
     """A schema with the fields of `base` followed by the given nullable fields."""

@@ -1,6 +1,5 @@
 """The Spark session and the shared folder that jobs work in."""
 
-import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -42,7 +41,7 @@ def is_single_machine(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a single-machine session falls back to a temporary folder.
+    Only a single-machine session falls back to a folder in its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
@@ -50,7 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_single_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="postloom-"))
+    context.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch")
     return context.getCheckpointDir()
 
 

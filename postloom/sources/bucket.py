@@ -4,8 +4,9 @@ tweets/YYYY/MM/DD/, tweets-raw/YYYY/MM/DD/   each batch as Parquet, and its JSON
 raw/year=/month=/day=/batch_id=/             validated posts as nested JSON lines
 processed/year=/month=/day=/                 flat posts as Parquet, for the catalog
 quarantine/                                  faults of records, and rejected flat rows
+audit/                                       errors and warnings of both validations
 deliveries/                                  staged flat rows as they came, valid and invalid apart
-tables/                                      tables that are corrected, merged or refreshed
+tables/                                      tables that are merged or refreshed
 logs/                                        reports and metrics, one folder per run
 _checkpoints/                                how far each stream has got, and its state
 """
@@ -18,7 +19,6 @@ from pyspark.sql.types import DataType, StructType
 from postloom.schemas import (
     DAY_PARTS,
     FLAT_POST,
-    HISTORY_POST,
     INTEGER,
     NESTED_POST,
     TEXT,
@@ -26,10 +26,10 @@ from postloom.schemas import (
     struct_of,
 )
 from postloom.sources.dated_folders import DatedFolders
-from postloom.sources.files import output_folder
+from postloom.sources.files import FileSystem, output_folder
 from postloom.sources.outputs import append_to_log
 from postloom.sources.partitioned import PartitionedTable
-from postloom.sources.versioned import KeyedTable, SwappableTable
+from postloom.sources.versioned import KeyedTable
 
 VIOLATION = struct_of(
     record_id=INTEGER,
@@ -82,18 +82,10 @@ class Bucket:
         schema = struct_of(FLAT_POST, failed_fields=TEXT, **lineage)
         return self.dated_table("quarantine/rows", schema)
 
-    def history(self) -> SwappableTable:
-        """The stored posts as a table whose days can be corrected and compacted."""
-        return self.swappable_table("history", HISTORY_POST, "batch_date")
-
     def dated_table(self, folder: str, schema: StructType) -> PartitionedTable:
-        """An append-only Parquet table with `schema` and the partitions year, month and day."""
+        """A Parquet table with `schema` and the partitions year, month and day."""
         return PartitionedTable(self.spark, f"{self.root}/{folder}", dated(schema))
 
-    def swappable_table(self, name: str, schema: StructType, partition: str) -> SwappableTable:
-        """A table under `tables/` whose partitions are replaced atomically."""
-        return SwappableTable(self.spark, f"{self.root}/tables/{name}", schema, partition)
-
     def keyed_table(self, name: str, schema: StructType, *keys: str) -> KeyedTable:
         """A table under `tables/` whose rows are upserted atomically."""
         return KeyedTable(self.spark, f"{self.root}/tables/{name}", schema, keys)
@@ -102,6 +94,10 @@ class Bucket:
         """Add `rows` to a log, and return them as they were written."""
         return append_to_log(rows, f"{self.root}/logs/{name}")
 
+    def has_log(self, name: str) -> bool:
+        """Whether anything has been logged under `name`."""
+        return FileSystem(self.spark, self.root).exists(f"{self.root}/logs/{name}")
+
     def read_log(self, name: str) -> DataFrame:
         """All entries of a log, each with its `run` and the time `recorded_at`."""
         return self.spark.read.parquet(f"{self.root}/logs/{name}")

@@ -1,13 +1,17 @@
 """Catalog tables over Parquet folders, so that SQL users can query them by name."""
 
+import json
 from collections.abc import Sequence
 from hashlib import sha256
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from postloom.schemas import TEXT, struct_of
+from postloom.sources.commits import REWRITTEN
 from postloom.sources.files import FileSystem
+from postloom.sources.partitioned import PartitionedTable
 
 
 def table_name_for(location: str, prefix: str = "posts") -> str:
@@ -15,6 +19,12 @@ def table_name_for(location: str, prefix: str = "posts") -> str:
     return f"{prefix}_{sha256(location.encode()).hexdigest()[:12]}"
 
 
+def create_database(spark: SparkSession, name: str, home: str) -> None:
+    """Create the database `name` in the folder `home`, unless it exists."""
+    home = FileSystem(spark, home).qualified(home)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION :home", args={"home": home})
+
+
 def file_schema(spark: SparkSession, location: str, partition_by: Sequence[str] = ()) -> StructType:
     """The columns of all Parquet files under `location`, matched by name; partitions as text."""
     merged = spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(location)
@@ -31,13 +41,14 @@ def refresh_table(
     """Create the external table `name` if need be, and pick up new files, partitions and columns.
 
     Without a `schema` the columns are found in the files. No file is changed: a column that an
-    older file lacks reads as null.
+    older file lacks reads as null. A new `location` is applied, or refused if there are partitions.
     """
     # The catalog would take a relative path to lie in its warehouse folder.
     location = FileSystem(spark, location).qualified(location)
     if schema is None:
         schema = file_schema(spark, location, partition_by)
     if spark.catalog.tableExists(name):
+        _follow(spark, name, location, partition_by)
         known = set(spark.table(name).columns)
         added = [field for field in schema if field.name not in known]
         if added:
@@ -55,5 +66,27 @@ def refresh_table(
     return spark.table(name)
 
 
+def register(table: PartitionedTable, name: str) -> DataFrame:
+    """Create or refresh the catalog table `name` over `table`, swapped partitions included."""
+    spark, root = table.spark, table.rewrites().root
+    FileSystem(spark, root).make_folder(root)
+    refresh_table(spark, name, root, table.partition_by, table.schema)
+    values = ", ".join(f"{column} = ?" for column in table.partition_by)
+    for partition, folder in table.folders().items():
+        if folder.startswith(REWRITTEN):
+            arguments = [*(value or None for value in partition), f"{root}/{folder}"]
+            spark.sql(f"ALTER TABLE {name} PARTITION ({values}) SET LOCATION ?", arguments)
+    return spark.table(name)
+
+
+def _follow(spark: SparkSession, name: str, location: str, partition_by: Sequence[str]) -> None:
+    known = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])["location"]
+    if location in map(FileSystem(spark, known).qualified, (known, unquote(known))):
+        return
+    if partition_by:
+        raise ValueError(f"The partitioned table {name} lies at {known}, not at {location}")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION :location", args={"location": location})
+
+
 def _column_list(fields: Sequence[StructField]) -> str:
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in fields)

@@ -1,18 +1,33 @@
 """Datasets in plain dated folders: `<zone>/YYYY/MM/DD/<name>.<format>/`."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postloom.functions.times import day_parts
-from postloom.schemas import DAY_PARTS, FLAT_POST
+from postloom.schemas import DAY_PARTS, FLAT_POST, TEXT, struct_of
+from postloom.sources.commits import Rewrites
 from postloom.sources.files import FileSystem, staging_folder
-from postloom.sources.inputs import no_rows
+from postloom.sources.inputs import FILE_PATH, no_rows
 from postloom.sources.partitioned import partitioned_writer
 
+DATASET = "dataset"
+
+
+class ConflictError(RuntimeError):
+    """A stored dataset holds rows that the new version of it lacks."""
+
+
+def batch_dataset_name() -> Column:
+    """The name under which a row's batch is stored: `tweets_HHMMSS_<batch>`."""
+    clock = F.translate(F.substring("batch_datetime", 12, 8), ":", "")
+    return F.concat_ws("_", F.lit("tweets"), clock, "batch_id")
+
 
 @dataclass(frozen=True)
 class DatedFolders:
@@ -25,27 +40,85 @@ class DatedFolders:
     schema: StructType = FLAT_POST
 
     def store(self, rows: DataFrame, name: Column, laid_out: bool = False) -> None:
-        """Write one dataset per day and `name`. A dataset that exists already is left as it is.
+        """Write one dataset per day and `name`, each of which `rows` hold whole.
+
+        A dataset that exists already gets the rows that it lacks. If it has others, nothing is
+        written and `ConflictError` is raised.
+        """
+        files, root = FileSystem(self.spark, self.bucket), f"{self.bucket}/{self.zone}"
+        with self._staged(rows, name, laid_out) as staged:
+            present = set(files.existing(f"{root}/{path}" for path in staged))
+            known = {path: staged.pop(path) for path in list(staged) if f"{root}/{path}" in present}
+            if known:
+                self._complete(self.read(known), self._scan(list(known.values())), name)
+            files.move_all({source: f"{root}/{path}" for path, source in staged.items()})
+
+    def replace(self, rows: DataFrame, name: Column) -> None:
+        """Make `rows` the content of their datasets. Earlier files stay, but aren't read again."""
+        rewrites = self._rewrites()
+        before, revision, root = rewrites.current(), rewrites.new_revision(), rewrites.root
+        with self._staged(rows, name) as staged:
+            present = set(rewrites.files.existing(f"{root}/{path}" for path in staged))
+            present |= {f"{root}/{rewrites.home_of(folder)}" for folder in before.folders}
+            aside = {path: f"{revision}/{path}" for path in staged if f"{root}/{path}" in present}
+            rewrites.files.move_all({staged[it]: f"{root}/{aside.get(it, it)}" for it in staged})
+        rewrites.switch(before, aside.values())
+
+    def read(self, periods: Iterable[str] = ("",)) -> DataFrame:
+        """The rows under folders such as '2026/06' or '2026/06/15'. No other folder is listed."""
+        return self._scan(self._folders(periods))
+
+    def salvage(self) -> DataFrame:
+        """All rows that can still be read, each with its `dataset`: 'YYYY/MM/DD/<name>'."""
+        if not (folders := self._folders([""])):
+            return no_rows(self.spark, struct_of(self.schema, **{DATASET: TEXT}))
+        dataset_of_file = rf"((?:[^/]*/){{3}}[^/]*)\.{self.file_format}/[^/]*\z"
+        encoded = F.regexp_extract(FILE_PATH, dataset_of_file, 1)
+        path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        return self._scan(folders, ignoreCorruptFiles=True).withColumn(DATASET, path)
+
+    def _complete(self, stored: DataFrame, offered: DataFrame, name: Column) -> None:
+        if surplus := stored.exceptAll(offered).first():
+            raise ConflictError(f"{self.zone} holds other rows of the batch {surplus.batch_id}")
+        rewrites = self._rewrites()
+        with self._staged(offered.exceptAll(stored), name) as missing:
+            moved = {rewrites.home_of(folder): folder for folder in rewrites.current().folders}
+            rewrites.files.move_all(
+                {
+                    file: f"{rewrites.root}/{moved.get(path, path)}{file.removeprefix(source)}"
+                    for path, source in missing.items()
+                    for file in rewrites.files.children(source)
+                }
+            )
+
+    @contextmanager
+    def _staged(
+        self, rows: DataFrame, name: Column, laid_out: bool = False
+    ) -> Iterator[dict[str, str]]:
+        """Where each dataset lies for now, by its path in the zone.
 
         Spark can only write `column=value` folders, so one job writes all datasets to a staging
         folder, from where each is renamed into place whole.
         """
-        located = rows.select(*self.schema.names).withColumns({**day_parts(), "name": name})
-        writer = partitioned_writer(located, [*DAY_PARTS, "name"], self.file_format, laid_out)
+        located = rows.withColumns({**day_parts(), "name": name})
+        columns = located.select(*self.schema.names, *DAY_PARTS, "name")
+        writer = partitioned_writer(columns, [*DAY_PARTS, "name"], self.file_format, laid_out)
         with staging_folder(self.spark, f"{self.bucket}/_staging") as staging:
             written = f"{staging.path}/rows"
             writer.save(written)
-            for dataset in staging.glob(f"{written}/year=*/month=*/day=*/name=*"):
-                plain = re.sub(r"/\w+=", "/", dataset.removeprefix(written))
-                target = f"{self.bucket}/{self.zone}{plain}.{self.file_format}"
-                if not staging.exists(target):
-                    staging.move(dataset, target)
+            datasets = staging.glob(f"{written}/year=*/month=*/day=*/name=*")
+            plain = (re.sub(r"/\w+=", "/", each.removeprefix(written))[1:] for each in datasets)
+            yield {f"{path}.{self.file_format}": each for path, each in zip(plain, datasets)}
 
-    def read(self, periods: Iterable[str] = ("",)) -> DataFrame:
-        """The rows under folders such as '2026/06' or '2026/06/15'. No other folder is listed."""
-        folders = (f"{self.bucket}/{self.zone}/{period}" for period in periods)
-        present = list(filter(FileSystem(self.spark, self.bucket).exists, folders))
-        if not present:
+    def _rewrites(self) -> Rewrites:
+        return Rewrites(self.spark, f"{self.bucket}/{self.zone}")
+
+    def _folders(self, periods: Iterable[str]) -> list[str]:
+        rewrites = self._rewrites()
+        return rewrites.resolve(f"{rewrites.root}/{period}".rstrip("/") for period in periods)
+
+    def _scan(self, folders: list[str], **options) -> DataFrame:
+        if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.format(self.file_format).schema(self.schema)
-        return reader.option("recursiveFileLookup", True).load(present)
+        return reader.load(folders, recursiveFileLookup=True, **options)

@@ -1,9 +1,11 @@
 """Folder-level operations on any file system that Spark can write to."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import compress
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -12,6 +14,10 @@ from postloom.session import shared_folder
 
 logger = logging.getLogger(__name__)
 
+# On an object store each call waits for the network, and a rename is a copy.
+MAX_PARALLEL_CALLS = 32
+CALLS_PER_THREAD = 4
+
 
 def unique_name() -> str:
     """A name that no other run uses and that sorts by the time it was made."""
@@ -49,10 +55,34 @@ class FileSystem:
         """The paths that match `pattern`, sorted."""
         return [match.getPath().toString() for match in self._matches(pattern)]
 
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest path that matches `pattern`."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().toString() if matches else None
+    def visible(self, pattern: str) -> list[str]:
+        """The paths that match `pattern`, but for those whose name marks them as hidden."""
+        return list(filter(_is_visible, self.glob(pattern)))
+
+    def children(self, folder: str) -> list[str]:
+        """The visible files and folders in `folder`."""
+        listed = (entry.getPath().toString() for entry in self._fs.listStatus(self._path(folder)))
+        return list(filter(_is_visible, listed))
+
+    def ancestors(self, path: str) -> Iterator[str]:
+        """`path` and the folders above it, nearest first."""
+        folder = self._path(path)
+        while not folder.isRoot():
+            yield folder.toString()
+            folder = folder.getParent()
+
+    def existing(self, paths: Iterable[str]) -> list[str]:
+        """Those of `paths` that exist."""
+        paths = list(paths)
+        return list(compress(paths, _in_parallel(self.exists, paths)))
+
+    def make_folder(self, path: str) -> None:
+        """Create the folder `path` and those above it, unless they exist."""
+        self._fs.mkdirs(self._path(path))
+
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """Rename each source to its target, several at a time."""
+        _in_parallel(lambda source: self.move(source, targets[source]), list(targets))
 
     def move(self, source: str, target: str) -> None:
         """Rename `source` to `target`, which must not exist yet."""
@@ -120,3 +150,15 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[RunFolder]:
         yield folder
     finally:
         folder.remove(folder.path)
+
+
+def _is_visible(path: str) -> bool:
+    return not path.rpartition("/")[2].startswith(("_", "."))
+
+
+def _in_parallel(call: Callable[[str], object], paths: list[str]) -> list:
+    threads = min(MAX_PARALLEL_CALLS, len(paths) // CALLS_PER_THREAD)
+    if threads < 2:
+        return list(map(call, paths))
+    with ThreadPoolExecutor(threads) as pool:
+        return list(pool.map(call, paths))

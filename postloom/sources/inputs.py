@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from postloom.functions.columns import named
 from postloom.schemas import FLAT_POST, INPUT_TABLES
 from postloom.session import on_all_cores
+from postloom.sources.commits import current_matches
 from postloom.sources.files import FileSystem
 
 FILE_PATH = "_metadata.file_path"
@@ -43,10 +44,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history: one row per sighting of a post in a batch.
 
-    With a pattern such as 'bucket/tweets/2026/06/*', no other folder is listed or read.
+    With a pattern such as 'bucket/tweets/2026/06/*', no other folder is listed or read. Folders
+    that have been corrected or compacted are read as they are now.
     """
-    if _is_pattern(data_dir):
-        return spark.read.schema(FLAT_POST).parquet(data_dir, recursiveFileLookup=True)
+    if is_pattern(data_dir):
+        if not FileSystem(spark, data_dir).glob(data_dir):
+            raise FileNotFoundError(f"Nothing matches {data_dir}")
+        paths = current_matches(spark, data_dir)
+        if not paths:
+            return no_rows(spark, FLAT_POST)
+        return spark.read.schema(FLAT_POST).parquet(*paths, recursiveFileLookup=True)
     return read_table(spark, data_dir, "processed_posts")
 
 
@@ -55,7 +62,7 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A pattern names files of JSON lines, each of which is one batch.
     """
-    if not _is_pattern(data_dir):
+    if not is_pattern(data_dir):
         return on_all_cores(read_table(spark, data_dir, "landing_records"), "record_id")
     number = F.monotonically_increasing_id()
     columns = named(record_id=number, batch_id=F.md5(FILE_PATH), payload="value")
@@ -67,7 +74,7 @@ def read_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
     For a pattern they are the hash of each file's path and the time the file was written.
     """
-    if not _is_pattern(data_dir):
+    if not is_pattern(data_dir):
         return read_table(spark, data_dir, "landing_batches")
     files = spark.read.format("binaryFile").load(data_dir)
     return files.select(*named(batch_id=F.md5(FILE_PATH), started_at="modificationTime"))
@@ -76,14 +83,13 @@ def read_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of the raw zone: `raw_key`, `batch_id`, `batch_datetime` and the text `body`.
 
-    A pattern such as 'bucket/raw/*' names JSON array files, whose paths tell the batch.
+    A pattern such as 'bucket/raw/*' names JSON array files, whose paths tell the batch. Any other
+    file there is read too, so that it gets reported, but for the first stage's own batch folders.
     """
-    if not _is_pattern(data_dir):
+    if not is_pattern(data_dir):
         return on_all_cores(read_table(spark, data_dir, "raw_files"), "raw_key")
-    files = spark.read.text(
-        data_dir, wholetext=True, recursiveFileLookup=True, pathGlobFilter="tweets_*.json"
-    )
-    return files.select(
+    files = spark.read.text(data_dir, wholetext=True, recursiveFileLookup=True)
+    return files.where(~F.col(FILE_PATH).contains("/batch_id=")).select(
         *named(
             raw_key=FILE_PATH,
             batch_id=F.regexp_extract(FILE_PATH, RAW_FILE_PATH, 7),
@@ -99,9 +105,9 @@ def read_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     The pattern 'bucket/*' lists that bucket's non-empty files without opening them. The parts of
     a dataset count as one object. For millions of objects, use the store's inventory as the table.
     """
-    if not _is_pattern(data_dir):
+    if not is_pattern(data_dir):
         return read_table(spark, data_dir, "stored_objects")
-    bucket = data_dir.partition("*")[0].rpartition("/")[0]
+    bucket = fixed_folder(data_dir)
     prefix = FileSystem(spark, bucket).qualified(bucket).rstrip("/") + "/"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(bucket)
     file_key = F.substr("path", F.lit(len(prefix) + 1))
@@ -116,5 +122,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
-def _is_pattern(data_dir: str) -> bool:
+def is_pattern(data_dir: str) -> bool:
+    """Whether `data_dir` names files directly, and not a folder of input tables."""
     return "*" in data_dir
+
+
+def fixed_folder(pattern: str) -> str:
+    """The folder above the first '*' of a pattern."""
+    return pattern.partition("*")[0].rpartition("/")[0]

@@ -50,14 +50,6 @@ def append_to_log(rows: DataFrame, path: str) -> DataFrame:
     return write_parquet(stamped, f"{path}/run={unique_name()}").drop("recorded_at")
 
 
-def append_new(rows: DataFrame, path: str, key: str) -> None:
-    """Add to a Parquet table with one row per `key` those of `rows` that it doesn't hold yet."""
-    spark = rows.sparkSession
-    if FileSystem(spark, path).exists(path):
-        rows = rows.join(spark.read.schema(rows.schema).parquet(path), key, "left_anti")
-    rows.write.parquet(path, mode="append", compression="snappy")
-
-
 def write_json(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as UTF-8 JSON lines, nulls included, to a folder that doesn't exist yet."""
     rows.write.json(path, ignoreNullFields=False)

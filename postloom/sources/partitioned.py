@@ -1,12 +1,18 @@
-"""Append-only tables of plain files in `column=value` folders, which any SQL engine can read."""
+"""Tables of plain files in `column=value` folders. Loads append, and upkeep swaps partitions."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from postloom.schemas import DAY_PARTS, INSTANT, INTEGER, TEXT, struct_of
+from postloom.session import checkpointed
+from postloom.sources.commits import REWRITTEN, Commit, Rewrites
 from postloom.sources.files import FileSystem
 from postloom.sources.inputs import no_rows
 
@@ -14,6 +20,12 @@ WRITE_OPTIONS = {"parquet": {"compression": "snappy"}, "json": {"ignoreNullField
 
 BINARY_FILE = struct_of(path=TEXT, modificationTime=INSTANT, length=INTEGER, content=BinaryType())
 
+# The folder name under which Spark files an empty or null partition value.
+EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# The values of a table's partition columns.
+Partition = tuple[str, ...]
+
 
 def partitioned_writer(
     rows: DataFrame,
@@ -41,12 +53,22 @@ class PartitionedTable:
     file_format: str = "parquet"
 
     def exists(self) -> bool:
-        """Whether the table has ever been written to."""
-        return FileSystem(self.spark, self.root).exists(self.root)
+        """Whether the table has ever held a row."""
+        return bool(FileSystem(self.spark, self.root).glob(f"{self.root}/{self.partition_by[0]}=*"))
+
+    def rewrites(self) -> Rewrites:
+        """The record of the partitions that have been swapped."""
+        return Rewrites(self.spark, self.root)
 
-    def read(self) -> DataFrame:
-        """All rows; none if nothing has been written yet."""
-        return self._read_folders([self.root])
+    def folders(self) -> dict[Partition, str]:
+        """The folder that each partition is now read from, relative to the root."""
+        rewrites = self.rewrites()
+        homes = rewrites.folders(self._pattern())
+        return {self._partition_of(it): it for it in (*homes, *rewrites.current().folders)}
+
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """The rows of the partitions that begin with these values, or of all."""
+        return self._scan(self._folders_of(partitions))
 
     def rows_from(self, sources: DataFrame) -> DataFrame:
         """The rows that agree with a row of `sources`, such as a batch, in all of its columns.
@@ -55,16 +77,19 @@ class PartitionedTable:
         """
         if not self.exists():
             return no_rows(self.spark, self.schema)
-        candidates = self._read_folders(self._folders_of(sources))
+        is_dated = self.partition_by[:3] == DAY_PARTS and set(DAY_PARTS) <= set(sources.columns)
+        candidates = self.read(days_of(sources) if is_dated else None)
         return candidates.join(sources, sources.columns, "left_semi").select(*self.schema.names)
 
     def files(self) -> DataFrame:
-        """One row per data file: `path`, `length`, `modificationTime` and its partition values."""
-        listing = struct_of(BINARY_FILE, **dict.fromkeys(self.partition_by, TEXT))
-        partitions = "/".join(f"{name}=*" for name in self.partition_by)
-        if not FileSystem(self.spark, self.root).last_match(f"{self.root}/{partitions}"):
-            return no_rows(self.spark, listing).drop("content")
-        return replace(self, schema=listing, file_format="binaryFile").read().drop("content")
+        """One row per data file in use: `path`, `length`, `modificationTime` and its partition."""
+        return self._list(self.folders().values())
+
+    def superseded_files(self) -> DataFrame:
+        """The same for the files that no reader uses, for the store's clean-up to expire."""
+        patterns = (self._pattern(), f"{REWRITTEN}/*/{self._pattern()}")
+        stored = {folder for pattern in patterns for folder in self.rewrites().folders(pattern)}
+        return self._list(stored - set(self.folders().values()))
 
     def append(self, rows: DataFrame, already_stored: DataFrame | None = None) -> None:
         """Add `rows`, less the part of them that an earlier attempt has `already_stored`.
@@ -75,27 +100,101 @@ class PartitionedTable:
         missing = rows.select(*self.schema.names)
         if already_stored is not None and not already_stored.isEmpty():
             missing = missing.exceptAll(already_stored)
-        writer = partitioned_writer(missing, self.partition_by, self.file_format)
-        writer.mode("append").save(self.root)
+        for root, share in self._by_current_root(missing).items():
+            partitioned_writer(share, self.partition_by, self.file_format).mode("append").save(root)
 
     def append_once(self, rows: DataFrame, sources: DataFrame) -> None:
         """Add `rows`, which are all the rows of `sources`, so that none is ever stored twice."""
         self.append(rows, self.rows_from(sources) if self.exists() else None)
 
-    def _folders_of(self, sources: DataFrame) -> list[str]:
-        if self.partition_by[:3] != DAY_PARTS or not set(DAY_PARTS) <= set(sources.columns):
-            return [self.root]
-        # One row per calendar day that the sources span.
-        days = sources.select(*DAY_PARTS).dropna().distinct().collect()
-        if not all(part.isalnum() for day in days for part in day):
-            return [self.root]
-        return [f"{self.root}/year={year}/month={month}/day={day}" for year, month, day in days]
-
-    def _read_folders(self, folders: list[str]) -> DataFrame:
-        present = list(filter(FileSystem(self.spark, self.root).exists, folders))
-        if not present:
+    def replace(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
+        """Make `rows` the content of the given partitions, or of the whole table, all at once."""
+        before = self.rewrites().current()
+        self.swap_in(self.stage(rows.hint("rebalance", *self.partition_by)), before, partitions)
+
+    def stage(self, rows: DataFrame, suffix: str = "") -> "PartitionedTable":
+        """Write `rows`, laid out as they are, as a table that no reader of this one sees yet.
+
+        `suffix` ends the name of its folder, by which a job can recognise its own work.
+        """
+        staged = replace(self, root=f"{self.root}/{Rewrites.new_revision(suffix)}")
+        columns = rows.select(*self.schema.names)
+        partitioned_writer(columns, self.partition_by, self.file_format, True).save(staged.root)
+        return staged
+
+    def swap_in(
+        self, staged: "PartitionedTable", before: Commit, partitions: Collection[Partition] | None
+    ) -> None:
+        """Put `staged` in place of the given partitions, or all, unless `before` is out of date."""
+        arriving, current = staged.folders(), self.folders()
+        if partitions is not None and (strays := arriving.keys() - set(partitions)):
+            raise ValueError(f"Rows lie outside the replaced partitions, in {sorted(strays)}")
+        replaced = [current[key] for key in current if partitions is None or key in partitions]
+        homes = {*arriving.values(), *map(Rewrites.home_of, replaced)}
+        revision = staged.root.removeprefix(f"{self.root}/")
+        self.rewrites().switch(before, (f"{revision}/{home}" for home in sorted(homes)))
+
+    def _pattern(self) -> str:
+        return "/".join(f"{name}=*" for name in self.partition_by)
+
+    def _partition_of(self, folder: str) -> Partition:
+        values = (part.partition("=")[2] for part in Rewrites.home_of(folder).split("/"))
+        return tuple("" if value == EMPTY_PARTITION else unquote(value) for value in values)
+
+    def _folders_of(self, partitions: Iterable[Partition] | None) -> Collection[str]:
+        rewrites = self.rewrites()
+        moved = {rewrites.home_of(folder): folder for folder in rewrites.current().folders}
+        if partitions is None:
+            return self.folders().values() if moved else [""]
+        wanted = set(partitions)
+        if not all(value.isalnum() for key in wanted for value in key if value):
+            depth = len(min(wanted))
+            return [folder for key, folder in self.folders().items() if key[:depth] in wanted]
+        # Plain values name their folders, which saves listing the others.
+        homes = []
+        for key in wanted:
+            values = [value or EMPTY_PARTITION for value in key] + ["*"] * len(self.partition_by)
+            home = "/".join(map("{}={}".format, self.partition_by, values))
+            homes += rewrites.folders(home) if "*" in home else [home]
+        return [moved.get(home, home) for home in homes]
+
+    def _by_current_root(self, rows: DataFrame) -> dict[str, DataFrame]:
+        """`rows` by where their partitions now lie: in the table's own root, or in a revision."""
+        roots = {
+            self._partition_of(it): f"{self.root}/{it}".removesuffix(Rewrites.home_of(it))
+            for it in self.rewrites().current().folders
+        }
+        if not roots:
+            return {self.root: rows}
+        rows, names = checkpointed(rows.fillna("", list(self.partition_by))), defaultdict(list)
+        # One row per partition that gets rows.
+        for key in rows.select(*self.partition_by).distinct().collect():
+            names[roots.get(tuple(key), self.root)].append("\0".join(key))
+        name = F.concat_ws("\0", *self.partition_by)
+        return {root: rows.where(name.isin(own)) for root, own in names.items()}
+
+    def _list(self, folders: Collection[str]) -> DataFrame:
+        listing = struct_of(BINARY_FILE, **dict.fromkeys(self.partition_by, TEXT))
+        unopened = replace(self, schema=listing, file_format="binaryFile")
+        return unopened._scan(folders).drop("content")
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        revisions, by_base = f"{self.root}/{REWRITTEN}", defaultdict(list)
+        paths = (f"{self.root}/{folder}" for folder in folders)
+        for path in FileSystem(self.spark, self.root).existing(paths):
+            by_base[revisions if path.startswith(revisions) else self.root].append(path)
+        scans = [
+            self.spark.read.load(paths, self.file_format, self.schema, basePath=base)
+            for base, paths in by_base.items()
+            if any(map(FileSystem(self.spark, base).children, paths))
+        ]
+        if not scans:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.format(self.file_format).schema(self.schema)
-        rows = reader.option("basePath", self.root).load(present)
+        rows = reduce(DataFrame.union, (scan.select(*self.schema.names) for scan in scans))
         # Spark files an empty partition value under the name that it keeps for null.
-        return rows.fillna("", list(self.partition_by)).select(*self.schema.names)
+        return rows.fillna("", list(self.partition_by))
+
+
+def days_of(rows: DataFrame) -> set[Partition]:
+    """The year, month and day of every calendar day that `rows` span."""
+    return set(map(tuple, rows.select(*DAY_PARTS).fillna("").distinct().collect()))

@@ -1,138 +1,25 @@
-"""Parquet tables that change all at once or not at all.
+"""A Parquet table whose rows are replaced by key, all at once or not at all."""
 
-Every change is written to a new `revision=` folder and then named in a small commit file. A job
-that stops before the commit leaves the previous state, and its readers are never disturbed.
-"""
-
-import json
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
-from urllib.parse import unquote
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postloom.functions.columns import named
 from postloom.operators.joins import rows_without_keys
-from postloom.schemas import INTEGER, TEXT, struct_of
-from postloom.sources.files import FileSystem, unique_name
+from postloom.schemas import INTEGER, struct_of
+from postloom.sources.commits import Commit, CommitLog
+from postloom.sources.files import unique_name
 from postloom.sources.inputs import no_rows
 
 VERSION = "table_version"
 MAX_CHANGED_SHARE = 0.1
 
-# The folder name under which Spark files an empty partition value.
-EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-@dataclass(frozen=True)
-class Commit:
-    """A state of a table: the folders that hold its rows, and the labels of applied changes."""
-
-    version: int = 0
-    folders: list[str] = field(default_factory=list)
-    labels: list[str] = field(default_factory=list)
-
 
 @dataclass(frozen=True)
-class VersionedTable:
-    """What both kinds of table share. Of two writers that race, the later commit fails."""
-
-    spark: SparkSession
-    root: str
-    schema: StructType
-
-    def current(self) -> Commit:
-        """The newest commit; version 0 if the table has never been written."""
-        files = FileSystem(self.spark, self.root)
-        newest = files.last_match(f"{self.root}/_commits/*.json")
-        return Commit(**json.loads(files.read_text(newest))) if newest else Commit()
-
-    def _commit(self, after: Commit, folders: Sequence[str], labels: Sequence[str] = ()) -> Commit:
-        commit = Commit(after.version + 1, list(folders), [*after.labels, *labels])
-        FileSystem(self.spark, self.root).create_text(
-            f"{self.root}/_commits/{commit.version:012d}.json", json.dumps(asdict(commit))
-        )
-        return commit
-
-    def _write_revision(self, rows: DataFrame, *partition_by: str, suffix: str = "") -> str:
-        folder = f"revision={unique_name()}{suffix}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}", compression="snappy")
-        return folder
-
-    def _folders(self, pattern: str) -> list[str]:
-        files = FileSystem(self.spark, self.root)
-        root = files.qualified(self.root)
-        return [path.removeprefix(f"{root}/") for path in files.glob(f"{root}/{pattern}")]
-
-
-@dataclass(frozen=True)
-class SwappableTable(VersionedTable):
-    """A table whose partitions, by one non-null text column, are replaced as a whole."""
-
-    partition: str
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows of the given partitions, or of all."""
-        folders = self.current().folders
-        if partitions is not None:
-            folders = [folder for folder in folders if self.value_of(folder) in partitions]
-        return self._scan(folders).select(*self.schema.names)
-
-    def files(self, folders: Sequence[str]) -> DataFrame:
-        """The partition, `path`, `bytes` and `rows` of each file in committed or staged folders."""
-        file = named(path="_metadata.file_path", bytes="_metadata.file_size")
-        return self._scan(folders).groupBy(self.partition, *file).agg(F.count("*").alias("rows"))
-
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Make `rows` the content of the given partitions, or of the whole table."""
-        before = self.current()
-        self.swap_in(self.stage(rows.hint("rebalance", self.partition)), before, partitions)
-
-    def stage(self, rows: DataFrame, suffix: str = "") -> list[str]:
-        """Write `rows`, laid out as they are, to partition folders that no reader sees yet.
-
-        `suffix` ends the name of their revision, by which a job can recognise its own work.
-        """
-        columns = rows.select(*self.schema.names)
-        revision = self._write_revision(columns, self.partition, suffix=suffix)
-        return self._folders(f"{revision}/{self.partition}=*")
-
-    def swap_in(
-        self, staged: Sequence[str], before: Commit, partitions: Collection[str] | None = None
-    ) -> None:
-        """Put `staged` folders in place of the given partitions, or all, of the state `before`."""
-        kept = []
-        if partitions is not None:
-            replaced = set(partitions)
-            if strays := set(map(self.value_of, staged)) - replaced:
-                raise ValueError(f"Rows lie outside the replaced partitions, in {sorted(strays)}")
-            kept = [folder for folder in before.folders if self.value_of(folder) not in replaced]
-        self._commit(before, [*kept, *staged])
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that the current state doesn't use, for the store's clean-up to expire."""
-        stored = self._folders(f"revision=*/{self.partition}=*")
-        return sorted(set(stored) - set(self.current().folders))
-
-    @staticmethod
-    def value_of(folder: str) -> str:
-        """The partition value that a folder holds."""
-        value = folder.rpartition("=")[2]
-        return "" if value == EMPTY_PARTITION else unquote(value)
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            file = struct_of(file_path=TEXT, file_size=INTEGER)
-            return no_rows(self.spark, struct_of(self.schema, _metadata=file))
-        reader = self.spark.read.schema(self.schema).option("basePath", self.root)
-        rows = reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
-        return rows.fillna("", self.partition)
-
-
-@dataclass(frozen=True)
-class KeyedTable(VersionedTable):
+class KeyedTable:
     """A table with one row per value of `keys`, where null is a value like any other.
 
     An upsert writes only the changed rows, so its cost follows the change and not the table.
@@ -140,9 +27,16 @@ class KeyedTable(VersionedTable):
     them is rewritten only once they have grown to a good part of its size.
     """
 
+    spark: SparkSession
+    root: str
+    schema: StructType
     keys: tuple[str, ...]
     max_changes: int = 32
 
+    def current(self) -> Commit:
+        """The newest commit; version 0 if the table has never been written."""
+        return self._log.current()
+
     def read(self, with_version: bool = False) -> DataFrame:
         """The current rows, optionally with the `table_version` that last wrote each."""
         folders = self.current().folders
@@ -156,7 +50,7 @@ class KeyedTable(VersionedTable):
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, one per key, the whole table."""
         before = self.current()
-        self._commit(before, [self._write_after(before, rows)])
+        self._log.commit(before, [self._write_after(before, rows)])
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> int:
         """Insert or replace rows, one per key, and return the version that wrote them.
@@ -165,17 +59,26 @@ class KeyedTable(VersionedTable):
         """
         before = self.current()
         folders = [*before.folders, self._write_after(before, rows)]
-        commit = self._commit(before, folders, [] if label is None else [label])
+        commit = self._log.commit(before, folders, [] if label is None else [label])
         if len(commit.folders) > self.max_changes:
-            self._commit(commit, self._folded(*commit.folders))
+            self._log.commit(commit, self._folded(*commit.folders))
         return commit.version
 
     def superseded_folders(self) -> list[str]:
         """The folders that the current state doesn't use, for the store's clean-up to expire."""
-        return sorted(set(self._folders("revision=*")) - set(self.current().folders))
+        return sorted(set(self._log.folders("revision=*")) - set(self.current().folders))
+
+    @cached_property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, self.root)
+
+    def _write_revision(self, rows: DataFrame) -> str:
+        folder = f"revision={unique_name()}"
+        rows.write.parquet(f"{self.root}/{folder}", compression="snappy")
+        return folder
 
     def _folded(self, snapshot: str, *changes: str) -> list[str]:
-        files = FileSystem(self.spark, self.root)
+        files = self._log.files
         changed_bytes = sum(files.size(f"{self.root}/{folder}") for folder in changes)
         if changed_bytes < MAX_CHANGED_SHARE * files.size(f"{self.root}/{snapshot}"):
             return [snapshot, self._write_revision(self._newest(self._read_folders(changes)))]

@@ -17,7 +17,7 @@ from postloom.functions.text import strip
 from postloom.operators.costly import computed_once
 from postloom.operators.joins import rows_with_keys
 from postloom.operators.ordering import top_rows_per_group
-from postloom.schemas import COUNTS, INSTANT, INTEGER, TEXT, struct_of
+from postloom.schemas import COUNTS, INSTANT, INTEGER, STREAM_LINEAGE, TEXT, struct_of
 from postloom.session import cached
 from postloom.sources.bucket import Bucket
 from postloom.sources.versioned import KeyedTable
@@ -44,7 +44,7 @@ TOP_TAG = struct_of(day=DateType(), position=IntegerType(), tag=TEXT, occurrence
 
 def first_deliveries(feed: DataFrame, bucket: Bucket, interval: str | None = None) -> LiveTable:
     """Append one delivery of each id, in the increment that first sees the id."""
-    table = bucket.dated_table("tables/first_deliveries", struct_of(DELIVERY, increment=INTEGER))
+    table = bucket.dated_table("tables/first_deliveries", struct_of(DELIVERY, **STREAM_LINEAGE))
     delivery = F.struct("received_at", "author_id", "created_at", "public_metrics.like_count")
     # In a stream this is the time of the increment, and a replay gets the same one.
     seen = feed.where("id IS NOT NULL").withColumn("seen", F.current_timestamp())

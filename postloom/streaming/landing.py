@@ -6,20 +6,29 @@ from pyspark.sql.types import ArrayType, BooleanType, DoubleType
 
 from postloom.functions.columns import named
 from postloom.functions.times import batch_day_parts
-from postloom.jobs.admission import BATCH_STAMP, stamped
+from postloom.jobs import ownership
+from postloom.jobs.admission import stamped
 from postloom.jobs.running import alongside
 from postloom.operators.documents import DOCUMENT, explode_arrays
 from postloom.operators.reshape import to_stored_rows
 from postloom.quality import flat_posts, gate, raw_posts
 from postloom.quality.rules import OUTCOMES
-from postloom.schemas import DAY_PARTS, INTEGER, NESTED_POST, TEXT, struct_of
+from postloom.schemas import (
+    BATCH_STAMP,
+    DAY_PARTS,
+    INTEGER,
+    NESTED_POST,
+    STREAM_LINEAGE,
+    TEXT,
+    struct_of,
+)
 from postloom.session import cached, on_all_cores
 from postloom.sources.bucket import Bucket
 from postloom.sources.partitioned import PartitionedTable
 from postloom.streaming.runner import Increment, LiveTable, start
 
 REJECTED_RECORD = struct_of(
-    record_id=INTEGER, batch_id=TEXT, payload=TEXT, reasons=ArrayType(TEXT), increment=INTEGER
+    record_id=INTEGER, batch_id=TEXT, payload=TEXT, reasons=ArrayType(TEXT), **STREAM_LINEAGE
 )
 GATE_DECISION = struct_of(
     raw_key=TEXT,
@@ -27,7 +36,7 @@ GATE_DECISION = struct_of(
     valid_tweets=INTEGER,
     valid_rate=DoubleType(),
     passed=BooleanType(),
-    increment=INTEGER,
+    **STREAM_LINEAGE,
 )
 
 
@@ -45,14 +54,14 @@ def ingest_records(
     records: DataFrame, batches: DataFrame, bucket: Bucket, interval: str | None = None
 ) -> LiveTable:
     """Store each valid record of a listed batch flat, and quarantine every other record."""
-    table = bucket.processed(record_id=INTEGER, increment=INTEGER)
+    table = bucket.processed(record_id=INTEGER, **STREAM_LINEAGE)
 
     def store(increment: Increment) -> None:
         with cached(_judged_records(increment.rows, batches)) as judged:
             rejected = judged.where("reasons IS NOT NULL")
             quarantine = rejected_records(bucket)
             with alongside(bucket.spark, lambda: increment.append_to(quarantine, rejected)):
-                increment.append_to(table, judged.where("reasons IS NULL"))
+                _store_posts(increment, judged.where("reasons IS NULL"), table, bucket)
 
     return LiveTable(start("records", records, store, bucket, interval), table.read)
 
@@ -67,7 +76,7 @@ def gate_files(
 
     The live table shows the decisions, each with the `stored_rows` found for its file.
     """
-    table = bucket.processed(raw_key=TEXT, increment=INTEGER)
+    table = bucket.processed(raw_key=TEXT, **STREAM_LINEAGE)
     log = gate_decisions(bucket)
 
     def store(increment: Increment) -> None:
@@ -78,7 +87,7 @@ def gate_files(
             increment.append_to(log, decisions)
             valid = raw_posts.valid_posts(checked, "raw_key", *BATCH_STAMP)
             passing = valid.join(decisions.where("passed"), "raw_key", "left_semi")
-            increment.append_to(table, to_stored_rows(passing))
+            _store_posts(increment, to_stored_rows(passing), table, bucket)
 
     def read() -> DataFrame:
         stored = table.read().groupBy("raw_key").agg(F.count("*").alias("stored_rows"))
@@ -88,6 +97,13 @@ def gate_files(
     return LiveTable(start("raw_files", files, store, bucket, interval), read)
 
 
+def _store_posts(
+    increment: Increment, rows: DataFrame, table: PartitionedTable, bucket: Bucket
+) -> None:
+    """Append the rows of the batches that no other load or stream has stored."""
+    increment.append_to(table, ownership.claim(rows, bucket, f"stream of {increment.stream}"))
+
+
 def _judged_records(records: DataFrame, batches: DataFrame) -> DataFrame:
     """Each record as a flat row, with null `reasons` if both validations let it through."""
     arrived = on_all_cores(records, "record_id").join(stamped(batches), "batch_id", "left")

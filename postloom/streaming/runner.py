@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postloom.schemas import INTEGER
-from postloom.session import is_single_machine, shuffle_tasks, temporary_settings
+from postloom.session import cached, is_single_machine, shuffle_tasks, temporary_settings
 from postloom.sources.bucket import Bucket
-from postloom.sources.partitioned import PartitionedTable
+from postloom.sources.partitioned import PartitionedTable, days_of
 
 # State with an entry per post or tag is kept on disk, and only its changes are checkpointed.
 LARGE_STATE_SETTINGS = {
@@ -27,16 +27,24 @@ class Increment:
     """One micro-batch. Only the first after a start can be the replay of an interrupted one."""
 
     rows: DataFrame
+    stream: str
     number: int
     may_be_replay: bool
 
     def append_to(self, table: PartitionedTable, rows: DataFrame) -> None:
-        """Append `rows` to a table with an `increment` column, adding on a replay what it lacks."""
+        """Append `rows` to a dated table with `STREAM_LINEAGE`; on a replay, what it lacks."""
         number = F.lit(self.number).cast(INTEGER)
-        stored = None
+        marked = rows.withColumns({"stream": F.lit(self.stream), "increment": number})
         if self.may_be_replay and table.exists():
-            stored = table.read().where(F.col("increment") == number)
-        table.append(rows.withColumn("increment", number), stored)
+            with cached(marked.select(*table.schema.names)) as offered:
+                table.append(offered, self.stored_part(table, offered))
+        else:
+            table.append(marked)
+
+    def stored_part(self, table: PartitionedTable, rows: DataFrame) -> DataFrame:
+        """What an earlier attempt wrote of this increment's `rows`. No other day is listed."""
+        own = (F.col("stream") == self.stream) & (F.col("increment") == self.number)
+        return table.read(days_of(rows)).where(own)
 
 
 @dataclass(frozen=True)
@@ -69,7 +77,7 @@ def start(
     calls = count()
 
     def store_increment(changed: DataFrame, number: int) -> None:
-        store(Increment(changed, number, may_be_replay=next(calls) == 0))
+        store(Increment(changed, name, number, may_be_replay=next(calls) == 0))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(store_increment).trigger(**trigger)

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from postloom import cli
-from postloom.jobs import bulk_load, stored_summary
+from postloom.jobs import stored_summary
 from postloom.plans import analytics
 from postloom.session import CHECKPOINT_DIR, shared_folder, temporary_settings
 from postloom.sources.files import output_folder
@@ -58,9 +58,10 @@ def test_reports_and_upkeep_work_on_what_a_load_has_written(spark, run, odd_dir,
     run("refresh_catalog", bucket.root, "--table", "loaded_posts")
     assert spark.table("loaded_posts").count() == len(POSTS)
 
-    bulk_load.start_history(spark.table("loaded_posts"), bucket.history())
-    run("compact_history", bucket.root)
-    assert (bucket.history().current().version, bucket.history().read().count()) == (2, len(POSTS))
+    run("compact_table", bucket.root)
+    run("publish_analytics_views", stored, "--database", "over_loads")
+    assert all("-compacted/" in file for file in bucket.processed().read().inputFiles())
+    assert_same_rows(spark.table("over_loads.daily_tweet_summary"), expected)
 
 
 def test_jobs_write_to_the_shared_folder(spark):

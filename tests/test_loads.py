@@ -17,7 +17,7 @@ from postloom.jobs import (
 )
 from postloom.jobs.running import Retry, alongside
 from postloom.plans import analytics, loads, maintenance
-from postloom.schemas import FLAT_POST, NESTED_POST, TEXT
+from postloom.schemas import FLAT_POST, NESTED_POST, TEXT, struct_of
 from postloom.sources.catalog import table_name_for
 from postloom.sources.partitioned import PartitionedTable
 from tests.compare import assert_same_rows
@@ -84,7 +84,8 @@ def test_the_scheduled_run_stores_everything_once(spark, landing, bucket):
     assert data_files(f"{bucket.root}/tweets") == files
     assert bucket.backups().read().count() == 7
     assert bucket.violations().read().count() == 2
-    assert spark.read.parquet(f"{bucket.root}/tables/batch_summaries").count() == 3
+    summaries = bucket.keyed_table("batch_summaries", struct_of(batch_id=TEXT), "batch_id")
+    assert summaries.read().count() == 3
     assert bucket.read_log("run_metrics").count() == bucket.read_log("quality_reports").count() == 8
 
 
@@ -180,7 +181,7 @@ def test_a_bulk_load_can_be_repeated(spark, bucket):
     undated = [post(batch_datetime=""), post(batch_datetime="a/b:")]
     posts = posts_frame(spark, [post(), post(), *undated])
     for _ in range(2):
-        report = bulk_load.load_verified(posts, bucket.processed())
+        report = bulk_load.load_verified(posts, bucket)
     assert (report.status, report.row_count) == ("success", 4)
     assert_same_rows(bucket.processed().read().select(*FLAT_POST.names), posts)
 
@@ -190,7 +191,7 @@ def test_a_bulk_load_fails_if_rows_go_missing(spark, bucket, monkeypatch):
         PartitionedTable, "append_once", lambda table, rows, _: table.append(rows.limit(1))
     )
     with pytest.raises(bulk_load.VerificationError):
-        bulk_load.load_verified(posts_frame(spark, [post()] * 2), bucket.processed())
+        bulk_load.load_verified(posts_frame(spark, [post()] * 2), bucket)
 
 
 def test_a_step_is_retried_three_times():

@@ -16,22 +16,32 @@ from postloom.jobs import (
     retention,
     serving,
     stored_summary,
+    stored_views,
     views,
 )
 from postloom.operators import authors, engagement, hashtags, summaries, volume
-from postloom.schemas import DAY_PARTS, INTEGER, TEXT, struct_of
+from postloom.schemas import DAY_PARTS, HISTORY_POST, INTEGER, TEXT, struct_of
 from postloom.sources.bucket import Bucket
-from postloom.sources.catalog import refresh_table, table_name_for
+from postloom.sources.catalog import refresh_table, register, table_name_for
+from postloom.sources.commits import CommitLog
 from postloom.sources.files import FileSystem, RunFolder
 from postloom.sources.inputs import read_posts, table_path
-from postloom.sources.partitioned import partitioned_writer
-from postloom.sources.versioned import KeyedTable, SwappableTable
+from postloom.sources.partitioned import PartitionedTable, partitioned_writer
+from postloom.sources.versioned import KeyedTable
 from tests.compare import assert_same_rows
 from tests.odd_tables import OBJECTS, POSTS
 from tests.rows import batch_id, data_files, frame, post, posts_frame, utc, write_tables
 
 TODAY = date(2026, 7, 4)
 
+VIEW_OPERATORS = {
+    "daily_tweet_summary": summaries.daily_summary,
+    "hashtag_performance": hashtags.combination_performance,
+    "user_performance": authors.performance,
+    "language_trends": volume.by_day_and_language,
+    "engagement_distribution": engagement.distribution,
+}
+
 
 def in_batch(number: int, day: str, **changes) -> dict:
     return post(batch_id=batch_id(number), batch_datetime=f"{day} 00:00:00", **changes)
@@ -45,18 +55,25 @@ def refuse_commits(monkeypatch):
 
 
 def test_replacing_batches_rewrites_only_their_days(spark, bucket):
-    history = bucket.history()
+    table, first_day = bucket.processed(), [("2026", "06", "01")]
     kept = [in_batch(1, "2026-06-01"), in_batch(2, "2026-06-02")]
-    outdated = [in_batch(3, "2026-06-02"), in_batch(4, "2026-06-03")]
-    bulk_load.start_history(posts_frame(spark, kept + outdated), history)
-    untouched = history.read(["2026-06-01"]).inputFiles()
+    history = posts_frame(spark, [*kept, in_batch(3, "2026-06-02"), in_batch(4, "2026-06-03")])
+    bulk_load.load(history, bucket)
+    untouched = table.read(first_day).inputFiles()
 
     delivered = [*[in_batch(3, "2026-06-02", text="fixed")] * 2, in_batch(4, "2026-06-04")]
     for _ in range(2):
-        deliveries.replace_batches(history, posts_frame(spark, delivered))
-        assert_same_rows(history.read().drop("batch_date"), kept + delivered)
-    assert history.read(["2026-06-01"]).inputFiles() == untouched
-    assert "2026-06-03" in map(history.value_of, history.superseded_folders())
+        deliveries.replace_batches(posts_frame(spark, delivered), bucket)
+        assert_same_rows(table.read().drop(*DAY_PARTS), kept + delivered)
+    assert table.read(first_day).inputFiles() == untouched
+    assert {file.day for file in table.superseded_files().collect()} == {"02", "03", "04"}
+
+    # Loads neither bring replaced rows back, nor lose those that they add to a rewritten day.
+    later = [in_batch(5, "2026-06-03"), in_batch(6, "2026-06-04"), in_batch(7, "2026-06-05")]
+    bulk_load.load_verified(history.union(posts_frame(spark, later)), bucket)
+    by_name = register(table, table_name_for(bucket.root)).drop(*DAY_PARTS)
+    for found in (by_name, read_posts(spark, f"{table.root}/*")):
+        assert_same_rows(found, kept + delivered + later)
 
 
 def test_a_delivery_is_kept_with_its_invalid_rows_apart(spark, bucket):
@@ -100,15 +117,23 @@ def test_small_changes_leave_a_large_snapshot_alone(spark, tmp_path):
 
 
 def test_the_slower_of_two_writers_fails(spark, bucket):
-    table = bucket.swappable_table("t", struct_of(n=INTEGER, part=TEXT), "part")
+    table = PartitionedTable(spark, bucket.root, struct_of(n=INTEGER, part=TEXT), ("part",))
     rows = spark.sql("SELECT 1L AS n, explode(array('', 'a=b/c%')) AS part")
-    stale = table.current()
+    stale = table.rewrites().current()
     table.replace(rows)
     with pytest.raises(FileExistsError):
-        table.swap_in([], stale)
+        table.swap_in(table.stage(rows), stale, None)
     with pytest.raises(ValueError, match="outside the replaced partitions"):
-        table.replace(rows, [""])
-    assert_same_rows(table.read(["", "a=b/c%"]), rows)
+        table.replace(rows, [("",)])
+    assert_same_rows(table.read([("",), ("a=b/c%",)]), rows)
+
+
+def test_the_newest_commit_is_found_without_a_listing(spark, tmp_path, monkeypatch):
+    log = CommitLog(spark, str(tmp_path))
+    monkeypatch.delattr(FileSystem, "glob")
+    for version in range(20):
+        assert log.current().version == version
+        log.commit(log.current(), [])
 
 
 def test_the_stored_summary_counts_each_increment_once(spark, bucket, monkeypatch):
@@ -135,42 +160,50 @@ def fragmented(spark, bucket):
     ]
     large = posts_frame(spark, rows).repartition(12)
     small = posts_frame(spark, [in_batch(2, "2026-06-02", user_id=n) for n in "abab"])
-    history = bucket.history()
+    history = PartitionedTable(spark, bucket.root, HISTORY_POST, ("batch_date",))
     laid_out = large.union(small.repartitionByRange(2, "user_id"))
-    staged = history.stage(laid_out.withColumn("batch_date", F.substring("batch_datetime", 1, 10)))
-    history.swap_in(staged, history.current())
+    dated = laid_out.withColumn("batch_date", F.substring("batch_datetime", 1, 10))
+    partitioned_writer(dated, history.partition_by, laid_out=True).save(history.root)
     return history
 
 
+def users_per_file(table: PartitionedTable) -> list[list[str]]:
+    """The authors in each file, after a check that each one's rows lie together."""
+    files = (pq.ParquetFile(file.removeprefix("file:")) for file in table.read().inputFiles())
+    contents = [file.read(["user_id"])["user_id"].to_pylist() for file in files]
+    assert all(len(list(groupby(users))) == len(set(users)) for users in contents)
+    return contents
+
+
 def test_compaction_clusters_authors_in_fewer_files(fragmented):
     before = fragmented.read()
     size = sum(path.stat().st_size for path in data_files(fragmented.root))
     large, small = sorted(compaction.compact(fragmented, target_bytes=size // 4).collect())
     assert (large[1:], small[1:]) == ((12, 4), (2, 1))
     assert_same_rows(fragmented.read(), before)
-    for file in fragmented.read().inputFiles():
-        users = pq.ParquetFile(file.removeprefix("file:")).read(["user_id"])["user_id"].to_pylist()
-        assert len(list(groupby(users))) == len(set(users))
-        assert len(users) < 4000
+    assert max(map(len, users_per_file(fragmented))) < 4000
 
-    folders = fragmented.current().folders
+    folders = fragmented.folders()
     assert compaction.compact(fragmented).collect() == []
-    assert fragmented.current().folders == folders
+    assert fragmented.folders() == folders
+    fragmented.append(fragmented.read([("2026-06-02",)]))
+    assert_same_rows(compaction.compact(fragmented), [("2026-06-02", 2, 1)])
 
 
-def test_compaction_leaves_days_of_large_files_alone(fragmented):
-    files = sorted(fragmented.read().inputFiles())
-    days = compaction.compact(fragmented, target_bytes=100)
-    assert_same_rows(days, [("2026-06-01", 12, 12), ("2026-06-02", 2, 2)])
-    assert sorted(fragmented.read().inputFiles()) == files
+def test_compaction_also_clusters_days_of_large_files(fragmented):
+    before = fragmented.read()
+    days = compaction.compact(fragmented, target_bytes=100).collect()
+    assert len(days) == 2 and all(1 < day.files_after <= day.files_before for day in days)
+    assert sum(map(len, users_per_file(fragmented))) == 12_004
+    assert_same_rows(fragmented.read(), before)
 
 
 def test_compaction_that_loses_rows_changes_nothing(fragmented, monkeypatch):
-    stage, state = SwappableTable.stage, fragmented.current()
-    monkeypatch.setattr(SwappableTable, "stage", lambda table, rows, _: stage(table, rows.limit(5)))
+    stage, folders = PartitionedTable.stage, fragmented.folders()
+    monkeypatch.setattr(PartitionedTable, "stage", lambda it, rows, _: stage(it, rows.limit(5)))
     with pytest.raises(bulk_load.VerificationError):
         compaction.compact(fragmented)
-    assert fragmented.current() == state
+    assert fragmented.folders() == folders
 
 
 def test_expiry_removes_only_expired_days_of_a_table_of_this_run(spark, bucket, tmp_path):
@@ -246,16 +279,41 @@ def test_views_equal_the_operators_and_follow_the_table(spark, tmp_path):
         views.publish_views(spark, database, table)
     posts_frame(spark, [post(lang="new", hashtags="new")]).write.insertInto(table)
 
-    operators = {
-        "daily_tweet_summary": summaries.daily_summary,
-        "hashtag_performance": hashtags.combination_performance,
-        "user_performance": authors.performance,
-        "language_trends": volume.by_day_and_language,
-        "engagement_distribution": engagement.distribution,
-    }
     assert read_posts(spark, folder).count() == len(POSTS) + 1
     for name in views.VIEWS:
-        expected = operators[name](read_posts(spark, folder))
+        expected = VIEW_OPERATORS[name](read_posts(spark, folder))
+        assert spark.table(f"{database}.{name}").dtypes == expected.dtypes
+        assert_same_rows(spark.table(f"{database}.{name}"), expected)
+
+
+def test_a_new_location_is_applied_or_refused(spark, bucket, tmp_path):
+    database = table_name_for(bucket.root, "analytics")
+    for size in (1, 3):
+        folder = write_tables(tmp_path / f"of {size}", processed_posts=[post()] * size)
+        location = table_path(folder, "processed_posts")
+        name = views.publish_posts(spark, database, f"{tmp_path}/home", location)
+        assert spark.table(name).count() == size
+
+    for _ in range(2):
+        register(Bucket(spark, f"{tmp_path}/a b").processed(), f"{database}.loaded")
+    with pytest.raises(ValueError, match="lies at"):
+        register(bucket.processed(), f"{database}.loaded")
+
+
+def test_stored_views_follow_corrections_and_loads_across_a_stop(spark, bucket, monkeypatch):
+    database = table_name_for(bucket.root, "stored")
+    record_holder = in_batch(90, "2026-05-05", like_count=10**9, lang="gone", hashtags="gone")
+    bulk_load.load(posts_frame(spark, [*POSTS, record_holder]), bucket)
+    stored_views.refresh(bucket, database)
+
+    delivery = posts_frame(spark, [in_batch(90, "2026-05-06")])
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(stored_views, "publish", None)
+        stored_views.apply_delivery(delivery, bucket, database)
+    assert [stored_views.apply_delivery(delivery, bucket, database) for _ in "12"] == [True, False]
+
+    for name, operator in VIEW_OPERATORS.items():
+        expected = operator(posts_frame(spark, POSTS).union(delivery))
         assert spark.table(f"{database}.{name}").dtypes == expected.dtypes
         assert_same_rows(spark.table(f"{database}.{name}"), expected)
 

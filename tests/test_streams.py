@@ -1,18 +1,22 @@
 """Streams give the same tables however their input is cut, and whenever they are stopped."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from postloom.cli import plans
-from postloom.plans import sql, streams
+from postloom.functions.times import day_parts
+from postloom.models import sentiment
+from postloom.plans import maintenance, sql, streams
+from postloom.schemas import STREAM_LINEAGE
 from postloom.sources.inputs import stream_table
-from postloom.streaming import feed, landing, runner
+from postloom.streaming import feed, landing, runner, scoring
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.odd_tables import BATCHES, FEED, ODD_TABLES, RECORDS
-from tests.rows import delivery, utc, write_tables
+from tests.rows import delivery, post, posts_frame, utc, write_tables
 
 SOURCES = {
     "stream_batch_gate": "raw_files",
@@ -73,6 +77,38 @@ def test_each_id_is_passed_on_once_with_one_of_its_deliveries(run_roughly):
     assert all(any(row.items() <= given.items() for given in flat) for row in passed)
 
 
+def test_each_arriving_post_is_scored_or_quarantined_once(spark, run_roughly, odd_dir, bucket):
+    taught = [(text, "train", label) for text, label in (("hello", "positive"), ("no", "negative"))]
+    model = f"{bucket.root}/model"
+    sentiment.train(spark.createDataFrame(taught * 9, ["text", "split", "label"]), model)
+    scored = run_roughly(partial(streams.score_arriving_posts, model=model), "staged_posts")
+    valid = """
+        SELECT tweet_id, text, count(*) AS sightings FROM {{checked_flat_rows}}
+        WHERE is_valid GROUP BY ALL
+    """
+    assert_same_rows(scored.drop("sentiment"), run_sql(odd_dir, sql.expand(valid)))
+    assert {row.sentiment for row in scored.where("text = 'hello'").collect()} == {"positive"}
+    sightings = sum(row.sightings for row in scored.collect())
+    quarantined = scoring.unscored_posts(bucket).read().count()
+    assert sightings + quarantined == len(ODD_TABLES["staged_posts"])
+
+
+def test_a_replay_after_a_compaction_adds_nothing_and_reads_only_its_own_day(spark, bucket):
+    table = bucket.processed(**STREAM_LINEAGE)
+    days = [post(batch_datetime=f"2026-07-0{day} 00:00:00") for day in (1, 1, 2)]
+    parts = [posts_frame(spark, [row]).withColumns(day_parts()) for row in days]
+    for number, rows in enumerate(parts):
+        runner.Increment(rows, "one", number, may_be_replay=False).append_to(table, rows)
+    compacted = maintenance.compact_table(spark, bucket.root)
+    assert_same_rows(compacted.drop("year", "month"), [("01", 2, 1), ("02", 1, 1)])
+
+    for stream, size in (("one", 3), ("another", 4)):
+        replay = runner.Increment(parts[2], stream, 2, may_be_replay=True)
+        (file,) = replay.stored_part(table, parts[2]).inputFiles()
+        replay.append_to(table, parts[2])
+        assert "/day=02/" in file and table.read().count() == size
+
+
 def test_a_running_stream_takes_late_deliveries_in_its_stride(spark, bucket, tmp_path):
     inbox = write_tables(tmp_path / "inbox", feed_posts=[delivery(id="1")])
     deliveries = stream_table(spark, inbox, "feed_posts")
