@@ -66,7 +66,10 @@ def restore(bucket: Bucket) -> DataFrame:
     batch_id = F.regexp_replace(DATASET, r"\A.*/(tweets_\d*_)?", "").alias("batch_id")
     findings = ("finding", "lost_rows")
     merged = found.select(DATASET, *findings).join(now.drop(*findings), DATASET)
-    return merged.select(batch_id, *merged.columns[1:])
+    # A batch whose rows carry several times has a dataset for each.
+    finding = F.when(F.min("finding") == F.max("finding"), F.min("finding")).otherwise(DIFFERENT)
+    sums = (total(name).alias(name) for name in merged.columns[2:])
+    return merged.groupBy(batch_id).agg(finding.alias("finding"), *sums)
 
 
 def zone_gaps(bucket: Bucket) -> DataFrame:

@@ -2,11 +2,11 @@ SELECT
     tweet_date,
     lang,
     count(*) AS total_tweets,
-    sum(like_count)::BIGINT AS total_likes,
-    sum(retweet_count)::BIGINT AS total_retweets,
-    sum(reply_count)::BIGINT AS total_replies,
-    sum(quote_count)::BIGINT AS total_quotes,
-    sum(engagement)::BIGINT AS total_engagement,
+    {{total(like_count)}} AS total_likes,
+    {{total(retweet_count)}} AS total_retweets,
+    {{total(reply_count)}} AS total_replies,
+    {{total(quote_count)}} AS total_quotes,
+    {{total(engagement)}} AS total_engagement,
     {{rounded_mean(like_count, 2)}} AS avg_likes,
     {{rounded_mean(retweet_count, 2)}} AS avg_retweets,
     {{rounded_mean(reply_count, 2)}} AS avg_replies,

@@ -1,8 +1,8 @@
 SELECT
     hashtags,
     count(*) AS tweet_count,
-    sum(like_count)::BIGINT AS total_likes,
-    sum(engagement)::BIGINT AS total_engagement,
+    {{total(like_count)}} AS total_likes,
+    {{total(engagement)}} AS total_engagement,
     {{rounded_mean(like_count, 2)}} AS avg_likes
 FROM {{posts_with_engagement}}
 WHERE hashtags <> ''

@@ -1,3 +1,3 @@
-SELECT tweet_date, lang, count(*) AS tweet_count, sum(engagement)::BIGINT AS total_engagement
+SELECT tweet_date, lang, count(*) AS tweet_count, {{total(engagement)}} AS total_engagement
 FROM {{posts_with_engagement}}
 GROUP BY ALL

@@ -1,5 +1,5 @@
 SELECT
     *,
     substr(created_at, 1, 10) AS tweet_date,
-    like_count + retweet_count + reply_count + quote_count AS engagement
+    {{capped(like_count::HUGEINT + retweet_count + reply_count + quote_count)}} AS engagement
 FROM processed_posts

@@ -14,5 +14,5 @@ SELECT
     view_name,
     row_count,
     coalesce(tweets, 0)::BIGINT AS tweet_count,
-    engagement::BIGINT AS total_engagement
+    {{capped(engagement)}} AS total_engagement
 FROM totals
