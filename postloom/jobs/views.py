@@ -53,11 +53,17 @@ VIEWS = {
         FROM {{posts}} WHERE hashtags <> '' GROUP BY ALL
     """,
     "user_performance": f"""
-        SELECT username, user_id, count(*) AS tweet_count, {total_sql("like_count")} AS total_likes,
-            {total_sql("retweet_count")} AS total_retweets,
-            {total_sql(ENGAGEMENT)} AS total_engagement,
-            {_mean("like_count")} AS avg_likes, max({TWEET_DATE}) AS last_tweet_date
-        FROM {{posts}} GROUP BY ALL
+        SELECT username, user_id, sum(rows) AS tweet_count, {total_sql("likes")} AS total_likes,
+            {total_sql("retweets")} AS total_retweets,
+            {total_sql("engagement")} AS total_engagement,
+            {_ratio(total_sql("likes"), "sum(known_likes)")} AS avg_likes,
+            max(tweet_date) AS last_tweet_date
+        FROM (
+            SELECT username, user_id, {TWEET_DATE} AS tweet_date, count(*) AS rows,
+                count(like_count) AS known_likes, {total_sql("like_count")} AS likes,
+                {total_sql("retweet_count")} AS retweets, {total_sql(ENGAGEMENT)} AS engagement
+            FROM {{posts}} GROUP BY ALL
+        ) GROUP BY ALL
     """,
     "language_trends": f"""
         SELECT {TWEET_DATE} AS tweet_date, lang, count(*) AS tweet_count,

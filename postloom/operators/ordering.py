@@ -11,6 +11,7 @@ from postloom.functions.columns import ColumnOrName, named
 from postloom.session import checkpointed, shuffle_tasks
 
 BLOCKS_PER_TASK = 4
+SHARES_PER_GROUP = 256
 
 
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], size: int) -> DataFrame:
@@ -27,9 +28,13 @@ def top_rows_per_group(
 ) -> DataFrame:
     """The first `size` rows of each group in `order`, numbered from 1 in `position`.
 
-    Spark cuts each task's share of a group to `size` rows before the shuffle, as long as `size`
-    is within `spark.sql.optimizer.windowGroupLimitThreshold` (1,000 by default).
+    Spark cuts each task's share of a group to `size` rows before the shuffle. Where `size` is
+    beyond its limit for that, shares of a group are first ranked and cut in different tasks.
     """
+    if size > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        share = F.pmod(F.xxhash64("*"), F.lit(SHARES_PER_GROUP))
+        in_share = F.row_number().over(Window.partitionBy(*keys, share).orderBy(*order))
+        rows = rows.withColumn("_place", in_share).where(F.col("_place") <= size).drop("_place")
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     others = [name for name in rows.columns if name not in keys]
     return rows.select(*keys, position.alias("position"), *others).where(F.col("position") <= size)

@@ -4,7 +4,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from postloom.operators import joins
-from postloom.operators.ordering import in_blocks, running_totals
+from postloom.operators.ordering import in_blocks, running_totals, top_rows_per_group
 from postloom.sources.partitioned import partitioned_writer
 from tests.compare import assert_same_rows
 from tests.rows import data_files
@@ -35,6 +35,12 @@ def test_running_totals_in_blocks_equal_those_of_one_window(spark):
     assert_same_rows(totals.select(*rows.columns, *figures), rows.withColumns(figures))
 
 
+def test_a_long_ranking_is_cut_in_shares_first(spark, set_conf):
+    set_conf("spark.sql.optimizer.windowGroupLimitThreshold", "2")
+    top = top_rows_per_group(skewed(spark, 9000), ["key"], [F.desc("id")], 3)
+    assert_same_rows(top.where("key = 0"), [(0, 1, 8997), (0, 2, 8994), (0, 3, 8991)])
+
+
 def test_blocks_are_even_however_the_values_lie(spark):
     rows = spark.range(32_000).selectExpr("if(id % 2 = 0, id, xxhash64(id)) AS value")
     assert in_blocks(rows, "value").groupBy("_block").count().agg(F.max("count")).first()[0] < 2500
