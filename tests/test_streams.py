@@ -44,8 +44,8 @@ def run_roughly(spark, bucket, tmp_path, monkeypatch):
         plan(spark, inbox, output=bucket.root)
         write_tables(Path(inbox), **{table: rows[1::2]})
         with monkeypatch.context() as patch:
-            patch.setattr(feed, "start", start_and_crash)
-            patch.setattr(landing, "start", start_and_crash)
+            for module in (feed, landing, scoring):
+                patch.setattr(module, "start", start_and_crash)
             with pytest.raises(StreamingQueryException, match="made-up outage"):
                 plan(spark, inbox, output=bucket.root)
         return plan(spark, inbox, output=bucket.root)
