@@ -4,9 +4,7 @@ Many raw files go into few large Parquet files. A batch can span several array f
 rows name the `raw_key` they came from, which is how processing a file again stores nothing twice.
 """
 
-from contextlib import AbstractContextManager
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.columns import named
@@ -45,8 +43,21 @@ def process_files(files: DataFrame, bucket: Bucket) -> DataFrame:
     rows = elements.withColumnsRenamed(STORED_NAMES | {"is_array": "readable"}).withColumns(
         {"hashtags": joined_tags, "is_element": F.isnotnull("element_index")}
     )
-    judged = _judged(rows, F.to_json(DOCUMENT))
-    with cached(judged) as checked, _evidence_kept(checked, located, bucket, audited=False):
+    element = F.when(~F.col("is_valid"), F.to_json(DOCUMENT))
+    judged = RAW_ROW_RULES.check(rows).withColumn("element", element)
+
+    def keep_rejected() -> None:
+        quarantine = bucket.rejected_rows(raw_key=TEXT, element=TEXT)
+        rejected = rejected_rows(checked).where("is_element")
+        quarantine.append_once(rejected, located.select("raw_key", *DAY_PARTS))
+
+    def keep_warnings() -> None:
+        audit.log_engagement_warnings(checked, located, bucket)
+
+    with (
+        cached(judged.drop(OUTCOMES, DOCUMENT, RECORD)) as checked,
+        alongside(bucket.spark, keep_rejected, keep_warnings),
+    ):
         own = ownership.claim(valid_rows(checked), bucket, ownership.RAW_FILES)
         sources = located.where("year <> ''").select("raw_key", *DAY_PARTS)
         bucket.processed(raw_key=TEXT).append_once(own, sources)
@@ -63,8 +74,15 @@ def process_batches(
     locations = batches.select(*BATCH_LOCATION)
     rows = to_stored_rows(source.raw().rows_from(locations).join(batches, list(BATCH_LOCATION)))
     flagged = rows.withColumns(dict.fromkeys(("is_element", "readable"), F.lit(True)))
-    judged = _judged(flagged, F.lit(None).cast(TEXT))
-    with cached(judged) as checked, _evidence_kept(checked, batches, bucket, audited):
+    log = audit.log_flat_stage if audited else audit.log_engagement_warnings
+
+    def keep_rejected() -> None:
+        bucket.rejected_rows().append_once(rejected_rows(checked), locations)
+
+    with (
+        cached(RAW_ROW_RULES.check(flagged).drop(OUTCOMES)) as checked,
+        alongside(bucket.spark, keep_rejected, lambda: log(checked, locations, bucket)),
+    ):
         own = ownership.claim(valid_rows(checked), bucket, ownership.LANDING)
         bucket.processed().append_once(own, locations)
         return bucket.log("processed_files", _report(checked))
@@ -102,26 +120,6 @@ def process_pending(bucket: Bucket, since: str = "") -> DataFrame:
     return final.fillna(0).select("batch_id", status, *final.columns[2:])
 
 
-def _judged(rows: DataFrame, element: Column) -> DataFrame:
-    """`rows` checked, the invalid ones with the `element` that they came from."""
-    checked = RAW_ROW_RULES.check(rows).withColumn("element", F.when(~F.col("is_valid"), element))
-    return checked.drop(OUTCOMES, DOCUMENT, RECORD)
-
-
-def _evidence_kept(
-    checked: DataFrame, sources: DataFrame, bucket: Bucket, audited: bool
-) -> AbstractContextManager:
-    """Quarantine the rejected rows and log the warnings while the block runs."""
-
-    def keep_rejected() -> None:
-        quarantine = bucket.rejected_rows(raw_key=TEXT, element=TEXT)
-        rejected = rejected_rows(checked).where("is_element")
-        quarantine.append_once(rejected, sources.select("raw_key", *DAY_PARTS))
-
-    log = audit.log_flat_stage if audited else audit.log_engagement_warnings
-    return alongside(bucket.spark, keep_rejected, lambda: log(checked, sources, bucket))
-
-
 def _report(checked: DataFrame) -> DataFrame:
     status = (
         F.when(~F.bool_and("readable"), UNREADABLE)

@@ -23,7 +23,7 @@ from postloom.plans import AS_OF, loads
 from postloom.schemas import HISTORY_POST, LINEAGE
 from postloom.session import checkpointed
 from postloom.sources.bucket import Bucket
-from postloom.sources.catalog import register
+from postloom.sources.catalog import register, table_name_for
 from postloom.sources.files import RunFolder, output_folder
 from postloom.sources.inputs import fixed_folder, is_pattern, read_objects, read_posts, read_table
 from postloom.sources.partitioned import PartitionedTable
@@ -36,11 +36,15 @@ def replace_batches(spark: SparkSession, data_dir: str, *, output: str | None =
     return correct_batches(spark, data_dir, output=bucket.root)
 
 
-def correct_batches(spark: SparkSession, data_dir: str, *, output: str) -> DataFrame:
+def correct_batches(
+    spark: SparkSession, data_dir: str, *, table: str | None = None, output: str
+) -> DataFrame:
     """Let the staged batches replace their rows in a loaded bucket, and report each batch."""
     bucket = Bucket.at(spark, output)
     delivery = deliveries.accept(read_table(spark, data_dir, "staged_posts"), bucket)
-    return deliveries.batch_totals(bucket, deliveries.replace_batches(delivery, bucket).actions)
+    replacement = deliveries.replace_batches(delivery, bucket)
+    _update_catalog(bucket, table)
+    return deliveries.batch_totals(bucket, replacement.actions)
 
 
 def maintain_loaded_table(
@@ -93,11 +97,17 @@ def update_daily_summary(
 
 
 def compact_table(
-    spark: SparkSession, data_dir: str, *, target_bytes: int = compaction.TARGET_FILE_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str | None = None,
+    target_bytes: int = compaction.TARGET_FILE_BYTES,
 ) -> DataFrame:
     """Merge and cluster the files of loads and streams in the bucket given as the data folder."""
-    table = Bucket.at(spark, data_dir).processed(**LINEAGE)
-    return compaction.compact(table, target_bytes=target_bytes)
+    bucket = Bucket.at(spark, data_dir)
+    days = compaction.compact(bucket.processed(**LINEAGE), target_bytes=target_bytes)
+    _update_catalog(bucket, table)
+    return days
 
 
 def refresh_catalog(spark: SparkSession, data_dir: str, *, table: str) -> DataFrame:
@@ -185,3 +195,10 @@ def missing_backups(spark: SparkSession, data_dir: str) -> DataFrame:
     gaps = backups.zone_gaps(Bucket.at(spark, fixed_folder(data_dir)))
     by_batch = gaps.select(*named(layout=F.lit("processed"), stem="batch_id", problem="problem"))
     return listings.unsound_pairs(twins).unionByName(by_batch, allowMissingColumns=True)
+
+
+def _update_catalog(bucket: Bucket, table: str | None) -> None:
+    """Refresh the catalog table that the caller names, or else the one that a load registered."""
+    name = table or table_name_for(bucket.root)
+    if table or bucket.spark.catalog.tableExists(name):
+        register(bucket.processed(), name)

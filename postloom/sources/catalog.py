@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from postloom.schemas import TEXT, struct_of
-from postloom.sources.commits import REWRITTEN
 from postloom.sources.files import FileSystem
 from postloom.sources.partitioned import PartitionedTable
 
+# The table property that tells up to which commit the catalog knows of swapped partitions.
+KNOWN_COMMIT = "postloom.commit"
+
 
 def table_name_for(location: str, prefix: str = "posts") -> str:
     """A table name that is the same for one location and differs between locations."""
@@ -68,19 +70,27 @@ def refresh_table(
 
 def register(table: PartitionedTable, name: str) -> DataFrame:
     """Create or refresh the catalog table `name` over `table`, swapped partitions included."""
-    spark, root = table.spark, table.rewrites().root
-    FileSystem(spark, root).make_folder(root)
-    refresh_table(spark, name, root, table.partition_by, table.schema)
-    values = ", ".join(f"{column} = ?" for column in table.partition_by)
-    for partition, folder in table.folders().items():
-        if folder.startswith(REWRITTEN):
-            arguments = [*(value or None for value in partition), f"{root}/{folder}"]
-            spark.sql(f"ALTER TABLE {name} PARTITION ({values}) SET LOCATION ?", arguments)
+    spark, rewrites = table.spark, table.rewrites()
+    rewrites.files.make_folder(rewrites.root)
+    state = rewrites.current()
+    refresh_table(spark, name, rewrites.root, table.partition_by, table.schema)
+    if state.version:
+        known = int(_described(spark, name).get("table_properties", {}).get(KNOWN_COMMIT, 0))
+        values = ", ".join(f"{column} = ?" for column in table.partition_by)
+        for folder in set(state.folders) - set(rewrites.at(known).folders):
+            partition = [value or None for value in table.partition_of(folder)]
+            statement = f"ALTER TABLE {name} PARTITION ({values}) SET LOCATION ?"
+            spark.sql(statement, [*partition, f"{rewrites.root}/{folder}"])
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{KNOWN_COMMIT}' = {state.version})")
     return spark.table(name)
 
 
+def _described(spark: SparkSession, name: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+
+
 def _follow(spark: SparkSession, name: str, location: str, partition_by: Sequence[str]) -> None:
-    known = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])["location"]
+    known = _described(spark, name)["location"]
     if location in map(FileSystem(spark, known).qualified, (known, unquote(known))):
         return
     if partition_by:

@@ -42,10 +42,13 @@ class CommitLog:
         beyond = 1
         while not is_missing(beyond):
             beyond *= 2
-        newest = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
-        if not newest:
+        return self.at(bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1)
+
+    def at(self, version: int) -> Commit:
+        """The commit with this number."""
+        if not version:
             return Commit()
-        return Commit(**json.loads(self.files.read_text(self._path(newest))))
+        return Commit(**json.loads(self.files.read_text(self._path(version))))
 
     def commit(self, after: Commit, folders: Iterable[str], labels: Sequence[str] = ()) -> Commit:
         """Record the state that follows `after`."""

@@ -56,8 +56,9 @@ class FileSystem:
         return [match.getPath().toString() for match in self._matches(pattern)]
 
     def visible(self, pattern: str) -> list[str]:
-        """The paths that match `pattern`, but for those whose name marks them as hidden."""
-        return list(filter(_is_visible, self.glob(pattern)))
+        """The paths that match `pattern`, but for those in which a '*' took a hidden name."""
+        depth = pattern.partition("*")[2].rstrip("/").count("/") + 1
+        return [it for it in self.glob(pattern) if all(map(_is_visible, it.split("/")[-depth:]))]
 
     def children(self, folder: str) -> list[str]:
         """The visible files and folders in `folder`."""

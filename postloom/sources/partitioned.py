@@ -64,7 +64,12 @@ class PartitionedTable:
         """The folder that each partition is now read from, relative to the root."""
         rewrites = self.rewrites()
         homes = rewrites.folders(self._pattern())
-        return {self._partition_of(it): it for it in (*homes, *rewrites.current().folders)}
+        return {self.partition_of(it): it for it in (*homes, *rewrites.current().folders)}
+
+    def partition_of(self, folder: str) -> Partition:
+        """The values of the partition that a relative folder holds."""
+        values = (part.partition("=")[2] for part in Rewrites.home_of(folder).split("/"))
+        return tuple("" if value == EMPTY_PARTITION else unquote(value) for value in values)
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows of the partitions that begin with these values, or of all."""
@@ -137,10 +142,6 @@ class PartitionedTable:
     def _pattern(self) -> str:
         return "/".join(f"{name}=*" for name in self.partition_by)
 
-    def _partition_of(self, folder: str) -> Partition:
-        values = (part.partition("=")[2] for part in Rewrites.home_of(folder).split("/"))
-        return tuple("" if value == EMPTY_PARTITION else unquote(value) for value in values)
-
     def _folders_of(self, partitions: Iterable[Partition] | None) -> Collection[str]:
         rewrites = self.rewrites()
         moved = {rewrites.home_of(folder): folder for folder in rewrites.current().folders}
@@ -161,7 +162,7 @@ class PartitionedTable:
     def _by_current_root(self, rows: DataFrame) -> dict[str, DataFrame]:
         """`rows` by where their partitions now lie: in the table's own root, or in a revision."""
         roots = {
-            self._partition_of(it): f"{self.root}/{it}".removesuffix(Rewrites.home_of(it))
+            self.partition_of(it): f"{self.root}/{it}".removesuffix(Rewrites.home_of(it))
             for it in self.rewrites().current().folders
         }
         if not roots:
