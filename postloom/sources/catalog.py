@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from postloom.schemas import TEXT, struct_of
 from postloom.sources.files import FileSystem
-from postloom.sources.partitioned import PartitionedTable
+from postloom.sources.partitioned import EMPTY_PARTITION, PartitionedTable
 
 # The table property that tells up to which commit the catalog knows of swapped partitions.
 KNOWN_COMMIT = "postloom.commit"
@@ -49,6 +49,46 @@ def refresh_table(
     location = FileSystem(spark, location).qualified(location)
     if schema is None:
         schema = file_schema(spark, location, partition_by)
+    _declare(spark, name, location, partition_by, schema)
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def register(table: PartitionedTable, name: str) -> DataFrame:
+    """Create or refresh the catalog table `name` over `table`, swapped partitions included.
+
+    Only the partitions that are new, or have been swapped since the last time, are touched.
+    """
+    spark, rewrites = table.spark, table.rewrites()
+    rewrites.files.make_folder(rewrites.root)
+    _declare(spark, name, rewrites.root, table.partition_by, table.schema)
+    version, folders = rewrites.current().version, table.folders()
+    known = int(_described(spark, name).get("table_properties", {}).get(KNOWN_COMMIT, 0))
+    # One row per calendar day.
+    listed = {home: home for (home,) in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    listed |= {rewrites.home_of(folder): folder for folder in rewrites.at(known).folders}
+
+    added = []
+    for values, folder in folders.items():
+        literals = (_literal(value or EMPTY_PARTITION) for value in values)
+        partition = f"PARTITION ({', '.join(map(' = '.join, zip(table.partition_by, literals)))})"
+        location = f"LOCATION {_literal(f'{rewrites.root}/{folder}')}"
+        if (home := rewrites.home_of(folder)) not in listed:
+            added.append(f"{partition} {location}")
+        elif listed[home] != folder:
+            spark.sql(f"ALTER TABLE {name} {partition} SET {location}")
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{KNOWN_COMMIT}' = {version})")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def _declare(
+    spark: SparkSession, name: str, location: str, partition_by: Sequence[str], schema: StructType
+) -> None:
     if spark.catalog.tableExists(name):
         _follow(spark, name, location, partition_by)
         known = set(spark.table(name).columns)
@@ -62,27 +102,6 @@ def refresh_table(
             "LOCATION :location",
             args={"location": location},
         )
-    if partition_by:
-        spark.catalog.recoverPartitions(name)
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
-
-
-def register(table: PartitionedTable, name: str) -> DataFrame:
-    """Create or refresh the catalog table `name` over `table`, swapped partitions included."""
-    spark, rewrites = table.spark, table.rewrites()
-    rewrites.files.make_folder(rewrites.root)
-    state = rewrites.current()
-    refresh_table(spark, name, rewrites.root, table.partition_by, table.schema)
-    if state.version:
-        known = int(_described(spark, name).get("table_properties", {}).get(KNOWN_COMMIT, 0))
-        values = ", ".join(f"{column} = ?" for column in table.partition_by)
-        for folder in set(state.folders) - set(rewrites.at(known).folders):
-            partition = [value or None for value in table.partition_of(folder)]
-            statement = f"ALTER TABLE {name} PARTITION ({values}) SET LOCATION ?"
-            spark.sql(statement, [*partition, f"{rewrites.root}/{folder}"])
-        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{KNOWN_COMMIT}' = {state.version})")
-    return spark.table(name)
 
 
 def _described(spark: SparkSession, name: str) -> dict:
@@ -98,5 +117,11 @@ def _follow(spark: SparkSession, name: str, location: str, partition_by: Sequenc
     spark.sql(f"ALTER TABLE {name} SET LOCATION :location", args={"location": location})
 
 
+def _literal(text: str) -> str:
+    """`text` quoted for SQL, as the values of a partition can't be passed as parameters."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def _column_list(fields: Sequence[StructField]) -> str:
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in fields)

@@ -91,7 +91,7 @@ def gate_files(
 
     def read() -> DataFrame:
         stored = table.read().groupBy("raw_key").agg(F.count("*").alias("stored_rows"))
-        decisions = log.read().drop("increment", *DAY_PARTS)
+        decisions = log.read().drop(*STREAM_LINEAGE, *DAY_PARTS)
         return decisions.join(stored, "raw_key", "left").fillna(0, "stored_rows")
 
     return LiveTable(start("raw_files", files, store, bucket, interval), read)
