@@ -69,17 +69,20 @@ def sanitise(
 
     A term is near an entity if it is within `context` characters. If its disclosure exceeds
     `max_disclosure` (0 to 1), it is a span of kind 'term' throughout each document where the two
-    meet. Once they have met in `min_contexts` different wordings, it is one in every document.
-    It is generalised to its first letters if those disclose little enough, or else removed.
+    meet. It is one in every document if they meet in `min_contexts` different wordings, and the
+    disclosure is still too high when copies of a wording count once. A term is generalised to its
+    first letters if those disclose little enough, or else removed.
 
-    A null text gives no spans and ''. Repeated rows all count, but as one wording.
+    A null text gives no spans and ''. Repeated rows are copies like any other.
     """
     texts = docs.select("doc_id", *named(key=row_key(text_digest()), text=whole_text()))
     with workspace(docs.sparkSession) as store:
         entities = store(_entities(texts, context))
         neighbours = store(_neighbours(entities))
         risks = _disclosures(texts, neighbours, store).where(F.col("disclosure") > max_disclosure)
-        revealing = store(_revealing_terms(texts, neighbours, store(risks), min_contexts, store))
+        proven = (F.col("wordings") >= min_contexts) & (F.col("without_copies") > max_disclosure)
+        risks = store(risks.withColumn("proven", proven))
+        revealing = store(_revealing_terms(texts, neighbours, risks, store))
         masked = entities.withColumn("replacement", F.format_string("[%s]", "kind"))
         terms = _term_spans(texts, revealing)
         spans = checkpointed(_spans_per_text(masked.select(*terms.columns).union(terms)))
@@ -163,7 +166,10 @@ def _neighbours(entities: DataFrame) -> DataFrame:
 
 
 def _disclosures(texts: DataFrame, neighbours: DataFrame, store: Store) -> DataFrame:
-    """For each `entity` and each `term` or general form near it: `disclosure` and `wordings`."""
+    """The `disclosure` of each `entity` by each `term` or general form near it.
+
+    It is given a second time `without_copies`, with the number of their different `wordings`.
+    """
     both_forms = F.explode(F.array("term", _general_form()))
     counted = _each_term(texts, "text").groupBy("term").count().withColumn("term", both_forms)
     in_corpus = store(counted.groupBy("term").agg(F.sum("count").alias("of_term")))
@@ -176,20 +182,25 @@ def _disclosures(texts: DataFrame, neighbours: DataFrame, store: Store) -> DataF
     )
     # One more than the total keeps the information of an entity above zero.
     information = F.log((F.greatest(F.lit(total), "of_entity") + 1) / F.col("of_entity"))
-    disclosure = 1 + F.log(F.least(F.expr("of_both / of_term"), F.lit(1.0))) / information
+
+    def disclosure(meetings: str) -> Column:
+        chance = F.expr(f"{meetings} / ({meetings} + greatest(of_term - of_both, 0))")
+        return 1 + F.log(chance) / information
+
+    figures = named(disclosure=disclosure("of_both"), without_copies=disclosure("wordings"))
     counts = together.join(in_corpus, "term").join(around, "entity")
-    return counts.select("entity", "term", "wordings", disclosure.alias("disclosure"))
+    return counts.select("entity", "term", "wordings", *figures)
 
 
 def _revealing_terms(
-    texts: DataFrame, neighbours: DataFrame, risks: DataFrame, min_contexts: int, store: Store
+    texts: DataFrame, neighbours: DataFrame, risks: DataFrame, store: Store
 ) -> DataFrame:
     """Each `term` that must go from the text with this `key`, and if its general form must too."""
     general = risks.select("entity", *named(general="term", remove=F.lit(True)))
     with_form = risks.withColumn("general", _general_form())
     verdicts = store(with_form.join(general, ["entity", "general"], "left"))
     remove = F.max("remove").alias("remove")
-    proven = store(verdicts.where(F.col("wordings") >= min_contexts).groupBy("term").agg(remove))
+    proven = store(verdicts.where("proven").groupBy("term").agg(remove))
     nearby = neighbours.join(verdicts, ["entity", "term"]).select("key", "term", "remove")
     anywhere = _each_term(texts, "text", "key").join(proven, "term")
     return nearby.unionByName(anywhere).groupBy("key", "term").agg(remove)

@@ -86,10 +86,11 @@ def test_terms_are_generalised_or_removed_by_what_they_disclose(spark):
     assert [row.sanitised_text for row in found] == list(expected.values())
 
 
-def test_copies_of_one_wording_prove_nothing_about_other_documents(spark):
-    rows = numbered([*["Xylia ann@example.com"] * 20, f"Xylia {prose(1)}"])
+def test_copies_prove_nothing_about_other_documents(spark):
+    copies = ["Xylia ann@example.com", *(f"Quorra{mark} bob@example.com" for mark in ",;:")] * 50
+    rows = numbered([*copies, f"Xylia {'Quorra ' * 12}{prose(1, 2000)}"])
     found = sanitise(documents(spark, rows)).sort("doc_id").collect()
-    assert [len(row.spans) for row in found] == [2] * 20 + [0]
+    assert [len(row.spans) for row in found] == [2] * len(copies) + [0]
 
 
 @pytest.mark.parametrize("texts", [[], ["1.2.3.4"]])
