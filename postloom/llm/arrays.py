@@ -52,6 +52,12 @@ def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The inverse of `raw_bytes`."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def equal_lists(matrix: np.ndarray) -> pa.ListArray:
     """Each row of `matrix` as a list."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

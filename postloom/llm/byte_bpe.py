@@ -1,18 +1,12 @@
 """Byte-level byte-pair encoding (BPE) and decoding, both as reductions over a tree.
 
-Encoded strings form a monoid: the encodings of two neighbours join into that of the whole. A list
-of tokens is the encoding of its bytes exactly if each adjacent pair of them is that of its own two
-(Berglund and van der Merwe, 2023). So a join re-encodes a window around the seam, and widens it
-until the window's first and last token come out unchanged. Then every adjacent pair lies within one
-of three valid encodings, which proves that no token outside the window can change.
+Texts are independent, so nothing is shuffled. See `bpe_tree` for how a task encodes its pieces.
 """
 
 import base64
 import os
-from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.llm.arrays import expand, offsets_of
+from postloom.llm.bpe_tree import TreeEncoder
 from postloom.llm.corpus import id_field, valid_text
 from postloom.llm.tasks import Batches, map_partitions, portions
 
@@ -31,12 +26,10 @@ from postloom.llm.tasks import Batches, map_partitions, portions
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 MAX_RANK_FILE_BYTES = 64 * 1024**2
-CACHED_ENTRIES = 2**17
-PORTION_SIZE = 2**20
+PORTION_BYTES = 2**22
+PORTION_IDS = 2**20
 DECODING_FAN_IN = 32
 
-Tokens = tuple[bytes, ...]
-
 
 def load_ranks(spark: SparkSession, name: str, folder: str | None = None) -> Broadcast:
     """Broadcast a file of base64 tokens and their ranks. `folder` defaults to $TOKENIZER_DIR."""
@@ -57,12 +50,13 @@ def encode(docs: DataFrame, ranks: Broadcast, pattern: str = SPLIT_PATTERN) -> D
     """
 
     def encode_texts(batches: Batches) -> Iterator[dict]:
-        split, packed_ids = regex.compile(pattern).findall, TreeEncoder(ranks.value).packed_ids
-        for batch in portions(batches, "text", PORTION_SIZE):
-            packed = [b"".join(map(packed_ids, split(text))) for text in batch["text"].to_pylist()]
-            ids = np.frombuffer(b"".join(packed), np.intc)
-            offsets = offsets_of([len(each) // ids.itemsize for each in packed])
-            yield {"doc_id": batch["doc_id"], "ids": pa.ListArray.from_arrays(offsets, ids)}
+        split, encoder = regex.compile(pattern).findall, _encoder(ranks)
+        for batch in portions(batches, "text", PORTION_BYTES):
+            matches = (split(text, concurrent=False) for text in batch["text"].to_pylist())
+            pieces = pa.array(matches, pa.list_(pa.string()))
+            ids = encoder.encode(pieces.values.cast(pa.binary()))
+            per_text = pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
+            yield {"doc_id": batch["doc_id"], "ids": per_text}
 
     texts = docs.select("doc_id", valid_text().alias("text"))
     return map_partitions(texts, encode_texts, f"{id_field(docs)}, ids array<int>")
@@ -76,7 +70,7 @@ def decode(encoded: DataFrame, ranks: Broadcast) -> DataFrame:
 
     def decode_ids(batches: Batches) -> Iterator[dict]:
         tokens, numbers = pa.array(list(ranks.value)), pa.array(ranks.value.values(), pa.int32())
-        for batch in portions(batches, "ids", PORTION_SIZE):
+        for batch in portions(batches, "ids", PORTION_IDS):
             ids = batch["ids"]
             leaves = tokens.take(pc.index_in(ids.flatten(), numbers))
             decoded = _concatenated(leaves, pc.list_value_length(ids).to_numpy())
@@ -86,61 +80,10 @@ def decode(encoded: DataFrame, ranks: Broadcast) -> DataFrame:
     return map_partitions(lists, decode_ids, f"{id_field(encoded)}, ids array<int>, decoded binary")
 
 
-class TreeEncoder:
-    """Encodes the pieces of one task. Subtrees and seams recur, so recent ones are remembered."""
-
-    def __init__(self, ranks: Mapping[bytes, int]):
-        self._ranks = ranks
-        remembered = lru_cache(CACHED_ENTRIES)
-        self.packed_ids = remembered(self._packed_ids)
-        self.tokens = remembered(self._tokens)
-        self.merged = remembered(self._merged)
-
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The encoding of two strings put together, given the encoding of each."""
-        back = ahead = 1
-        while left and right:
-            window = left[-back:] + right[:ahead]
-            again = self.merged(b"".join(window))
-            left_holds = back >= len(left) or again[0] == window[0]
-            right_holds = ahead >= len(right) or again[-1] == window[-1]
-            if left_holds and right_holds:
-                return left[:-back] + again + right[ahead:]
-            back, ahead = back if left_holds else 2 * back, ahead if right_holds else 2 * ahead
-        return left + right
-
-    def _packed_ids(self, piece: str) -> bytes:
-        data = piece.encode()
-        tokens = (data,) if data in self._ranks else self._tokens(data)
-        return array("i", map(self._ranks.__getitem__, tokens)).tobytes()
-
-    def _tokens(self, data: bytes) -> Tokens:
-        middle = len(data) // 2
-        if middle == 0:
-            return (data,) if data else ()
-        return self.join(self.tokens(data[:middle]), self.tokens(data[middle:]))
-
-    def _merged(self, data: bytes) -> Tokens:
-        """Plain BPE of a window: merge the neighbours of lowest rank, leftmost first."""
-        ends = {start: start + 1 for start in range(len(data))}
-        starts = {end: start for start, end in ends.items()}
-        offers = []
-
-        def offer(start: int, end: int) -> None:
-            if (rank := self._ranks.get(data[start:end])) is not None:
-                heappush(offers, (rank, start, end))
-
-        for start in range(len(data) - 1):
-            offer(start, start + 2)
-        while offers:
-            _, start, end = heappop(offers)
-            if ends.get(ends.get(start)) == end:
-                ends[start], starts[end] = ends.pop(ends[start]), start
-                if start > 0:
-                    offer(starts[start], end)
-                if end < len(data):
-                    offer(start, ends[end])
-        return tuple(data[start:end] for start, end in ends.items())
+@lru_cache(maxsize=1)
+def _encoder(ranks: Broadcast) -> TreeEncoder:
+    """A worker builds its tables once, for all the tasks that it runs."""
+    return TreeEncoder(ranks.value)
 
 
 def _concatenated(parts: pa.Array, counts: np.ndarray) -> pa.Array:

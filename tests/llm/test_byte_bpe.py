@@ -4,12 +4,16 @@ import random
 import sys
 import unicodedata
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from postloom.llm import byte_bpe, queries
+from postloom.llm.arrays import offsets_of
+from postloom.llm.bpe_tree import TreeEncoder
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_DOCS, digest, documents, numbered, stored_rows, text_of
 
@@ -31,12 +35,22 @@ def library_encoder(ranks: dict[bytes, int]):
 def test_joining_is_associative_and_equals_plain_merging_under_any_ranks(merges, a, b, c):
     tokens = [bytes([value]) for value in range(256)] + [merge.encode() for merge in merges]
     ranks = {token: rank for rank, token in enumerate(tokens)}
-    encoder = byte_bpe.TreeEncoder(ranks)
-    x, y, z = map(encoder.tokens, (a, b, c))
-    whole = encoder.merged(a + b + c)
-    assert encoder.join(encoder.join(x, y), z) == whole == encoder.join(x, encoder.join(y, z))
-    piece = (a + b + c).decode()
-    assert memoryview(encoder.packed_ids(piece)).cast("i").tolist() == library_encoder(ranks)(piece)
+    encoder = TreeEncoder(ranks)
+
+    def leaf(string: bytes):
+        data = np.frombuffer(string, np.uint8)
+        return data, encoder.by_halves(data, offsets_of([len(data)]))
+
+    def join(left, right):
+        data, marks = map(np.concatenate, zip(left, right))
+        return data, encoder.join(data, marks, offsets_of([len(left[0]), len(right[0])]))
+
+    x, y, z = map(leaf, (a, b, c))
+    for data, marks in (join(join(x, y), z), join(x, join(y, z))):
+        assert marks.tolist() == encoder.by_merging(data, offsets_of([len(data)])).tolist()
+    pieces = [a, b, a, a + b + c, c * 5]
+    expected = [library_encoder(ranks)(piece.decode()) for piece in pieces]
+    assert encoder.encode(pa.array(pieces)).to_pylist() == expected
 
 
 def test_on_odd_rows_long_pieces_and_all_characters(spark, ranks):
