@@ -30,6 +30,8 @@ PORTION_BYTES = 2**22
 PORTION_IDS = 2**20
 DECODING_FAN_IN = 32
 
+DECODED = "ids array<int>, decoded binary"
+
 
 def load_ranks(spark: SparkSession, name: str, folder: str | None = None) -> Broadcast:
     """Broadcast a file of base64 tokens and their ranks. `folder` defaults to $TOKENIZER_DIR."""
@@ -50,16 +52,9 @@ def encode(docs: DataFrame, ranks: Broadcast, pattern: str = SPLIT_PATTERN) -> D
     """
 
     def encode_texts(batches: Batches) -> Iterator[dict]:
-        split, encoder = regex.compile(pattern).findall, _encoder(ranks)
-        for batch in portions(batches, "text", PORTION_BYTES):
-            matches = (split(text, concurrent=False) for text in batch["text"].to_pylist())
-            pieces = pa.array(matches, pa.list_(pa.string()))
-            ids = encoder.encode(pieces.values.cast(pa.binary()))
-            per_text = pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
-            yield {"doc_id": batch["doc_id"], "ids": per_text}
+        return _encoded(batches, ranks, pattern)
 
-    texts = docs.select("doc_id", valid_text().alias("text"))
-    return map_partitions(texts, encode_texts, f"{id_field(docs)}, ids array<int>")
+    return map_partitions(_texts(docs), encode_texts, f"{id_field(docs)}, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks: Broadcast) -> DataFrame:
@@ -69,15 +64,42 @@ def decode(encoded: DataFrame, ranks: Broadcast) -> DataFrame:
     """
 
     def decode_ids(batches: Batches) -> Iterator[dict]:
-        tokens, numbers = pa.array(list(ranks.value)), pa.array(ranks.value.values(), pa.int32())
-        for batch in portions(batches, "ids", PORTION_IDS):
-            ids = batch["ids"]
-            leaves = tokens.take(pc.index_in(ids.flatten(), numbers))
-            decoded = _concatenated(leaves, pc.list_value_length(ids).to_numpy())
-            yield {"doc_id": batch["doc_id"], "ids": ids, "decoded": decoded}
+        return _decoded(batches, ranks)
 
     lists = encoded.select("doc_id", F.coalesce("ids", F.array()).alias("ids"))
-    return map_partitions(lists, decode_ids, f"{id_field(encoded)}, ids array<int>, decoded binary")
+    return map_partitions(lists, decode_ids, f"{id_field(encoded)}, {DECODED}")
+
+
+def round_trip(docs: DataFrame, ranks: Broadcast, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """`decode` of `encode`, with one Python worker per task in place of two."""
+
+    def encode_and_decode(batches: Batches) -> Iterator[dict]:
+        return _decoded(map(pa.record_batch, _encoded(batches, ranks, pattern)), ranks)
+
+    return map_partitions(_texts(docs), encode_and_decode, f"{id_field(docs)}, {DECODED}")
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", valid_text().alias("text"))
+
+
+def _encoded(batches: Batches, ranks: Broadcast, pattern: str) -> Iterator[dict]:
+    split, encoder = regex.compile(pattern).findall, _encoder(ranks)
+    for batch in portions(batches, "text", PORTION_BYTES):
+        matches = (split(text, concurrent=False) for text in batch["text"].to_pylist())
+        pieces = pa.array(matches, pa.list_(pa.string()))
+        ids = encoder.encode(pieces.values.cast(pa.binary()))
+        per_text = pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
+        yield {"doc_id": batch["doc_id"], "ids": per_text}
+
+
+def _decoded(batches: Batches, ranks: Broadcast) -> Iterator[dict]:
+    tokens, numbers = pa.array(list(ranks.value)), pa.array(ranks.value.values(), pa.int32())
+    for batch in portions(batches, "ids", PORTION_IDS):
+        ids = batch["ids"]
+        leaves = tokens.take(pc.index_in(ids.flatten(), numbers))
+        decoded = _concatenated(leaves, pc.list_value_length(ids).to_numpy())
+        yield {"doc_id": batch["doc_id"], "ids": ids, "decoded": decoded}
 
 
 @lru_cache(maxsize=1)

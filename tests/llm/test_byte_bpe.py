@@ -65,10 +65,10 @@ def test_on_odd_rows_long_pieces_and_all_characters(spark, ranks):
         "".join(f"{each}{draw.choice('a1 .')}" for each in assigned),
     ]
     rows, expected_ids = ODD_DOCS + numbered(texts), library_encoder(ranks.value)
-    assert_same_rows(
-        byte_bpe.decode(byte_bpe.encode(documents(spark, rows), ranks), ranks),
-        [(row["doc_id"], expected_ids(text_of(row)), text_of(row).encode()) for row in rows],
-    )
+    expected = [(row["doc_id"], expected_ids(text_of(row)), text_of(row).encode()) for row in rows]
+    docs = documents(spark, rows)
+    assert_same_rows(byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks), expected)
+    assert_same_rows(byte_bpe.round_trip(docs, ranks), expected)
 
 
 def test_unknown_ids_decode_to_null_and_no_ids_to_nothing(spark, ranks):
