@@ -41,8 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token `ids` of every row, repeats included, and digests of them and of their decoding."""
     ranks = byte_bpe.load_ranks(spark, queries.RANK_FILE)
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
-    return decoded.select("doc_id", *queries.token_digests(), "ids")
+    return byte_bpe.round_trip(docs, ranks).select("doc_id", *queries.token_digests(), "ids")
 
 
 # All stages but the last return the columns that they are given. No rows in gives no rows out.
