@@ -16,8 +16,11 @@ from postloom.llm.workspace import workspace
 from postloom.session import shuffle_tasks
 from postloom.sources.outputs import scratch_copy
 
-WORD = r"[^\x20\x09-\x0D]+"
-NOT_PROSE = r"[^a-z \p{L}\p{M}\s]+"
+# Words lie between spaces and these other kinds of ASCII white space.
+OTHER_SPACE = r"[\x09-\x0D]"
+
+# Runs of the ASCII digits and symbols that are rare in prose.
+NOT_PROSE = r"[!#-&*+/-9<->@\[-`{-~]+"
 
 LOWEST_QUALITY, HIGHEST_QUALITY = 1e-9, 1e9
 
@@ -35,10 +38,11 @@ def cycling_weights(*weights: float) -> Column:
 
 
 def prose_quality() -> Column:
-    """A weight from 0 to 1: the variety of words times the share of letters and white space."""
+    """A weight from 0 to 1: the variety of words times the share of bytes that are prose."""
     text, words = whole_text(), _words()
     variety = F.try_divide(F.log1p(F.size(F.array_distinct(words))), F.log1p(F.size(words)))
-    return variety * F.try_divide(F.length(F.regexp_replace(text, NOT_PROSE, "")), F.length(text))
+    prose = F.octet_length(F.regexp_replace(text, NOT_PROSE, ""))
+    return variety * F.try_divide(prose, F.octet_length(text))
 
 
 def mix_shares(docs: DataFrame, weight: Column, **options) -> DataFrame:
@@ -152,4 +156,5 @@ def _sampling_key(quality: Column, seed: int) -> Column:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(whole_text(), F.lit(WORD), 0)
+    # Splitting at one fixed character costs a fraction of matching each word.
+    return F.array_remove(F.split(F.regexp_replace(whole_text(), OTHER_SPACE, " "), " "), "")
