@@ -53,8 +53,6 @@ def sample_of_files(rows: DataFrame, size: int, seed: int) -> DataFrame:
 
     Each row's draw is a hash of its place in its file, so the same files give the same sample.
     """
-    if not rows.inputFiles():
-        return random_sample(rows, size, seed)
     file = rows.metadataColumn("_metadata")
     draw = F.xxhash64(F.lit(seed), file.file_name, file.file_size, file.row_index)
     return rows.orderBy(draw, file.file_path).limit(size)

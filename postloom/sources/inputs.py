@@ -51,8 +51,6 @@ def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
         if not FileSystem(spark, data_dir).glob(data_dir):
             raise FileNotFoundError(f"Nothing matches {data_dir}")
         paths = current_matches(spark, data_dir)
-        if not paths:
-            return no_rows(spark, FLAT_POST)
         return spark.read.schema(FLAT_POST).parquet(*paths, recursiveFileLookup=True)
     return read_table(spark, data_dir, "processed_posts")
 

@@ -102,7 +102,9 @@ def test_a_sample_depends_on_the_seed_and_not_on_the_layout(spark, data_dir, set
     assert not set(analytics.sample_posts(spark, data_dir, seed=43).collect()) >= set(sample)
 
 
-def test_a_sample_of_a_small_table_is_the_table(spark, odd_dir):
+def test_a_sample_of_a_small_table_is_the_table(spark, odd_dir, tmp_path):
+    (tmp_path / "_SUCCESS").touch()
+    assert analytics.sample_posts(spark, f"{tmp_path}/*").collect() == []
     assert_same_rows(analytics.sample_posts(spark, odd_dir, size=500), read_posts(spark, odd_dir))
 
 

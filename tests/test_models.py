@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postloom.models import engagement, segments, sentiment
-from postloom.plans import learning
+from postloom.plans import learning, streams
 from postloom.sources.inputs import read_posts
 from tests.compare import assert_same_rows
 from tests.rows import frame, metrics, post, posts_frame
@@ -33,6 +33,14 @@ def test_sentiment_beats_the_baseline_and_the_saved_model_agrees(spark, data_dir
     assert_same_rows(rescored.select("tweet_id", "sentiment"), scored.drop("split", "label"))
 
 
+def test_the_stream_gives_a_text_the_sentiment_that_the_batch_job_does(spark, data_dir, tmp_path):
+    streamed = streams.stream_sentiment_scoring(spark, data_dir)
+    learning.post_sentiment(spark, data_dir, output=str(tmp_path))
+    model = sentiment.SentimentModel.load(spark, f"{tmp_path}/model")
+    assert streamed.select("sentiment").distinct().count() == 3
+    assert_same_rows(model.transform(streamed.drop("sentiment")), streamed)
+
+
 def test_a_post_is_labelled_only_if_raters_agree_on_a_known_label(spark):
     posts = [post(tweet_id=n, text=text) for n in ("1", "2", "3", "4", "8", "9") for text in "aZ"]
     labels = [
