@@ -82,8 +82,9 @@ def zone_gaps(bucket: Bucket) -> DataFrame:
     def counted(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("batch_id").agg(F.count("*").alias(name))
 
+    # Naming the batch folders keeps other files of the raw zone out.
     counts = (
-        counted(bucket.raw().read(), "raw_rows")
+        counted(bucket.raw().read(bucket.raw().folders()), "raw_rows")
         .join(counted(bucket.processed().read(), "stored_rows"), "batch_id", "full")
         .join(counted(bucket.rejected_rows().read(), "rejected_rows"), "batch_id", "left")
         .fillna(0)

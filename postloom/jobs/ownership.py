@@ -31,6 +31,11 @@ def origins(bucket: Bucket) -> DataFrame:
     return claims(bucket).read().select("batch_id", "origin").distinct()
 
 
+def owned_by_others(bucket: Bucket, origin: str) -> DataFrame:
+    """Each `batch_id` that loads from `origin` must leave out."""
+    return origins(bucket).where(F.col("origin") != origin).select("batch_id")
+
+
 def claim(rows: DataFrame, bucket: Bucket, origin: str) -> DataFrame:
     """Claim the batches of `rows` that no other origin owns, and return the rows of those."""
     table = claims(bucket)
@@ -38,9 +43,8 @@ def claim(rows: DataFrame, bucket: Bucket, origin: str) -> DataFrame:
     if not table.current().version:
         table.upsert(wanted)
         return rows
-    known = table.read()
-    foreign = known.where(F.col("origin") != origin).select("batch_id")
-    new = checkpointed(wanted.subtract(known).join(foreign, "batch_id", "left_anti"))
+    foreign = owned_by_others(bucket, origin)
+    new = checkpointed(wanted.subtract(table.read()).join(foreign, "batch_id", "left_anti"))
     if not new.isEmpty():
         table.upsert(new)
     return rows.join(foreign, "batch_id", "left_anti")

@@ -58,10 +58,11 @@ def process_files(files: DataFrame, bucket: Bucket) -> DataFrame:
         cached(judged.drop(OUTCOMES, DOCUMENT, RECORD)) as checked,
         alongside(bucket.spark, keep_rejected, keep_warnings),
     ):
+        foreign = ownership.owned_by_others(bucket, ownership.RAW_FILES)
         own = ownership.claim(valid_rows(checked), bucket, ownership.RAW_FILES)
         sources = located.where("year <> ''").select("raw_key", *DAY_PARTS)
         bucket.processed(raw_key=TEXT).append_once(own, sources)
-        return bucket.log("processed_files", _report(checked))
+        return bucket.log("processed_files", _report(checked, foreign))
 
 
 def process_batches(
@@ -83,9 +84,10 @@ def process_batches(
         cached(RAW_ROW_RULES.check(flagged).drop(OUTCOMES)) as checked,
         alongside(bucket.spark, keep_rejected, lambda: log(checked, locations, bucket)),
     ):
+        foreign = ownership.owned_by_others(bucket, ownership.LANDING)
         own = ownership.claim(valid_rows(checked), bucket, ownership.LANDING)
         bucket.processed().append_once(own, locations)
-        return bucket.log("processed_files", _report(checked))
+        return bucket.log("processed_files", _report(checked, foreign))
 
 
 def process_pending(bucket: Bucket, since: str = "") -> DataFrame:
@@ -120,16 +122,23 @@ def process_pending(bucket: Bucket, since: str = "") -> DataFrame:
     return final.fillna(0).select("batch_id", status, *final.columns[2:])
 
 
-def _report(checked: DataFrame) -> DataFrame:
+def _report(checked: DataFrame, foreign: DataFrame) -> DataFrame:
+    """The outcome of each file. One of a `foreign` batch stored nothing, and says so."""
     status = (
         F.when(~F.bool_and("readable"), UNREADABLE)
         .when(F.bool_or("is_valid"), SUCCESS)
         .otherwise(CLEAN_FAILED)
     )
-    return checked.groupBy("raw_key", "batch_id").agg(
+    files = checked.groupBy("raw_key", "batch_id").agg(
         *named(
             status=status,
             stored_rows=F.count_if("is_valid"),
             rejected_rows=F.count_if(F.expr("is_element AND NOT is_valid")),
         )
     )
+    skipped = foreign.withColumn("skipped", F.lit(ALREADY_STORED))
+    outcome = {
+        "status": F.coalesce("skipped", "status"),
+        "stored_rows": F.expr("IF(skipped IS NULL, stored_rows, 0)"),
+    }
+    return files.join(skipped, "batch_id", "left").withColumns(outcome).select(*files.columns)

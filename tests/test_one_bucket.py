@@ -17,9 +17,11 @@ from tests.rows import (
     batches,
     data_files,
     metrics,
+    nested_post,
     payload,
     post,
     posts_frame,
+    raw_file,
     records,
     write_tables,
 )
@@ -69,10 +71,23 @@ def test_the_second_stage_runs_from_what_the_first_left(spark, inbox, last_batch
     assert maintenance.missing_backups(spark, f"{bucket.root}/*").collect() == []
 
 
+def test_a_batch_from_another_input_is_left_out_and_reported(spark, bucket, tmp_path):
+    files = [raw_file(number, [nested_post(text="from a file")]) for number in (1, 2)]
+    inputs = write_tables(tmp_path / "inputs", processed_posts=[post()], raw_files=files)
+    loads.load_partitioned_table(spark, inputs, output=bucket.root)
+    report = loads.raw_file_report(spark, inputs, output=bucket.root)
+    assert_same_rows(report["status", "stored_rows"], [("already_stored", 0), ("success", 1)])
+    assert_same_rows(
+        bucket.processed().read().select("batch_id", "text"),
+        [(batch_id(1), "hello"), (batch_id(2), "from a file")],
+    )
+
+
 def test_a_damaged_raw_file_is_reported_and_stops_no_other(spark, inbox, bucket):
     loads.ingest_raw_zone(spark, inbox, output=bucket.root)
     (file,) = data_files(f"{bucket.root}/raw/year=2026/month=07/day=05")
     damage(file)
+    (file.parent.parent / f"tweets_000000_{batch_id(9)}.json").write_text("[]")
     assert_same_rows(
         loads.process_pending_batches(spark, bucket.root),
         [(batch_id(1), "success", 4, 4, 40), (batch_id(3), "unreadable", 0, 0, 0)],
