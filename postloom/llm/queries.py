@@ -40,8 +40,8 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of the ids and of what they decode to."""
     ranks = byte_bpe.load_ranks(spark, RANK_FILE)
-    encoded = byte_bpe.encode(_documents(spark, data_dir), ranks)
-    return byte_bpe.decode(encoded, ranks).select("doc_id", *token_digests())
+    decoded = byte_bpe.round_trip(_documents(spark, data_dir), ranks)
+    return decoded.select("doc_id", *token_digests())
 
 
 def token_digests() -> list[Column]:
