@@ -151,8 +151,11 @@ def train_quality_classifier(
     ordered = chosen.withColumn("draw", F.xxhash64(draw, "text", "metadata"))
     described = map_partitions(ordered, describe_texts, f"draw long, quality int, {FEATURES}")
     # The second limit holds the bound where many rows share an id.
-    sample = described.orderBy("draw").limit(max_training_rows).toArrow()
-    return QualityClassifier(_fit(sample, rank, steps, np.random.default_rng(seed)), metadata)
+    sample = described.orderBy("draw").limit(max_training_rows)
+    machine = _fit(sample.toArrow(), rank, steps, np.random.default_rng(seed))
+    # Arrow would hold on to the sample's memory for as long as the process lives.
+    pa.default_memory_pool().release_unused()
+    return QualityClassifier(machine, metadata)
 
 
 def _inputs(metadata: Sequence[ColumnOrName]) -> list:
