@@ -3,7 +3,7 @@
 Texts that agree in a band of their signatures share a bucket. Buckets are never capped, and no
 list of their pairs is ever made. Four things keep a crowded one cheap:
 
-- Identical texts are one node.
+- Identical texts are one node, and only one of them is fetched for verification.
 - Similar texts share many buckets, so each text can skip a few and still meet all its partners. It
   skips its most crowded ones, which are those that a passage common to many documents makes.
 - Each member is verified against the bucket's most typical one. That settles a group of near
@@ -98,8 +98,9 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     rows = docs.select("doc_id", *identity, valid_text().alias("text"))
     with workspace(docs.sparkSession) as store:
         sketched = store(_sketched(rows, similarity))
-        nodes = store(sketched.select("node", "bands").distinct())
-        links = _links(nodes, rows.select("node", "text"), similarity, store)
+        copy = F.xxhash64("doc_id")
+        nodes = store(sketched.groupBy("node", "bands").agg(F.min(copy).alias("copy")))
+        links = _links(nodes, rows.select("node", copy.alias("copy"), "text"), similarity, store)
         rooted = sketched.join(connected_components(links), "node", "left")
         members = store(rooted.select("doc_id", "key", F.coalesce("root", "node").alias("root")))
         first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "key"))
@@ -122,17 +123,21 @@ def _sketched(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _links(nodes: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Verified links that connect all nodes which any chain of similar candidates connects."""
+    """Verified links that connect all nodes which any chain of similar candidates connects.
+
+    A node names the `copy` of its text that it wants, so the many copies never meet in one task.
+    """
     members = store(_bucket_members(nodes, similarity, store))
-    texts = store(texts.join(members.select("node").distinct(), "node", "left_semi").distinct())
+    wanted = nodes.join(members.select("node").distinct(), "node", "left_semi")
+    texts = store(texts.join(wanted, ["node", "copy"], "left_semi").drop("copy").distinct())
     leader = F.max(F.struct("centrality", "node")).node.alias("leader")
     led = members.join(store(members.groupBy("bucket").agg(leader)), "bucket")
     led = store(led.where("node <> leader"))
     spokes = store(_verified(led.select("node", "leader").distinct(), texts, similarity))
     followers = spokes.select(*named(node="source", leader="target", follows=F.lit(True)))
     tried = store(led.join(followers, ["node", "leader"], "left").fillna({"follows": False}))
-    tiles = _tiles(tried, similarity.block, store)
-    return store(spokes.union(_links_in_tiles(tiles.join(nodes, "node"), texts, similarity)))
+    tiles = _tiles(tried, similarity.block, store).join(nodes.drop("copy"), "node")
+    return store(spokes.union(_links_in_tiles(tiles, texts, similarity)))
 
 
 def _bucket_members(nodes: DataFrame, similarity: Similarity, store: Store) -> DataFrame:

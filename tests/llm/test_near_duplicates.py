@@ -106,6 +106,14 @@ def test_crowded_buckets_and_chains_lose_no_link(spark):
     assert_same_rows(found, brute_force(rows))
 
 
+def test_one_copy_of_a_text_links_them_all_whatever_their_ids(spark):
+    crowd = numbered([prose(1)] * 60)
+    without_id = [doc(None, prose(2)), doc(None, prose(2)), doc(None, prose(2, 121))]
+    sharing_an_id = [doc(1, prose(1, 121)), doc(1, prose(3)), doc(1, prose(3, 121))]
+    rows = crowd + without_id + sharing_an_id
+    assert_same_rows(near_duplicates(documents(spark, rows)), brute_force(rows))
+
+
 def test_dropping_leaves_one_whole_row_of_each_class(spark):
     kept = [doc(1, prose(1)), doc(None, prose(2))]
     rows = [*kept, *kept, doc(2, prose(1, 121))]
