@@ -65,10 +65,18 @@ def exact_duplicates(
         return checkpointed(rows.select("doc_id", "keep_id", "group_size", kept, "text_sha256"))
 
 
-def drop_exact_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The rows of `docs` that `exact_duplicates` keeps."""
-    kept = exact_duplicates(docs, **options).where("kept")
-    return keep_rows(docs, kept.select(row_key("text_sha256").alias("key")))
+def drop_exact_duplicates(
+    docs: DataFrame, sentences_per_chunk: int = 16, fingerprint: Fingerprint = F.xxhash64
+) -> DataFrame:
+    """The rows of `docs` that `exact_duplicates` keeps.
+
+    Each group is reduced to its keeper, and is never joined back to its members.
+    """
+    chunks = content_chunks(docs, sentences_per_chunk)
+    with workspace(docs.sparkSession) as store:
+        recipes = store(_recipes(_identified(chunks, fingerprint, store)))
+        keepers = recipes.groupBy("recipe", "text_sha256").agg(F.max("doc_id").alias("doc_id"))
+        return keep_rows(docs, checkpointed(keepers.select(row_key("text_sha256").alias("key"))))
 
 
 def _identified(chunks: DataFrame, fingerprint: Fingerprint, store: Store) -> DataFrame:

@@ -85,30 +85,39 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     last. Exactly one row of it is `kept`, even if that row is repeated. A text with fewer words
     than a shingle is one shingle, so null, empty and blank texts form one class.
     """
-    return _classified(docs, similarity).drop("key")
+    twin = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    kept = ((F.col("key") == F.col("keeper")) & (twin == 1)).alias("kept")
+    with workspace(docs.sparkSession) as store:
+        members = _class_members(docs, similarity, store)
+        classified = members.join(store(_classes(members)), "root")
+        return checkpointed(classified.select("doc_id", "class_id", "class_size", kept))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows of `docs` that `near_duplicates` keeps."""
-    return keep_rows(docs, _classified(docs, similarity).where("kept").select("key"))
+    """The rows of `docs` that `near_duplicates` keeps.
+
+    Each class is reduced to its keeper, and is never joined back to its members.
+    """
+    with workspace(docs.sparkSession) as store:
+        classes = _classes(_class_members(docs, similarity, store))
+        return keep_rows(docs, checkpointed(classes.select(F.col("keeper").alias("key"))))
 
 
-def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _class_members(docs: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """Per row: `doc_id`, its `key`, and a `root` that all rows of its class share."""
     identity = named(key=row_key(text_digest()), node=short_digest(text_digest()))
     rows = docs.select("doc_id", *identity, valid_text().alias("text"))
-    with workspace(docs.sparkSession) as store:
-        sketched = store(_sketched(rows, similarity))
-        copy = F.xxhash64("doc_id")
-        nodes = store(sketched.groupBy("node", "bands").agg(F.min(copy).alias("copy")))
-        links = _links(nodes, rows.select("node", copy.alias("copy"), "text"), similarity, store)
-        rooted = sketched.join(connected_components(links), "node", "left")
-        members = store(rooted.select("doc_id", "key", F.coalesce("root", "node").alias("root")))
-        first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "key"))
-        summary = named(class_id=first.doc_id, keeper=first.key, class_size=F.count("*"))
-        classified = members.join(store(members.groupBy("root").agg(*summary)), "root")
-        twin = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-        kept = ((F.col("key") == F.col("keeper")) & (twin == 1)).alias("kept")
-        return checkpointed(classified.select("doc_id", "class_id", "class_size", kept, "key"))
+    sketched, copy = store(_sketched(rows, similarity)), F.xxhash64("doc_id")
+    nodes = store(sketched.groupBy("node", "bands").agg(F.min(copy).alias("copy")))
+    links = _links(nodes, rows.select("node", copy.alias("copy"), "text"), similarity, store)
+    rooted = sketched.join(connected_components(links), "node", "left")
+    return store(rooted.select("doc_id", "key", F.coalesce("root", "node").alias("root")))
+
+
+def _classes(members: DataFrame) -> DataFrame:
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "key"))
+    summary = named(class_id=first.doc_id, keeper=first.key, class_size=F.count("*"))
+    return members.groupBy("root").agg(*summary)
 
 
 def _sketched(rows: DataFrame, similarity: Similarity) -> DataFrame:
