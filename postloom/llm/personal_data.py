@@ -122,31 +122,57 @@ def _located(matches: DataFrame) -> DataFrame:
     return merged.withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
 
 
+def _worded_matches(detector: Detector, context: int) -> Column:
+    """Each match as its `value`, the `gap` before it and, if accepted, the `wording` around it.
+
+    The wording runs on through other matches. It is cut within the row, so no text is shuffled.
+    """
+    # One character more shows whether the outermost term reaches beyond the context.
+    reach = F.lit(context + 1)
+
+    def whole_terms(side: Column, nearest: Callable, cut_term: str) -> Column:
+        def within_context(text: Column) -> Column:
+            cut = F.regexp_replace(nearest(text, reach), cut_term, "")
+            return F.when(F.length(text) > context, cut).otherwise(text)
+
+        return _let(side, within_context)
+
+    def worded(matches: Column) -> Column:
+        def match(own: Column, index: Column) -> Column:
+            # No match is empty, so `reach` of them always span at least `reach` characters.
+            back = F.least(index, reach)
+            earlier = F.slice(matches, index - back + 1, back)
+            later = F.slice(matches, index + 2, reach)
+            leading = F.transform(earlier, lambda other: F.concat(other.before, other.value))
+            trailing = F.transform(later, lambda other: F.concat(other.value, other.after))
+            before = whole_terms(F.concat_ws("", leading, own.before), F.right, rf"\A{TERM}")
+            after = whole_terms(F.concat_ws("", own.after, trailing), F.left, rf"{TERM}\z")
+            wording = F.when(detector.accepts(own.value), F.concat_ws(" ", before, after))
+            return F.struct(*named(value=own.value, gap=F.length(own.before), wording=wording))
+
+        return F.transform(matches, match)
+
+    return _let(_matches(detector.pattern), worded)
+
+
 def _entities(texts: DataFrame, context: int) -> DataFrame:
     """The accepted matches, with a hash of the `entity` and the `wording` around it."""
+    text = F.col("text")
     found = [
         F.struct(
             F.lit(kind).alias("kind"),
-            F.when(F.col("text").contains(each.sign), _matches(each.pattern)).alias("matches"),
+            F.when(text.contains(each.sign), _worded_matches(each, context)).alias("matches"),
         )
         for kind, each in DETECTORS.items()
     ]
     matches = texts.select("key", F.inline(F.array(*found))).select("*", F.posexplode("matches"))
-    kind, value, before, after = map(F.col, ("kind", "col.value", "col.before", "col.after"))
-    tests = (F.when(kind == name, each.accepts(value)) for name, each in DETECTORS.items())
-    accepted = F.coalesce(*tests)
+    kind, value, wording = map(F.col, ("kind", "col.value", "col.wording"))
     identity = F.when(kind.isin("card", "phone"), _digits(value)).otherwise(F.lower(value))
-
-    def whole_terms(side: Column, nearest: Callable, cut_term: str) -> Column:
-        cut = F.regexp_replace(nearest(side, F.lit(context + 1)), cut_term, "")
-        return F.when(F.length(side) > context, cut).otherwise(side)
-
-    sides = whole_terms(before, F.right, rf"\A{TERM}"), whole_terms(after, F.left, rf"{TERM}\z")
     described = named(
-        gap=F.length(before),
+        gap=F.col("col.gap"),
         length=F.length(value),
-        entity=F.when(accepted, F.xxhash64(kind, identity)),
-        wording=F.when(accepted, F.concat_ws(" ", *sides)),
+        entity=F.when(F.isnotnull(wording), F.xxhash64(kind, identity)),
+        wording=wording,
     )
     return _located(matches.select("key", "kind", "pos", *described)).where("entity IS NOT NULL")
 

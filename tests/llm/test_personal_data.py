@@ -86,6 +86,35 @@ def test_terms_are_generalised_or_removed_by_what_they_disclose(spark):
     assert [row.sanitised_text for row in found] == list(expected.values())
 
 
+def test_other_matches_do_not_end_the_context_of_an_entity(spark):
+    # The names, numbers and addresses are made up for the test.
+    expected = {
+        "Xylia Quorra, order 12: card 4111 1111 1111 1111": " , order 12: card [card]",
+        "card 5555 5555 5555 4444, 12/30, Ysolde": "card [card], 12/30, ",
+        f"Wexu {'12,' * 18}4222222222222{',12' * 18} Oqbar": f" {'12,' * 18}[card]{',12' * 18} ",
+        "Jorvik 300.1.1.1 or 10.0.0.1": " 300.1.1.1 or [ip]",
+        "+1 555 010 0000 or +12 30 Uxmal": "[phone] or +12 30 ",
+    }
+    background = f"order 12 or card 30 300.1.1.1 {prose(1)} " * 40
+    found = sanitise(documents(spark, numbered([*expected, background]))).sort("doc_id").collect()
+    assert [row.sanitised_text for row in found] == [*expected.values(), background]
+
+
+def test_the_context_is_sixty_code_points_on_each_side(spark):
+    # The names and card numbers are made up for the test.
+    def between_names(left: str, card: str, right: str, distance: int) -> str:
+        gap = ",12,".center(distance, "\U0001f600")
+        return f"\U0001f600 {left}{gap}{card}{gap}{right} \U0001f600"
+
+    near = between_names("Xylia", "4111111111111111", "Uxmal", 55)
+    far = between_names("Quorr", "5555555555554444", "Ysold", 56)
+    rows = numbered([near, far, f"12 {prose(1)} " * 40])
+    found = sanitise(documents(spark, rows + rows[:1])).sort("doc_id").collect()
+    masked = between_names("", "[card]", "", 55)
+    kept = between_names("Quorr", "[card]", "Ysold", 56)
+    assert [row.sanitised_text for row in found[:3]] == [masked, masked, kept]
+
+
 def test_copies_prove_nothing_about_other_documents(spark):
     copies = ["Xylia ann@example.com", *(f"Quorra{mark} bob@example.com" for mark in ",;:")] * 50
     rows = numbered([*copies, f"Xylia {'Quorra ' * 12}{prose(1, 2000)}"])
