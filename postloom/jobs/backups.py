@@ -101,9 +101,10 @@ def _finding(parquet_rows: Column, json_rows: Column, differ: Column) -> Column:
 
 
 def _copy(source: DatedFolders, target: DatedFolders, datasets: DataFrame) -> None:
-    if datasets.isEmpty():
+    # One name per folder to rebuild. A filter lets Spark skip all other files, which a join can't.
+    if not (names := [row.dataset for row in datasets.select(DATASET).collect()]):
         return
-    rows = checkpointed(source.salvage().join(datasets, DATASET, "left_semi"))
+    rows = checkpointed(source.salvage().where(F.col(DATASET).isin(names)))
     if unreadable := rows.where("batch_datetime IS NULL").first():
         raise VerificationError(f"{source.zone}/{unreadable.dataset} is too damaged to copy")
     target.replace(rows, F.substring_index(DATASET, "/", -1))

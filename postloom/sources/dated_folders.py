@@ -69,11 +69,15 @@ class DatedFolders:
         return self._scan(self._folders(periods))
 
     def salvage(self) -> DataFrame:
-        """All rows that can still be read, each with its `dataset`: 'YYYY/MM/DD/<name>'."""
+        """All rows that can still be read, each with its `dataset`: 'YYYY/MM/DD/<name>'.
+
+        Under a filter on `dataset`, the files of the other datasets aren't opened.
+        """
         if not (folders := self._folders([""])):
             return no_rows(self.spark, struct_of(self.schema, **{DATASET: TEXT}))
-        dataset_of_file = rf"((?:[^/]*/){{3}}[^/]*)\.{self.file_format}/[^/]*\z"
-        encoded = F.regexp_extract(FILE_PATH, dataset_of_file, 1)
+        # This runs for every row. A search of the whole path would cost far more than the read.
+        dataset_of_file = rf"\A((?:[^/]*/){{3}}[^/]*)\.{self.file_format}/"
+        encoded = F.regexp_extract(F.substring_index(FILE_PATH, "/", -5), dataset_of_file, 1)
         path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
         return self._scan(folders, ignoreCorruptFiles=True).withColumn(DATASET, path)
 

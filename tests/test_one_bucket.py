@@ -1,6 +1,7 @@
 """Different jobs fit together on one bucket: each batch is stored once, and nothing goes unsaid."""
 
 from pathlib import Path
+from time import perf_counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from postloom.jobs import audit, backups
 from postloom.plans import loads, maintenance, publishing
 from postloom.schemas import FLAT_POST
-from postloom.sources.dated_folders import ConflictError, batch_dataset_name
+from postloom.sources.dated_folders import ConflictError, DatedFolders, batch_dataset_name
 from postloom.sources.inputs import read_posts
 from tests.compare import assert_same_rows
 from tests.odd_tables import POSTS
@@ -135,6 +136,43 @@ def test_a_restore_mends_each_kind_of_loss_and_touches_no_file(spark, bucket):
     assert backups.compare_copies(bucket).where("finding <> 'sound'").collect() == []
 
 
+def test_a_repair_reads_only_the_batches_that_it_copies(spark, bucket, set_conf, monkeypatch):
+    sound = [post(batch_id=batch_id(n)) for n in range(4)]
+    # Made-up ids, with characters that have a meaning in a URL.
+    only_stored, only_saved = post(batch_id="not saved"), post(batch_id="not+stored")
+    bucket.tweets().store(posts_frame(spark, [*sound, only_stored]), batch_dataset_name())
+    bucket.backups().store(posts_frame(spark, [*sound, only_saved]), batch_dataset_name())
+    # At this cost, every file that is read gets a task of its own.
+    set_conf("spark.sql.files.openCostInBytes", "1g")
+    files_read, replace = {}, DatedFolders.replace
+
+    def recorded(folders, rows, name):
+        files_read[folders.zone] = rows.rdd.getNumPartitions()
+        replace(folders, rows, name)
+
+    monkeypatch.setattr(DatedFolders, "replace", recorded)
+    assert_same_rows(
+        backups.restore(bucket).where("finding <> 'sound'"),
+        [
+            ("not saved", "missing_json", 0, 1, 1, 10),
+            ("not+stored", "missing_parquet", 1, 1, 1, 10),
+        ],
+    )
+    assert files_read == {"tweets": 1, "tweets-raw": 1}
+
+
+def test_telling_a_rows_dataset_stays_cheap_under_a_long_path(spark, tmp_path):
+    numbers = spark.range(10_000)
+    root = str(tmp_path.joinpath(*["x" * 200] * 3))
+    zone = DatedFolders(spark, root, "numbers", schema=numbers.schema)
+    numbers.coalesce(1).write.parquet(f"{root}/numbers/2026/06/20/all.parquet")
+    rows = zone.salvage()
+
+    began = perf_counter()
+    assert_same_rows(rows.groupBy("dataset").count(), [("2026/06/20/all", 10_000)])
+    assert perf_counter() - began < 8
+
+
 def damage(file: Path) -> None:
     """Overwrite a data file with made-up garbage, and drop its checksum."""
     file.write_text("{garbage")
