@@ -75,6 +75,10 @@ class PartitionedTable:
         """The rows of the partitions that begin with these values, or of all."""
         return self._scan(self._folders_of(partitions))
 
+    def scans(self, partitions: Iterable[Partition] | None = None) -> list[DataFrame]:
+        """The bare file scans that `read` unites. That of swapped partitions has a `revision`."""
+        return self._scans(self._folders_of(partitions))
+
     def rows_from(self, sources: DataFrame) -> DataFrame:
         """The rows that agree with a row of `sources`, such as a batch, in all of its columns.
 
@@ -180,20 +184,22 @@ class PartitionedTable:
         return unopened._scan(folders).drop("content")
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
+        if not (scans := self._scans(folders)):
+            return no_rows(self.spark, self.schema)
+        rows = reduce(DataFrame.union, (scan.select(*self.schema.names) for scan in scans))
+        # Spark files an empty partition value under the name that it keeps for null.
+        return rows.fillna("", list(self.partition_by))
+
+    def _scans(self, folders: Collection[str]) -> list[DataFrame]:
         revisions, by_base = f"{self.root}/{REWRITTEN}", defaultdict(list)
         paths = (f"{self.root}/{folder}" for folder in folders)
         for path in FileSystem(self.spark, self.root).existing(paths):
             by_base[revisions if path.startswith(revisions) else self.root].append(path)
-        scans = [
+        return [
             self.spark.read.load(paths, self.file_format, self.schema, basePath=base)
             for base, paths in by_base.items()
             if any(map(FileSystem(self.spark, base).children, paths))
         ]
-        if not scans:
-            return no_rows(self.spark, self.schema)
-        rows = reduce(DataFrame.union, (scan.select(*self.schema.names) for scan in scans))
-        # Spark files an empty partition value under the name that it keeps for null.
-        return rows.fillna("", list(self.partition_by))
 
 
 def days_of(rows: DataFrame) -> set[Partition]:

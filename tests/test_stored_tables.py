@@ -206,6 +206,40 @@ def test_compaction_that_loses_rows_changes_nothing(fragmented, monkeypatch):
     assert fragmented.folders() == folders
 
 
+def test_compaction_counts_rows_from_file_footers(spark, bucket, monkeypatch):
+    table, frames = bucket.processed(), type(spark.range(0))
+    stored = [in_batch(1, "2026-06-01"), in_batch(2, "2026-06-02")]
+    rows = posts_frame(spark, stored).withColumns(day_parts())
+    table.append(rows)
+    table.replace(rows.where("day = '02'"), [("2026", "06", "02")])
+    plans, collect, settings = [], frames.collect, spark.conf.getAll
+
+    def recorded(found):
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return collect(found)
+
+    monkeypatch.setattr(frames, "collect", recorded)
+    compaction.compact(table)
+    counts = [plan for plan in plans if "count(" in plan.lower()]
+    assert counts and all("PushedAggregation: [COUNT(*)]" in plan for plan in counts)
+    assert spark.conf.getAll == settings
+    assert_same_rows(table.read(), rows)
+
+
+def test_compaction_copes_with_repeats_odd_days_and_empty_files(spark, bucket):
+    table = bucket.processed()
+    assert compaction.compact(table).collect() == []
+    rows = [post(user_id=None, text=None), *(post(batch_datetime=it) for it in (None, "", "a/b:"))]
+    for _ in range(2):
+        table.append(posts_frame(spark, rows).withColumns(day_parts()))
+    posts_frame(spark, []).write.parquet(f"{table.root}/year=2026/month=06/day=21")
+    assert_same_rows(
+        compaction.compact(table).drop("files_before"),
+        [("2026", "06", "20", 1), ("2026", "06", "21", 0), ("", "", "", 1), ("a/b:", "", "", 1)],
+    )
+    assert_same_rows(table.read().drop(*DAY_PARTS), rows * 2)
+
+
 def test_expiry_removes_only_expired_days_of_a_table_of_this_run(spark, bucket, tmp_path):
     days = [in_batch(1, "2026-06-03"), in_batch(2, "2026-06-04")]
     rows = posts_frame(spark, days).withColumns(day_parts())
