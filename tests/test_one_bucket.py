@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postloom.jobs import audit, backups
+from postloom.jobs.bulk_load import VerificationError
 from postloom.plans import loads, maintenance, publishing
 from postloom.schemas import FLAT_POST
 from postloom.sources.dated_folders import ConflictError, DatedFolders, batch_dataset_name
@@ -161,6 +162,52 @@ def test_a_repair_reads_only_the_batches_that_it_copies(spark, bucket, set_conf,
     assert files_read == {"tweets": 1, "tweets-raw": 1}
 
 
+def test_only_the_repaired_batches_are_read_back(spark, bucket, set_conf, monkeypatch):
+    sound = [post(batch_id=batch_id(n)) for n in range(4)]
+    for number, zone in enumerate((bucket.tweets(), bucket.backups()), start=90):
+        rows = posts_frame(spark, [*sound, post(batch_id=batch_id(number))])
+        zone.store(rows, batch_dataset_name())
+    # An adaptive plan hides its scans.
+    set_conf("spark.sql.adaptive.enabled", "false")
+    files_read, compare = [], backups.compare_copies
+
+    def recorded(*arguments):
+        compared = compare(*arguments)
+        compared.collect()
+        scans = compared._jdf.queryExecution().executedPlan().collectLeaves()
+        files_read.append([scans.apply(n).metrics().apply("numFiles").value() for n in (0, 1)])
+        return compared
+
+    monkeypatch.setattr(backups, "compare_copies", recorded)
+    assert backups.restore(bucket).count() == 6
+    assert files_read == [[5, 5], [2, 2]]
+
+
+def test_a_restore_reports_sound_and_repaired_batches_with_nulls_and_repeats(spark, bucket):
+    assert backups.restore(bucket).collect() == []
+    sound = [*[post(text=None, like_count=None)] * 2, post(batch_id=batch_id(2))]
+    later_part = post(batch_id=batch_id(2), batch_datetime="2026-06-21 12:00:00")
+    stored = [*sound, post(batch_id=batch_id(3)), post(batch_id=None)]
+    saved = [*sound, later_part, later_part, post(batch_id=batch_id(3), like_count=None)]
+    bucket.tweets().store(posts_frame(spark, stored), batch_dataset_name())
+    bucket.backups().store(posts_frame(spark, saved), batch_dataset_name())
+    report = [
+        (batch_id(1), "sound", 0, 2, 2, None),
+        (batch_id(2), "different", 2, 3, 3, 30),
+        (batch_id(3), "different", 1, 1, 1, None),
+        ("tweets_120000", "missing_json", 0, 1, 1, 10),
+    ]
+    assert_same_rows(backups.restore(bucket), report)
+    assert_same_rows(backups.restore(bucket), [(row[0], "sound", 0, *row[3:]) for row in report])
+
+
+def test_a_repair_that_lands_in_another_days_dataset_fails_its_check(spark, bucket):
+    rows = posts_frame(spark, [post()])
+    rows.write.json(f"{bucket.root}/tweets-raw/2026/06/19/tweets_120000_{batch_id(1)}.json")
+    with pytest.raises(VerificationError, match="still differ"):
+        backups.restore(bucket)
+
+
 def test_telling_a_rows_dataset_stays_cheap_under_a_long_path(spark, tmp_path):
     numbers = spark.range(10_000)
     root = str(tmp_path.joinpath(*["x" * 200] * 3))
