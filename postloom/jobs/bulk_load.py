@@ -33,18 +33,23 @@ class LoadReport:
 
 
 def load(posts: DataFrame, bucket: Bucket) -> DataFrame:
-    """Store `posts` by batch date, but for batches from other inputs, and return those rows.
+    """Store `posts` by batch date, but for batches from other inputs.
 
-    Loading again gives the same table.
+    Returns the id and day of each batch that it loaded, with the rows `expected` there. The posts
+    are read twice: to list their batches, and to store them. Loading again gives the same table.
     """
-    rows = ownership.claim(posts.withColumns(day_parts()), bucket, ownership.HISTORY)
-    bucket.processed().append_once(rows, rows.select(*BATCH_LOCATION).distinct())
-    return rows
+    rows = posts.withColumns(day_parts())
+    offered = checkpointed(rows.groupBy(*BATCH_LOCATION).agg(F.count("*").alias("expected")))
+    foreign = ownership.owned_by_others(bucket, ownership.HISTORY)
+    batches = ownership.claim(offered, bucket, ownership.HISTORY)
+    own = rows.join(foreign, "batch_id", "left_anti")
+    bucket.processed().append_once(own, batches.select(*BATCH_LOCATION))
+    return batches
 
 
 def load_verified(posts: DataFrame, bucket: Bucket) -> LoadReport:
     """`load` the posts, and compare each batch's rows with those read back."""
-    rows, table = load(posts, bucket), bucket.processed()
+    expected, table = load(posts, bucket), bucket.processed()
     sums = {
         "row_count": F.count("*"),
         "total_likes": total("like_count"),
@@ -52,7 +57,6 @@ def load_verified(posts: DataFrame, bucket: Bucket) -> LoadReport:
         "empty_hashtags": F.count_if(F.col("hashtags") == ""),
     }
     found = table.read().groupBy(*BATCH_LOCATION).agg(*named(**sums))
-    expected = rows.groupBy(*BATCH_LOCATION).agg(F.count("*").alias("expected"))
     batches = checkpointed(found.join(expected, list(BATCH_LOCATION), "full"))
     row_count, wrong = batches.selectExpr(
         "coalesce(sum(expected), 0)", "count_if(expected <> coalesce(row_count, 0))"

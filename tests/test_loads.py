@@ -186,6 +186,34 @@ def test_a_bulk_load_can_be_repeated(spark, bucket):
     assert_same_rows(bucket.processed().read().select(*FLAT_POST.names), posts)
 
 
+def test_a_verified_bulk_load_reads_its_posts_only_twice(spark, bucket):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    source = spark.sparkContext.parallelize([post(), post(), post(batch_id=batch_id(2))], 1)
+    posts = spark.createDataFrame(source.map(counted), FLAT_POST)
+    for _ in range(2):
+        reads.value = 0
+        assert bulk_load.load_verified(posts, bucket).row_count == 3
+        assert reads.value == 2 * 3
+
+
+def test_a_bulk_load_of_no_posts_reports_no_day(spark, bucket):
+    report = bulk_load.load_verified(posts_frame(spark, []), bucket)
+    assert (report.row_count, report.partitions.collect()) == (0, [])
+
+
+@pytest.mark.parametrize("key", ["batch_id", "batch_datetime"])
+def test_a_bulk_load_stores_a_post_with_a_null_key_but_cannot_verify_it(spark, bucket, key):
+    posts = posts_frame(spark, [post(text=None), post(**{key: None})])
+    with pytest.raises(bulk_load.VerificationError, match="^1 batches"):
+        bulk_load.load_verified(posts, bucket)
+    assert_same_rows(bucket.processed().read().select(*FLAT_POST.names), posts)
+
+
 def test_a_bulk_load_fails_if_rows_go_missing(spark, bucket, monkeypatch):
     monkeypatch.setattr(
         PartitionedTable, "append_once", lambda table, rows, _: table.append(rows.limit(1))
