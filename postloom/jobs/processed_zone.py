@@ -54,15 +54,14 @@ def process_files(files: DataFrame, bucket: Bucket) -> DataFrame:
     def keep_warnings() -> None:
         audit.log_engagement_warnings(checked, located, bucket)
 
-    with (
-        cached(judged.drop(OUTCOMES, DOCUMENT, RECORD)) as checked,
-        alongside(bucket.spark, keep_rejected, keep_warnings),
-    ):
+    with cached(judged.drop(OUTCOMES, DOCUMENT, RECORD)) as checked:
         foreign = ownership.owned_by_others(bucket, ownership.RAW_FILES)
+        # The claim fills the cache. Steps that ran beside it would parse the same files again.
         own = ownership.claim(valid_rows(checked), bucket, ownership.RAW_FILES)
         sources = located.where("year <> ''").select("raw_key", *DAY_PARTS)
-        bucket.processed(raw_key=TEXT).append_once(own, sources)
-        return bucket.log("processed_files", _report(checked, foreign))
+        with alongside(bucket.spark, keep_rejected, keep_warnings):
+            bucket.processed(raw_key=TEXT).append_once(own, sources)
+            return bucket.log("processed_files", _report(checked, foreign))
 
 
 def process_batches(
@@ -80,14 +79,13 @@ def process_batches(
     def keep_rejected() -> None:
         bucket.rejected_rows().append_once(rejected_rows(checked), locations)
 
-    with (
-        cached(RAW_ROW_RULES.check(flagged).drop(OUTCOMES)) as checked,
-        alongside(bucket.spark, keep_rejected, lambda: log(checked, locations, bucket)),
-    ):
+    with cached(RAW_ROW_RULES.check(flagged).drop(OUTCOMES)) as checked:
         foreign = ownership.owned_by_others(bucket, ownership.LANDING)
+        # The claim fills the cache. Steps that ran beside it would parse the same files again.
         own = ownership.claim(valid_rows(checked), bucket, ownership.LANDING)
-        bucket.processed().append_once(own, locations)
-        return bucket.log("processed_files", _report(checked, foreign))
+        with alongside(bucket.spark, keep_rejected, lambda: log(checked, locations, bucket)):
+            bucket.processed().append_once(own, locations)
+            return bucket.log("processed_files", _report(checked, foreign))
 
 
 def process_pending(bucket: Bucket, since: str = "") -> DataFrame:

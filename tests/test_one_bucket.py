@@ -73,6 +73,25 @@ def test_the_second_stage_runs_from_what_the_first_left(spark, inbox, last_batch
     assert maintenance.missing_backups(spark, f"{bucket.root}/*").collect() == []
 
 
+@pytest.mark.parametrize(
+    ("load", "stored"), [(loads.process_raw_zone, 2), (loads.ingest_process_catalog, 5)]
+)
+def test_side_steps_find_the_raw_posts_parsed(spark, inbox, bucket, monkeypatch, load, stored):
+    files = [raw_file(1, [nested_post(), nested_post(), nested_post(text=None)]), raw_file(2, [])]
+    write_tables(Path(inbox), raw_files=files)
+    cache_was_full, log = [], audit.log_engagement_warnings
+
+    def recorded(checked, *arguments):
+        plan = checked.select("*")._jdf.queryExecution().withCachedData()
+        cache = plan.collectLeaves().head().cacheBuilder()
+        cache_was_full.append(cache.isCachedColumnBuffersLoaded())
+        log(checked, *arguments)
+
+    monkeypatch.setattr(audit, "log_engagement_warnings", recorded)
+    assert load(spark, inbox, output=bucket.root).count() == stored
+    assert cache_was_full == [True]
+
+
 def test_a_batch_from_another_input_is_left_out_and_reported(spark, bucket, tmp_path):
     files = [raw_file(number, [nested_post(text="from a file")]) for number in (1, 2)]
     inputs = write_tables(tmp_path / "inputs", processed_posts=[post()], raw_files=files)
