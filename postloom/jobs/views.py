@@ -113,6 +113,15 @@ def prepare_session(posts: DataFrame) -> None:
     )
 
 
+def cache_file_listing(spark: SparkSession, posts_table: str) -> None:
+    """Have Spark list a refreshed table's files now, which it remembers until the next refresh.
+
+    Views that are read side by side would otherwise each list every folder. Planning a scan is
+    enough for this, so no row is read.
+    """
+    spark.table(posts_table).rdd.getNumPartitions()
+
+
 def check_views(spark: SparkSession, database: str) -> DataFrame:
     """Read each view: its rows, the table rows that it counts, and the engagement that it sums."""
 

@@ -48,6 +48,7 @@ def views_over_loaded_table(
         table = views.publish_loaded_posts(bucket, database)
         if number == 1:
             views.publish_views(spark, database, table)
+        views.cache_file_listing(spark, table)
         reading = views.check_views(spark, database).select(F.lit(number).alias("load_number"), "*")
         readings.append(bucket.log("view_checks", reading))
     return reduce(DataFrame.union, readings)

@@ -6,7 +6,7 @@ from time import perf_counter
 import pytest
 from pyspark.sql import functions as F
 
-from postloom.jobs import audit, backups
+from postloom.jobs import audit, backups, views
 from postloom.jobs.bulk_load import VerificationError
 from postloom.plans import loads, maintenance, publishing
 from postloom.schemas import FLAT_POST
@@ -92,6 +92,26 @@ def test_side_steps_find_the_raw_posts_parsed(spark, inbox, bucket, monkeypatch,
     assert cache_was_full == [True]
 
 
+def test_the_views_share_a_file_listing_that_follows_each_load(spark, inbox, bucket, monkeypatch):
+    # The raw file adds to the history's day, and the landing records bring new days.
+    history = post(batch_id=batch_id(7), batch_datetime="2026-07-01 00:00:00", lang=None)
+    files = [raw_file(8, [nested_post()])]
+    write_tables(Path(inbox), processed_posts=[history] * 2, raw_files=files)
+    listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    listed_by_views, check = [], views.check_views
+
+    def recorded(*arguments):
+        before, reading = listed.getCount(), check(*arguments)
+        reading.collect()
+        listed_by_views.append(listed.getCount() - before)
+        return reading
+
+    monkeypatch.setattr(views, "check_views", recorded)
+    readings = publishing.views_over_loaded_table(spark, inbox, output=bucket.root)
+    assert_same_rows(readings["load_number", "tweet_count"], [(1, 2), (2, 3), (3, 8)] * 5)
+    assert listed_by_views == [0, 0, 0]
+
+
 def test_a_batch_from_another_input_is_left_out_and_reported(spark, bucket, tmp_path):
     files = [raw_file(number, [nested_post(text="from a file")]) for number in (1, 2)]
     inputs = write_tables(tmp_path / "inputs", processed_posts=[post()], raw_files=files)
